@@ -1,0 +1,60 @@
+"""Writes envelopes as files with exact names, which Spark's own writers cannot choose."""
+
+from __future__ import annotations
+
+import itertools
+import posixpath
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from waybill.sources.folders import Folder
+
+# Executors get these few functions with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def write_pieces(pieces: DataFrame, root: str) -> None:
+    """Write each `file` under `root` as its `text` pieces, numbered `piece` 1 to `last_piece`.
+
+    Files are spread over tasks and streamed piece by piece, so none is ever held in memory.
+    Each is renamed into place when complete, which makes a repeated task harmless.
+    """
+    uri = re.sub(r"^s3[an]:", "s3:", Folder(pieces.sparkSession, root).uri)
+    ordered = (
+        pieces.select("file", "piece", "last_piece", pieces["text"].cast("binary"))
+        .repartition("file")
+        .sortWithinPartitions("file", "piece")
+    )
+    written = ordered.mapInArrow(partial(_write_partition, uri), "files bigint")
+    written.write.format("noop").mode("append").save()
+
+
+def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = pyarrow.fs.FileSystem.from_uri(uri)
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    count = 0
+    for name, own_pieces in itertools.groupby(pieces, key=lambda piece: piece["file"]):
+        _write_file(files, posixpath.join(root, name), own_pieces)
+        count += 1
+    yield pa.record_batch({"files": [count]})
+
+
+def _write_file(files: pyarrow.fs.FileSystem, path: str, pieces: Iterator[dict]) -> None:
+    folder = posixpath.dirname(path)
+    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
+    files.create_dir(folder)
+    with files.open_output_stream(draft) as stream:
+        for written, piece in enumerate(pieces, start=1):
+            stream.write(piece["text"])
+    if written != piece["last_piece"]:
+        files.delete_file(draft)
+        raise ValueError(f"{path} has {written} of its {piece['last_piece']} pieces")
+    files.move(draft, path)
