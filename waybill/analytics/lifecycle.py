@@ -19,10 +19,12 @@ _FINAL_STAGE = len(OPEN_STATUSES) + 1
 _STEPS_AT_PICKUP = 2
 
 
-def scan_sequences(events: DataFrame) -> OrderedGroups:
-    """Each delivery's timed events, in order of time and then of event id."""
-    timed = events.where(F.col("event_timestamp").isNotNull())
-    scans = timed.select("delivery_id", *_SCAN_ORDER, "status")
+def scan_sequences(events: DataFrame, *columns: str) -> OrderedGroups:
+    """Each delivery's events with their status and `columns`, by time and then by event id.
+
+    Its rows are laid out by delivery, so grouping them by delivery needs no further shuffle.
+    """
+    scans = events.select("delivery_id", *_SCAN_ORDER, "status", *columns)
     return OrderedGroups.of(scans, ["delivery_id"], _SCAN_ORDER)
 
 
@@ -31,9 +33,7 @@ def status_timeline(deliveries: DataFrame, events: DataFrame) -> DataFrame:
     plans = without_copies(
         deliveries, "delivery_id", "delivery_status", "pickup_location_id", "delivery_location_id"
     )
-    scans = without_copies(
-        events, "event_id", "delivery_id", "event_timestamp", "location_id", "status"
-    )
+    scans = scan_sequences(events, "location_id").rows
 
     def step(number: int, status: Column) -> Column:
         place = F.col("pickup_location_id" if number <= _STEPS_AT_PICKUP else "delivery_location_id")
@@ -66,8 +66,8 @@ def milestones(events: DataFrame) -> DataFrame:
     reached = {f"{name.lower()}_at": F.min(F.when(status == name, time)) for name in OPEN_STATUSES}
     closes = time.isNotNull() & status.isin(*FINAL_STATUSES)
     per_delivery = (
-        without_copies(events, "event_id", "delivery_id", time, status)
-        .groupBy("delivery_id")
+        scan_sequences(events)
+        .rows.groupBy("delivery_id")
         .agg(
             F.count("*").alias("event_count"),
             *(first.alias(name) for name, first in reached.items()),
@@ -123,7 +123,8 @@ def sequence_violations(events: DataFrame) -> DataFrame:
         .when(stage(status) < stage(previous), "BACKWARD")
         .when((stage(status) > stage(previous) + 1) & (status != "CANCELLED"), "SKIPPED")
     )
-    sequences = scan_sequences(events.where(status.isin(*KNOWN_STATUSES)))
+    timed = events.where(all_present(["event_timestamp"]))
+    sequences = scan_sequences(timed.where(status.isin(*KNOWN_STATUSES)))
     return (
         sequences.with_previous("previous_status", status)
         .rows.select("event_id", "delivery_id", "event_timestamp", previous, status)
@@ -134,7 +135,7 @@ def sequence_violations(events: DataFrame) -> DataFrame:
 
 def transition_times(events: DataFrame) -> DataFrame:
     """Count, mean, exact median and 90th percentile of the time between consecutive statuses."""
-    sequences = scan_sequences(events.where(all_present(["status"])))
+    sequences = scan_sequences(events.where(all_present(["status", "event_timestamp"])))
     transitions = (
         sequences.with_previous("before", F.struct("status", "event_timestamp"))
         .rows.where(F.col("before").isNotNull())

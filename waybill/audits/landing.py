@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.json_text import canonical_elements, json_type, object_fields
+from waybill.functions.json_text import canonical_elements, json_type, object_fields, opening_mark
 from waybill.plans.extract import HTTP_OK
 from waybill.schemas import ENTITIES, RUN_DATE
 from waybill.sources.raw_zone import explode_records
@@ -79,12 +79,15 @@ def field_census(files: DataFrame) -> DataFrame:
     fields = explode_records(files, "map<string, variant>").select(
         "entity", RUN_DATE, "depot_id", F.inline(object_fields(F.col("record")))
     )
-    census = fields.groupBy(
+    per_depot = fields.groupBy(
+        "entity", RUN_DATE, "depot_id", "key", opening_mark(F.col("value")).alias("opening")
+    ).count()
+    census = per_depot.groupBy(
         "entity",
         RUN_DATE,
         F.col("key").alias("field_name"),
-        json_type(F.col("value")).alias("json_type"),
-    ).agg(F.count("*").alias("record_count"), F.count_distinct("depot_id").alias("depot_count"))
+        json_type(F.col("opening")).alias("json_type"),
+    ).agg(F.sum("count").alias("record_count"), F.count_distinct("depot_id").alias("depot_count"))
     declared = [
         F.when(F.col("entity") == entity.name, F.col("field_name").isin(entity.columns))
         for entity in ENTITIES

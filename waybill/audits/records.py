@@ -33,9 +33,10 @@ def rejected_records(batch: Batch, entity: Entity) -> DataFrame:
 
 def reconcile_rows(batch: Batch) -> DataFrame:
     """Per entity and run, how the received rows divide into dropped and kept ones."""
+    ids = batch.ids_only()
     screened = union_all(
-        batch.screened(entity).select(_label(entity), *batch.run, "copies", "reasons")
-        for entity in batch.records
+        ids.screened(entity, counted=True).select(_label(entity), *ids.run, "copies", "reasons")
+        for entity in ids.records
     )
     return screened.groupBy("entity", *batch.run).agg(*row_account())
 

@@ -60,7 +60,7 @@ def element_texts(text: Column, field: str) -> Column:
     values = F.from_json(text, f"{field} array<variant>", _STRICT)[field]
 
     def requote(plain: Column, value: Column) -> Column:
-        return F.when(json_type(value) == "string", F.to_json(value)).otherwise(plain)
+        return F.when(opening_mark(value) == '"', F.to_json(value)).otherwise(plain)
 
     return once(texts, lambda plain: F.coalesce(F.zip_with(plain, values, requote), plain))
 
@@ -79,9 +79,13 @@ def read_list(text: Column, field: str, element_type: str) -> Column:
     return F.coalesce(in_one_pass, one_by_one)
 
 
-def json_type(value: Column) -> Column:
-    """`string`, `number`, `boolean`, `null`, `array` or `object` for a variant."""
-    opening = F.substring(F.to_json(value), 1, 1)
+def opening_mark(value: Column) -> Column:
+    """The first character of a variant's JSON text, which tells its type."""
+    return F.substring(F.to_json(value), 1, 1)
+
+
+def json_type(opening: Column) -> Column:
+    """`string`, `number`, `boolean`, `null`, `array` or `object` for an `opening_mark`."""
     return (
         F.when(opening == '"', "string")
         .when(opening.isNull() | (opening == "n"), "null")

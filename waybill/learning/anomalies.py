@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.analytics.lifecycle import scan_sequences
 from waybill.functions.measures import great_circle_km, is_position
 from waybill.functions.times import minutes_between
-from waybill.operators.dedup import without_copies
 from waybill.operators.joins import lookup
 from waybill.plans.star_schema import with_location
 from waybill.schemas import FINAL_STATUSES, KNOWN_STATUSES
@@ -113,8 +113,8 @@ def _scan_summaries(events: DataFrame) -> DataFrame:
         for name, scanned in kinds.items()
     ]
     return (
-        without_copies(events, "event_id", "delivery_id", time, status)
-        .groupBy("delivery_id")
+        scan_sequences(events)
+        .rows.groupBy("delivery_id")
         .agg(
             F.concat_ws(" ", *pattern).alias("scan_pattern"),
             minutes_between(F.min(time), F.max(time)).alias("scan_span_minutes"),

@@ -1,12 +1,17 @@
-"""Deterministic deduplication."""
+"""Deterministic deduplication.
+
+In all of it, each task reduces its own rows before the shuffle, so a key with very many versions
+or copies costs no more than any other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,23 +25,38 @@ def without_copies(rows: DataFrame, key: str, *columns: Column | str) -> DataFra
     return rows.select(key, *columns).distinct()
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """For each key, the whole row that is greatest in `order`; null sorts first.
-
-    This is an aggregate rather than a window, so every task reduces its own rows before the
-    shuffle and a key with very many versions costs no more than any other.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that is greatest in `order`; null is the least value.
 
-    Args:
-        count_as: if given, the name of an added column with the key's number of rows.
+    Spark turns the filter on the row number into a limit per key on both sides of the shuffle.
     """
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where(F.col("_age") == 1).drop("_age")
+
+
+def latest_with_count(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str
+) -> DataFrame:
+    """`latest_per_key`, with each key's number of rows. Unused columns are not pruned from it."""
     others = [column for column in rows.columns if column not in keys]
-    rank = F.struct(*order)
     latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), rank).alias("_latest"), F.count("*").alias("_rows")
-    )
-    return latest.select(
-        *(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns),
-        *([F.col("_rows").alias(count_as)] if count_as else []),
+        F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"),
+        F.count("*").alias(count_as),
     )
+    return latest.select(*keys, "_latest.*", count_as)
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a stream whose `keys` (by default all columns) were never seen before.
+
+    A stream's `dropDuplicates` shuffles every copy to the one task that holds the row's state,
+    and Spark has no operator that thins a stream out first. So Arrow does, batch by batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal_rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from equal_rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys or stream.columns))

@@ -11,13 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
 from waybill.sources.folders import materialize
 
+# Groups with more than about this many rows are sliced, unless the session sets another number.
 HOT_GROUP_ROWS = 50_000
+HOT_GROUP_SETTING = "spark.waybill.hotGroupRows"
 
 # Group sizes are estimated from a sample in which a group at the threshold has this many rows.
 _ROWS_SEEN_AT_THRESHOLD = 100
@@ -34,18 +36,12 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        hot_rows: int = HOT_GROUP_ROWS,
-    ) -> OrderedGroups:
-        """Group the rows, counting exact copies once. Groups over about `hot_rows` are sliced."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Group the rows. Those that agree in `keys` and `order` must be copies, and count once."""
         keys, order, spark = list(keys), list(order), rows.sparkSession
-        hot = _hot_keys(rows, keys, hot_rows)
+        hot = _hot_keys(rows, keys, int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS))))
         if hot.isEmpty():
-            return cls(keys, order, rows.repartition(*keys).distinct(), None)
+            return cls(keys, order, _once_each(rows, keys, order), None)
 
         hot = materialize(hot)
         tasks = max(
@@ -59,7 +55,7 @@ class OrderedGroups:
         )
         # Written out, because the range bounds would differ from one evaluation to the next.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        whole = lookup(rows, hot, keys, "left_anti").repartition(*keys).distinct()
+        whole = _once_each(lookup(rows, hot, keys, "left_anti"), keys, order)
         return cls(keys, order, whole, sliced)
 
     @property
@@ -70,57 +66,65 @@ class OrderedGroups:
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the previous row's `value`; null for a group's first row."""
-        return self._scan(name, value, F.last, lambda v: F.max_by(v, F.struct(*self.order)))
+        last = F.max_by(value, F.struct(*self.order))
+        return self._scan(name, value, lambda v, rows: F.lag(v).over(rows), last)
 
     def with_next(self, name: str, value: Column) -> OrderedGroups:
         """Add the next row's `value`; null for a group's last row."""
-        return self._scan(name, value, F.last, lambda v: F.min_by(v, F.struct(*self.order)), F.desc)
+        first = F.min_by(value, F.struct(*self.order))
+        return self._scan(name, value, lambda v, rows: F.lead(v).over(rows), first, ahead=True)
 
     def with_earlier_max(self, name: str, value: Column) -> OrderedGroups:
         """Add the greatest `value` among the group's earlier rows; null if there is none."""
-        return self._scan(name, value, F.max, F.max)
+        return self._scan(name, value, lambda v, rows: F.max(v).over(_earlier(rows)), F.max(value))
 
     def with_earlier_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of `value` over the group's earlier rows; null if there is none."""
-        return self._scan(name, value, F.sum, F.sum)
+        return self._scan(name, value, lambda v, rows: F.sum(v).over(_earlier(rows)), F.sum(value))
 
     def _scan(
         self,
         name: str,
         value: Column,
-        fold: Callable[[Column], Column],
-        summarize: Callable[[Column], Column],
-        direction: Callable[[str], Column] = F.asc,
+        over: Callable[[Column, WindowSpec], Column],
+        summary: Column,
+        ahead: bool = False,
     ) -> OrderedGroups:
-        """Add the window aggregate `fold` of the rows passed; `summarize` is its grouped form."""
-
-        def folded(values: Column, keys: list[str], order: list[Column]) -> Column:
-            window = Window.partitionBy(*keys).orderBy(*order)
-            return fold(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-        order = [direction(column) for column in self.order]
-        whole = self.whole.withColumn(name, folded(value, self.keys, order))
+        """Add `over(value, window)`. The aggregate `summary` is what a whole slice hands on."""
+        group = Window.partitionBy(*self.keys)
+        whole = self.whole.withColumn(name, over(value, group.orderBy(*self.order)))
         if self.sliced is None:
             return replace(self, whole=whole)
 
+        # Each slice gets one extra row that stands for the slices before it, or after it.
         slice_keys = [*self.keys, "_slice"]
-        summaries = self.sliced.groupBy(*slice_keys).agg(summarize(value).alias("_value"))
-        # Each slice gets one leading row that stands for all the slices passed before it.
-        leaders = summaries.select(
-            *slice_keys,
-            folded(F.col("_value"), self.keys, [direction("_slice")]).alias("_value"),
-            F.lit(False).alias("_real"),
+        stand_ins = (
+            self.sliced.groupBy(*slice_keys)
+            .agg(summary.alias("_value"), F.lit(1 if ahead else -1).alias("_side"))
+            .withColumn("_value", over(F.col("_value"), group.orderBy("_slice")))
         )
+        one_slice = Window.partitionBy(*slice_keys).orderBy("_side", *self.order)
         sliced = (
-            self.sliced.withColumns({"_value": value, "_real": F.lit(True)})
-            .unionByName(leaders, allowMissingColumns=True)
-            .withColumn(name, folded(F.col("_value"), slice_keys, [F.asc("_real"), *order]))
-            .where("_real")
-            .drop("_value", "_real")
+            self.sliced.withColumns({"_value": value, "_side": F.lit(0)})
+            .unionByName(stand_ins, allowMissingColumns=True)
+            .withColumn(name, over(F.col("_value"), one_slice))
+            .where(F.col("_side") == 0)
+            .drop("_value", "_side")
         )
         return replace(self, whole=whole, sliced=sliced)
 
 
+def _earlier(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _once_each(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Copies are neighbours in the order, so the sort that every pass needs also finds them."""
+    position = F.struct(*order)
+    is_copy = position.eqNullSafe(F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)))
+    return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
     """Keys that look hot. The estimate only chooses a group's route; every row is processed."""
     fraction = min(1.0, _ROWS_SEEN_AT_THRESHOLD / hot_rows)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from waybill.operators.dedup import all_present, latest_per_key
 from waybill.operators.frames import conform
+from waybill.operators.joins import lookup
+from waybill.sources.folders import materialize, scratch_folder
 from waybill.sources.table import Table
 
 
@@ -51,16 +53,22 @@ def upsert(
         table.append(new.unionByName(unkeyed.select(*keys)))
         return
 
-    def replacements(matched: DataFrame) -> DataFrame:
-        contenders, order = keyed, list(precedence)
+    order = list(dict.fromkeys([recency, *precedence] if recency else precedence))
+    with scratch_folder(table.spark) as scratch:
         if recency:
-            arriving = keyed.withColumn("_arriving", F.lit(True))
-            contenders = arriving.unionByName(matched, allowMissingColumns=True)
-            order = [recency, "_arriving", *(column for column in order if column != recency)]
-        winners = latest_per_key(contenders, keys, order) if order else contenders
-        return winners.select(*stored.columns).unionByName(unkeyed.select(*stored.columns))
-
-    table.merge(keyed.select(*keys), replacements)
+            outdated = materialize(_outdated_keys(keyed, stored, keys, recency), scratch)
+            keyed = keyed.join(outdated, keys, "left_anti")
+        winners = latest_per_key(keyed, keys, order) if precedence else keyed
+        rows = winners.select(*stored.columns).unionByName(unkeyed.select(*stored.columns))
+        table.replace(keyed.select(*keys).distinct(), rows)
+
+
+def _outdated_keys(batch: DataFrame, stored: DataFrame, keys: list[str], recency: str) -> DataFrame:
+    """The keys for which a stored row is newer than everything in the batch."""
+    arriving = batch.groupBy(*keys).agg(F.max(recency).alias("_arriving"))
+    rivals = lookup(stored.where(all_present([recency])), arriving, keys, "inner")
+    newer = F.col("_arriving").isNull() | (F.col(recency) > F.col("_arriving"))
+    return rivals.where(newer).select(*keys)
 
 
 def _refuse_repeated_keys(batch: DataFrame, keys: list[str]) -> None:

@@ -6,8 +6,9 @@ import datetime as dt
 
 from waybill.operators.frames import run_dates
 from waybill.plans import marts, star_schema
+from waybill.plans.concurrency import together
 from waybill.plans.load import load
-from waybill.plans.outcome import Outcome, side_by_side
+from waybill.plans.outcome import Outcome
 from waybill.plans.transform import Batch, transform_tables
 from waybill.schemas import ENTITIES
 from waybill.sources.inputs import Inputs
@@ -31,12 +32,11 @@ def backfill(
     loaded = load(warehouse, dates).raise_on_failure()
 
     view = star_schema.model_views(star_schema.staging_source(warehouse))
-    deliveries = view("stg_deliveries")
-    rows = {
-        "daily_metrics": marts.daily_metrics(deliveries),
-        "zone_delay_summary": marts.zone_delay_summary(deliveries, view("dim_location")),
-    }
-    jobs = side_by_side(warehouse.spark, rows, lambda m: warehouse.model(m).overwrite(rows[m]))
-    for job in jobs.values():
-        job.result()
+    by_day = marts.daily_metrics(view("stg_deliveries"))
+    by_zone = marts.zone_delay_summary(view("stg_deliveries"), view("dim_location"))
+    together(
+        warehouse.spark,
+        lambda: warehouse.model("daily_metrics").overwrite(by_day),
+        lambda: warehouse.model("zone_delay_summary").overwrite(by_zone),
+    )
     return loaded

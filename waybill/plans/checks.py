@@ -7,8 +7,10 @@ that fills much of a table is a single row by the time it is compared with its p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,30 +126,40 @@ STAR_SCHEMA_CHECKS = (
 def evaluate(
     models: Callable[[str], DataFrame], checks: Sequence[Check] = STAR_SCHEMA_CHECKS
 ) -> DataFrame:
-    """One row per check: its number of `failures`, and status PASS or FAIL."""
-    subjects = list(dict.fromkeys((check.model, check.subject) for check in checks))
-    counted = _subject_values(models, subjects)
-
-    linked = {number: check for number, check in enumerate(checks) if check.parent}
-    if linked:
-        # Parent values join the same grouping as rows that count nothing but excuse a check.
-        excuses = union_all(
-            models(check.parent[0]).select(
-                F.lit(subjects.index((check.model, check.subject))).alias("subject"),
-                F.col(check.parent[1]).cast("string").alias("value"),
-                F.lit(number).alias("excuses"),
-            )
-            for number, check in linked.items()
+    """One row per check: its number of `failures`, and status PASS or FAIL.
+
+    Models that are one and the same DataFrame, such as a view that only renames a table, are
+    counted once.
+    """
+    rows_of = cache(models)
+    subjects: dict[tuple[DataFrame, str], int] = {}
+    subject_of = [
+        subjects.setdefault((rows_of(check.model), check.subject), len(subjects))
+        for check in checks
+    ]
+
+    # Parent values join the same grouping, as rows that count nothing but excuse one check.
+    linked = {number: check.parent for number, check in enumerate(checks) if check.parent}
+    excuses = (
+        rows_of(parent).select(
+            F.lit(subject_of[number]).alias("subject"),
+            F.col(column).cast("string").alias("value"),
+            F.lit(number).alias("excuses"),
+        )
+        for number, (parent, column) in linked.items()
+    )
+    counted = (
+        union_all([_subject_values(subjects), *excuses])
+        .groupBy("subject", "value")
+        .agg(
+            F.count_if(F.col("excuses").isNull()).alias("rows"),
+            *(F.bool_or(F.col("excuses").eqNullSafe(n)).alias(f"excused_{n}") for n in linked),
         )
-        counted = counted.unionByName(excuses)
-    counted = counted.groupBy("subject", "value").agg(
-        F.count_if(F.col("excuses").isNull()).alias("rows"),
-        *(F.bool_or(F.col("excuses").eqNullSafe(n)).alias(f"excused_{n}") for n in linked),
     )
 
     results = []
     for number, check in enumerate(checks):
-        applies = F.col("subject") == subjects.index((check.model, check.subject))
+        applies = F.col("subject") == subject_of[number]
         if check.parent:
             applies &= ~F.col(f"excused_{number}")
         failures = F.sum(F.when(applies, check.failures(F.col("value"), F.col("rows"))))
@@ -161,18 +173,15 @@ def evaluate(
     )
 
 
-def _subject_values(models: Callable[[str], DataFrame], subjects: list[tuple[str, str]]) -> DataFrame:
+def _subject_values(subjects: Mapping[tuple[DataFrame, str], int]) -> DataFrame:
     """A (subject number, value) row per model row and subject, from one scan of each model."""
-
-    def values_in(model: str) -> DataFrame:
-        pairs = [
-            F.struct(F.lit(number), F.expr(subject).cast("string"))
-            for number, (owner, subject) in enumerate(subjects)
-            if owner == model
-        ]
-        return models(model).select(F.inline(F.array(*pairs)).alias("subject", "value"))
-
-    values = union_all(values_in(model) for model in dict.fromkeys(m for m, _ in subjects))
+    pairs: dict[DataFrame, list[Column]] = defaultdict(list)
+    for (rows, expression), number in subjects.items():
+        pairs[rows].append(F.struct(F.lit(number), F.expr(expression).cast("string")))
+    values = union_all(
+        rows.select(F.inline(F.array(*own)).alias("subject", "value"))
+        for rows, own in pairs.items()
+    )
     return values.withColumn("excuses", F.lit(None).cast("int"))
 
 

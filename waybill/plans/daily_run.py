@@ -182,7 +182,7 @@ def _summarize(warehouse: Warehouse, results: dict[str, dict | None]) -> Outcome
     finished = [result for result in results.values() if result]
     return Outcome(
         "daily_run",
-        literal_rows(warehouse.spark, rows, _REPORT_SCHEMA),
+        lambda: literal_rows(warehouse.spark, rows, _REPORT_SCHEMA),
         counts={"finished_steps": len(finished)},
         failures=sum(result["failures"] for result in finished),
     )

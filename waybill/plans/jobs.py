@@ -18,10 +18,10 @@ from waybill.operators.upsert import upsert
 from waybill.plans import gate, marts, star_schema
 from waybill.plans.backfill import backfill
 from waybill.plans.checks import run_checks
+from waybill.plans.concurrency import together
 from waybill.plans.daily_run import run_daily
 from waybill.plans.extract import extract
 from waybill.plans.load import import_tables, load
-from waybill.plans.outcome import Outcome
 from waybill.plans.star_schema import input_models, input_source
 from waybill.plans.transform import Batch, transform_files, transform_tables, with_stored_counts
 from waybill.schemas import (
@@ -144,8 +144,11 @@ def load_staging_tables(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     batch = Batch.of_tables(inputs)
     dates = run_dates(*batch.records.values()) if dates is None else dates
-    _import_history(inputs, warehouse, FACTS)
-    transform_tables(batch, warehouse, select_entities(datasets), dates)
+    together(
+        spark,
+        lambda: _import_history(inputs, warehouse, FACTS),
+        lambda: transform_tables(batch, warehouse, select_entities(datasets), dates),
+    )
     return load(warehouse, dates, datasets).report
 
 
@@ -263,10 +266,14 @@ def incremental_daily_metrics(
     """Load the delivery records and refresh only the days of the daily mart that they touch."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     deliveries, mart = warehouse.staging(DELIVERIES), warehouse.model("daily_metrics_incremental")
-    _import_history(inputs, warehouse, [DELIVERIES])
-    if not mart.exists():
-        marts.rebuild_daily_metrics(mart, deliveries)
-    _merge_fact(inputs, warehouse, DELIVERIES, dates)
+
+    def set_up() -> None:
+        _import_history(inputs, warehouse, [DELIVERIES])
+        if not mart.exists():
+            marts.rebuild_daily_metrics(mart, deliveries)
+
+    together(spark, set_up, lambda: _transform_fact(inputs, warehouse, DELIVERIES, dates))
+    load(warehouse, dates, [DELIVERIES.dataset]).raise_on_failure()
     loaded = on_dates(warehouse.processed(DELIVERIES).read(), dates)
     days = marts.refresh_daily_metrics(mart, deliveries, loaded)
     return mart.read().withColumn("refreshed", marts.is_among(F.col("delivery_day"), days))
@@ -290,8 +297,9 @@ def daily_run_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
     """Run every step from fetched pages to data checks, and return the rebuilt daily mart."""
-    warehouse = Warehouse.at(spark, output_dir)
-    _run_from_pages(Inputs(spark, data_dir), warehouse, dates)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
+    _import_history(inputs, warehouse, ENTITIES)
+    run_daily(warehouse, responses=inputs.table("source_pages"), dates=dates)
     return warehouse.model("daily_metrics").read()
 
 
@@ -322,19 +330,17 @@ def _import_history(inputs: Inputs, warehouse: Warehouse, entities: Collection[E
     import_tables(warehouse, input_source(inputs), entities)
 
 
-def _run_from_pages(inputs: Inputs, warehouse: Warehouse, dates: Dates) -> Outcome:
-    _import_history(inputs, warehouse, ENTITIES)
-    return run_daily(warehouse, responses=inputs.table("source_pages"), dates=dates)
-
-
 def _transform_fact(inputs: Inputs, warehouse: Warehouse, fact: Entity, dates: Dates) -> None:
     needed = ENTITIES if fact is EVENTS else DELIVERIES_AND_DIMENSIONS
     transform_tables(Batch.of_tables(inputs, needed), warehouse, [fact], dates)
 
 
 def _merge_fact(inputs: Inputs, warehouse: Warehouse, fact: Entity, dates: Dates) -> DataFrame:
-    _import_history(inputs, warehouse, [fact])
-    _transform_fact(inputs, warehouse, fact, dates)
+    together(
+        inputs.spark,
+        lambda: _import_history(inputs, warehouse, [fact]),
+        lambda: _transform_fact(inputs, warehouse, fact, dates),
+    )
     load(warehouse, dates, [fact.dataset]).raise_on_failure()
     return warehouse.staging(fact).read()
 

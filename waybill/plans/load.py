@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructField, StructType
 
 from waybill.operators.frames import conform, literal_rows, on_dates, union_all
 from waybill.operators.upsert import RepeatedKeyError, upsert
-from waybill.plans.outcome import Outcome, log, side_by_side
+from waybill.plans.concurrency import side_by_side, together
+from waybill.plans.outcome import Outcome, log
 from waybill.schemas import DEPOT_RUN, RUN_DATE, TEXT, Entity, select_entities
 from waybill.sources.warehouse import Warehouse
 
@@ -40,8 +42,7 @@ def import_tables(
         warehouse.staging(entity).overwrite(rows)
 
     absent = [entity for entity in entities if not warehouse.staging(entity).exists()]
-    for job in side_by_side(warehouse.spark, absent, store).values():
-        job.result()
+    together(warehouse.spark, *(partial(store, entity) for entity in absent))
 
 
 def load(
@@ -77,7 +78,8 @@ def load(
         if skipped or not merge.sizes:
             log.warning("%s: nothing to load for %s", merge.entity.dataset, skipped or "any date")
     counts = {merge.entity.dataset: sum(merge.sizes.values()) for merge in merges}
-    return Outcome("load", _summary(warehouse.spark, merges, failed, dates), counts, len(failed))
+    summary = partial(_summary, warehouse.spark, merges, failed, dates)
+    return Outcome("load", summary, counts, len(failed))
 
 
 def _merge(

@@ -1,23 +1,19 @@
-"""What a step reports, and how independent parts of a step run side by side."""
+"""What a step of the daily run reports."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import TypeVar
+from functools import cached_property
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waybill.sources.table import Table
 
 log = logging.getLogger("waybill")
 
-Part = TypeVar("Part")
-
 
 class StepFailedError(RuntimeError):
     """A step did what it could, but some of its parts failed."""
@@ -28,13 +24,13 @@ class Outcome:
     """The result of a step that carries on after a bad file, dataset, model or check.
 
     Attributes:
-        report: one row per part, good or bad.
+        make_report: gives `report`, which costs nothing unless it is asked for.
         counts: the step's row counts by name.
         failures: how many parts failed.
     """
 
     step: str
-    report: DataFrame
+    make_report: Callable[[], DataFrame]
     counts: Mapping[str, int]
     failures: int = 0
 
@@ -42,6 +38,11 @@ class Outcome:
         level = logging.INFO if self.passed else logging.ERROR
         log.log(level, "%s: %d failed, counts %s", self.step, self.failures, dict(self.counts))
 
+    @cached_property
+    def report(self) -> DataFrame:
+        """One row per part, good or bad."""
+        return self.make_report()
+
     @property
     def passed(self) -> bool:
         return self.failures == 0
@@ -61,13 +62,5 @@ def store_report(
     table.overwrite(report.observe(seen, F.count_if(failed).alias("failures"), *totals))
     measured = dict(seen.get)
     failures = measured.pop("failures")
-    return Outcome(step, table.read(), measured, failures)
-
-
-def side_by_side(
-    spark: SparkSession, parts: Iterable[Part], work: Callable[[Part], object]
-) -> dict[Part, Future]:
-    """Run `work` for all parts as concurrent Spark jobs and wait for every one, failed or not."""
-    parts = list(parts)
-    with ThreadPoolExecutor(max_workers=max(len(parts), 1)) as pool:
-        return {part: pool.submit(inheritable_thread_target(spark)(work), part) for part in parts}
+    stored = table.read()
+    return Outcome(step, lambda: stored, measured, failures)

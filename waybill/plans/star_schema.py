@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from waybill.operators.dedup import latest_per_key
 from waybill.operators.frames import conform, literal_rows, union_all
 from waybill.operators.joins import lookup
 from waybill.plans import marts
-from waybill.plans.outcome import Outcome, log, side_by_side
+from waybill.plans.concurrency import side_by_side
+from waybill.plans.outcome import Outcome, log
 from waybill.schemas import (
     DELIVERIES,
     DIMENSIONS,
@@ -28,6 +30,8 @@ from waybill.sources.warehouse import Warehouse
 
 CALENDAR_DAYS = 365
 
+_REPORT_SCHEMA = "model string, status string, row_count bigint"
+
 # Gives the typed warehouse rows of an entity.
 Source = Callable[[Entity], DataFrame]
 
@@ -149,6 +153,7 @@ MODEL_BY_NAME = {model.name: model for model in MODELS}
 def model_views(source: Source) -> Callable[[str], DataFrame]:
     """Gives any model by name as a plan over the source, without writing anything."""
 
+    @cache
     def view(name: str) -> DataFrame:
         return MODEL_BY_NAME[name].rows(source, view)
 
@@ -161,8 +166,8 @@ def input_models(spark: SparkSession, data_dir: str) -> Callable[[str], DataFram
 
 
 def stored_models(warehouse: Warehouse) -> Callable[[str], DataFrame]:
-    """Gives any model by name as last built."""
-    return lambda name: warehouse.model(name).read()
+    """Gives any model by name, as stored when it is first asked for."""
+    return cache(lambda name: warehouse.model(name).read())
 
 
 def rebuild_models(
@@ -173,9 +178,10 @@ def rebuild_models(
     A model that fails keeps its old table, and so do the models that depend on it. The report
     has a row per model, with status BUILT, FAILED or SKIPPED.
     """
+    rebuilt = stored_models(warehouse)
 
     def build(model: Model) -> int:
-        return warehouse.model(model.name).overwrite(model.rows(source, stored_models(warehouse)))
+        return warehouse.model(model.name).overwrite(model.rows(source, rebuilt))
 
     sizes: dict[str, int] = {}
     status: dict[str, str] = {}
@@ -188,7 +194,7 @@ def rebuild_models(
                 status[model.name], sizes[model.name] = "BUILT", job.result()
 
     rows = [[m.name, status.get(m.name, "SKIPPED"), sizes.get(m.name)] for m in models]
-    report = literal_rows(warehouse.spark, rows, "model string, status string, row_count bigint")
+    report = partial(literal_rows, warehouse.spark, rows, _REPORT_SCHEMA)
     return Outcome("build_models", report, sizes, failures=len(models) - len(sizes))
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions.measures import with_measures
 from waybill.functions.parsing import normal_status
-from waybill.operators.dedup import all_present, latest_per_key
+from waybill.operators.dedup import all_present, latest_per_key, latest_with_count
 from waybill.operators.frames import conform, date_rows, literal_rows, on_dates, run_dates
 from waybill.operators.joins import lookup
-from waybill.plans.outcome import Outcome, log, side_by_side
+from waybill.plans.concurrency import side_by_side
+from waybill.plans.outcome import Outcome, log
 from waybill.schemas import (
     DELIVERIES,
     DEPOT_RUN,
@@ -65,8 +66,8 @@ class Batch:
     def of_files(cls, files: DataFrame) -> Batch:
         """Envelopes, one per path; of two records in a file the later listed is the newer."""
         records = {
-            entity: unpack(files, entity).withColumnRenamed("record_no", "record_seq")
-            for entity in ENTITIES
+            e: unpack(files, e).drop("file_id").withColumnRenamed("record_no", "record_seq")
+            for e in ENTITIES
         }
         return cls(records, DEPOT_RUN)
 
@@ -74,6 +75,15 @@ class Batch:
         """The part of the batch that belongs to the given run dates."""
         return replace(self, records={e: on_dates(rows, dates) for e, rows in self.records.items()})
 
+    def ids_only(self) -> Batch:
+        """The batch without the fields that have no say in whether a record is kept."""
+
+        def ids(entity: Entity) -> list[str]:
+            links = [link.column for link in FOREIGN_KEYS.get(entity, ())]
+            return [*self.run, "record_seq", entity.key, *links]
+
+        return replace(self, records={e: rows.select(ids(e)) for e, rows in self.records.items()})
+
     def with_reasons(self, records: DataFrame, entity: Entity) -> DataFrame:
         """Add `reasons`, the list of each record's faults: a null key and unknown references."""
         faults, flagged = [F.when(~all_present(entity.required), NULL_KEY)], records
@@ -88,18 +98,18 @@ class Batch:
             faults.append(F.when(unknown, f"UNKNOWN_{link.role.upper()}"))
         return flagged.select(*records.columns, F.array_compact(F.array(*faults)).alias("reasons"))
 
-    def screened(self, entity: Entity) -> DataFrame:
+    def screened(self, entity: Entity, counted: bool = False) -> DataFrame:
         """The newest record per run and key, and each record without a key, with its `reasons`.
 
-        `copies` is the number of received rows that a row stands for.
+        If `counted`, `copies` is the number of received rows that a row stands for.
         """
         unkeyed = F.when(~all_present(entity.required), F.col("record_seq"))
-        received = self.records[entity].select(
-            *self.run, "record_seq", *entity.columns, unkeyed.alias("unkeyed")
-        )
-        newest = latest_per_key(
-            received, [*self.run, entity.key, "unkeyed"], ["record_seq"], count_as="copies"
-        )
+        received = self.records[entity].withColumn("unkeyed", unkeyed)
+        identity = [entity.key, *self.run, "unkeyed"]
+        if counted:
+            newest = latest_with_count(received, identity, ["record_seq"], "copies")
+        else:
+            newest = latest_per_key(received, identity, ["record_seq"])
         return self.with_reasons(newest.drop("unkeyed"), entity)
 
     def processed(self, entity: Entity) -> DataFrame:
@@ -125,7 +135,7 @@ def clean(records: DataFrame, entity: Entity, keep: list[str]) -> DataFrame:
 
 
 def row_account() -> list[Column]:
-    """Aggregates over screened records that say what became of every received row."""
+    """Aggregates over screened, counted records that say what became of every received row."""
     keyed = ~F.array_contains("reasons", NULL_KEY)
 
     def total(rows: Column) -> Column:
@@ -197,7 +207,7 @@ def _transform(
     """Parents are written first and then read back, so no input is parsed or joined twice."""
 
     def write(entity: Entity) -> dict[str, int]:
-        screened, account = batch.screened(entity), Observation()
+        screened, account = batch.screened(entity, counted=True), Observation()
         if len(dates) > 1:
             # Gives each date few, full files, and still splits a date that is too big for one task.
             screened = screened.hint("rebalance", RUN_DATE)
@@ -221,4 +231,4 @@ def _transform(
             log.warning("%s: dropped %d for unknown references", dataset, account["orphan_rows"])
     rows = [[dataset, *account.values()] for dataset, account in accounts.items()]
     counts = {f"{d}.{name}": n for d, account in accounts.items() for name, n in account.items()}
-    return Outcome("transform", literal_rows(warehouse.spark, rows, _ACCOUNT_SCHEMA), counts)
+    return Outcome("transform", lambda: literal_rows(warehouse.spark, rows, _ACCOUNT_SCHEMA), counts)

@@ -68,19 +68,19 @@ def read_landings(
 
 
 def _folder_files(spark: SparkSession, root: str, dates: Collection[dt.date] | None) -> DataFrame:
+    """The JSON files under `root`. With `dates`, the folders of other dates are not even listed."""
     folder = Folder(spark, root)
-    if not folder.exists():
+    of_dates = None if dates is None else f"*/raw/*/{{{','.join(map(str, dates))}}}"
+    if not folder.exists() or (of_dates and not (dates and folder.last_name(of_dates))):
         return literal_rows(spark, [], "file_id bigint, path string, body string")
-    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    uri = F.col("_metadata.file_path")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    contents = reader.load(f"{root}/{of_dates}" if of_dates else root, format="binaryFile")
     # Spark lists files of length 0 but yields no row for them. Each listed file is therefore also
     # a landing without a body, which its content supersedes if it has any.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
-    if dates is not None:
-        texts = texts.where(F.element_at(F.split(uri, "/"), -2).isin([str(day) for day in dates]))
-    files = texts.select(uri.alias("uri"), F.col("value").alias("body")).unionByName(
-        listed, allowMissingColumns=True
-    )
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(contents), pa.string())}))
+    files = contents.select(
+        F.col("_metadata.file_path").alias("uri"), F.col("content").cast("string").alias("body")
+    ).unionByName(listed, allowMissingColumns=True)
     location = F.regexp_replace("uri", r"^[^:/]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
     root_length = len(unquote(urlsplit(folder.uri).path).rstrip("/"))

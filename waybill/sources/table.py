@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place loses the old rows if the job fails, cannot read what it replaces,
 and leaves a partition behind when its last row goes. So Spark writes each change to a new
-folder, and a small version document then names the files that make up the table::
+folder, and a small version document then names the folders and files that make up the table::
 
     <table>/write=<id>/[extraction_date=2026-02-01/]part-....parquet
     <table>/_versions/0000000007.json
@@ -15,17 +15,23 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.joins import matching, not_matching
-from waybill.sources.folders import Folder
+from waybill.operators.frames import union_all
+from waybill.operators.joins import matching, not_matching, within_span
+from waybill.sources.folders import Folder, input_files, materialize, scratch_folder
+
+# The most that one broadcast of keys may take in memory, and what a key takes beyond its text.
+BROADCAST_BYTES = 256 * 2**20
+_KEY_OVERHEAD_BYTES = 64
 
 _RELATIVE_PATH = r".*/(write=w[0-9a-f]{32}/.*)"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Marks = Mapping[str, int | str | None]
 
@@ -40,17 +46,24 @@ class Version:
 
     number: int = 0
     schema: StructType | None = None
-    files: frozenset[str] = frozenset()
+    paths: frozenset[str] = frozenset()
     marks: Marks = field(default_factory=dict)
 
 
 class Table:
     """A Parquet table at `path`, optionally with a folder per value of the date `partition_by`."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        broadcast_bytes: int = BROADCAST_BYTES,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self._broadcast_bytes = broadcast_bytes
         self._versions = Folder(spark, f"{self.path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -60,10 +73,10 @@ class Table:
         if not saved:
             return Version()
         schema = StructType.fromJson(saved["schema"])
-        return Version(saved["number"], schema, frozenset(saved["files"]), saved["marks"])
+        return Version(saved["number"], schema, frozenset(saved["paths"]), saved["marks"])
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._versions.last_name("*.json") is not None
 
     def create_if_absent(self, schema: StructType) -> Table:
         if not self.exists():
@@ -72,14 +85,21 @@ class Table:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current or the given version; later changes do not affect them."""
-        version = self._existing(self.version(number))
-        return self._scan(version, version.files).select(*version.schema.fieldNames())
+        version = self.version(number)
+        if version.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._rows(version.schema, version.paths)
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of `keys` on its columns; null equals null."""
+        stored = self.read()
+        return matching(within_span(stored, keys), keys) if self.version().paths else stored
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Replace all rows and the schema; returns the new number of rows."""
         base, counted = self.version(), Observation()
-        files = self._write(rows.observe(counted, F.count("*").alias("rows")))
-        self._commit(base, rows.schema, files, marks)
+        written = self._write(rows.observe(counted, F.count("*").alias("rows")))
+        self._commit(base, rows.schema, [written], marks)
         return counted.get["rows"]
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -87,72 +107,106 @@ class Table:
         self.overwrite(rows)
         return self.read()
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Add the rows, and return them as stored."""
         base = self.version()
         schema = self._same_schema(base, rows)
-        self._commit(base, schema, base.files | self._write(rows), marks)
+        written = self._write(rows)
+        self._commit(base, schema, base.paths | {written}, marks)
+        return self._rows(schema, [written])
 
     def replace(self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
         """Remove the stored rows that equal a row of `keys` on its columns, and add `rows`.
 
-        If `keys` names whole partitions, no stored file is even read. Otherwise see `merge`.
+        Null equals null. If `keys` names whole partitions, no stored file is even read. Otherwise
+        a scan of the key columns finds the files that hold such rows, and only those are rewritten.
+        `keys` is read twice, so it should come from storage.
         """
         base = self.version()
-        if base.files and keys.columns != [self.partition_by]:
-            self.merge(keys, lambda _: rows, marks)
-            return
         schema = self._same_schema(base, rows)
-        kept = base.files - self._files_in_partitions(base.files, keys)
-        self._commit(base, schema, kept | self._write(rows), marks)
+        files = self._files(schema, base.paths)
+        stale = self._in_partitions(files, keys)
+        if not stale or keys.columns == [self.partition_by]:
+            written = {self._write(rows)}
+        else:
+            searched = base.paths if stale == files else stale
+            stale, written = self._rewrite(schema, searched, keys, rows)
 
-    def merge(
-        self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Marks | None = None
-    ) -> None:
-        """Swap the stored rows that equal a row of `keys` for `combine(those rows)`.
+        thinned = set(map(_write_folder, stale))
+        whole = {path for path in base.paths if _write_folder(path) not in thinned}
+        left_over = {file for file in files - stale if _write_folder(file) in thinned}
+        self._commit(base, schema, whole | left_over | written, marks)
 
-        Null equals null. A scan of the key columns finds the files that hold such rows, and only
-        those files are rewritten. `keys` is read more than once, so it should be cheap.
-        """
-        base = self._existing(self.version())
-        stale = self._files_holding(base, keys)
-        stored = self._scan(base, stale).select(*base.schema.fieldNames())
-        if stale:
-            rows = not_matching(stored, keys).unionByName(combine(matching(stored, keys)))
-        else:
-            rows = combine(stored.limit(0))
-        schema = self._same_schema(base, rows)
-        self._commit(base, schema, (base.files - stale) | self._write(rows), marks)
+    def compact(self) -> None:
+        """Rewrite the rows into few, evenly sized files, as is due after many small changes."""
+        by_date = [self.partition_by] if self.partition_by else []
+        self.overwrite(self.read().hint("rebalance", *by_date))
 
-    def _existing(self, version: Version) -> Version:
-        if version.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return version
+    def unused_files(self, keep_versions: int = 2) -> list[str]:
+        """The data files that none of the latest versions reads, for a retention job to remove.
 
-    def _files_in_partitions(self, files: frozenset[str], keys: DataFrame) -> frozenset[str]:
+        The files of a write in progress count as unused, so ask only while nothing is writing.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        current = self.version()
+        if current.schema is None:
+            return []
+        numbers = range(max(current.number - keep_versions, 0) + 1, current.number + 1)
+        used = self._files(current.schema, {p for n in numbers for p in self.version(n).paths})
+        reader = self.spark.read.schema(current.schema).option("recursiveFileLookup", True)
+        return sorted(f for f in input_files(reader.parquet(self.path)) if _relative(f) not in used)
+
+    def _rewrite(
+        self, schema: StructType, paths: Collection[str], keys: DataFrame, rows: DataFrame
+    ) -> tuple[set[str], set[str]]:
+        """Write `rows` and what stays of the files that hold `keys`; returns those and the writes.
+
+        Stored rows are never shuffled. The keys that each file really holds are measured first,
+        and files are rewritten in groups whose keys are small enough to be sent to the rows.
+        """
+        with scratch_folder(self.spark) as scratch:
+            file = F.col("_metadata.file_path").alias("_file")
+            located = within_span(self._scan(schema, paths), keys).select(*keys.columns, file)
+            hits = materialize(matching(located, keys), scratch)
+            text = F.concat_ws("", *(F.col(key).cast("string") for key in keys.columns))
+            size = F.sum(F.octet_length(text) + _KEY_OVERHEAD_BYTES)
+            sizes = dict(hits.groupBy("_file").agg(size).collect())
+
+            survivors = []
+            for group in _groups_within(sizes, self._broadcast_bytes):
+                gone = hits if len(group) == len(sizes) else hits.where(F.col("_file").isin(group))
+                gone = gone.drop("_file")
+                if sum(map(sizes.get, group)) <= self._broadcast_bytes:
+                    gone = F.broadcast(gone)
+                survivors.append(not_matching(self._rows(schema, map(_relative, group)), gone))
+            parts = [union_all([*survivors[:1], rows]), *survivors[1:]]
+            return set(map(_relative, sizes)), set(map(self._write, parts))
+
+    def _in_partitions(self, files: set[str], keys: DataFrame) -> set[str]:
         if not files or self.partition_by not in keys.columns:
             return files
-        value = F.col(self.partition_by).cast("string")
-        values = keys.select(F.coalesce(value, F.lit("__HIVE_DEFAULT_PARTITION__"))).distinct()
-        folders = {f"{self.partition_by}={row[0]}" for row in values.collect()}
-        return frozenset(file for file in files if file.split("/")[1] in folders)
-
-    def _files_holding(self, base: Version, keys: DataFrame) -> frozenset[str]:
-        files = self._files_in_partitions(base.files, keys)
-        if not files:
-            return files
-        stored_keys = self._scan(base, files).select(*keys.columns, "_metadata.file_path")
-        hits = matching(stored_keys, keys).select("file_path").distinct()
-        return frozenset(_relative(row.file_path) for row in hits.collect())
+        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        folders = {f"{self.partition_by}={day}" for day, in keys.select(value).distinct().collect()}
+        return {file for file in files if file.split("/")[1] in folders}
+
+    def _files(self, schema: StructType, paths: Collection[str]) -> set[str]:
+        return set(map(_relative, input_files(self._scan(schema, paths)))) if paths else set()
 
-    def _scan(self, version: Version, files: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(version.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{file}" for file in sorted(files)))
+    def _rows(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        rows = self._scan(schema, paths).select(*schema.fieldNames())
+        # Saying that there are no rows lets the planner drop the joins and unions with them.
+        return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame) -> frozenset[str]:
-        folder = f"{self.path}/write=w{uuid.uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=self.partition_by)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
-        return frozenset(_relative(file) for file in written.inputFiles())
+    def _scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{path}" for path in sorted(paths)))
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"write=w{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        return folder
 
     def _same_schema(self, base: Version, rows: DataFrame) -> StructType:
         schema = base.schema or rows.schema
@@ -163,13 +217,13 @@ class Table:
         return schema
 
     def _commit(
-        self, base: Version, schema: StructType, files: Collection[str], marks: Marks | None
+        self, base: Version, schema: StructType, paths: Collection[str], marks: Marks | None
     ) -> None:
         number = base.number + 1
         document = {
             "number": number,
             "schema": schema.jsonValue(),
-            "files": sorted(files),
+            "paths": sorted(paths),
             "marks": {**base.marks, **(marks or {})},
         }
         try:
@@ -178,5 +232,22 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} changed during this write") from taken
 
 
+def _groups_within(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
+    """The names in groups whose sizes add up to `limit` at most; a larger one stands alone."""
+    group, total = [], 0
+    for name, size in sorted(sizes.items()):
+        if group and total + size > limit:
+            yield group
+            group, total = [], 0
+        group.append(name)
+        total += size
+    if group:
+        yield group
+
+
 def _relative(file_uri: str) -> str:
     return re.fullmatch(_RELATIVE_PATH, file_uri).group(1)
+
+
+def _write_folder(path: str) -> str:
+    return path.split("/")[0]

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.dedup import all_present
+from waybill.operators.dedup import all_present, first_sightings
 from waybill.operators.frames import on_dates, run_dates
 from waybill.operators.joins import matching
 from waybill.operators.upsert import upsert
@@ -32,8 +32,12 @@ def gate_files(
     quarantined = warehouse.live("quarantined_files").create_if_absent(judged.schema)
 
     def route(batch: MicroBatch) -> None:
-        batch.append(accepted, batch.rows.where(F.col("code") == PASS))
-        batch.append(quarantined, batch.rows.where(F.col("code") != PASS))
+        parsed_once = batch.rows.persist()
+        try:
+            batch.append(accepted, parsed_once.where(F.col("code") == PASS))
+            batch.append(quarantined, parsed_once.where(F.col("code") != PASS))
+        finally:
+            parsed_once.unpersist()
 
     query = for_each_batch(judged, route, warehouse.stream_checkpoint("gate_files"), every)
     return LiveResult(query, lambda: accepted.read().unionByName(quarantined.read()))
@@ -48,12 +52,12 @@ def transform_runs(
     result has a row per run, in state WAITING, PROCESSED or REJECTED.
     """
     judged = judge_files(read_landings(warehouse.spark, files))
-    current = warehouse.live("current_files", RUN_DATE).create_if_absent(judged.schema)
+    landed = warehouse.live("landed_files", RUN_DATE).create_if_absent(judged.schema)
 
     def process(batch: MicroBatch) -> None:
-        upsert(current, batch.rows, [RUN_DATE, "path"], precedence=["file_id"], recency="file_id")
-        of_dates = on_dates(current.read(), run_dates(batch.rows))
-        touched = matching(of_dates.drop("body"), batch.rows.select(*DEPOT_RUN))
+        arrived = batch.append(landed, batch.rows)
+        of_dates = on_dates(landed.read(), run_dates(arrived))
+        touched = matching(of_dates.drop("body"), arrived.select(*DEPOT_RUN).distinct())
         report = batch.keep(judge_runs(touched))
         transform_files(of_dates, report, warehouse, FACTS, withdraw_failed=True)
 
@@ -64,7 +68,7 @@ def transform_runs(
             .when(F.every("run_passed"), "PROCESSED")
             .otherwise("REJECTED")
         )
-        runs = judge_runs(current.read()).groupBy(*DEPOT_RUN)
+        runs = judge_runs(landed.read()).groupBy(*DEPOT_RUN)
         states = runs.agg(present.alias("files_present"), state.alias("state"))
         return with_stored_counts(states, warehouse, "delivery_count", "event_count")
 
@@ -79,7 +83,7 @@ def deduplicate_events(
     events = clean(records, EVENTS, keep=[])
     usable = events.where(all_present([*EVENTS.required, "event_timestamp"]))
     folder = warehouse.live("clean_events").path
-    writer = usable.dropDuplicates().writeStream.format("parquet").option("path", folder)
+    writer = first_sightings(usable).writeStream.format("parquet").option("path", folder)
     query = start(warehouse.spark, writer, warehouse.stream_checkpoint("clean_events"), every)
     return LiveResult(query, lambda: warehouse.spark.read.schema(EVENTS.schema).parquet(folder))
 
@@ -103,10 +107,10 @@ def merge_deliveries(
         table.overwrite(initial.withColumn("record_seq", F.lit(None).cast("bigint")))
 
     def merge(batch: MicroBatch) -> None:
-        relevant = lists.on_dates(run_dates(batch.rows))
-        accepted = relevant.with_reasons(batch.rows, DELIVERIES).where(is_faultless())
-        rows = batch.keep(clean(accepted, DELIVERIES, keep=["record_seq"]))
-        upsert(table, rows, [DELIVERIES.key], precedence=["record_seq"], recency="record_seq")
+        arrived = batch.keep(clean(batch.rows, DELIVERIES, keep=["record_seq", RUN_DATE]))
+        judged = lists.on_dates(run_dates(arrived)).with_reasons(arrived, DELIVERIES)
+        accepted = batch.keep(judged.where(is_faultless()).drop("reasons"))
+        upsert(table, accepted, [DELIVERIES.key], precedence=["record_seq"], recency="record_seq")
 
     query = for_each_batch(records, merge, warehouse.stream_checkpoint("deliveries"), every)
     return LiveResult(query, table.read)

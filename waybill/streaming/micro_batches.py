@@ -17,16 +17,29 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from waybill.sources.folders import materialize, scratch_folder
 from waybill.sources.table import Marks, Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No stream here may drop a row for being late, so no watermark ever expires state. Unless the
+# session says otherwise, state is kept on disk in RocksDB, which saves only each batch's changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The `rows` of one micro-batch, already on shared storage, and a scratch folder for it."""
+    """One micro-batch, with a scratch folder on shared storage that lasts until it is done.
+
+    Each action on `rows` reads the source again, and a stream with state needs exactly one: `keep`,
+    `append` or `add_counts`. What those store is read back in the session `spark`, where
+    adaptive execution can split hot keys; Spark turns that off inside a stateful stream.
+    """
 
     id: int
     rows: DataFrame
+    spark: SparkSession
     scratch: str
 
     @property
@@ -38,47 +51,46 @@ class MicroBatch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the batch is done."""
-        return materialize(rows, self.scratch)
+        return materialize(rows, self.scratch, reader=self.spark)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        if not self.is_applied_to(table):
-            table.append(rows, self.mark)
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the rows to the table unless this batch did so before; returns them from storage."""
+        return self.keep(rows) if self.is_applied_to(table) else table.append(rows, self.mark)
 
     def add_counts(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
         """Add signed `changes` to a table of counts; a key whose counts all reach 0 leaves it."""
+        changes = self.keep(changes)
         if self.is_applied_to(table):
             return
-        changes = self.keep(changes)
+        touched = changes.select(*keys)
         counts = [column for column in changes.columns if column not in keys]
-
-        def added(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(changes).groupBy(*keys)
-            totals = both.agg(*(F.sum(count).alias(count) for count in counts))
-            return totals.where(F.exists(F.array(*counts), lambda count: count != 0))
-
-        table.merge(changes.select(*keys), added, self.mark)
+        totals = (
+            table.find(touched)
+            .unionByName(changes)
+            .groupBy(*keys)
+            .agg(*(F.sum(count).alias(count) for count in counts))
+            .where(F.exists(F.array(*counts), lambda count: count != 0))
+        )
+        table.replace(touched, totals, self.mark)
 
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: dt.timedelta | None
 ) -> StreamingQuery:
-    """Start a stream that looks for input `every` so often or, for None, stops when caught up.
-
-    No stream here may drop a row for being late, so state is never expired by a watermark. It is
-    kept in RocksDB, on disk rather than on the heap, unless the session names another store.
-    """
+    """Start a stream that looks for input `every` so often or, for None, stops when caught up."""
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    writer = writer.option("checkpointLocation", checkpoint)
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    # A stream copies the session's settings as it starts, so they can be put back right away.
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
-        return writer.start()
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        return writer.option("checkpointLocation", checkpoint).start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def for_each_batch(
@@ -88,17 +100,12 @@ def for_each_batch(
     every: dt.timedelta | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that calls `apply` for each micro-batch.
-
-    The batch is written out first. Its source and state are then evaluated once however many
-    tables it updates, and the joins that follow run in the caller's session, where adaptive
-    execution can split hot keys; Spark turns that off inside a stateful stream.
-    """
+    """Start a stream that calls `apply` for each micro-batch."""
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         with scratch_folder(spark) as scratch:
-            apply(MicroBatch(batch_id, materialize(rows, scratch, reader=spark), scratch))
+            apply(MicroBatch(batch_id, rows, spark, scratch))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return start(spark, writer, checkpoint, every)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waybill.analytics.lifecycle import scan_sequences
 from waybill.functions.measures import is_late, with_measures
 from waybill.functions.times import hour_start, minutes_between
-from waybill.operators.dedup import all_present, latest_per_key
+from waybill.operators.dedup import all_present, first_sightings, latest_per_key
 from waybill.operators.joins import lookup, matching
 from waybill.plans.marts import outcome_counts
 from waybill.plans.transform import clean
@@ -46,9 +46,9 @@ def daily_counts(
     counts = warehouse.live("daily_counts").create_if_absent(per_day(versions, 1).schema)
 
     def update(batch: MicroBatch) -> None:
-        touched = batch.rows.select("delivery_id").distinct()
-        old = batch.keep(matching(counted.read(), touched))
-        new = latest_per_key(old.unionByName(batch.rows), ["delivery_id"], ["record_seq"])
+        arrived = batch.keep(batch.rows)
+        old = batch.keep(counted.find(arrived.select("delivery_id").distinct()))
+        new = latest_per_key(old.unionByName(arrived), ["delivery_id"], ["record_seq"])
         # The counts go first: once the versions are replaced, `old` cannot be found again.
         batch.add_counts(counts, per_day(new, 1).unionByName(per_day(old, -1)), ["delivery_day"])
         counted.replace(old.select("delivery_id"), new)
@@ -80,7 +80,8 @@ def delivery_status(
     table = warehouse.live("delivery_status").create_if_absent(statuses.schema)
 
     def update(batch: MicroBatch) -> None:
-        table.replace(batch.rows.select("delivery_id"), batch.rows)
+        changed = batch.keep(batch.rows)
+        table.replace(changed.select("delivery_id"), changed)
 
     checkpoint = warehouse.stream_checkpoint("delivery_status")
     return LiveResult(for_each_batch(statuses, update, checkpoint, every, "update"), table.read)
@@ -90,20 +91,22 @@ def hourly_zone_events(
     events: DataFrame, locations: DataFrame, warehouse: Warehouse, every: dt.timedelta | None = None
 ) -> LiveResult:
     """Keep counts of scans, completions and failures per zone and hour of event time."""
-    first_seen = (
-        events.where(all_present(["event_timestamp"]))
-        .select("event_id", hour_start("event_timestamp").alias("hour_start"), "location_id", "status")
-        .dropDuplicates(["event_id"])
+    hour = hour_start("event_timestamp").alias("hour_start")
+    timed = events.where(all_present(["event_timestamp"]))
+    first_seen = first_sightings(
+        timed.select("event_id", hour, "location_id", "status"), ["event_id"]
     )
     keys = ["hour_start", "zone"]
 
     def per_zone(scans: DataFrame) -> DataFrame:
-        zoned = lookup(scans, locations.select("location_id", "zone"), ["location_id"])
-        return zoned.groupBy(*keys).agg(
+        """Counting by location first leaves the hub one row per hour to take into the join."""
+        per_location = scans.groupBy("hour_start", "location_id").agg(
             F.count("*").alias("event_count"),
             F.count_if(F.col("status") == "DELIVERED").alias("delivered_events"),
             F.count_if(F.col("status") == "FAILED").alias("failed_events"),
         )
+        zoned = per_location.join(locations.select("location_id", "zone"), "location_id", "left")
+        return zoned.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in per_location.columns[2:]))
 
     counts = warehouse.live("hourly_zone_events").create_if_absent(per_zone(first_seen).schema)
 
@@ -128,9 +131,9 @@ def late_alerts(
     new_deadlines = deliveries.select(*deadline_columns)
     new_scans = events.where(F.col("status") == "DELIVERED").select(*scan_columns)
     new_scans = new_scans.where(all_present(scan_columns))
+    delay = minutes_between("scheduled_delivery_time", "event_timestamp")
 
     def overdue(pairs: DataFrame) -> DataFrame:
-        delay = minutes_between("scheduled_delivery_time", "event_timestamp")
         return pairs.where(is_late(delay)).select(
             "event_id", *deadline_columns, "event_timestamp", delay.alias("delay_minutes")
         )
@@ -141,13 +144,17 @@ def late_alerts(
     alerts = warehouse.live("late_alerts").create_if_absent(overdue(arrivals).schema)
 
     def update(batch: MicroBatch) -> None:
-        is_scan = F.col("event_id").isNotNull()
-        batch.append(deadlines, batch.rows.where(~is_scan).select(*deadline_columns))
-        scans = batch.rows.where(is_scan).select(*scan_columns).union(waiting.read()).distinct()
-        needed = matching(deadlines.read(), scans.select("delivery_id").distinct()).distinct()
-        pairs = batch.keep(lookup(scans, needed.withColumn("paired", F.lit(True)), ["delivery_id"]))
-        batch.append(alerts, overdue(pairs).join(alerts.read(), "event_id", "left_anti"))
-        waiting.overwrite(pairs.where(F.col("paired").isNull()).select(*scan_columns))
+        arrived, is_scan = batch.keep(batch.rows), F.col("event_id").isNotNull()
+        scans = arrived.where(is_scan).select(*scan_columns).unionByName(waiting.read())
+        known = deadlines.find(scans.select("delivery_id").distinct()).unionByName(
+            batch.append(deadlines, arrived.where(~is_scan).select(*deadline_columns))
+        )
+        pairs = lookup(scans, known.distinct().withColumn("paired", F.lit(True)), ["delivery_id"])
+        unpaired = F.col("paired").isNull()
+        notable = batch.keep(pairs.where(unpaired | is_late(delay)).distinct())
+        raised = alerts.find(notable.select("event_id"))
+        batch.append(alerts, overdue(notable).join(raised, "event_id", "left_anti"))
+        waiting.overwrite(notable.where(unpaired).select(*scan_columns))
 
     query = for_each_batch(arrivals, update, warehouse.stream_checkpoint("late_alerts"), every)
     return LiveResult(query, alerts.read)
@@ -171,13 +178,14 @@ def stalled_deliveries(
     def update(batch: MicroBatch) -> None:
         if batch.is_applied_to(stalls):
             return
-        batch.append(scans, batch.rows)
         touched = batch.keep(batch.rows.select("delivery_id").distinct())
-        silences.replace(touched, _silences(matching(scans.read(), touched)))
+        earlier = batch.keep(scans.find(touched))
+        arrived = batch.append(scans, batch.rows)
+        silences.replace(touched, _silences(earlier.unionByName(arrived)))
 
         before = stalls.version().marks.get("stream_time")
         latest = F.greatest(F.max("event_timestamp"), F.lit(before).cast(TIME))
-        now = batch.rows.agg(latest.cast("string")).first()[0]
+        now = arrived.agg(latest.cast("string")).first()[0]
         due = silences.read().where(_is_stall(now))
         rows = matching(due.where(_is_stall(before)), touched).union(due.where(~_is_stall(before)))
         stalls.replace(touched, rows, {**batch.mark, "stream_time": now})
