@@ -59,11 +59,6 @@ class Folder:
             raise FileExistsError(target.toString())
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """`rows.inputFiles()`, fetched from the JVM in one call rather than one per file."""
-    return rows.sparkSession._jvm.java.lang.String.join(" ", rows._jdf.inputFiles()).split()
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 

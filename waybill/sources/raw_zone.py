@@ -77,7 +77,7 @@ def _folder_files(spark: SparkSession, root: str, dates: Collection[dt.date] | N
     contents = reader.load(f"{root}/{of_dates}" if of_dates else root, format="binaryFile")
     # Spark lists files of length 0 but yields no row for them. Each listed file is therefore also
     # a landing without a body, which its content supersedes if it has any.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(contents), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
     files = contents.select(
         F.col("_metadata.file_path").alias("uri"), F.col("content").cast("string").alias("body")
     ).unionByName(listed, allowMissingColumns=True)

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from waybill.operators.frames import union_all
 from waybill.operators.joins import matching, not_matching, within_span
-from waybill.sources.folders import Folder, input_files, materialize, scratch_folder
+from waybill.sources.folders import Folder, materialize, scratch_folder
 
 # The most that one broadcast of keys may take in memory, and what a key takes beyond its text.
 BROADCAST_BYTES = 256 * 2**20
@@ -155,7 +155,7 @@ class Table:
         numbers = range(max(current.number - keep_versions, 0) + 1, current.number + 1)
         used = self._files(current.schema, {p for n in numbers for p in self.version(n).paths})
         reader = self.spark.read.schema(current.schema).option("recursiveFileLookup", True)
-        return sorted(f for f in input_files(reader.parquet(self.path)) if _relative(f) not in used)
+        return sorted(f for f in reader.parquet(self.path).inputFiles() if _relative(f) not in used)
 
     def _rewrite(
         self, schema: StructType, paths: Collection[str], keys: DataFrame, rows: DataFrame
@@ -191,7 +191,7 @@ class Table:
         return {file for file in files if file.split("/")[1] in folders}
 
     def _files(self, schema: StructType, paths: Collection[str]) -> set[str]:
-        return set(map(_relative, input_files(self._scan(schema, paths)))) if paths else set()
+        return set(map(_relative, self._scan(schema, paths).inputFiles())) if paths else set()
 
     def _rows(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
         paths = list(paths)
