@@ -1,80 +1,76 @@
 """Declarative data checks, and the suite that guards the star schema.
 
-Every check is a statement about how often the values of one expression occur. So a whole suite
-needs one scan of each model and one count by value, however many checks there are, and a value
-that fills much of a table is a single row by the time it is compared with its parent table.
+Every check picks suspect values out of a model's rows and says how they count as failures. So a
+whole suite needs one scan of each model and one count by value, however many checks there are,
+and a value that fills much of a table is reduced to one row per task before it is shuffled.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import LATE_AFTER_MINUTES
-from waybill.operators.frames import union_all
+from waybill.operators.frames import literal_rows, union_all
 from waybill.plans.outcome import Outcome, store_report
 from waybill.plans.star_schema import MODEL_BY_NAME
 from waybill.schemas import KNOWN_STATUSES
 from waybill.sources.table import Table
 
+_LABELS = ["model", "check_name", "column_name"]
+
 
 @dataclass(frozen=True)
 class Check:
     """One check, as made by the functions below.
 
     Attributes:
-        subject: the SQL expression over the model whose values are counted.
-        failures: given a value (as text) and its number of rows, the failures that it causes.
-        parent: a model and column; if given, values found there cause no failures.
+        suspect: SQL over the model's columns that is null for a row that cannot fail.
+        failures: SQL for the failures caused by a suspect value that `row_count` rows have.
+        parent: a model and column; suspect values found there cause no failures.
     """
 
     model: str
     name: str
     column: str
-    subject: str
-    failures: Callable[[Column, Column], Column]
+    suspect: str
+    failures: str = "row_count"
     parent: tuple[str, str] | None = None
 
 
+def never(model: str, name: str, column: str, condition: str) -> Check:
+    """Fails once per row for which the SQL condition is true; null passes."""
+    return Check(model, name, column, f"if({condition}, {_quoted(condition)}, null)")
+
+
 def not_null(model: str, column: str) -> Check:
     """Fails once per row in which the column is null."""
-    return Check(model, "not_null", column, column, lambda value, n: F.when(value.isNull(), n))
+    return never(model, "not_null", column, f"{column} is null")
 
 
 def unique(model: str, column: str) -> Check:
     """Fails once per non-null value that occurs in several rows."""
-    return Check(
-        model, "unique", column, column, lambda value, n: F.when(value.isNotNull() & (n > 1), 1)
-    )
+    return Check(model, "unique", column, column, failures="if(row_count > 1, 1, 0)")
 
 
 def accepted_values(model: str, column: str, values: Sequence[str]) -> Check:
     """Fails once per distinct non-null value that is not listed."""
-    return Check(
-        model, "accepted_values", column, column, lambda value, _: F.when(~value.isin(*values), 1)
-    )
+    unlisted = f"if({column} in ({', '.join(map(_quoted, values))}), null, {column})"
+    return Check(model, "accepted_values", column, unlisted, failures="1")
 
 
 def relationship(model: str, column: str, parent: str, parent_column: str) -> Check:
     """Fails once per row whose non-null value does not occur in the parent model."""
-    return Check(
-        model,
-        "relationships",
-        column,
-        column,
-        lambda value, n: F.when(value.isNotNull(), n),
-        (parent, parent_column),
-    )
+    return Check(model, "relationships", column, column, parent=(parent, parent_column))
 
 
-def never(model: str, name: str, column: str, condition: str) -> Check:
-    """Fails once per row for which the SQL condition is true; null passes."""
-    return Check(model, name, column, condition, lambda value, n: F.when(value == "true", n))
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 _KEYED_MODELS = (
@@ -123,66 +119,72 @@ STAR_SCHEMA_CHECKS = (
 )
 
 
-def evaluate(
+def offending_values(
     models: Callable[[str], DataFrame], checks: Sequence[Check] = STAR_SCHEMA_CHECKS
 ) -> DataFrame:
-    """One row per check: its number of `failures`, and status PASS or FAIL.
+    """Each check's failing values, with the `row_count` and the `failures` that each accounts for.
 
-    Models that are one and the same DataFrame, such as a view that only renames a table, are
-    counted once.
+    For a check of single rows, the `value` is the condition that they meet.
     """
     rows_of = cache(models)
-    subjects: dict[tuple[DataFrame, str], int] = {}
-    subject_of = [
-        subjects.setdefault((rows_of(check.model), check.subject), len(subjects))
-        for check in checks
-    ]
-
-    # Parent values join the same grouping, as rows that count nothing but excuse one check.
-    linked = {number: check.parent for number, check in enumerate(checks) if check.parent}
-    excuses = (
-        rows_of(parent).select(
-            F.lit(subject_of[number]).alias("subject"),
-            F.col(column).cast("string").alias("value"),
-            F.lit(number).alias("excuses"),
-        )
-        for number, (parent, column) in linked.items()
+
+    # Checks that ask the same of one DataFrame under two model names share a probe.
+    probes: dict[tuple, list[Check]] = defaultdict(list)
+    for check in checks:
+        parent = check.parent and (rows_of(check.parent[0]), check.parent[1])
+        probes[rows_of(check.model), check.suspect, check.failures, parent].append(check)
+
+    picks: dict[DataFrame, list[str]] = defaultdict(list)
+    weights, labels = [], []
+    for number, ((rows, suspect, failures, parent), askers) in enumerate(probes.items()):
+        picks[rows].append(f"{number}, string({suspect}), false")
+        if parent:
+            picks[parent[0]].append(f"{number}, string({parent[1]}), true")
+        weights.append(f"when {number} then bigint({failures})")
+        labels.append(f"array({', '.join(map(_label, askers))})")
+
+    values = union_all(
+        rows.selectExpr(f"stack({len(own)}, {', '.join(own)}) as (probe, value, in_parent)")
+        for rows, own in picks.items()
     )
-    counted = (
-        union_all([_subject_values(subjects), *excuses])
-        .groupBy("subject", "value")
-        .agg(
-            F.count_if(F.col("excuses").isNull()).alias("rows"),
-            *(F.bool_or(F.col("excuses").eqNullSafe(n)).alias(f"excused_{n}") for n in linked),
+    return (
+        values.where(F.col("value").isNotNull())
+        .groupBy("probe", "value")
+        .agg(F.count("*").alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
+        .withColumn("failures", F.expr(f"case probe {' '.join(weights)} end"))
+        .where("not in_parent and failures > 0")
+        .select(
+            F.inline(F.expr(f"array({', '.join(labels)})[probe]")).alias(*_LABELS),
+            "value",
+            "row_count",
+            "failures",
         )
     )
 
-    results = []
-    for number, check in enumerate(checks):
-        applies = F.col("subject") == subject_of[number]
-        if check.parent:
-            applies &= ~F.col(f"excused_{number}")
-        failures = F.sum(F.when(applies, check.failures(F.col("value"), F.col("rows"))))
-        labels = map(F.lit, (check.model, check.name, check.column))
-        results.append(F.struct(*labels, F.coalesce(failures, F.lit(0))))
-    return (
-        counted.where(F.col("rows") > 0)
-        .agg(F.array(*results).alias("results"))
-        .select(F.inline("results").alias("model", "check_name", "column_name", "failures"))
-        .withColumn("status", F.when(F.col("failures") > 0, "FAIL").otherwise("PASS"))
-    )
 
+def _label(check: Check) -> str:
+    return f"struct({', '.join(map(_quoted, (check.model, check.name, check.column)))})"
 
-def _subject_values(subjects: Mapping[tuple[DataFrame, str], int]) -> DataFrame:
-    """A (subject number, value) row per model row and subject, from one scan of each model."""
-    pairs: dict[DataFrame, list[Column]] = defaultdict(list)
-    for (rows, expression), number in subjects.items():
-        pairs[rows].append(F.struct(F.lit(number), F.expr(expression).cast("string")))
-    values = union_all(
-        rows.select(F.inline(F.array(*own)).alias("subject", "value"))
-        for rows, own in pairs.items()
+
+def evaluate(
+    models: Callable[[str], DataFrame], checks: Sequence[Check] = STAR_SCHEMA_CHECKS
+) -> DataFrame:
+    """One row per check: its number of `failures`, and status PASS or FAIL."""
+    names = {(check.model, check.name, check.column) for check in checks}
+    if not checks or len(names) < len(checks):
+        raise ValueError("a suite needs checks that differ in model, name or column")
+    offences = offending_values(models, checks).select(*_LABELS, "failures")
+    even_if_passed = literal_rows(
+        offences.sparkSession,
+        [[*name, 0] for name in sorted(names)],
+        "model string, check_name string, column_name string, failures bigint",
+    )
+    return (
+        offences.unionByName(even_if_passed)
+        .groupBy(*_LABELS)
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("status", F.when(F.col("failures") > 0, "FAIL").otherwise("PASS"))
     )
-    return values.withColumn("excuses", F.lit(None).cast("int"))
 
 
 def run_checks(

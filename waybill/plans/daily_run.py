@@ -138,7 +138,8 @@ class _Steps:
     @cached_property
     def _landings(self) -> DataFrame:
         source = self.warehouse.raw_zone if self.raw_zone is None else self.raw_zone
-        return read_landings(self.warehouse.spark, source, self.dates)
+        landed_elsewhere = self.responses is None
+        return read_landings(self.warehouse.spark, source, self.dates, empty_files=landed_elsewhere)
 
     @cached_property
     def _cleared(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.json_text import field_text, once, read_object
@@ -16,11 +16,14 @@ from waybill.plans.outcome import Outcome, store_report
 from waybill.schemas import DEPOT_RUN, RUN_DATE, select_entities
 from waybill.sources.envelope_sink import write_pieces
 from waybill.sources.folders import materialize, scratch_folder
-from waybill.sources.raw_zone import depot_folder, envelope_path
+from waybill.sources.raw_zone import depot_folder, envelope_path, part_path
 from waybill.sources.table import Table
 
 HTTP_OK = 200
 
+# An extraction with more pages is landed in parts. At 100 records a page, a part is about 200 MB.
+PAGES_PER_FILE = 5_000
+
 _EXTRACTION = [*DEPOT_RUN, "entity"]
 
 
@@ -30,6 +33,7 @@ def extract(
     report: Table,
     dates: Collection[dt.date] | None = None,
     entities: Collection[str] | None = None,
+    pages_per_file: int = PAGES_PER_FILE,
 ) -> Outcome:
     """Land one envelope per depot, date and entity whose pages are all there and well formed.
 
@@ -39,6 +43,7 @@ def extract(
     Args:
         responses: the log of requests to the depots' paged sources.
         report: receives a row per extraction, with status SUCCESS, MISSING_PAGE or BAD_PAGE.
+        pages_per_file: bounds what one task writes, and later reads, however large a depot is.
     """
     names = [entity.name for entity in select_entities(entities)]
     responses = on_dates(responses, dates)
@@ -46,7 +51,8 @@ def extract(
         pages = materialize(_parse_pages(responses, names), scratch)
         verdicts = materialize(_judge(responses, pages, names), scratch)
         succeeded = F.col("status") == "SUCCESS"
-        write_pieces(_envelope_pieces(pages, verdicts.where(succeeded)), raw_zone)
+        used = _used_pages(pages, verdicts.where(succeeded))
+        write_pieces(_envelope_pieces(used, pages_per_file), raw_zone)
         path = F.when(succeeded, envelope_path(F.col("depot_id"))).alias("path")
         return store_report(
             "extract",
@@ -80,7 +86,7 @@ def _parse_pages(responses: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _judge(responses: DataFrame, pages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The `status`, page range and `record_count` of every expected extraction.
+    """The `status`, `last_page` and `record_count` of every expected extraction.
 
     Paging ends at the first page that is malformed or calls itself the last. It gets that far
     exactly if there are as many pages up to there as that page's number, so two aggregates
@@ -101,7 +107,6 @@ def _judge(responses: DataFrame, pages: DataFrame, names: Sequence[str]) -> Data
             (F.count("*") == F.col("last_page")).alias("gapless"),
             F.bool_or(malformed).alias("malformed"),
             F.sum("shape.item_count").alias("item_count"),
-            F.min(F.when(F.col("shape.item_count") > 0, F.col("page"))).alias("first_filled_page"),
         )
         .where("gapless")
     )
@@ -114,39 +119,55 @@ def _judge(responses: DataFrame, pages: DataFrame, names: Sequence[str]) -> Data
     return expected.join(walked, _EXTRACTION, "left").select(
         *_EXTRACTION,
         status.alias("status"),
-        "first_filled_page",
         "last_page",
         F.when(status == "SUCCESS", F.col("item_count")).alias("record_count"),
     )
 
 
-def _envelope_pieces(pages: DataFrame, successes: DataFrame) -> DataFrame:
-    """The text that each page adds to its envelope; the first page opens it, the last closes it."""
+def _used_pages(pages: DataFrame, successes: DataFrame) -> DataFrame:
+    """The latest response for each page that belongs in an envelope."""
     latest = pages.groupBy(*_EXTRACTION, "page").agg(F.max("response_id").alias("response_id"))
-    used = (
-        lookup(latest, successes, _EXTRACTION, "inner")
+    return (
+        lookup(latest, successes.select(*_EXTRACTION, "last_page"), _EXTRACTION, "inner")
         .where(F.col("page") <= F.col("last_page"))
-        .join(pages.select("response_id", "shape", "items"), "response_id")
+        .join(pages.select("response_id", "shape.item_count", "items"), "response_id")
     )
-    opening = F.format_string(
-        '{"entity":"%s","extraction_date":"%s","ingestion_timestamp":"%s",'
-        '"record_count":%d,"records":[',
-        F.col("entity"),
-        F.col(RUN_DATE).cast("string"),
-        F.lit(dt.datetime.now(dt.timezone.utc).isoformat()),
-        F.col("record_count"),
+
+
+def _envelope_pieces(pages: DataFrame, pages_per_file: int) -> DataFrame:
+    """The `text` that each page adds to its `file`: the first opens it, the last closes it."""
+
+    def part_of(page: str) -> Column:
+        return F.ceil(F.col(page) / pages_per_file)
+
+    file = part_path(envelope_path(depot_folder(F.col("depot_id"))), part_of("page"))
+    so_far = Window.partitionBy("file").orderBy("page")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = pages.withColumn("file", file).withColumns(
+        {
+            "piece": F.row_number().over(so_far),
+            "pieces": F.count("*").over(in_all),
+            "items_before": F.sum("item_count").over(so_far) - F.col("item_count"),
+            "record_count": F.sum("item_count").over(in_all),
+        }
     )
-    continues_list = (F.col("shape.item_count") > 0) & (F.col("page") > F.col("first_filled_page"))
+    header = F.struct(
+        "entity",
+        RUN_DATE,
+        F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("ingestion_timestamp"),
+        F.nullif(part_of("last_page"), F.lit(1)).alias("parts"),
+        "record_count",
+    )
+    fields = _inside_brackets(F.to_json(header, {"ignoreNullFields": "true"}))
     text = F.concat_ws(
         "",
-        F.when(F.col("page") == 1, opening),
-        F.when(continues_list, ","),
-        F.substr("items", F.lit(2), F.length("items") - 2),
-        F.when(F.col("page") == F.col("last_page"), "]}"),
-    )
-    return used.select(
-        envelope_path(depot_folder(F.col("depot_id"))).alias("file"),
-        F.col("page").alias("piece"),
-        F.col("last_page").alias("last_piece"),
-        text.alias("text"),
+        F.when(F.col("piece") == 1, F.format_string('{%s,"records":[', fields)),
+        F.when((F.col("item_count") > 0) & (F.col("items_before") > 0), ","),
+        _inside_brackets(F.col("items")),
+        F.when(F.col("piece") == F.col("pieces"), "]}"),
     )
+    return placed.select("file", F.col("page").alias("position"), "pieces", text.alias("text"))
+
+
+def _inside_brackets(json_text: Column) -> Column:
+    return F.substr(json_text, F.lit(2), F.length(json_text) - 2)

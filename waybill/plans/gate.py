@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from waybill.functions.json_text import is_json, once, read_object
 from waybill.plans.outcome import Outcome, store_report
 from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE
+from waybill.sources.raw_zone import has_parts
 from waybill.sources.table import Table
 
 PASS = "PASS"
 MISSING = "MISSING"
+EMPTY = "EMPTY"
 
 _ENVELOPE_FIELDS = (
-    "entity string, extraction_date string, record_count double, records array<string>"
+    "entity string, extraction_date string, record_count double, records array<string>, "
+    "ingestion_timestamp string, parts string"
 )
 
 
@@ -32,29 +35,55 @@ def judge_files(landings: DataFrame) -> DataFrame:
             .when(count.isNull(), "RECORDS_NOT_LIST")
         )
         counted = (
-            F.when(count == 0, "EMPTY")
+            F.when(count == 0, EMPTY)
             .when(~envelope["record_count"].eqNullSafe(count), "COUNT_MISMATCH")
             .otherwise(PASS)
         )
-        return F.struct(
+        findings = [
             F.coalesce(unusable, counted).alias("code"),
             F.when(unusable.isNull(), count).alias("actual_count"),
-        )
+        ]
+        if has_parts(landings):
+            findings += [
+                envelope["ingestion_timestamp"].alias("ingestion_timestamp"),
+                F.greatest(envelope["parts"].try_cast("int"), F.lit(1)).alias("parts"),
+            ]
+        return F.struct(*findings)
 
     judged = once(read_object(F.col("body"), _ENVELOPE_FIELDS), verdict)
     # As a generator, so that a later filter on `code` is not pushed down to parse the body again.
     return landings.select("*", F.inline(F.array(judged)))
 
 
+def _judge_envelopes(judged_files: DataFrame) -> DataFrame:
+    """One verdict per envelope. It is MISSING unless every part was landed along with the first."""
+    if not has_parts(judged_files):
+        return judged_files.withColumn("parts", F.lit(1))
+    fault = F.min_by("code", F.when(~F.col("code").isin(PASS, EMPTY), F.col("part")))
+    records = F.sum("actual_count")
+    code = (
+        F.when(fault.isNotNull(), fault)
+        .when(F.count("*") < F.col("parts"), MISSING)
+        .when(records == 0, EMPTY)
+        .otherwise(PASS)
+    )
+    return (
+        judged_files.where(F.col("part") <= F.col("parts"))
+        .groupBy(*DEPOT_RUN, "entity", "path", "file_id", "ingestion_timestamp", "parts")
+        .agg(code.alias("code"), records.alias("actual_count"), F.min("part").alias("first_part"))
+        .where(F.col("first_part") == 1)
+    )
+
+
 def judge_runs(judged_files: DataFrame) -> DataFrame:
     """One row per run and entity: the verdict on its latest file, and on the run as a whole."""
-    file = F.struct("path", "file_id", "code", "actual_count")
+    file = F.struct("path", "file_id", "parts", "code", "actual_count")
     latest = [
         F.max_by(file, F.when(F.col("entity") == name, F.col("file_id"))) for name in ENTITY_NAMES
     ]
-    runs = judged_files.groupBy(*DEPOT_RUN).agg(F.array(*latest).alias("files"))
+    runs = _judge_envelopes(judged_files).groupBy(*DEPOT_RUN).agg(F.array(*latest).alias("files"))
     passed = F.forall("files", lambda each: each["code"].eqNullSafe(PASS))
-    records = F.aggregate("files", F.lit(0).cast("bigint"), lambda n, each: n + each["actual_count"])
+    records = F.aggregate("files.actual_count", F.lit(0).cast("bigint"), lambda n, more: n + more)
     return runs.select(
         *DEPOT_RUN,
         passed.alias("run_passed"),
@@ -69,6 +98,7 @@ def judge_runs(judged_files: DataFrame) -> DataFrame:
         "run_records",
         "file.path",
         "file.file_id",
+        "file.parts",
     )
 
 

@@ -68,7 +68,7 @@ def validate_raw_zone(
     """Judge the five envelopes of every run, in `raw_files` or in a folder of files."""
     report = Warehouse.at(spark, output_dir).audit("raw_gate")
     outcome = gate.validate(_landings(spark, data_dir, dates, raw_folder), report)
-    return outcome.report.drop("path", "file_id")
+    return outcome.report.drop("path", "file_id", "parts")
 
 
 def transform_raw_zone(

@@ -31,7 +31,7 @@ from waybill.schemas import (
     Entity,
 )
 from waybill.sources.inputs import Inputs
-from waybill.sources.raw_zone import only_files, unpack
+from waybill.sources.raw_zone import only_files, record_position, unpack
 from waybill.sources.warehouse import Warehouse
 
 NULL_KEY = "NULL_KEY"
@@ -65,10 +65,8 @@ class Batch:
     @classmethod
     def of_files(cls, files: DataFrame) -> Batch:
         """Envelopes, one per path; of two records in a file the later listed is the newer."""
-        records = {
-            e: unpack(files, e).drop("file_id").withColumnRenamed("record_no", "record_seq")
-            for e in ENTITIES
-        }
+        position = F.struct(*record_position(files)).alias("record_seq")
+        records = {e: unpack(files, e).select(position, *DEPOT_RUN, *e.columns) for e in ENTITIES}
         return cls(records, DEPOT_RUN)
 
     def on_dates(self, dates: Collection[dt.date]) -> Batch:

@@ -22,16 +22,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def write_pieces(pieces: DataFrame, root: str) -> None:
-    """Write each `file` under `root` as its `text` pieces, numbered `piece` 1 to `last_piece`.
+    """Write each `file` under `root` from its `pieces` rows: their `text`, ordered by `position`.
 
     Files are spread over tasks and streamed piece by piece, so none is ever held in memory.
     Each is renamed into place when complete, which makes a repeated task harmless.
     """
     uri = re.sub(r"^s3[an]:", "s3:", Folder(pieces.sparkSession, root).uri)
     ordered = (
-        pieces.select("file", "piece", "last_piece", pieces["text"].cast("binary"))
+        pieces.select("file", "position", "pieces", pieces["text"].cast("binary"))
         .repartition("file")
-        .sortWithinPartitions("file", "piece")
+        .sortWithinPartitions("file", "position")
     )
     written = ordered.mapInArrow(partial(_write_partition, uri), "files bigint")
     written.write.format("noop").mode("append").save()
@@ -54,7 +54,7 @@ def _write_file(files: pyarrow.fs.FileSystem, path: str, pieces: Iterator[dict])
     with files.open_output_stream(draft) as stream:
         for written, piece in enumerate(pieces, start=1):
             stream.write(piece["text"])
-    if written != piece["last_piece"]:
+    if written != piece["pieces"]:
         files.delete_file(draft)
-        raise ValueError(f"{path} has {written} of its {piece['last_piece']} pieces")
+        raise ValueError(f"{path} has {written} of its {piece['pieces']} pieces")
     files.move(draft, path)

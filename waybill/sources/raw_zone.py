@@ -4,6 +4,11 @@ An envelope lies at `<depot_id>/raw/<entity>/<YYYY-MM-DD>/<entity>.json` and hol
 `extraction_date`, `ingestion_timestamp`, `record_count` and the list `records`. The zone is
 either a folder of such files or a table with a row per landing. Both are read as *landings*:
 `file_id` (higher is later), `path`, `body`, and the address columns taken from the path.
+
+A JSON document cannot be split over tasks, so in a folder a very large envelope comes in parts.
+It then says how many `parts` it has, and goes on in `<entity>.json.part-2.json` and so forth.
+Each part is an envelope of its own records, and all have the same `ingestion_timestamp`. The
+landings of a folder have one row per `part`, under the path of the first.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE, Entity
 from waybill.sources.folders import Folder
 
 _ENVELOPE_PATH = rf"^[^/]+/raw/({'|'.join(ENTITY_NAMES)})/[^/]+/\1\.json\z"
+_PART_SUFFIX = r"\.part-([2-9]|[1-9]\d{1,8})\.json\z"
 
 # A depot id that is not safe as a folder name (such as `..`) is stored as this prefix plus hex.
 _ENCODED = "hex-"
@@ -36,6 +42,11 @@ def envelope_path(depot: Column) -> Column:
     return F.concat_ws("/", depot, F.lit("raw"), "entity", day, F.concat("entity", F.lit(".json")))
 
 
+def part_path(path: Column, part: Column) -> Column:
+    """The path of the file that holds an envelope's `part`, counted from 1."""
+    return F.when(part > 1, F.format_string("%s.part-%d.json", path, part)).otherwise(path)
+
+
 def depot_folder(depot: Column) -> Column:
     """The name of a depot's folder, which can never lead outside the raw zone."""
     encoded = F.concat(F.lit(_ENCODED), F.hex(depot))
@@ -56,44 +67,72 @@ def with_address(files: DataFrame) -> DataFrame:
 
 
 def read_landings(
-    spark: SparkSession, source: DataFrame | str, dates: Collection[dt.date] | None = None
+    spark: SparkSession,
+    source: DataFrame | str,
+    dates: Collection[dt.date] | None = None,
+    empty_files: bool = True,
 ) -> DataFrame:
-    """The envelopes of a table of landed files or of a folder; stray paths are left out."""
+    """The envelopes of a table of landed files or of a folder; stray paths are left out.
+
+    Args:
+        empty_files: whether a folder may hold files of length 0. Finding them costs a pass over
+            the folder's listing; if that is skipped, they count as not landed.
+    """
     if isinstance(source, DataFrame):
         landings = with_address(source.select("file_id", "path", "body"))
     else:
-        landings = with_address(_folder_files(spark, source, dates))
+        landings = with_address(_folder_files(spark, source, dates, empty_files))
         landings = landings.withColumn("depot_id", _depot_of_folder(F.col("depot_id")))
     return on_dates(landings.where(F.col(RUN_DATE).isNotNull()), dates)
 
 
-def _folder_files(spark: SparkSession, root: str, dates: Collection[dt.date] | None) -> DataFrame:
+def _folder_files(
+    spark: SparkSession, root: str, dates: Collection[dt.date] | None, empty_files: bool
+) -> DataFrame:
     """The JSON files under `root`. With `dates`, the folders of other dates are not even listed."""
     folder = Folder(spark, root)
     of_dates = None if dates is None else f"*/raw/*/{{{','.join(map(str, dates))}}}"
     if not folder.exists() or (of_dates and not (dates and folder.last_name(of_dates))):
-        return literal_rows(spark, [], "file_id bigint, path string, body string")
+        return literal_rows(spark, [], "file_id bigint, path string, part int, body string")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     contents = reader.load(f"{root}/{of_dates}" if of_dates else root, format="binaryFile")
-    # Spark lists files of length 0 but yields no row for them. Each listed file is therefore also
-    # a landing without a body, which its content supersedes if it has any.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
     files = contents.select(
-        F.col("_metadata.file_path").alias("uri"), F.col("content").cast("string").alias("body")
-    ).unionByName(listed, allowMissingColumns=True)
+        F.lit(1).alias("file_id"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("content").cast("string").alias("body"),
+    )
+    if empty_files:
+        # Spark lists files of length 0 but yields no row for them. Each listed file is therefore
+        # also an earlier landing without a body, which its content supersedes if it has any.
+        uris = pa.table({"uri": pa.array(contents.inputFiles(), pa.string())})
+        listed = spark.createDataFrame(uris).withColumn("file_id", F.lit(0))
+        files = files.unionByName(listed, allowMissingColumns=True)
+
     location = F.regexp_replace("uri", r"^[^:/]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
-    root_length = len(unquote(urlsplit(folder.uri).path).rstrip("/"))
+    name = F.substr(decoded, F.lit(len(unquote(urlsplit(folder.uri).path).rstrip("/")) + 2))
     return files.select(
-        F.col("body").isNotNull().cast("bigint").alias("file_id"),
-        F.substr(decoded, F.lit(root_length + 2)).alias("path"),
+        F.col("file_id").cast("bigint"),
+        F.regexp_replace(name, _PART_SUFFIX, "").alias("path"),
+        F.coalesce(F.regexp_extract(name, _PART_SUFFIX, 1).try_cast("int"), F.lit(1)).alias("part"),
         "body",
     )
 
 
+def has_parts(landings: DataFrame) -> bool:
+    """Whether an envelope may take several rows of the landings."""
+    return "part" in landings.columns
+
+
 def only_files(landings: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The landings whose `path` and `file_id` occur in `chosen`."""
-    return landings.join(chosen.select("path", "file_id"), ["path", "file_id"], "left_semi")
+    """The landings whose `path` and `file_id` occur in `chosen`.
+
+    If `chosen` knows each file's number of `parts`, those left by a longer landing are dropped.
+    """
+    same = [F.col(f"landed.{key}") == F.col(f"chosen.{key}") for key in ("path", "file_id")]
+    if has_parts(landings) and "parts" in chosen.columns:
+        same.append(F.col("part") <= F.col("parts"))
+    return landings.alias("landed").join(chosen.alias("chosen"), same, "left_semi")
 
 
 def current_files(landings: DataFrame) -> DataFrame:
@@ -118,9 +157,7 @@ def explode_records(files: DataFrame, record_type: str) -> DataFrame:
     A body that is not a well-formed object with a `records` list gives no rows.
     """
     records = read_list(F.col("body"), "records", record_type)
-    exploded = files.select(
-        "file_id", *DEPOT_RUN, "entity", F.posexplode(records).alias("record_no", "record")
-    )
+    exploded = files.select("*", F.posexplode(records).alias("record_no", "record")).drop("body")
     return exploded.withColumn("record_no", F.col("record_no") + 1)
 
 
@@ -128,7 +165,12 @@ def unpack(files: DataFrame, entity: Entity) -> DataFrame:
     """An entity's records with their declared fields as text; absent fields are null."""
     fields = ", ".join(f"`{name}` string" for name in entity.columns)
     records = explode_records(files.where(F.col("entity") == entity.name), f"struct<{fields}>")
-    return records.select("file_id", "record_no", *DEPOT_RUN, "record.*")
+    return records.select("file_id", *record_position(files), *DEPOT_RUN, "record.*")
+
+
+def record_position(files: DataFrame) -> list[str]:
+    """The columns that order the records unpacked from one envelope of the files."""
+    return ["part", "record_no"] if has_parts(files) else ["record_no"]
 
 
 def unpack_by_name(files: DataFrame, target: StructType) -> DataFrame:

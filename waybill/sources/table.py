@@ -168,15 +168,14 @@ class Table:
         with scratch_folder(self.spark) as scratch:
             file = F.col("_metadata.file_path").alias("_file")
             located = within_span(self._scan(schema, paths), keys).select(*keys.columns, file)
-            hits = materialize(matching(located, keys), scratch)
+            hits = materialize(matching(located, keys).sortWithinPartitions("_file"), scratch)
             text = F.concat_ws("", *(F.col(key).cast("string") for key in keys.columns))
             size = F.sum(F.octet_length(text) + _KEY_OVERHEAD_BYTES)
             sizes = dict(hits.groupBy("_file").agg(size).collect())
 
             survivors = []
             for group in _groups_within(sizes, self._broadcast_bytes):
-                gone = hits if len(group) == len(sizes) else hits.where(F.col("_file").isin(group))
-                gone = gone.drop("_file")
+                gone = hits.where(F.col("_file").between(group[0], group[-1])).drop("_file")
                 if sum(map(sizes.get, group)) <= self._broadcast_bytes:
                     gone = F.broadcast(gone)
                 survivors.append(not_matching(self._rows(schema, map(_relative, group)), gone))
@@ -233,7 +232,7 @@ class Table:
 
 
 def _groups_within(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
-    """The names in groups whose sizes add up to `limit` at most; a larger one stands alone."""
+    """The sorted names in groups whose sizes add up to `limit` at most, or of one larger name."""
     group, total = [], 0
     for name, size in sorted(sizes.items()):
         if group and total + size > limit:
