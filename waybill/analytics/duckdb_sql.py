@@ -11,6 +11,7 @@ from waybill.plans.duckdb_sql import (
 )
 
 _SCAN_ORDER = "partition by delivery_id order by event_timestamp, event_id"
+_LAST_SCAN_FIRST = "event_timestamp desc nulls last, event_id desc"
 _LATE_COUNTS = "count(*) as total_deliveries, count(*) filter (is_late) as late_deliveries"
 
 STATUS_TIMELINE = f"""
@@ -24,7 +25,8 @@ steps as (
     from distinct_deliveries)
 select s.*, count(event_id) as event_count, min(event_timestamp) as first_event_time,
     coalesce(bool_or(location_id = expected_location_id), false) as location_confirmed
-from steps s left join distinct_events e on e.delivery_id = s.delivery_id and status = expected_status
+from steps s
+left join distinct_events e on e.delivery_id = s.delivery_id and status = expected_status
 group by all"""
 
 DELIVERY_MILESTONES = f"""
@@ -47,7 +49,7 @@ select coalesce(d.delivery_id, e.delivery_id) as delivery_id,
          when delivery_status is distinct from status then 'STATUS_MISMATCH' end as finding,
     delivery_status, event_id as last_event_id, status as last_event_status
 from distinct_deliveries d
-full join ({newest("staged_events", "delivery_id", "event_timestamp desc nulls last, event_id desc")}) e
+full join ({newest("staged_events", "delivery_id", _LAST_SCAN_FIRST)}) e
     on e.delivery_id = d.delivery_id
 where finding is not null"""
 
@@ -210,14 +212,21 @@ zoned as (
 select zone_then, zone as zone_now, {_LATE_COUNTS}
 from zoned left join dim_location on location_id = delivery_location_id group by all"""
 
-DISTANCE_PLAUSIBILITY = f"""
-with {MODELS},
+_POINTS = """
 points as (
     select location_id, [cos(radians(latitude)) * cos(radians(longitude)),
         cos(radians(latitude)) * sin(radians(longitude)), sin(radians(latitude))] as xyz
-    from dim_location where abs(latitude) <= 90 and abs(longitude) <= 180)
-select delivery_id, distance_km,
-    2 * 6371 * asin(least(1, list_distance(a.xyz, b.xyz) / 2)) as straight_km,
+    from dim_location where abs(latitude) <= 90 and abs(longitude) <= 180)"""
+
+
+def _arc_km(start: str, end: str) -> str:
+    """The distance between two points, from their chord; 0 if either is unknown."""
+    return f"2 * 6371 * asin(least(1, coalesce(list_distance({start}.xyz, {end}.xyz), 0) / 2))"
+
+
+DISTANCE_PLAUSIBILITY = f"""
+with {MODELS}, {_POINTS}
+select delivery_id, distance_km, {_arc_km("a", "b")} as straight_km,
     case when distance_km < straight_km - 0.5 then 'TOO_SHORT'
          when distance_km > 3 * straight_km + 2 then 'TOO_LONG' end as finding
 from distinct_deliveries
@@ -225,6 +234,39 @@ join points a on a.location_id = pickup_location_id
 join points b on b.location_id = delivery_location_id
 where finding is not null"""
 
+VEHICLE_EMPTY_RUNNING = f"""
+with {MODELS}, {_POINTS},
+trips as (
+    select *, lag(delivery_location_id) over (
+        partition by vehicle_id, actual_pickup_time::date order by actual_pickup_time, delivery_id
+    ) as came_from
+    from distinct_deliveries where vehicle_id is not null and actual_pickup_time is not null)
+select vehicle_id, count(*) as trip_count, sum({_arc_km("b", "c")}) as loaded_km,
+    sum({_arc_km("a", "b")}) as empty_km,
+    100 * empty_km / nullif(empty_km + loaded_km, 0) as empty_share_pct
+from trips
+left join points a on a.location_id = came_from
+left join points b on b.location_id = pickup_location_id
+left join points c on c.location_id = delivery_location_id
+group by vehicle_id"""
+
+ZONE_OVERDUE_BACKLOG = f"""
+with {MODELS},
+spans as (
+    select zone, scheduled_delivery_time::date as due,
+        coalesce(actual_delivery_time::date,
+                 (select min(event_timestamp)::date from staged_events e
+                  where e.delivery_id = d.delivery_id and status in {FINAL_STATUSES}),
+                 if(delivery_status in {FINAL_STATUSES}, due, 'infinity'::date)) as closed
+    from distinct_deliveries d left join dim_location on location_id = delivery_location_id),
+left_over as (from spans where closed > due),
+days as (select zone, due as day from left_over union select zone, closed from left_over)
+select days.zone, day, count(*) filter (due = day) as newly_overdue,
+    count(*) filter (closed = day) as cleared,
+    count(*) filter (due <= day and day < closed) as backlog
+from days join left_over on left_over.zone is not distinct from days.zone
+where isfinite(day) group by all"""
+
 LOCATION_PEAK_LOAD = f"""
 with {MODELS},
 changes as (

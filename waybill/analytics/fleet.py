@@ -10,13 +10,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import band, percent
-from waybill.functions.times import from_whole_seconds, month_of, whole_seconds
+from waybill.functions.measures import band, is_position, percent, straight_km
+from waybill.functions.times import day_of, from_whole_seconds, month_of, whole_seconds
 from waybill.operators.dedup import all_present, without_copies
 from waybill.operators.intervals import clashes
 from waybill.operators.joins import lookup
 from waybill.operators.ordered import OrderedGroups
 from waybill.plans.marts import outcome_counts
+from waybill.plans.star_schema import with_location
 
 # Bands of days since hiring, and the exclusive upper bounds of all but the last.
 TENURE_BANDS = ("before_hire", "0-29", "30-179", "180-364", "365+")
@@ -148,7 +149,8 @@ def shifts(deliveries: DataFrame, shift_break: dt.timedelta = SHIFT_BREAK) -> Da
         whole_seconds("actual_pickup_time").alias("start"),
         whole_seconds("actual_delivery_time").alias("end"),
     )
-    opening = F.when(busy_until.isNull() | (start - busy_until > shift_break.total_seconds()), start)
+    rested = busy_until.isNull() | (start - busy_until > shift_break.total_seconds())
+    opening = F.when(rested, start)
     placed = (
         OrderedGroups.of(trips.where(end > start), ["driver_id"], ["start", "delivery_id"])
         .with_earlier_max("busy_until", end)
@@ -175,7 +177,7 @@ def shifts(deliveries: DataFrame, shift_break: dt.timedelta = SHIFT_BREAK) -> Da
 
 
 def knock_on_chains(deliveries: DataFrame) -> DataFrame:
-    """Each overrunning delivery, with the unbroken run of the driver's next ones that it held up."""
+    """Each overrunning delivery, with the unbroken run of the driver's next ones it held up."""
     order = ["scheduled_pickup_time", "delivery_id"]
     columns = ["driver_id", *order, "actual_delivery_time"]
     trips = deliveries.where(all_present(columns)).select(*columns, "is_late")
@@ -193,6 +195,37 @@ def knock_on_chains(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def empty_running(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per vehicle, the kilometres it drove loaded, and empty from a drop-off to its next pickup.
+
+    Both are straight lines between known positions, so they can be compared. A day's first pickup
+    has no empty leg, because where the vehicle spent the night is not recorded.
+    """
+    trips = deliveries.where(all_present(["vehicle_id", "actual_pickup_time"])).select(
+        "vehicle_id",
+        day_of("actual_pickup_time").alias("day"),
+        "actual_pickup_time",
+        "delivery_id",
+        "pickup_location_id",
+        "delivery_location_id",
+    )
+    legs = (
+        OrderedGroups.of(trips, ["vehicle_id", "day"], ["actual_pickup_time", "delivery_id"])
+        .with_previous("previous_location_id", F.col("delivery_location_id"))
+        .rows
+    )
+    positions = locations.where(is_position())
+    for stop in ("previous", "pickup", "delivery"):
+        legs = with_location(legs, positions, stop, "latitude", "longitude")
+    totals = legs.groupBy("vehicle_id").agg(
+        F.count("*").alias("trip_count"),
+        F.zeroifnull(F.sum(straight_km("pickup", "delivery"))).alias("loaded_km"),
+        F.zeroifnull(F.sum(straight_km("previous", "pickup"))).alias("empty_km"),
+    )
+    share = F.try_divide(100 * F.col("empty_km"), F.col("empty_km") + F.col("loaded_km"))
+    return totals.withColumn("empty_share_pct", share)
+
+
 def active_fleet(deliveries: DataFrame, days: int = 28) -> DataFrame:
     """Per delivery day, the deliveries and the estimated drivers and vehicles of the last `days`.
 

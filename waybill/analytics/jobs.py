@@ -76,6 +76,12 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.knock_on_chains(input_models(spark, data_dir)("stg_deliveries"))
 
 
+def vehicle_empty_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each vehicle drives empty between a drop-off and its next pickup."""
+    view = input_models(spark, data_dir)
+    return fleet.empty_running(view("stg_deliveries"), view("dim_location"))
+
+
 def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, for each delivery day, the drivers and vehicles active in the last 28 days."""
     return fleet.active_fleet(input_models(spark, data_dir)("stg_deliveries"))
@@ -115,6 +121,12 @@ def location_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.peak_load(input_models(spark, data_dir)("stg_deliveries"))
 
 
+def zone_overdue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how many deliveries each zone carries over from the day they were due."""
+    models = ("stg_deliveries", "stg_delivery_events", "dim_location")
+    return places.overdue_backlog(*map(input_models(spark, data_dir), models))
+
+
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail delays of each zone and month."""
     view = input_models(spark, data_dir)

@@ -36,8 +36,8 @@ def status_timeline(deliveries: DataFrame, events: DataFrame) -> DataFrame:
     scans = scan_sequences(events, "location_id").rows
 
     def step(number: int, status: Column) -> Column:
-        place = F.col("pickup_location_id" if number <= _STEPS_AT_PICKUP else "delivery_location_id")
-        scanned = F.col("status") == status
+        end = "pickup" if number <= _STEPS_AT_PICKUP else "delivery"
+        place, scanned = F.col(f"{end}_location_id"), F.col("status") == status
         return F.struct(
             F.lit(number).alias("step_no"),
             status.alias("expected_status"),
@@ -113,8 +113,8 @@ def sequence_violations(events: DataFrame) -> DataFrame:
     """The scans that repeat a status, follow a final one, go backward or skip a step."""
 
     def stage(status: Column) -> Column:
-        open_stage = F.array_position(F.lit(list(OPEN_STATUSES)), status)
-        return F.when(status.isin(*FINAL_STATUSES), _FINAL_STAGE).otherwise(F.zeroifnull(open_stage))
+        open_stage = F.zeroifnull(F.array_position(F.lit(list(OPEN_STATUSES)), status))
+        return F.when(status.isin(*FINAL_STATUSES), _FINAL_STAGE).otherwise(open_stage)
 
     status, previous = F.col("status"), F.col("previous_status")
     violation = (
@@ -146,7 +146,8 @@ def transition_times(events: DataFrame) -> DataFrame:
         )
     )
     pair = ["from_status", "to_status"]
-    spread = exact_quantiles(transitions, pair, "seconds", median=Fraction(1, 2), p90=Fraction(9, 10))
+    shares = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
+    spread = exact_quantiles(transitions, pair, "seconds", **shares)
     return spread.select(
         *pair,
         F.col("count").alias("transition_count"),

@@ -56,7 +56,8 @@ def fastest_routes(deliveries: DataFrame) -> DataFrame:
     """
     duration = seconds_between("actual_pickup_time", "actual_delivery_time")
     trips = _moves(deliveries.where(duration > 0), duration.alias("seconds"))
-    lanes = materialize(exact_quantiles(trips, ["source", "target"], "seconds", cost=Fraction(1, 2)))
+    medians = exact_quantiles(trips, ["source", "target"], "seconds", cost=Fraction(1, 2))
+    lanes = materialize(medians)
     departures = lanes.groupBy("source").agg(F.sum("count").alias("trips"))
     hub = departures.agg(F.min_by("source", F.struct(-F.col("trips"), "source")).alias("node"))
     routes = shortest_paths(lanes, hub.where(F.col("node").isNotNull()))

@@ -10,12 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import great_circle_km, is_position, percent
-from waybill.functions.times import month_of, seconds_between
+from waybill.functions.measures import is_position, percent, straight_km
+from waybill.functions.times import day_of, month_of, seconds_between
 from waybill.operators.dedup import all_present, without_copies
 from waybill.operators.joins import lookup_as_of
 from waybill.operators.ordered import OrderedGroups
 from waybill.plans.star_schema import with_location
+from waybill.schemas import FINAL_STATUSES
 
 # A reported distance is plausible from the straight line less the first slack, up to the detour
 # factor times the straight line plus the second.
@@ -130,17 +131,16 @@ def rezoning_effect(deliveries: DataFrame, listings: DataFrame, locations: DataF
 
 def implausible_distances(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
     """The deliveries whose reported distance is too short or too long for their two positions."""
-    positions = locations.where(is_position(F.col("latitude"), F.col("longitude")))
+    positions = locations.where(is_position())
     trips = deliveries.where(all_present(["distance_km"]))
-    coordinates = []
     for end in ("pickup", "delivery"):
         trips = with_location(trips, positions, end, "latitude", "longitude")
-        coordinates += [F.col(f"{end}_latitude"), F.col(f"{end}_longitude")]
+    trips = trips.withColumn("straight_km", straight_km("pickup", "delivery"))
     reported, straight = F.col("distance_km"), F.col("straight_km")
     finding = F.when(reported < straight - SHORT_SLACK_KM, "TOO_SHORT").when(
         reported > MAX_DETOUR_FACTOR * straight + LONG_SLACK_KM, "TOO_LONG"
     )
-    flagged = trips.withColumn("straight_km", great_circle_km(*coordinates)).where(finding.isNotNull())
+    flagged = trips.where(finding.isNotNull())
     return without_copies(flagged, "delivery_id", reported, straight, finding.alias("finding"))
 
 
@@ -151,7 +151,9 @@ def peak_load(deliveries: DataFrame) -> DataFrame:
         & (F.col("actual_delivery_time") > F.col("actual_pickup_time"))
     )
     ends = F.create_map(F.lit(1), "actual_pickup_time", F.lit(-1), "actual_delivery_time")
-    changes = trips.select("pickup_location_id", "delivery_id", F.explode(ends).alias("step", "time"))
+    changes = trips.select(
+        "pickup_location_id", "delivery_id", F.explode(ends).alias("step", "time")
+    )
     # At one instant arrivals (-1) sort before departures, so trips that touch do not overlap.
     departures = (
         OrderedGroups.of(changes, ["pickup_location_id"], ["time", "step", "delivery_id"])
@@ -166,6 +168,43 @@ def peak_load(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def overdue_backlog(deliveries: DataFrame, events: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per drop-off zone, the deliveries left over at the end of each day on which that changed.
+
+    A delivery is left over from the day it was due until the day it was delivered or got its first
+    final scan. One that has a final status but neither time is taken to have ended when due.
+    """
+    final_scans = (
+        events.where(F.col("status").isin(*FINAL_STATUSES))
+        .groupBy("delivery_id")
+        .agg(F.min("event_timestamp").alias("final_scan"))
+    )
+    due, closed = F.col("due"), F.col("closed")
+    suspects = without_copies(
+        deliveries.where(all_present(["scheduled_delivery_time"])),
+        "delivery_id",
+        "delivery_location_id",
+        F.col("delivery_status").isin(*FINAL_STATUSES).alias("ended"),
+        day_of("scheduled_delivery_time").alias("due"),
+        day_of("actual_delivery_time").alias("closed"),
+    ).where(closed.isNull() | (closed > due))
+    left_over = (
+        suspects.join(final_scans, "delivery_id", "left")
+        .withColumn("closed", F.coalesce(closed, day_of("final_scan"), F.when(F.col("ended"), due)))
+        .where(closed.isNull() | (closed > due))
+    )
+    changes = (
+        with_location(left_over, locations, "delivery", "zone")
+        .select("delivery_zone", F.posexplode(F.array(due, closed)).alias("clears", "day"))
+        .where(F.col("day").isNotNull())
+        .groupBy(F.col("delivery_zone").alias("zone"), "day")
+        .agg(F.sum(1 - F.col("clears")).alias("newly_overdue"), F.sum("clears").alias("cleared"))
+    )
+    so_far = Window.partitionBy("zone").orderBy("day")
+    net = F.col("newly_overdue") - F.col("cleared")
+    return changes.withColumn("backlog", F.sum(net).over(so_far))
+
+
 def delay_percentiles(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
     """Per month and drop-off zone, the estimated median, 90th and 99th percentile of the delay."""
     percentiles = (50, 90, 99)

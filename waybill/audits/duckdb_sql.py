@@ -1,6 +1,9 @@
 """What the jobs of this package return, stated independently in DuckDB's SQL for the tests."""
 
 from waybill.plans.duckdb_sql import (
+    CLEAN_DELIVERY,
+    DELIVERY_COLUMNS,
+    ENTITY_LIST,
     EVENT_COLUMNS,
     KNOWN_STATUSES,
     LANDINGS,
@@ -214,7 +217,8 @@ compared as (
     select new.extraction_date, new.delivery_id, old.n is null as inserted,
         if(inserted, null, nullif(concat_ws(',', {_DIFFERENCES}), '')) as changed_columns,
         old.delivery_status as old_status, new.delivery_status as new_status
-    from versions new left join versions old on old.delivery_id = new.delivery_id and old.n = new.n - 1
+    from versions new
+    left join versions old on old.delivery_id = new.delivery_id and old.n = new.n - 1
     where new.extraction_date is not null)
 select extraction_date, delivery_id,
     case when inserted then 'INSERT' when changed_columns is null then 'UNCHANGED'
@@ -262,3 +266,64 @@ select entity, extraction_date, member_id, previous_date,
          else 'CHANGED' end as change_type
 from earlier full join later using (entity, extraction_date, previous_date, member_id)
 where old is distinct from new"""
+
+_RECEIVED = _UNION_ALL.join(
+    f"select '{entity.name}' as entity, extraction_date from {entity.name}" for entity in ENTITIES
+)
+
+FEED_VOLUME_MONITOR = f"""
+with received as ({_RECEIVED}),
+grid as (select distinct extraction_date, unnest({ENTITY_LIST}) as entity from received),
+volumes as (
+    select extraction_date, entity, count(r.entity) as row_count
+    from grid left join received r using (extraction_date, entity) group by all),
+compared as (
+    select v.*, max(v.extraction_date - w.extraction_date) as age,
+        min(w.row_count) filter (v.extraction_date - w.extraction_date <= 7) as week_min,
+        max(w.row_count) filter (v.extraction_date - w.extraction_date <= 7) as week_max
+    from volumes v left join volumes w
+        on w.entity = v.entity and w.extraction_date < v.extraction_date and w.row_count > 0
+    group by all)
+select extraction_date, entity, row_count, week_min, week_max,
+    case when row_count = 0 then 'MISSING' when age < 7 or week_max is null then 'NO_HISTORY'
+         when row_count < week_min / 2 then 'TOO_FEW' when row_count >= 2 * week_max then 'TOO_MANY'
+         else 'USUAL' end as verdict
+from compared"""
+
+_PROCESSED = {
+    "drivers": f"""(select * replace ({as_date("hire_date")} as hire_date)
+        from ({newest("drivers", "extraction_date, driver_id")}))""",
+    "vehicles": f"({newest('vehicles', 'extraction_date, vehicle_id')})",
+    "locations": f"({newest('locations', 'extraction_date, location_id')})",
+    **_KEPT,
+}
+_VERSIONS = _UNION_ALL.join(
+    f"""select '{e.dataset}' as dataset, extraction_date, {e.key} as id,
+        [{", ".join(f"{name}::varchar" for name in e.attributes)}] as content
+    from {_PROCESSED[e.name]} where id is not null"""
+    for e in ENTITIES
+)
+
+RELOAD_DIFFERENCES = f"""
+with {RECORD_RUNS}
+select dataset, count(distinct id) as rows_before, rows_before as rows_after,
+    0::bigint as only_before, 0::bigint as only_after
+from (select unnest({[e.dataset for e in ENTITIES]}) as dataset)
+left join ({_VERSIONS}) using (dataset) group by dataset"""
+
+RERUN_ROLLBACK_RISK = f"""
+with {RECORD_RUNS}, versions as ({_VERSIONS})
+select dataset, v.extraction_date, count(*) as batch_rows,
+    count(*) filter (stored.extraction_date > v.extraction_date) as superseded_rows,
+    count(*) filter (stored.content is distinct from v.content) as reverted_rows
+from versions v
+join ({newest("versions", "dataset, id", "extraction_date desc")}) stored using (dataset, id)
+group by all"""
+
+RECOVER_REJECTED_DELIVERIES = f"""
+with {RECORD_RUNS}, latest as ({newest("newest_deliveries", "delivery_id", "extraction_date desc")})
+select {DELIVERY_COLUMNS}, extraction_date from (select {CLEAN_DELIVERY} from latest)
+where not accepted and driver_id in (select driver_id from drivers)
+    and vehicle_id in (select vehicle_id from vehicles)
+    and pickup_location_id in (select location_id from locations)
+    and delivery_location_id in (select location_id from locations)"""

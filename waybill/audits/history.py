@@ -66,7 +66,9 @@ def list_changes(lists: DataFrame, entity: Entity) -> DataFrame:
     was_absent = ~F.col("last_seen").eqNullSafe(F.col("previous_list"))
     arrival = F.when(was_absent, "ADDED").when(~F.col("unchanged"), "CHANGED")
     departure = F.when(~F.col("next_seen").eqNullSafe(F.col("next_list")), "REMOVED")
-    both = F.array(change(arrival, "previous_list", RUN_DATE), change(departure, RUN_DATE, "next_list"))
+    both = F.array(
+        change(arrival, "previous_list", RUN_DATE), change(departure, RUN_DATE, "next_list")
+    )
     return (
         sightings.select("member_id", F.inline(both))
         .where(F.col("kind").isNotNull() & F.col("since").isNotNull())

@@ -6,15 +6,21 @@ shared space.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.audits import history, landing, loads, records
-from waybill.operators.frames import date_rows, on_dates, run_dates, union_all
+from waybill.operators.compare import difference_summary
+from waybill.operators.frames import Dates, date_rows, on_dates, run_dates, union_all
+from waybill.plans.load import load
 from waybill.plans.transform import Batch, transform_tables
-from waybill.schemas import DELIVERIES, DIMENSIONS, DRIVERS, EVENTS, FACTS, RUN_DATE
+from waybill.schemas import DELIVERIES, DIMENSIONS, DRIVERS, ENTITIES, EVENTS, FACTS, RUN_DATE
 from waybill.sources.inputs import Inputs
 from waybill.sources.raw_zone import current_files, read_landings, unpack
+from waybill.sources.table import Table
 from waybill.sources.warehouse import Warehouse
 
 
@@ -41,12 +47,13 @@ def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
     """Keep the delivery records that the transform rejects, whole, and list their reasons."""
     batch = Batch.of_tables(Inputs(spark, data_dir))
-    rejected = records.rejected_records(batch, DELIVERIES)
-    stored = _store_by_date(Warehouse.at(spark, output_dir), "quarantine", rejected, batch)
+    table = Warehouse.at(spark, output_dir).audit("quarantine", RUN_DATE)
+    rejected = records.rejected_records(batch.on_dates(dates), DELIVERIES)
+    stored = _store_by_date(table, rejected, _delivery_dates(batch, dates))
     return stored.select("record_seq", RUN_DATE, "delivery_id", "first_reason", "reasons")
 
 
@@ -70,12 +77,17 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.arrival_lags(Batch.of_tables(Inputs(spark, data_dir), FACTS).records)
 
 
+def feed_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the run dates on which a feed sent nothing, or far less or more than the week before."""
+    return records.feed_volumes(Batch.of_tables(Inputs(spark, data_dir)).records)
+
+
 def batch_acceptance_checks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
     """Write each date's processed deliveries, and check what was written before it is loaded."""
     batch, warehouse = Batch.of_tables(Inputs(spark, data_dir)), Warehouse.at(spark, output_dir)
-    dates = run_dates(batch.records[DELIVERIES])
+    dates = _delivery_dates(batch, dates)
     transform_tables(batch, warehouse, [DELIVERIES], dates)
     return records.acceptance(on_dates(warehouse.processed(DELIVERIES).read(), dates), dates)
 
@@ -91,13 +103,37 @@ def check_failing_rows(
 
 
 def merge_change_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
     """Log, by run date, whether each loaded delivery was inserted, changed or left as it was."""
     inputs = Inputs(spark, data_dir)
     batch = Batch.of_tables(inputs)
     changes = loads.change_feed(inputs.history(DELIVERIES), batch.processed(DELIVERIES))
-    return _store_by_date(Warehouse.at(spark, output_dir), "delivery_changes", changes, batch)
+    table = Warehouse.at(spark, output_dir).audit("delivery_changes", RUN_DATE)
+    return _store_by_date(table, on_dates(changes, dates), _delivery_dates(batch, dates))
+
+
+def reload_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove that loading is safe to repeat: load all records twice, and compare each table.
+
+    This works in a new warehouse of its own. `only_before` and `only_after` must be 0.
+    """
+    warehouse = Warehouse.at(spark, None)
+    transform_tables(Batch.of_tables(Inputs(spark, data_dir)), warehouse)
+
+    def loaded() -> list[DataFrame]:
+        load(warehouse).raise_on_failure()
+        return [warehouse.staging(entity).read() for entity in ENTITIES]
+
+    return union_all(
+        difference_summary(before, after).select(F.lit(entity.dataset).alias("dataset"), "*")
+        for entity, before, after in zip(ENTITIES, loaded(), loaded())
+    )
+
+
+def rerun_rollback_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, before an old date is loaded again, the newer values that this would overwrite."""
+    return loads.rollback_risk(Batch.of_tables(Inputs(spark, data_dir)))
 
 
 def recover_late_events(
@@ -110,6 +146,15 @@ def recover_late_events(
     return table.store(events.select(*EVENTS.staging_schema.fieldNames()))
 
 
+def recover_rejected_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the deliveries dropped only because a list skipped a member, ready to upsert."""
+    deliveries = loads.stranded_deliveries(Batch.of_tables(Inputs(spark, data_dir)))
+    table = Warehouse.at(spark, output_dir).audit("recovered_deliveries")
+    return table.store(deliveries.select(*DELIVERIES.staging_schema.fieldNames()))
+
+
 def driver_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every version of each driver's attributes, with the dates it was valid."""
     versions = history.member_versions(Inputs(spark, data_dir).records(DRIVERS), DRIVERS)
@@ -122,8 +167,11 @@ def dimension_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(history.list_changes(inputs.records(entity), entity) for entity in DIMENSIONS)
 
 
-def _store_by_date(warehouse: Warehouse, name: str, rows: DataFrame, batch: Batch) -> DataFrame:
-    """Replace the dates of the batch's deliveries in an audit table, and read those dates back."""
-    dates, table = run_dates(batch.records[DELIVERIES]), warehouse.audit(name, RUN_DATE)
-    table.replace(date_rows(warehouse.spark, dates), rows.hint("rebalance", RUN_DATE))
+def _delivery_dates(batch: Batch, dates: Dates) -> Collection[dt.date]:
+    return run_dates(batch.records[DELIVERIES]) if dates is None else dates
+
+
+def _store_by_date(table: Table, rows: DataFrame, dates: Collection[dt.date]) -> DataFrame:
+    """Replace the given dates of the table, and read them back."""
+    table.replace(date_rows(table.spark, dates), rows.hint("rebalance", RUN_DATE))
     return on_dates(table.read(), dates)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.dedup import all_present, latest_per_key
+from waybill.operators.frames import union_all
 from waybill.operators.joins import lookup
 from waybill.plans.transform import Batch, clean, is_faultless
 from waybill.schemas import DELIVERIES, EVENTS, FOREIGN_KEYS, KNOWN_STATUSES, RUN_DATE, Entity
@@ -110,3 +111,42 @@ def stranded_events(batch: Batch, deliveries: DataFrame, events: DataFrame) -> D
     accepted = batch.processed(DELIVERIES).select("delivery_id")
     known = deliveries.select("delivery_id").unionByName(accepted).distinct()
     return clean(lookup(never_loaded, known, ["delivery_id"], "left_semi"), EVENTS, [RUN_DATE])
+
+
+def stranded_deliveries(batch: Batch) -> DataFrame:
+    """The deliveries whose newest version was rejected only for a gap in that date's lists.
+
+    Their driver, vehicle and locations are all listed on some date, so the dimensions know them.
+    """
+    candidates = batch.screened(DELIVERIES).where(all_present(DELIVERIES.required))
+    rejected = latest_per_key(candidates, ["delivery_id"], [RUN_DATE]).where(~is_faultless())
+    all_dates = Batch(batch.records, run=[])
+    rejudged = all_dates.with_reasons(rejected.drop("reasons"), DELIVERIES)
+    return clean(rejudged.where(is_faultless()), DELIVERIES, [RUN_DATE])
+
+
+def rollback_risk(batch: Batch) -> DataFrame:
+    """Per dataset and date, the rows that loading that date again would set back to older values.
+
+    A record has one version per run date at most, so its window is bounded by the calendar.
+    """
+
+    def versions(entity: Entity) -> DataFrame:
+        newest_first = Window.partitionBy(entity.key).orderBy(F.desc(RUN_DATE))
+        values = F.struct(*entity.attributes)
+        return batch.processed(entity).select(
+            F.lit(entity.dataset).alias("dataset"),
+            RUN_DATE,
+            (F.row_number().over(newest_first) > 1).alias("superseded"),
+            (~values.eqNullSafe(F.first(values).over(newest_first))).alias("reverted"),
+        )
+
+    return (
+        union_all(map(versions, batch.records))
+        .groupBy("dataset", RUN_DATE)
+        .agg(
+            F.count("*").alias("batch_rows"),
+            F.count_if("superseded").alias("superseded_rows"),
+            F.count_if("reverted").alias("reverted_rows"),
+        )
+    )

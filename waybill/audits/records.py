@@ -21,6 +21,9 @@ _BUSINESS_TIME = {DELIVERIES: "scheduled_pickup_time", EVENTS: "event_timestamp"
 
 _VALUE_KINDS = ("null", "blank", "readable", "unreadable")
 
+# A feed's volume is unusual if it is this many times outside the range of the week before.
+VOLUME_TOLERANCE = 2
+
 
 def rejected_records(batch: Batch, entity: Entity) -> DataFrame:
     """The records that the transform drops for a fault, as received, with all their reasons."""
@@ -79,14 +82,14 @@ def parse_losses(records: Mapping[Entity, DataFrame]) -> DataFrame:
             .when(read_as(text, field.dataType).isNotNull(), "readable")
             .otherwise("unreadable")
         )
-        return F.struct(F.lit(field.name).alias("column_name"), kind.alias("kind"), text.alias("text"))
+        return F.struct(F.lit(field.name), kind.alias("kind"), text.alias("text"))
 
-    values = union_all(
-        rows.select(
-            RUN_DATE, F.inline(F.array(*(classified(f) for f in entity.schema if f.dataType != TEXT)))
-        )
-        for entity, rows in records.items()
-    )
+    def typed_values(entity: Entity) -> DataFrame:
+        fields = F.array(*(classified(field) for field in entity.schema if field.dataType != TEXT))
+        one_per_row = F.inline(fields).alias("column_name", "kind", "text")
+        return records[entity].select(RUN_DATE, one_per_row)
+
+    values = union_all(map(typed_values, records))
     unreadable = F.when(F.col("kind") == "unreadable", F.col("text")).alias("unreadable")
     by_text = values.groupBy(RUN_DATE, "column_name", "kind", unreadable).count()
     most_frequent = F.when(F.col("unreadable").isNotNull(), F.struct(-F.col("count"), "unreadable"))
@@ -124,6 +127,33 @@ def arrival_lags(records: Mapping[Entity, DataFrame]) -> DataFrame:
     return histogram.withColumn("cumulative_share", F.when(known, share))
 
 
+def feed_volumes(records: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The rows that each feed sent on each run date, against its range over the week before.
+
+    A week's range holds the weekend dip, so only a feed that is cut short or sent twice leaves it.
+    The verdict is MISSING, TOO_FEW, TOO_MANY, USUAL or, in a feed's first week, NO_HISTORY.
+    """
+    received = union_all(rows.select(_label(entity), RUN_DATE) for entity, rows in records.items())
+    names = [entity.name for entity in records]
+    volumes = (
+        received.groupBy(RUN_DATE)
+        .agg(*(F.count_if(F.col("entity") == name).alias(name) for name in names))
+        .unpivot(RUN_DATE, names, "entity", "row_count")
+    )
+    feed = Window.partitionBy("entity").orderBy(F.unix_date(RUN_DATE))
+    week, rows = feed.rangeBetween(-7, -1), F.col("row_count")
+    fewest, most = (bound(F.nullifzero(rows)).over(week) for bound in (F.min, F.max))
+    age = F.datediff(RUN_DATE, F.min(F.when(rows > 0, F.col(RUN_DATE))).over(feed))
+    verdict = (
+        F.when(rows == 0, "MISSING")
+        .when((age < 7) | most.isNull(), "NO_HISTORY")
+        .when(rows * VOLUME_TOLERANCE < fewest, "TOO_FEW")
+        .when(rows >= most * VOLUME_TOLERANCE, "TOO_MANY")
+        .otherwise("USUAL")
+    )
+    return volumes.withColumns({"week_min": fewest, "week_max": most, "verdict": verdict})
+
+
 def acceptance(processed: DataFrame, dates: Collection[dt.date]) -> DataFrame:
     """Whether each date's processed deliveries are fit to load; an empty batch is not."""
     status = F.col("delivery_status")

@@ -62,14 +62,15 @@ def two_decimals(value: Column) -> Column:
     return F.round(F.round(value, 9), 2)
 
 
-def is_position(latitude: Column, longitude: Column) -> Column:
-    """Whether the coordinates, in degrees, lie on the globe."""
-    return latitude.between(-90, 90) & longitude.between(-180, 180)
+def is_position() -> Column:
+    """Whether a row's `latitude` and `longitude`, in degrees, lie on the globe."""
+    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
-def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The haversine distance between two positions given in degrees."""
+def straight_km(start: str, end: str) -> Column:
+    """The haversine distance between two stops, whose columns are named like `pickup_latitude`."""
+    lat_a, lat_b = F.col(f"{start}_latitude"), F.col(f"{end}_latitude")
     north = F.sin(F.radians(lat_b - lat_a) / 2) ** 2
-    east = F.sin(F.radians(lon_b - lon_a) / 2) ** 2
+    east = F.sin(F.radians(F.col(f"{end}_longitude") - F.col(f"{start}_longitude")) / 2) ** 2
     haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.analytics.lifecycle import scan_sequences
-from waybill.functions.measures import great_circle_km, is_position
+from waybill.functions.measures import is_position, straight_km
 from waybill.functions.times import minutes_between
 from waybill.operators.joins import lookup
 from waybill.plans.star_schema import with_location
@@ -96,8 +96,7 @@ def _described(
 ) -> DataFrame:
     trips = lookup(deliveries, drivers.select("driver_id", "region"), ["driver_id"])
     trips = lookup(trips, vehicles.select("vehicle_id", "vehicle_type"), ["vehicle_id"])
-    on_globe = is_position(F.col("latitude"), F.col("longitude"))
-    places = locations.withColumn("latitude", F.when(on_globe, F.col("latitude")))
+    places = locations.withColumn("latitude", F.when(is_position(), F.col("latitude")))
     for end in ("pickup", "delivery"):
         trips = with_location(trips, places, end, "zone", "latitude", "longitude")
     return trips
@@ -126,8 +125,12 @@ def _scan_summaries(events: DataFrame) -> DataFrame:
 
 def _signals(trips: DataFrame) -> DataFrame:
     planned = minutes_between("scheduled_pickup_time", "scheduled_delivery_time")
-    ends = [f"{end}_{axis}" for end in ("pickup", "delivery") for axis in ("latitude", "longitude")]
-    straight = great_circle_km(*map(F.col, ends))
+    straight = straight_km("pickup", "delivery")
+    offsets = {
+        "pickup_delay_minutes": ("scheduled_pickup_time", "actual_pickup_time"),
+        "pickup_scan_offset_minutes": ("actual_pickup_time", "pickup_scan"),
+        "closing_scan_offset_minutes": ("actual_delivery_time", "closing_scan"),
+    }
     return trips.select(
         "delivery_id",
         F.to_json(F.array(*(F.lower(F.trim(column)) for column in _PEERS))).alias("peers"),
@@ -135,9 +138,7 @@ def _signals(trips: DataFrame) -> DataFrame:
         F.coalesce("scan_pattern", F.lit("NONE")).alias("scan_pattern"),
         F.try_divide("delivery_duration_minutes", planned).alias("duration_over_planned"),
         ((F.col("distance_km") + 1) / (straight + 1)).alias("distance_over_straight_line"),
-        minutes_between("scheduled_pickup_time", "actual_pickup_time").alias("pickup_delay_minutes"),
-        minutes_between("actual_pickup_time", "pickup_scan").alias("pickup_scan_offset_minutes"),
-        minutes_between("actual_delivery_time", "closing_scan").alias("closing_scan_offset_minutes"),
+        *(minutes_between(*times).alias(name) for name, times in offsets.items()),
         "scan_span_minutes",
     )
 
@@ -160,20 +161,21 @@ def _norms(signals: DataFrame, group: str, name: str) -> DataFrame:
 def _pattern_shares(signals: DataFrame) -> DataFrame:
     """How common each scan pattern is within its status. Patterns come from a fixed, small set."""
     status = Window.partitionBy("status")
-    total = F.sum("count").over(status)
+    total, most = F.sum("count").over(status), F.max("count").over(status)
     return (
         signals.groupBy("status", "scan_pattern")
         .count()
-        .withColumns({"share": F.col("count") / total, "top_share": F.max("count").over(status) / total})
+        .withColumns({"share": F.col("count") / total, "top_share": most / total})
         .drop("count")
     )
 
 
 def _deviation(signal: _Signal) -> Column:
-    value, peers = F.col(signal.name), F.col("peer_norms")[signal.name]
-    norm = F.when(peers["measured"] >= _MIN_PEERS, peers).otherwise(F.col("status_norms")[signal.name])
-    deviation = F.abs(value - norm["median"]) / norm["spread"]
-    return _finding(signal.name, F.zeroifnull(F.nanvl(deviation, F.lit(0.0))), value, norm["median"])
+    value = F.col(signal.name)
+    peers, same_status = F.col("peer_norms")[signal.name], F.col("status_norms")[signal.name]
+    norm = F.when(peers["measured"] >= _MIN_PEERS, peers).otherwise(same_status)
+    deviation = F.nanvl(F.abs(value - norm["median"]) / norm["spread"], F.lit(0.0))
+    return _finding(signal.name, F.zeroifnull(deviation), value, norm["median"])
 
 
 def _finding(signal: str, deviation: Column, observed: Column, typical: Column) -> Column:

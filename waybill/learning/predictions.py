@@ -72,8 +72,9 @@ def planning_features(
     trips = lookup(trips, vehicles.select("vehicle_id", "vehicle_type"), ["vehicle_id"])
     trips = materialize(with_location(trips, locations, "delivery", "zone"))
 
+    pace = F.col("actual_minutes") / F.col("planned_minutes")
     outcomes = {
-        "pace": _within(F.log(F.col("actual_minutes") / F.col("planned_minutes")), _PLAUSIBLE_LOG_PACE),
+        "pace": _within(F.log(pace), _PLAUSIBLE_LOG_PACE),
         "wait": _within(F.col("pickup_delay"), _PLAUSIBLE_PICKUP_DELAY),
     }
     numbers = {
@@ -88,7 +89,8 @@ def planning_features(
 
     spellings = {name: F.lower(F.trim(F.col(name).cast("string"))) for name in _CATEGORIES}
     labels = ["delivery_id", "is_past", "is_late", "planned_minutes", "actual_minutes"]
-    table = materialize(described.withColumns(numbers | spellings).select(*labels, *numbers, *spellings))
+    inputs = numbers | spellings
+    table = materialize(described.withColumns(inputs).select(*labels, *inputs))
     hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="slots", numFeatures=_CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features")
     return assembler.transform(hasher.transform(table)).select(*labels, "features")
@@ -124,7 +126,8 @@ def duration_estimates(features: DataFrame, model_dir: str | None = None) -> Dat
         minutes = F.lit(math.exp(shortest))
     else:
         model = _fit(LinearRegression(regParam=1e-4, solver="normal"), training, model_dir)
-        planned, minutes = model.transform(planned), _within(F.exp("prediction"), _PLAUSIBLE_MINUTES)
+        planned = model.transform(planned)
+        minutes = _within(F.exp("prediction"), _PLAUSIBLE_MINUTES)
     return planned.select("delivery_id", minutes.alias("predicted_minutes"), "actual_minutes")
 
 

@@ -26,7 +26,7 @@ def propose_zones(deliveries: DataFrame, locations: DataFrame, zones: int = 5) -
         .groupBy(F.col("delivery_location_id").alias("location_id"))
         .agg(F.count("*").alias("delivery_count"))
     )
-    positions = locations.where(is_position(F.col("latitude"), F.col("longitude")))
+    positions = locations.where(is_position())
     points = materialize(
         drop_offs.join(positions.select("location_id", "latitude", "longitude"), "location_id")
     )

@@ -15,6 +15,9 @@ from pyspark.sql.types import StringType, StructType
 from waybill.functions.parsing import read_as
 from waybill.schemas import RUN_DATE
 
+# Some run dates, or None for all.
+Dates = Collection[dt.date] | None
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, columns matched by name."""
@@ -33,7 +36,7 @@ def date_rows(spark: SparkSession, dates: Collection[dt.date]) -> DataFrame:
     return literal_rows(spark, [[day] for day in dates], f"{RUN_DATE} date")
 
 
-def on_dates(rows: DataFrame, dates: Collection[dt.date] | None) -> DataFrame:
+def on_dates(rows: DataFrame, dates: Dates) -> DataFrame:
     """The rows of the given run dates; all rows for None."""
     return rows if dates is None else rows.where(F.col(RUN_DATE).isin(list(dates)))
 

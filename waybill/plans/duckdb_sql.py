@@ -49,7 +49,7 @@ def hundredths(numerator: str, denominator: str) -> str:
 
 
 def newest(table: str, key: str, order: str = "record_seq desc") -> str:
-    return f"select * from {table} qualify row_number() over (partition by {key} order by {order}) = 1"
+    return f"from {table} qualify row_number() over (partition by {key} order by {order}) = 1"
 
 
 MILLIMETRES = "round(distance_km * 1000000)::hugeint"
@@ -117,9 +117,11 @@ def transformed(prefix: str, *run: str) -> str:
     same_run = " and ".join(f"other.{column} = this.{column}" for column in run)
 
     def listed(table: str, key: str, column: str) -> str:
-        return f"exists (from {prefix}{table} other where {same_run} and other.{key} = this.{column})"
+        same_id = f"other.{key} = this.{column}"
+        return f"exists (from {prefix}{table} other where {same_run} and {same_id})"
 
-    keyed_events = f"(from {prefix}delivery_events where event_id is not null and delivery_id is not null)"
+    keyed = "event_id is not null and delivery_id is not null"
+    keyed_events = f"(from {prefix}delivery_events where {keyed})"
     return f"""
 {prefix}flagged_deliveries as (
     select *,
@@ -150,7 +152,8 @@ addressed as (
         string_split(path, '/') as parts, parts[1] as depot_id, parts[3] as entity,
         if(len(parts) = 5 and depot_id != '' and parts[2] = 'raw' and entity in {ENTITY_LIST}
            and parts[5] = entity || '.json', {as_date("parts[4]")}, null) as extraction_date,
-        if(json_type(doc, '$.records') = 'ARRAY', json_extract(doc, '$.records[*]'), null) as records
+        if(json_type(doc, '$.records') = 'ARRAY', json_extract(doc, '$.records[*]'), null)
+            as records
     from raw_files),
 judged_files as (
     select *,
@@ -209,8 +212,8 @@ def file_runs(prefix: str, files: str) -> str:
 
 def merged(stored: str, batches: str, key: str, order: str = "extraction_date desc") -> str:
     """The stored rows after the batches were upserted."""
-    both = f"(select *, 0 as tier from {batches} union all by name select *, 1 as tier from {stored})"
-    return newest(both, key, f"tier, {order}")
+    new, old = f"select *, 0 as tier from {batches}", f"select *, 1 as tier from {stored}"
+    return newest(f"({new} union all by name {old})", key, f"tier, {order}")
 
 
 def stored_count(relation: str) -> str:
@@ -355,7 +358,8 @@ from ({_MERGED_DELIVERIES})"""
 
 MERGE_DELIVERY_EVENTS = f"""
 with {RECORD_RUNS}
-select {EVENT_COLUMNS}, extraction_date from ({merged("staged_events", "kept_events", "event_id")})"""
+select {EVENT_COLUMNS}, extraction_date
+from ({merged("staged_events", "kept_events", "event_id")})"""
 
 MERGE_ASSIGNMENT_KEYS = """
 with pairs as (

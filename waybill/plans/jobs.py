@@ -1,7 +1,8 @@
 """The steps of the daily run as ready-made jobs over a folder of input tables.
 
 Each job writes under `output_dir`, by default a new folder in the session's shared space, and
-returns what it stored.
+returns what it stored. A step that carries on after a bad file, dataset or check logs an error at
+its end; with `strict`, its job raises `StepFailedError` once everything else is stored.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import day_of
-from waybill.operators.frames import on_dates, run_dates
+from waybill.operators.frames import Dates, on_dates, run_dates
 from waybill.operators.upsert import upsert
 from waybill.plans import gate, marts, star_schema
 from waybill.plans.backfill import backfill
@@ -22,6 +23,7 @@ from waybill.plans.concurrency import together
 from waybill.plans.daily_run import run_daily
 from waybill.plans.extract import extract
 from waybill.plans.load import import_tables, load
+from waybill.plans.outcome import Outcome
 from waybill.plans.star_schema import input_models, input_source
 from waybill.plans.transform import Batch, transform_files, transform_tables, with_stored_counts
 from waybill.schemas import (
@@ -41,8 +43,6 @@ from waybill.sources.inputs import Inputs
 from waybill.sources.table import Table
 from waybill.sources.warehouse import Warehouse
 
-Dates = Collection[dt.date] | None
-
 
 def extract_to_raw_zone(
     spark: SparkSession,
@@ -50,12 +50,13 @@ def extract_to_raw_zone(
     output_dir: str | None = None,
     dates: Dates = None,
     entities: Collection[str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Land the fetched pages as JSON envelopes, and say which extractions failed."""
     warehouse = Warehouse.at(spark, output_dir)
     responses = Inputs(spark, data_dir).table("source_pages")
     report = warehouse.audit("extractions")
-    return extract(responses, warehouse.raw_zone, report, dates, entities).report
+    return _report(extract(responses, warehouse.raw_zone, report, dates, entities), strict)
 
 
 def validate_raw_zone(
@@ -64,11 +65,12 @@ def validate_raw_zone(
     output_dir: str | None = None,
     dates: Dates = None,
     raw_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Judge the five envelopes of every run, in `raw_files` or in a folder of files."""
     report = Warehouse.at(spark, output_dir).audit("raw_gate")
     outcome = gate.validate(_landings(spark, data_dir, dates, raw_folder), report)
-    return outcome.report.drop("path", "file_id", "parts")
+    return _report(outcome, strict).drop("path", "file_id", "parts")
 
 
 def transform_raw_zone(
@@ -81,7 +83,8 @@ def transform_raw_zone(
     """Turn the runs that pass the gate into five processed datasets; return their deliveries."""
     warehouse = Warehouse.at(spark, output_dir)
     landings = _landings(spark, data_dir, dates, raw_folder)
-    transform_files(landings, gate.validate(landings, warehouse.audit("raw_gate")).report, warehouse)
+    verdicts = gate.validate(landings, warehouse.audit("raw_gate")).report
+    transform_files(landings, verdicts, warehouse)
     deliveries, events = (on_dates(warehouse.processed(fact).read(), dates) for fact in FACTS)
     return _with_event_count(deliveries, events, [*DEPOT_RUN, "delivery_id"])
 
@@ -139,6 +142,7 @@ def load_staging_tables(
     output_dir: str | None = None,
     dates: Dates = None,
     datasets: Collection[str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Process the record tables, merge them into the warehouse tables and summarize each load."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
@@ -149,14 +153,15 @@ def load_staging_tables(
         lambda: _import_history(inputs, warehouse, FACTS),
         lambda: transform_tables(batch, warehouse, select_entities(datasets), dates),
     )
-    return load(warehouse, dates, datasets).report
+    return _report(load(warehouse, dates, datasets), strict)
 
 
 def merge_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
     """Upsert each run date's processed deliveries into the stored delivery table."""
-    merged = _merge_fact(Inputs(spark, data_dir), Warehouse.at(spark, output_dir), DELIVERIES, dates)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
+    merged = _merge_fact(inputs, warehouse, DELIVERIES, dates)
     day = day_of("scheduled_pickup_time").alias("delivery_day")
     return merged.select(*DELIVERIES.columns, day, RUN_DATE)
 
@@ -199,10 +204,12 @@ def build_star_schema(
     return star_schema.measure_models(warehouse)
 
 
-def run_data_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_data_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Run the 34 checks over the models of the input tables."""
     report = Warehouse.at(spark, output_dir).audit("data_checks")
-    return run_checks(input_models(spark, data_dir), report).report
+    return _report(run_checks(input_models(spark, data_dir), report), strict)
 
 
 def dim_driver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -294,12 +301,18 @@ def backfill_run_dates(
 
 
 def daily_run_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Dates = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run every step from fetched pages to data checks, and return the rebuilt daily mart."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     _import_history(inputs, warehouse, ENTITIES)
-    run_daily(warehouse, responses=inputs.table("source_pages"), dates=dates)
+    outcome = run_daily(warehouse, responses=inputs.table("source_pages"), dates=dates)
+    if strict:
+        outcome.raise_on_failure()
     return warehouse.model("daily_metrics").read()
 
 
@@ -319,6 +332,10 @@ def daily_run_restart(
     return _with_event_count(shown, events, ["delivery_id"])
 
 
+def _report(outcome: Outcome, strict: bool) -> DataFrame:
+    return (outcome.raise_on_failure() if strict else outcome).report
+
+
 def _landings(
     spark: SparkSession, data_dir: str, dates: Dates = None, raw_folder: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import with_measures
 from waybill.functions.parsing import normal_status
 from waybill.operators.dedup import all_present, latest_per_key, latest_with_count
-from waybill.operators.frames import conform, date_rows, literal_rows, on_dates, run_dates
+from waybill.operators.frames import Dates, conform, date_rows, literal_rows, on_dates, run_dates
 from waybill.operators.joins import lookup
 from waybill.plans.concurrency import side_by_side
 from waybill.plans.outcome import Outcome, log
@@ -69,8 +70,8 @@ class Batch:
         records = {e: unpack(files, e).select(position, *DEPOT_RUN, *e.columns) for e in ENTITIES}
         return cls(records, DEPOT_RUN)
 
-    def on_dates(self, dates: Collection[dt.date]) -> Batch:
-        """The part of the batch that belongs to the given run dates."""
+    def on_dates(self, dates: Dates) -> Batch:
+        """The part of the batch that belongs to the given run dates; all of it for None."""
         return replace(self, records={e: on_dates(rows, dates) for e, rows in self.records.items()})
 
     def ids_only(self) -> Batch:
@@ -152,7 +153,7 @@ def transform_tables(
     batch: Batch,
     warehouse: Warehouse,
     entities: Collection[Entity] = ENTITIES,
-    dates: Collection[dt.date] | None = None,
+    dates: Dates = None,
 ) -> Outcome:
     """Write the processed datasets of `entities` for the dates, by default all of the batch's.
 
@@ -229,4 +230,5 @@ def _transform(
             log.warning("%s: dropped %d for unknown references", dataset, account["orphan_rows"])
     rows = [[dataset, *account.values()] for dataset, account in accounts.items()]
     counts = {f"{d}.{name}": n for d, account in accounts.items() for name, n in account.items()}
-    return Outcome("transform", lambda: literal_rows(warehouse.spark, rows, _ACCOUNT_SCHEMA), counts)
+    report = partial(literal_rows, warehouse.spark, rows, _ACCOUNT_SCHEMA)
+    return Outcome("transform", report, counts)

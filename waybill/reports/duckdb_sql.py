@@ -54,4 +54,5 @@ EVENT_COUNTS_BY_TYPE = """
 select event_type, status, count(*) as event_count from staged_events group by all"""
 
 DUPLICATE_DELIVERY_KEYS = """
-select delivery_id, count(*) as row_count from staged_deliveries group by all having row_count > 1"""
+select delivery_id, count(*) as row_count from staged_deliveries
+group by all having row_count > 1"""

@@ -118,7 +118,10 @@ def hourly_zone_events(
 
 
 def late_alerts(
-    deliveries: DataFrame, events: DataFrame, warehouse: Warehouse, every: dt.timedelta | None = None
+    deliveries: DataFrame,
+    events: DataFrame,
+    warehouse: Warehouse,
+    every: dt.timedelta | None = None,
 ) -> LiveResult:
     """Append one alert for each DELIVERED scan that is late against its delivery's schedule.
 
