@@ -63,7 +63,9 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_equals_its_statement(results, folders, job, tables):
-    assert_same_table(results[job, tables].result(), run_sql(STATEMENTS[job], folders[tables]))
+    expected = run_sql(STATEMENTS[job], folders[tables])
+    assert_same_table(results[job, tables].result(), expected)
+    assert expected.num_rows or tables != "odd", "the odd tables should give every job some work"
 
 
 @pytest.mark.parametrize("tables", ["empty"])
