@@ -16,21 +16,30 @@ from waybill.schemas import DELIVERIES, EVENTS, FOREIGN_KEYS, KNOWN_STATUSES, RU
 
 def failing_records(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """One row per rule and warehouse record that breaks it; rows that share a key are copies."""
-    events = _offences(tables, EVENTS, [], _rule("duplicate_event", F.col("count") > 1))
-    return failing_deliveries(tables).unionByName(events)
+    judged = {
+        DELIVERIES: _judged_deliveries(tables, []),
+        EVENTS: _with_offences(tables, EVENTS, [], _rule("duplicate_event", F.col("count") > 1)),
+    }
+    offences = union_all(
+        records.select(F.inline("offences"), F.col(entity.key).alias("record_id"), "count")
+        for entity, records in judged.items()
+    )
+    return offences.select("rule_name", "record_id", "bad_value", F.col("count").alias("row_count"))
 
 
-def failing_deliveries(tables: Mapping[Entity, DataFrame]) -> DataFrame:
-    """The part of `failing_records` that is about deliveries.
+def passing_deliveries(tables: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The deliveries that `failing_records` does not list."""
+    judged = _judged_deliveries(tables, DELIVERIES.columns)
+    return judged.where(F.array_size("offences") == 0).select(*DELIVERIES.columns)
 
-    References are tested here, before the fact table turns unknown drivers and vehicles into
-    nulls that no check on it can tell from missing ones.
-    """
+
+def _judged_deliveries(tables: Mapping[Entity, DataFrame], keep: list[str]) -> DataFrame:
+    """References are tested here, before the fact table turns the unknown ones into nulls."""
     status, repeated = F.col("delivery_status"), F.col("count") > 1
-    return _offences(
+    return _with_offences(
         tables,
         DELIVERIES,
-        ["delivery_status", "distance_km", "delivery_attempts"],
+        [*keep, "delivery_status", "distance_km", "delivery_attempts"],
         _rule("duplicate_delivery", repeated),
         _rule("missing_status", status.isNull()),
         _rule("unknown_status", ~status.isin(*KNOWN_STATUSES), status),
@@ -44,24 +53,20 @@ def _rule(name: str, broken: Column, value: Column | None = None) -> Column:
     return F.when(broken, F.struct(F.lit(name).alias("rule_name"), shown.alias("bad_value")))
 
 
-def _offences(
+def _with_offences(
     tables: Mapping[Entity, DataFrame], entity: Entity, columns: list[str], *rules: Column
 ) -> DataFrame:
-    """Apply the rules, which may use `columns` and `count`, and one rule per foreign key."""
+    """Each record once, with its `count` and its `offences` against the rules and foreign keys."""
     links = FOREIGN_KEYS[entity]
-    records = tables[entity].groupBy(entity.key, *columns, *(link.column for link in links)).count()
+    grouped = dict.fromkeys([entity.key, *columns, *(link.column for link in links)])
+    records = tables[entity].groupBy(*grouped).count()
     for link in links:
         known = f"known_{link.role}"
         ids = tables[link.parent].select(F.col(link.parent.key).alias(link.column)).distinct()
         records = lookup(records, ids.withColumn(known, F.lit(True)), [link.column])
         unknown = F.col(link.column).isNotNull() & F.col(known).isNull()
         rules += (_rule(f"unknown_{link.role}", unknown, F.col(link.column)),)
-    return records.select("*", F.inline(F.array_compact(F.array(*rules)))).select(
-        "rule_name",
-        F.col(entity.key).alias("record_id"),
-        "bad_value",
-        F.col("count").alias("row_count"),
-    )
+    return records.withColumn("offences", F.array_compact(F.array(*rules)))
 
 
 def change_feed(stored: DataFrame, batches: DataFrame) -> DataFrame:

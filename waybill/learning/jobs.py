@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from waybill.audits.loads import failing_deliveries
+from waybill.audits.loads import passing_deliveries
+from waybill.functions.measures import with_measures
 from waybill.learning import anomalies, forecast, predictions, zoning
 from waybill.plans.star_schema import input_models, input_source
 from waybill.schemas import DELIVERIES_AND_DIMENSIONS
@@ -51,9 +51,8 @@ def propose_delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the deliveries that pass every fixed check by how unusual they are nonetheless."""
     view, source = input_models(spark, data_dir), input_source(Inputs(spark, data_dir))
-    failing = failing_deliveries({entity: source(entity) for entity in DELIVERIES_AND_DIMENSIONS})
-    failing_ids = failing.select(F.col("record_id").alias("delivery_id"))
-    passing = view("stg_deliveries").join(failing_ids, "delivery_id", "left_anti")
+    tables = {entity: source(entity) for entity in DELIVERIES_AND_DIMENSIONS}
+    passing = with_measures(passing_deliveries(tables))
     return anomalies.anomaly_scores(passing, view("stg_delivery_events"), *map(view, _DIMENSIONS))
 
 

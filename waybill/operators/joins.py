@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 def lookup(facts: DataFrame, members: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `members` to `facts` so that a key holding much of `facts` is split over tasks.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. Members that were
-    just aggregated by the join key would skip theirs and send each hot key to one task. Passing
-    the key through an identity expression hides that partitioning, so they are shuffled too.
+    Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it
+    relies on its layout. So the join neither borrows a layout from `members` nor lends its own.
     """
-    reshuffled = members.withColumns({key: F.greatest(key, key) for key in on})
-    return facts.join(reshuffled, list(on), how)
+    joined = facts.join(_forget_layout(members, on[-1]), list(on), how)
+    return _forget_layout(joined, on[-1])
+
+
+def _forget_layout(rows: DataFrame, key: str) -> DataFrame:
+    """An identity expression keeps the planner from knowing that the rows are grouped by `key`."""
+    return rows.withColumn(key, F.greatest(key, key))
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

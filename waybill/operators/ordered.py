@@ -14,16 +14,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import lookup
 from waybill.sources.folders import materialize
 
-# Groups with more than about this many rows are sliced, unless the session sets another number.
-HOT_GROUP_ROWS = 50_000
+# A group is sliced if it has more than a task's even share of the rows, and more than about this
+# many, unless the session sets another number.
+HOT_GROUP_ROWS = 10_000
 HOT_GROUP_SETTING = "spark.waybill.hotGroupRows"
 
 # Group sizes are estimated from a sample in which a group at the threshold has this many rows.
 _ROWS_SEEN_AT_THRESHOLD = 100
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -39,24 +39,20 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group the rows. Those that agree in `keys` and `order` must be copies, and count once."""
         keys, order, spark = list(keys), list(order), rows.sparkSession
-        hot = _hot_keys(rows, keys, int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS))))
-        if hot.isEmpty():
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(spark.sparkContext.defaultParallelism, partitions)
+        hot = _hot_keys(rows.select(*keys), tasks)
+        if hot is None:
             return cls(keys, order, _once_each(rows, keys, order), None)
 
-        hot = materialize(hot)
-        tasks = max(
-            spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
         ranges = (
-            lookup(rows, hot, keys, "left_semi")
+            rows.join(hot, keys, "left_semi")
             .distinct()
             .repartitionByRange(tasks * _SLICES_PER_TASK, *keys, *order)
         )
         # Written out, because the range bounds would differ from one evaluation to the next.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        whole = _once_each(lookup(rows, hot, keys, "left_anti"), keys, order)
-        return cls(keys, order, whole, sliced)
+        return cls(keys, order, _once_each(rows.join(hot, keys, "left_anti"), keys, order), sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -125,8 +121,16 @@ def _once_each(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
-    """Keys that look hot. The estimate only chooses a group's route; every row is processed."""
+def _hot_keys(keys: DataFrame, tasks: int) -> DataFrame | None:
+    """The keys that look hot, if any. The estimate only routes groups; every row is processed.
+
+    Fewer than `tasks` keys can each exceed a task's share, so they are safe to broadcast.
+    """
+    spark = keys.sparkSession
+    hot_rows = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
     fraction = min(1.0, _ROWS_SEEN_AT_THRESHOLD / hot_rows)
-    seen = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    return seen.where(F.col("count") > hot_rows * fraction).select(*keys)
+    seen = keys.sample(fraction=fraction, seed=0).groupBy(*keys.columns).count()
+    even_share = seen.agg(F.sum("count")).scalar() / tasks
+    hot = seen.where(F.col("count") > F.greatest(even_share, F.lit(hot_rows * fraction)))
+    found = hot.drop("count").toArrow()
+    return F.broadcast(spark.createDataFrame(found, keys.schema)) if found.num_rows else None

@@ -54,18 +54,19 @@ def upsert(
         return
 
     order = list(dict.fromkeys([recency, *precedence] if recency else precedence))
+    winners = latest_per_key(keyed, keys, order) if precedence else keyed
     with scratch_folder(table.spark) as scratch:
         if recency:
-            outdated = materialize(_outdated_keys(keyed, stored, keys, recency), scratch)
-            keyed = keyed.join(outdated, keys, "left_anti")
-        winners = latest_per_key(keyed, keys, order) if precedence else keyed
+            winners = materialize(winners, scratch)
+            outdated = materialize(_outdated_keys(winners, stored, keys, recency), scratch)
+            keyed = winners = winners.join(outdated, keys, "left_anti")
         rows = winners.select(*stored.columns).unionByName(unkeyed.select(*stored.columns))
         table.replace(keyed.select(*keys).distinct(), rows)
 
 
 def _outdated_keys(batch: DataFrame, stored: DataFrame, keys: list[str], recency: str) -> DataFrame:
-    """The keys for which a stored row is newer than everything in the batch."""
-    arriving = batch.groupBy(*keys).agg(F.max(recency).alias("_arriving"))
+    """The keys whose stored row is newer than their one row in the batch."""
+    arriving = batch.select(*keys, F.col(recency).alias("_arriving"))
     rivals = lookup(stored.where(all_present([recency])), arriving, keys, "inner")
     newer = F.col("_arriving").isNull() | (F.col(recency) > F.col("_arriving"))
     return rivals.where(newer).select(*keys)
