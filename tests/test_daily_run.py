@@ -19,6 +19,7 @@ from waybill.plans.daily_run import STEPS, RetryPolicy, run_daily
 from waybill.plans.extract import extract
 from waybill.plans.journal import Journal, RunActiveError, RunLock
 from waybill.plans.outcome import StepFailedError
+from waybill.reports.jobs import driver_performance
 from waybill.schemas import DELIVERIES, EVENTS
 from waybill.sources.inputs import INPUT_SCHEMAS
 
@@ -47,6 +48,8 @@ def test_a_run_loads_its_sound_depots_and_reports_every_step(spark, warehouse):
     assert counts["load_events", "fact_delivery_event"] == 2
     assert counts["check_models", "checks"] == 34
     assert sum(step == "build_models" for step, _ in counts) == 13
+    drivers = driver_performance(spark, warehouse.root)
+    assert rows_of(drivers, "name", "total_deliveries") == bag(("Ann", 2))
 
 
 def test_a_run_that_died_between_the_fact_merges_resumes_there(spark, warehouse, monkeypatch):

@@ -1,4 +1,6 @@
 import datetime as dt
+import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +110,31 @@ def test_only_a_whole_well_formed_object_is_read(apply):
     assert apply(lambda text: json_text.read_object(text, "n int")["n"], expected) == expected
 
 
+def test_outlines_agree_with_a_strict_parser_on_mutated_documents(apply):
+    def outline(text):
+        try:
+            document = json.loads(text)
+        except ValueError:
+            return None
+        if isinstance(document, dict):
+            number, listed = document.get("n"), document.get("list")
+            length = len(listed) if isinstance(listed, list) else None
+            return (number if type(number) is int else None, length)
+
+    # Each document is made up for the test, and most are then corrupted in one place.
+    draw, texts = random.Random(0), set()
+    values = [{}, {}, {"n": [1, {}]}, {"list": "]}"}, [], [{}], None, 7, 0.5, "", 'a"b', True]
+    for _ in range(5_000):
+        listed = draw.choices(values[: draw.choice([4, 12])], k=draw.randrange(4))
+        fields = [("list", listed), ("n", draw.choice([3, 3, *values])), ("x", draw.choice(values))]
+        text = json.dumps(dict(draw.sample(fields, 3)))
+        cut = draw.randrange(len(text) + 1)
+        patch = draw.choice(["", "", *'{}[],:"\\ 0x\n'])
+        texts |= {text, text[:cut] + patch + text[cut + draw.randrange(2) :]}
+    found = apply(lambda text: json_text.read_outline(text, "n int", "list"), texts)
+    assert {text: read for text, read in found.items() if read != outline(text)} == {}
+
+
 def test_list_elements_that_are_no_objects_keep_their_position(apply):
     mixed = '{"list": [{"id": "a"}, 7, null, "{\\"id\\": \\"text\\"}", {"id": 5}]}'
     expected = {mixed: ["a", None, None, None, "5"], '{"list": []}': [], '{"list": {}}': None}

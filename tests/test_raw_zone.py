@@ -25,7 +25,7 @@ from waybill.plans import gate, jobs
 from waybill.plans.extract import extract
 from waybill.plans.outcome import StepFailedError
 from waybill.plans.transform import transform_files
-from waybill.schemas import DELIVERIES
+from waybill.schemas import DELIVERIES, DRIVERS
 from waybill.sources.inputs import INPUT_SCHEMAS
 from waybill.sources.raw_zone import read_landings
 
@@ -163,3 +163,10 @@ def test_of_several_spellings_of_a_field_the_last_wins(spark, tmp_path):
     assert rows_of(loaded, "record_no", "driver_id", "name", "hire_date") == bag(
         (1, "a", "last", None), (2, None, None, None)
     )
+
+
+def test_the_transform_keeps_list_attributes_named_in_another_case(spark, warehouse, tmp_path):
+    run = run_of(delivery("a")) | {"drivers": [{"driver_id": "ann", "HIRE_DATE": "2026-02-01"}]}
+    folder = data_folder(tmp_path, raw_files=landed(envelopes("north", DAY_2, run)))
+    assert jobs.transform_raw_zone(spark, folder, warehouse.root).count() == 1
+    assert rows_of(warehouse.processed(DRIVERS).read(), "hire_date") == bag((DAY_1,))

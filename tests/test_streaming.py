@@ -13,7 +13,7 @@ from tests.odd_tables import OddTables
 from waybill.catalog import JOBS
 from waybill.sources.inputs import Inputs
 from waybill.sources.table import Table
-from waybill.streaming import duckdb_sql, jobs, tracking
+from waybill.streaming import duckdb_sql, jobs, micro_batches, tracking
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_TABLES = ["raw_files", "deliveries", "delivery_events", "staged_events"]
@@ -39,7 +39,7 @@ class Crashes:
 
 @pytest.fixture(scope="module")
 def final_results(request, spark, tmp_path_factory):
-    """Feeds the odd tables in portions, out of order, and crashes during the second portion."""
+    """Feeds the odd tables in portions, out of order; the second meets crashes and compaction."""
     tables = OddTables(seed=3).all()
 
     def catch_up(job, session, folder):
@@ -62,6 +62,7 @@ def final_results(request, spark, tmp_path_factory):
     names = [item.callspec.params["name"] for item in users]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
         crashes = Crashes(patch)
+        patch.setattr(micro_batches, "COMPACT_EVERY_BATCHES", 2)
         return {name: pool.submit(feed, name, tmp_path_factory.mktemp(name)) for name in names}
 
 

@@ -68,11 +68,13 @@ def test_only_files_that_hold_a_key_are_rewritten(table, frame):
     assert table.unused_files(keep_versions=2) == []
 
 
-def test_compaction_keeps_rows_and_marks(table, frame):
-    table.append(frame(PAIR, ["c", 2]), marks={"batch_id": 4})
-    table.compact()
-    assert len(table.read().inputFiles()) == 1
-    assert (table.read().count(), table.version().marks) == (4, {"batch_id": 4})
+def test_compaction_merges_only_small_files_and_keeps_marks(spark, table):
+    many = spark.range(5_000, numPartitions=1).selectExpr("string(id) as id", "0 as value")
+    (large,) = table.append(many, marks={"batch_id": 4}).inputFiles()
+    table.compact(below_bytes=10_000)
+    files = table.read().inputFiles()
+    assert len(files) == 2 and large in files
+    assert (table.read().count(), table.version().marks) == (5_003, {"batch_id": 4})
 
 
 def test_upsert_replaces_whole_rows_and_always_inserts_null_keys(table, frame):

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.times import minutes_between, seconds_between
-from waybill.operators.dedup import all_present, latest_per_key, without_copies
-from waybill.operators.joins import lookup
+from waybill.operators.dedup import all_present, latest_per_key
 from waybill.operators.ordered import OrderedGroups
 from waybill.operators.quantiles import exact_quantiles
 from waybill.schemas import FINAL_STATUSES, KNOWN_STATUSES, OPEN_STATUSES
@@ -29,11 +28,21 @@ def scan_sequences(events: DataFrame, *columns: str) -> OrderedGroups:
 
 
 def status_timeline(deliveries: DataFrame, events: DataFrame) -> DataFrame:
-    """The five steps expected of each delivery, with the scans recorded for each step."""
-    plans = without_copies(
-        deliveries, "delivery_id", "delivery_status", "pickup_location_id", "delivery_location_id"
+    """The five steps expected of each delivery, with the scans recorded for each step.
+
+    A delivery enters its own sequence as a row without a time, which sorts first and hands its
+    plan on to the scans. Both tables are thereby shuffled once, and never joined.
+    """
+    planned = ["delivery_status", "pickup_location_id", "delivery_location_id"]
+    plans = deliveries.select("delivery_id", F.struct(*planned).alias("own_plan"))
+    both = events.unionByName(plans, allowMissingColumns=True)
+    scans = (
+        scan_sequences(both, "location_id", "own_plan")
+        .with_earlier_max("plan", F.col("own_plan"))
+        .rows.withColumn("plan", F.coalesce("own_plan", "plan"))
+        .where(F.col("plan").isNotNull())
+        .select("delivery_id", "plan.*", "status", "event_timestamp", "location_id")
     )
-    scans = scan_sequences(events, "location_id").rows
 
     def step(number: int, status: Column) -> Column:
         end = "pickup" if number <= _STEPS_AT_PICKUP else "delivery"
@@ -49,12 +58,8 @@ def status_timeline(deliveries: DataFrame, events: DataFrame) -> DataFrame:
 
     statuses = [*map(F.lit, OPEN_STATUSES), F.col("delivery_status")]
     steps = [step(number, status) for number, status in enumerate(statuses, start=1)]
-    # Adding the bare plans keeps deliveries without scans. An outer join would too, but Spark
-    # cannot split its scan side when one delivery id has very many.
     return (
-        lookup(scans, plans, ["delivery_id"], "inner")
-        .unionByName(plans, allowMissingColumns=True)
-        .groupBy(*plans.columns)
+        scans.groupBy("delivery_id", *planned)
         .agg(F.array(*steps).alias("steps"))
         .select("delivery_id", F.inline("steps"))
     )

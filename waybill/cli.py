@@ -25,6 +25,7 @@ _OPTIONS = {
     "first_day": {**_DAY, "help": "the first day to predict; earlier days are learned from"},
     "max_days": {"type": int, "help": "the most days in the calendar"},
     "strict": {"action": "store_true", "help": "finish, but exit with status 1 if a part failed"},
+    "take_over": {"action": "store_true", "help": "ignore the lock of a run that was killed"},
 }
 
 

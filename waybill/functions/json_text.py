@@ -18,6 +18,15 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+# JSON's names for the types that a variant can have; every other type is a number.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with an expensive `value` evaluated once however often `use` mentions it."""
@@ -49,6 +58,23 @@ def read_object(text: Column, fields: str) -> Column:
     return once(framed, unframe)
 
 
+def read_outline(text: Column, fields: str, listed: str) -> Column:
+    """`read_object`, with one more field `listed` that holds the length of the list of that name.
+
+    Objects in the list are skipped rather than copied. Only if that fails, because the list holds
+    something else, is the text read again.
+    """
+
+    def outline(element_type: str) -> Column:
+        return once(
+            read_object(text, f"{fields}, {listed} array<{element_type}>"),
+            lambda read: read.withField(listed, F.array_size(read[listed]).cast("bigint")),
+        )
+
+    skimmed = once(outline("struct<>"), lambda read: F.when(read[listed].isNotNull(), read))
+    return F.coalesce(skimmed, outline("string"))
+
+
 def field_text(text: Column, field: str) -> Column:
     """The JSON text of a list or object that is a field of a well-formed object."""
     return F.from_json(text, f"{field} string", _STRICT)[field]
@@ -60,7 +86,7 @@ def element_texts(text: Column, field: str) -> Column:
     values = F.from_json(text, f"{field} array<variant>", _STRICT)[field]
 
     def requote(plain: Column, value: Column) -> Column:
-        return F.when(opening_mark(value) == '"', F.to_json(value)).otherwise(plain)
+        return F.when(json_type(value) == "string", F.to_json(value)).otherwise(plain)
 
     return once(texts, lambda plain: F.coalesce(F.zip_with(plain, values, requote), plain))
 
@@ -79,21 +105,11 @@ def read_list(text: Column, field: str, element_type: str) -> Column:
     return F.coalesce(in_one_pass, one_by_one)
 
 
-def opening_mark(value: Column) -> Column:
-    """The first character of a variant's JSON text, which tells its type."""
-    return F.substring(F.to_json(value), 1, 1)
-
-
-def json_type(opening: Column) -> Column:
-    """`string`, `number`, `boolean`, `null`, `array` or `object` for an `opening_mark`."""
-    return (
-        F.when(opening == '"', "string")
-        .when(opening.isNull() | (opening == "n"), "null")
-        .when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def json_type(value: Column) -> Column:
+    """`string`, `number`, `boolean`, `null`, `array` or `object` for a variant."""
+    kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
 
 def object_fields(record: Column) -> Column:
@@ -108,10 +124,13 @@ def object_fields(record: Column) -> Column:
     return F.when(no_repeats, entries).otherwise(last_of_each)
 
 
-def field_ignoring_case(record: Column, name: str) -> Column:
-    """The value of the last field of an object, read as a map, that has the name in any case."""
-    matches = F.filter(F.map_entries(record), lambda entry: F.lower(entry["key"]) == name.lower())
-    return F.try_element_at(matches, F.lit(-1))["value"]
+def last_field(record: Column, name: str, ignore_case: bool) -> Column:
+    """The value of the last field with the name, in an object read as a map."""
+
+    def has_name(entry: Column) -> Column:
+        return F.lower(entry["key"]) == name.lower() if ignore_case else entry["key"] == name
+
+    return F.try_element_at(F.filter(F.map_entries(record), has_name), F.lit(-1))["value"]
 
 
 def canonical_elements(text: Column, field: str) -> Column:

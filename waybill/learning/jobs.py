@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.audits.loads import passing_deliveries
 from waybill.functions.measures import with_measures
 from waybill.learning import anomalies, forecast, predictions, zoning
-from waybill.plans.star_schema import input_models, input_source
+from waybill.plans.star_schema import input_models
 from waybill.schemas import DELIVERIES_AND_DIMENSIONS
-from waybill.sources.inputs import Inputs
 
 # The default first days that are predicted; only earlier days are learned from.
 SCORING_START = dt.date(2026, 1, 1)
@@ -50,8 +49,8 @@ def propose_delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the deliveries that pass every fixed check by how unusual they are nonetheless."""
-    view, source = input_models(spark, data_dir), input_source(Inputs(spark, data_dir))
-    tables = {entity: source(entity) for entity in DELIVERIES_AND_DIMENSIONS}
+    view = input_models(spark, data_dir)
+    tables = {entity: view(f"stg_{entity.name}") for entity in DELIVERIES_AND_DIMENSIONS}
     passing = with_measures(passing_deliveries(tables))
     return anomalies.anomaly_scores(passing, view("stg_delivery_events"), *map(view, _DIMENSIONS))
 

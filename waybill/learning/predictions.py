@@ -24,6 +24,7 @@ from waybill.operators.joins import lookup
 from waybill.plans.star_schema import with_location
 from waybill.sources.folders import materialize, new_folder
 
+_NOT_FEATURES = ["delivery_id", "is_past", "is_late", "planned_minutes", "actual_minutes"]
 _CATEGORIES = ["delivery_hour", "delivery_zone", "vehicle_type", "region"]
 _CATEGORY_SLOTS = 512
 
@@ -47,7 +48,7 @@ def planning_features(
     locations: DataFrame,
     cutoff: dt.date,
 ) -> DataFrame:
-    """Each dated delivery once, with a `features` vector, its outcomes and whether it `is_past`.
+    """Each dated delivery once, with a column per feature, its outcomes and whether it `is_past`.
 
     Only deliveries before the cutoff lend their outcomes to features, and never to their own.
     """
@@ -88,19 +89,16 @@ def planning_features(
         numbers |= {f"{owner}_{name}": F.col(f"{owner}_{name}") for name in outcomes}
 
     spellings = {name: F.lower(F.trim(F.col(name).cast("string"))) for name in _CATEGORIES}
-    labels = ["delivery_id", "is_past", "is_late", "planned_minutes", "actual_minutes"]
-    inputs = numbers | spellings
-    table = materialize(described.withColumns(inputs).select(*labels, *inputs))
-    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="slots", numFeatures=_CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features")
-    return assembler.transform(hasher.transform(table)).select(*labels, "features")
+    features = numbers | spellings
+    return materialize(described.withColumns(features).select(*_NOT_FEATURES, *features))
 
 
 def late_probabilities(features: DataFrame, model_dir: str | None = None) -> DataFrame:
     """Fit a logistic regression on the past deliveries and score the others."""
-    past, planned = features.where("is_past"), features.where(~F.col("is_past"))
-    training = past.withColumn("label", F.col("is_late").cast("double"))
-    late_share = training.agg(F.avg("label")).first()[0] or 0.0
+    past, planned = features.where("is_past"), _with_vectors(features.where(~F.col("is_past")))
+    label = F.col("is_late").cast("double")
+    late_share = past.agg(F.avg(label)).first()[0] or 0.0
+    training = _with_vectors(past).withColumn("label", label)
     if 0 < late_share < 1:
         model = _fit(LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4), training, model_dir)
         planned, probability = model.transform(planned), vector_to_array("probability")[1]
@@ -115,11 +113,11 @@ def duration_estimates(features: DataFrame, model_dir: str | None = None) -> Dat
     Traffic, vehicle and driver stretch a trip by a factor rather than by minutes, and on the log
     scale the estimate is close to the median, which very late deliveries hardly move.
     """
-    planned = features.where(~F.col("is_past"))
-    training = features.where(F.col("is_past") & F.col("actual_minutes").isNotNull()).withColumn(
-        "label", F.log(_within(F.col("actual_minutes"), _PLAUSIBLE_MINUTES))
-    )
-    shortest, longest = training.agg(F.min("label"), F.max("label")).first()
+    past = features.where(F.col("is_past") & F.col("actual_minutes").isNotNull())
+    planned = _with_vectors(features.where(~F.col("is_past")))
+    label = F.log(_within(F.col("actual_minutes"), _PLAUSIBLE_MINUTES))
+    shortest, longest = past.agg(F.min(label), F.max(label)).first()
+    training = _with_vectors(past).withColumn("label", label)
     if shortest is None:
         minutes = _planned_minutes()
     elif shortest == longest:
@@ -131,6 +129,14 @@ def duration_estimates(features: DataFrame, model_dir: str | None = None) -> Dat
     return planned.select("delivery_id", minutes.alias("predicted_minutes"), "actual_minutes")
 
 
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    """Add the `features` vector. Spark moves no filter below this step, so filter first."""
+    numbers = [name for name in rows.columns if name not in _NOT_FEATURES + _CATEGORIES]
+    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="slots", numFeatures=_CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features")
+    return assembler.transform(hasher.transform(rows))
+
+
 def _fit(estimator: Estimator, training: DataFrame, model_dir: str | None) -> Model:
     """Fit, save to a folder that must not exist yet, and return the saved model.
 

@@ -18,7 +18,7 @@ def clashes(claims: DataFrame) -> DataFrame:
 
     A claim has a unique `id`, a `resource`, a `holder`, and lasts from `start` up to `end`, in
     non-negative whole seconds. The result has `resource`, `id_a`, the greater `id_b`, and the
-    `overlap` in seconds.
+    `overlap` in seconds. The claims are read several times, so they should come from storage.
 
     Two claims overlap exactly if the later one starts inside the earlier one, so each pair is
     found once: in the time cell where its later claim starts. A claim first meets only the

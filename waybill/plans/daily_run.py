@@ -9,14 +9,14 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.frames import literal_rows, run_dates
+from waybill.operators.frames import Dates, literal_rows, run_dates
 from waybill.plans import checks, extract, gate, load, star_schema, transform
 from waybill.plans.journal import DEFAULT_LEASE, Journal, RunLock
 from waybill.plans.outcome import Outcome, log
@@ -55,7 +55,8 @@ def run_daily(
     *,
     responses: DataFrame | None = None,
     raw_zone: DataFrame | str | None = None,
-    dates: Collection[dt.date] | None = None,
+    dates: Dates = None,
+    with_models: bool = True,
     stop_after: str | None = None,
     retry: RetryPolicy = RetryPolicy(),
     lease: dt.timedelta = DEFAULT_LEASE,
@@ -70,11 +71,16 @@ def run_daily(
         responses: fetched pages to land in the warehouse's raw zone. Without them the run starts
             at validation.
         raw_zone: a folder or table of envelopes that were landed by something else.
-        stop_after: the last of `STEPS` to run for now.
+        with_models: if false, the run is complete once the events are loaded.
+        stop_after: the last of `STEPS` to run for now; the next call goes on from there.
+        lease: how long a run that was killed outright keeps others out. Once it is certain that
+            no run is active, zero takes over at once.
     """
     if responses is not None and raw_zone is not None:
         raise ValueError("give responses to land or a raw zone to read, not both")
-    names = STEPS if responses is not None else STEPS[1:]
+    first = "validate" if responses is None else "extract"
+    last = "check_models" if with_models else "load_events"
+    names = STEPS[STEPS.index(first) : STEPS.index(last) + 1]
     if stop_after not in (None, *names):
         raise ValueError(f"stop_after must be one of {names}")
     due = names[: names.index(stop_after) + 1] if stop_after else names
@@ -99,7 +105,7 @@ class _Steps:
     folder: str
     responses: DataFrame | None
     raw_zone: DataFrame | str | None
-    dates: Collection[dt.date] | None
+    dates: Dates
 
     def extract(self) -> Outcome:
         report = self._report("extract")

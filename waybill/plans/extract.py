@@ -8,9 +8,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.json_text import field_text, once, read_object
+from waybill.functions.json_text import field_text, once, read_outline
 from waybill.operators.dedup import latest_per_key
-from waybill.operators.frames import on_dates
+from waybill.operators.frames import Dates, on_dates
 from waybill.operators.joins import lookup
 from waybill.plans.outcome import Outcome, store_report
 from waybill.schemas import DEPOT_RUN, RUN_DATE, select_entities
@@ -31,7 +31,7 @@ def extract(
     responses: DataFrame,
     raw_zone: str,
     report: Table,
-    dates: Collection[dt.date] | None = None,
+    dates: Dates = None,
     entities: Collection[str] | None = None,
     pages_per_file: int = PAGES_PER_FILE,
 ) -> Outcome:
@@ -70,13 +70,10 @@ def _parse_pages(responses: DataFrame, names: Sequence[str]) -> DataFrame:
         (F.col("http_status") == HTTP_OK) & F.col("entity").isin(*names) & (F.col("page") >= 1)
     )
     shape = once(
-        read_object(F.col("body"), "items array<string>, total_pages bigint"),
+        read_outline(F.col("body"), "total_pages bigint", "items"),
         lambda page: F.when(
             page["items"].isNotNull() & page["total_pages"].isNotNull(),
-            F.struct(
-                F.array_size(page["items"]).alias("item_count"),
-                page["total_pages"].alias("total_pages"),
-            ),
+            F.struct(page["items"].alias("item_count"), page["total_pages"].alias("total_pages")),
         ),
     )
     items = field_text(F.col("body"), "items")

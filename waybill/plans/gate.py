@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.json_text import is_json, once, read_object
+from waybill.functions.json_text import is_json, once, read_outline
 from waybill.plans.outcome import Outcome, store_report
 from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE
 from waybill.sources.raw_zone import has_parts
@@ -16,7 +16,7 @@ MISSING = "MISSING"
 EMPTY = "EMPTY"
 
 _ENVELOPE_FIELDS = (
-    "entity string, extraction_date string, record_count double, records array<string>, "
+    "entity string, extraction_date string, record_count double, "
     "ingestion_timestamp string, parts string"
 )
 
@@ -25,7 +25,7 @@ def judge_files(landings: DataFrame) -> DataFrame:
     """Add each landing's `code`, the first rule it breaks or PASS, and its `actual_count`."""
 
     def verdict(envelope: Column) -> Column:
-        count = F.array_size(envelope["records"]).cast("bigint")
+        count = envelope["records"]
         unusable = (
             F.when(F.col(RUN_DATE).isNull(), "BAD_PATH")
             .when(envelope.isNull() & ~is_json(F.col("body")), "BAD_JSON")
@@ -50,7 +50,7 @@ def judge_files(landings: DataFrame) -> DataFrame:
             ]
         return F.struct(*findings)
 
-    judged = once(read_object(F.col("body"), _ENVELOPE_FIELDS), verdict)
+    judged = once(read_outline(F.col("body"), _ENVELOPE_FIELDS, "records"), verdict)
     # As a generator, so that a later filter on `code` is not pushed down to parse the body again.
     return landings.select("*", F.inline(F.array(judged)))
 

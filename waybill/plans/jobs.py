@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import day_of
-from waybill.operators.frames import Dates, on_dates, run_dates
+from waybill.operators.frames import Dates, conform, on_dates, run_dates
 from waybill.operators.upsert import upsert
 from waybill.plans import gate, marts, star_schema
 from waybill.plans.backfill import backfill
@@ -22,6 +22,7 @@ from waybill.plans.checks import run_checks
 from waybill.plans.concurrency import together
 from waybill.plans.daily_run import run_daily
 from waybill.plans.extract import extract
+from waybill.plans.journal import DEFAULT_LEASE
 from waybill.plans.load import import_tables, load
 from waybill.plans.outcome import Outcome
 from waybill.plans.star_schema import input_models, input_source
@@ -191,7 +192,8 @@ def typed_load_by_name(
 ) -> DataFrame:
     """Load driver files into the typed driver columns, whatever their fields' case and order."""
     landings = _landings(spark, data_dir).where(F.col("entity") == DRIVERS.name)
-    typed = raw_zone.unpack_by_name(raw_zone.current_files(landings), DRIVERS.schema)
+    records = raw_zone.unpack_by_name(raw_zone.current_files(landings), DRIVERS)
+    typed = conform(records, DRIVERS.schema, keep=[*DEPOT_RUN, "record_no"])
     return Warehouse.at(spark, output_dir).model("landed_drivers").store(typed)
 
 
@@ -306,11 +308,17 @@ def daily_run_end_to_end(
     output_dir: str | None = None,
     dates: Dates = None,
     strict: bool = False,
+    take_over: bool = False,
 ) -> DataFrame:
-    """Run every step from fetched pages to data checks, and return the rebuilt daily mart."""
+    """Run every step from fetched pages to data checks, and return the rebuilt daily mart.
+
+    An unfinished run of the same dates is resumed; `take_over` does so even if it was killed while
+    it held the warehouse's lock.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     _import_history(inputs, warehouse, ENTITIES)
-    outcome = run_daily(warehouse, responses=inputs.table("source_pages"), dates=dates)
+    lease = dt.timedelta(0) if take_over else DEFAULT_LEASE
+    outcome = run_daily(warehouse, responses=inputs.table("source_pages"), dates=dates, lease=lease)
     if strict:
         outcome.raise_on_failure()
     return warehouse.model("daily_metrics").read()
@@ -325,8 +333,9 @@ def daily_run_restart(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     _import_history(inputs, warehouse, FACTS)
-    run_daily(warehouse, raw_zone=inputs.table("raw_files"), stop_after="load_deliveries")
-    run_daily(warehouse, raw_zone=inputs.table("raw_files"), stop_after="load_events")
+    files = inputs.table("raw_files")
+    run_daily(warehouse, raw_zone=files, with_models=False, stop_after="load_deliveries")
+    run_daily(warehouse, raw_zone=files, with_models=False)
     deliveries, events = (warehouse.staging(fact).read() for fact in FACTS)
     shown = deliveries.select("delivery_id", RUN_DATE, "delivery_status", "actual_delivery_time")
     return _with_event_count(shown, events, ["delivery_id"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from waybill.operators.frames import conform, literal_rows, on_dates, union_all
+from waybill.operators.frames import Dates, conform, literal_rows, on_dates, union_all
 from waybill.operators.upsert import RepeatedKeyError, upsert
 from waybill.plans.concurrency import side_by_side, together
 from waybill.plans.outcome import Outcome, log
@@ -47,7 +47,7 @@ def import_tables(
 
 def load(
     warehouse: Warehouse,
-    dates: Collection[dt.date] | None = None,
+    dates: Dates = None,
     datasets: Collection[str] | None = None,
     keep_newer: bool = False,
 ) -> Outcome:
@@ -82,9 +82,7 @@ def load(
     return Outcome("load", summary, counts, len(failed))
 
 
-def _merge(
-    warehouse: Warehouse, entity: Entity, dates: Collection[dt.date] | None, keep_newer: bool
-) -> _Merge:
+def _merge(warehouse: Warehouse, entity: Entity, dates: Dates, keep_newer: bool) -> _Merge:
     table = warehouse.staging(entity).create_if_absent(entity.staging_schema)
     before, processed = table.read(), warehouse.processed(entity)
     if not processed.exists():

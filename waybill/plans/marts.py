@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import percent, two_decimals, with_measures
 from waybill.functions.times import day_of
 from waybill.operators.frames import literal_rows
+from waybill.operators.joins import matching, within_span
 from waybill.sources.table import Table
 
 _AVERAGED = ("delivery_duration_minutes", "delay_minutes", "delivery_attempts", "distance_km")
@@ -104,12 +105,9 @@ def refresh_daily_metrics(
         raise ValueError(f"{mart.path} must be built by rebuild_daily_metrics before a refresh")
     version = deliveries.version().number
     current = deliveries.read(version)
-    touched = (
-        current.unionByName(deliveries.read(counted_version))
-        .join(loaded, "delivery_id", "left_semi")
-        .select(day_of("scheduled_pickup_time"))
-        .distinct()
-    )
+    ids, both = loaded.select("delivery_id"), current.unionByName(deliveries.read(counted_version))
+    versions = matching(within_span(both, ids), ids)
+    touched = versions.select(day_of("scheduled_pickup_time")).distinct()
     days = [row[0] for row in touched.collect()]
     keys = literal_rows(mart.spark, [[day] for day in days], "delivery_day date")
     rows = daily_metrics(with_measures(current.where(_picked_up_on(days))))

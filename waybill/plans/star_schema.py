@@ -161,7 +161,10 @@ def model_views(source: Source) -> Callable[[str], DataFrame]:
 
 
 def input_models(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
-    """`model_views` over the tables of a data folder."""
+    """`model_views` over the tables of a data folder, or of a warehouse that has been loaded."""
+    warehouse = Warehouse.at(spark, data_dir)
+    if warehouse.staging(DELIVERIES).exists():
+        return model_views(staging_source(warehouse))
     return model_views(input_source(Inputs(spark, data_dir)))
 
 

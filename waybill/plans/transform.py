@@ -32,7 +32,7 @@ from waybill.schemas import (
     Entity,
 )
 from waybill.sources.inputs import Inputs
-from waybill.sources.raw_zone import only_files, record_position, unpack
+from waybill.sources.raw_zone import only_files, record_position, unpack, unpack_by_name
 from waybill.sources.warehouse import Warehouse
 
 NULL_KEY = "NULL_KEY"
@@ -65,10 +65,18 @@ class Batch:
 
     @classmethod
     def of_files(cls, files: DataFrame) -> Batch:
-        """Envelopes, one per path; of two records in a file the later listed is the newer."""
+        """Envelopes, one per path; of two records in a file the later listed is the newer.
+
+        Sources are known to vary the case of their lists' attribute names, so those are matched
+        in any case rather than loaded as nulls.
+        """
         position = F.struct(*record_position(files)).alias("record_seq")
-        records = {e: unpack(files, e).select(position, *DEPOT_RUN, *e.columns) for e in ENTITIES}
-        return cls(records, DEPOT_RUN)
+
+        def records(entity: Entity) -> DataFrame:
+            read = partial(unpack_by_name, exact=[entity.key]) if entity in DIMENSIONS else unpack
+            return read(files, entity).select(position, *DEPOT_RUN, *entity.columns)
+
+        return cls({entity: records(entity) for entity in ENTITIES}, DEPOT_RUN)
 
     def on_dates(self, dates: Dates) -> Batch:
         """The part of the batch that belongs to the given run dates; all of it for None."""

@@ -67,7 +67,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master.split("[")[0] != "local":
+        if context.master.split("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="waybill-")
     if context.getCheckpointDir() is None:

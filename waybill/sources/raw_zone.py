@@ -13,18 +13,17 @@ landings of a folder have one row per `part`, under the path of the first.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Collection
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from waybill.functions.json_text import field_ignoring_case, read_list
-from waybill.functions.parsing import read_as, read_date
-from waybill.operators.frames import literal_rows, on_dates
+from waybill.functions.json_text import last_field, read_list
+from waybill.functions.parsing import read_date
+from waybill.operators.frames import Dates, literal_rows, on_dates
+from waybill.operators.joins import lookup
 from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE, Entity
 from waybill.sources.folders import Folder
 
@@ -67,10 +66,7 @@ def with_address(files: DataFrame) -> DataFrame:
 
 
 def read_landings(
-    spark: SparkSession,
-    source: DataFrame | str,
-    dates: Collection[dt.date] | None = None,
-    empty_files: bool = True,
+    spark: SparkSession, source: DataFrame | str, dates: Dates = None, empty_files: bool = True
 ) -> DataFrame:
     """The envelopes of a table of landed files or of a folder; stray paths are left out.
 
@@ -86,9 +82,7 @@ def read_landings(
     return on_dates(landings.where(F.col(RUN_DATE).isNotNull()), dates)
 
 
-def _folder_files(
-    spark: SparkSession, root: str, dates: Collection[dt.date] | None, empty_files: bool
-) -> DataFrame:
+def _folder_files(spark: SparkSession, root: str, dates: Dates, empty_files: bool) -> DataFrame:
     """The JSON files under `root`. With `dates`, the folders of other dates are not even listed."""
     folder = Folder(spark, root)
     of_dates = None if dates is None else f"*/raw/*/{{{','.join(map(str, dates))}}}"
@@ -148,7 +142,7 @@ def first_files(landings: DataFrame) -> DataFrame:
 def relanded_runs(landings: DataFrame) -> DataFrame:
     """All landings of the runs in which some path was landed more than once."""
     repeated = landings.groupBy(*DEPOT_RUN, "path").count().where(F.col("count") > 1)
-    return landings.join(repeated, DEPOT_RUN, "left_semi")
+    return lookup(landings, repeated, DEPOT_RUN, "left_semi")
 
 
 def explode_records(files: DataFrame, record_type: str) -> DataFrame:
@@ -173,12 +167,11 @@ def record_position(files: DataFrame) -> list[str]:
     return ["part", "record_no"] if has_parts(files) else ["record_no"]
 
 
-def unpack_by_name(files: DataFrame, target: StructType) -> DataFrame:
-    """Records typed like `target`, its columns matched to their fields by name in any case."""
-    records = explode_records(files, "map<string, string>")
-    texts = records.select(
-        *DEPOT_RUN,
-        "record_no",
-        *(field_ignoring_case(F.col("record"), name).alias(name) for name in target.fieldNames()),
-    )
-    return texts.withColumns({f.name: read_as(F.col(f.name), f.dataType) for f in target})
+def unpack_by_name(files: DataFrame, entity: Entity, exact: Collection[str] = ()) -> DataFrame:
+    """`unpack`, but a field may be named in any case unless it is in `exact`; the last one wins."""
+    records = explode_records(files.where(F.col("entity") == entity.name), "map<string, string>")
+    fields = [
+        last_field(F.col("record"), name, ignore_case=name not in exact).alias(name)
+        for name in entity.columns
+    ]
+    return records.select("file_id", *record_position(files), *DEPOT_RUN, *fields)

@@ -30,6 +30,8 @@ from waybill.sources.folders import Folder, materialize, scratch_folder
 BROADCAST_BYTES = 256 * 2**20
 _KEY_OVERHEAD_BYTES = 64
 
+SMALL_FILE_BYTES = 8 * 2**20
+
 _RELATIVE_PATH = r".*/(write=w[0-9a-f]{32}/.*)"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -131,16 +133,21 @@ class Table:
         else:
             searched = base.paths if stale == files else stale
             stale, written = self._rewrite(schema, searched, keys, rows)
+        self._commit(base, schema, _without(base.paths, files, stale) | written, marks)
 
-        thinned = set(map(_write_folder, stale))
-        whole = {path for path in base.paths if _write_folder(path) not in thinned}
-        left_over = {file for file in files - stale if _write_folder(file) in thinned}
-        self._commit(base, schema, whole | left_over | written, marks)
-
-    def compact(self) -> None:
-        """Rewrite the rows into few, evenly sized files, as is due after many small changes."""
+    def compact(self, below_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the small files that many small changes leave behind; the others stay."""
+        base = self.version()
+        if len(base.paths) < 2:
+            return
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([f"{self.path}/{path}" for path in base.paths])
+        found = listing.where(F.col("length") < below_bytes).select("_metadata.file_path")
+        small = {_relative(uri) for uri, in found.collect()}
         by_date = [self.partition_by] if self.partition_by else []
-        self.overwrite(self.read().hint("rebalance", *by_date))
+        merged = self._write(self._rows(base.schema, small).hint("rebalance", *by_date))
+        kept = _without(base.paths, self._files(base.schema, base.paths), small)
+        self._commit(base, base.schema, kept | {merged}, None)
 
     def unused_files(self, keep_versions: int = 2) -> list[str]:
         """The data files that none of the latest versions reads, for a retention job to remove.
@@ -244,6 +251,13 @@ def _groups_within(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
         yield group
 
 
+def _without(paths: Collection[str], files: set[str], stale: set[str]) -> set[str]:
+    """The paths less the stale ones of their files; a folder that loses none stays one entry."""
+    thinned = set(map(_write_folder, stale))
+    whole = {path for path in paths if _write_folder(path) not in thinned}
+    return whole | {file for file in files - stale if _write_folder(file) in thinned}
+
+
 def _relative(file_uri: str) -> str:
     return re.fullmatch(_RELATIVE_PATH, file_uri).group(1)
 

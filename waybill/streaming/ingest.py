@@ -39,7 +39,8 @@ def gate_files(
         finally:
             parsed_once.unpersist()
 
-    query = for_each_batch(judged, route, warehouse.stream_checkpoint("gate_files"), every)
+    checkpoint = warehouse.stream_checkpoint("gate_files")
+    query = for_each_batch(judged, route, [accepted, quarantined], checkpoint, every)
     return LiveResult(query, lambda: accepted.read().unionByName(quarantined.read()))
 
 
@@ -72,7 +73,9 @@ def transform_runs(
         states = runs.agg(present.alias("files_present"), state.alias("state"))
         return with_stored_counts(states, warehouse, "delivery_count", "event_count")
 
-    query = for_each_batch(judged, process, warehouse.stream_checkpoint("transform_runs"), every)
+    tables = [landed, *map(warehouse.processed, FACTS)]
+    checkpoint = warehouse.stream_checkpoint("transform_runs")
+    query = for_each_batch(judged, process, tables, checkpoint, every)
     return LiveResult(query, run_states)
 
 
@@ -112,5 +115,6 @@ def merge_deliveries(
         accepted = batch.keep(judged.where(is_faultless()).drop("reasons"))
         upsert(table, accepted, [DELIVERIES.key], precedence=["record_seq"], recency="record_seq")
 
-    query = for_each_batch(records, merge, warehouse.stream_checkpoint("deliveries"), every)
+    checkpoint = warehouse.stream_checkpoint("deliveries")
+    query = for_each_batch(records, merge, [table], checkpoint, every)
     return LiveResult(query, table.read)

@@ -27,6 +27,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+COMPACT_EVERY_BATCHES = 50
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -96,16 +98,20 @@ def start(
 def for_each_batch(
     stream: DataFrame,
     apply: Callable[[MicroBatch], None],
+    tables: Sequence[Table],
     checkpoint: str,
     every: dt.timedelta | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that calls `apply` for each micro-batch."""
+    """Start a stream that calls `apply` for each micro-batch, and keeps its `tables` compact."""
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         with scratch_folder(spark) as scratch:
             apply(MicroBatch(batch_id, rows, spark, scratch))
+        if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
+            for table in tables:
+                table.compact()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return start(spark, writer, checkpoint, every)

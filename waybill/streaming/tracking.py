@@ -53,7 +53,8 @@ def daily_counts(
         batch.add_counts(counts, per_day(new, 1).unionByName(per_day(old, -1)), ["delivery_day"])
         counted.replace(old.select("delivery_id"), new)
 
-    query = for_each_batch(versions, update, warehouse.stream_checkpoint("daily_counts"), every)
+    checkpoint = warehouse.stream_checkpoint("daily_counts")
+    query = for_each_batch(versions, update, [counted, counts], checkpoint, every)
     return LiveResult(query, counts.read)
 
 
@@ -84,7 +85,8 @@ def delivery_status(
         table.replace(changed.select("delivery_id"), changed)
 
     checkpoint = warehouse.stream_checkpoint("delivery_status")
-    return LiveResult(for_each_batch(statuses, update, checkpoint, every, "update"), table.read)
+    query = for_each_batch(statuses, update, [table], checkpoint, every, output_mode="update")
+    return LiveResult(query, table.read)
 
 
 def hourly_zone_events(
@@ -114,7 +116,8 @@ def hourly_zone_events(
         batch.add_counts(counts, per_zone(batch.rows), keys)
 
     checkpoint = warehouse.stream_checkpoint("hourly_zone_events")
-    return LiveResult(for_each_batch(first_seen, update, checkpoint, every), counts.read)
+    query = for_each_batch(first_seen, update, [counts], checkpoint, every)
+    return LiveResult(query, counts.read)
 
 
 def late_alerts(
@@ -159,7 +162,8 @@ def late_alerts(
         batch.append(alerts, overdue(notable).join(raised, "event_id", "left_anti"))
         waiting.overwrite(notable.where(unpaired).select(*scan_columns))
 
-    query = for_each_batch(arrivals, update, warehouse.stream_checkpoint("late_alerts"), every)
+    checkpoint = warehouse.stream_checkpoint("late_alerts")
+    query = for_each_batch(arrivals, update, [deadlines, alerts], checkpoint, every)
     return LiveResult(query, alerts.read)
 
 
@@ -193,7 +197,8 @@ def stalled_deliveries(
         rows = matching(due.where(_is_stall(before)), touched).union(due.where(~_is_stall(before)))
         stalls.replace(touched, rows, {**batch.mark, "stream_time": now})
 
-    query = for_each_batch(timed, update, warehouse.stream_checkpoint("stalls"), every)
+    checkpoint = warehouse.stream_checkpoint("stalls")
+    query = for_each_batch(timed, update, [scans, silences, stalls], checkpoint, every)
     return LiveResult(query, stalls.read)
 
 
