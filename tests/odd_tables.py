@@ -29,7 +29,8 @@ class OddTables:
         runs = {day: self._run() for day in _RUN_DATES}
         runs[_RUN_DATES[2]] |= {"deliveries": [], "delivery_events": []}
         runs[_RUN_DATES[3]]["vehicles"] = []
-        tables = builders.received(runs) | {
+        out_of_order = dict(self._random.sample(list(runs.items()), len(runs)))
+        tables = builders.received(out_of_order) | {
             "staged_deliveries": [self._delivery() | {"delivery_id": each} for each in ids],
             "staged_events": [scan for scan in scans if scan["delivery_id"] is not None],
         }

@@ -1,3 +1,4 @@
+import contextlib
 import datetime as dt
 import json
 import random
@@ -105,23 +106,20 @@ def test_straight_line_distances(frame):
 def test_only_a_whole_well_formed_object_is_read(apply):
     # Corrupted documents made up for the test.
     broken = ['{"n": 1', '{"n": 1} x', '{"n": 1}{"n": 1}', '{"n": 1},{"n": 1}', '[{"n": 1}]']
+    broken += ['{"n": 1}],"closed":true}', '{"n": 1}],"x":[', '{"n": "a"},0]']
     broken += ["{'n': 1}", '{"n": 1, "m": NaN}', '{"n": 1,}', "", None]
     expected = {' {\n"n": 1, "other": [{}]}\n': 1} | dict.fromkeys(broken)
     assert apply(lambda text: json_text.read_object(text, "n int")["n"], expected) == expected
 
 
-def test_outlines_agree_with_a_strict_parser_on_mutated_documents(apply):
-    def outline(text):
-        try:
-            document = json.loads(text)
-        except ValueError:
-            return None
-        if isinstance(document, dict):
-            number, listed = document.get("n"), document.get("list")
-            length = len(listed) if isinstance(listed, list) else None
-            return (number if type(number) is int else None, length)
+@pytest.fixture(scope="module")
+def mutated_documents():
+    """Made-up texts, half corrupted in one place, each with the object that Python reads in it."""
+
+    def parsed(text):
+        with contextlib.suppress(ValueError):
+            return document if isinstance(document := json.loads(text), dict) else None
 
-    # Each document is made up for the test, and most are then corrupted in one place.
     draw, texts = random.Random(0), set()
     values = [{}, {}, {"n": [1, {}]}, {"list": "]}"}, [], [{}], None, 7, 0.5, "", 'a"b', True]
     for _ in range(5_000):
@@ -131,8 +129,28 @@ def test_outlines_agree_with_a_strict_parser_on_mutated_documents(apply):
         cut = draw.randrange(len(text) + 1)
         patch = draw.choice(["", "", *'{}[],:"\\ 0x\n'])
         texts |= {text, text[:cut] + patch + text[cut + draw.randrange(2) :]}
-    found = apply(lambda text: json_text.read_outline(text, "n int", "list"), texts)
-    assert {text: read for text, read in found.items() if read != outline(text)} == {}
+    return {text: parsed(text) for text in texts}
+
+
+def test_outlines_agree_with_a_strict_parser(apply, mutated_documents):
+    def outline(document):
+        if document is not None:
+            number, listed = document.get("n"), document.get("list")
+            length = len(listed) if isinstance(listed, list) else None
+            return (number if type(number) is int else None, length)
+
+    found = apply(lambda text: json_text.read_outline(text, "n int", "list"), mutated_documents)
+    assert [text for text in found if found[text] != outline(mutated_documents[text])] == []
+
+
+def test_lists_agree_with_a_strict_parser(apply, mutated_documents):
+    def names(listed):
+        if isinstance(listed, list):
+            return [set(each) if isinstance(each, dict) else None for each in listed]
+
+    found = apply(lambda t: json_text.read_list(t, "list", "map<string,string>"), mutated_documents)
+    expected = {text: names((read or {}).get("list")) for text, read in mutated_documents.items()}
+    assert [text for text in found if names(found[text]) != expected[text]] == []
 
 
 def test_list_elements_that_are_no_objects_keep_their_position(apply):

@@ -156,6 +156,23 @@ def test_the_gate_names_the_first_broken_rule(spark, tmp_path, source):
     assert report.where("run_passed").isEmpty()
 
 
+def test_a_hostile_file_gets_a_verdict_like_any_other(warehouse):
+    bodies = {
+        "binary": bytes(range(256)),
+        "bottomless": b'{"records":' + b"[" * 100_000,
+        "wide-characters": envelope("drivers", DAY_1, [{}]).encode("utf-16"),
+        "two-documents": b'{}],"closed":true,"values":[{}',
+        "sound": envelope("drivers", DAY_1, [{"note": "x" * 3_000_000}]).encode(),
+    }
+    for depot, body in bodies.items():
+        file = Path(warehouse.raw_zone, envelope_path(depot, DAY_1, "drivers"))
+        file.parent.mkdir(parents=True)
+        file.write_bytes(body)
+    _, report = validated(warehouse)
+    codes = dict(report.where("entity = 'drivers'").select("depot_id", "code").collect())
+    assert codes == dict.fromkeys(bodies, "BAD_JSON") | {"sound": "PASS"}
+
+
 def test_of_several_spellings_of_a_field_the_last_wins(spark, tmp_path):
     records = [{"NAME": "first", "Driver_ID": "a", "name": "last", "other": 1}, {"hire_date": "?"}]
     files = landed(envelopes("north", DAY_1, {"drivers": records}))

@@ -9,7 +9,14 @@ from tests.builders import at, bag, data_folder, delivery, event, received, rows
 from tests.odd_tables import OddTables
 from waybill.catalog import JOBS
 from waybill.plans import checks
-from waybill.plans.star_schema import MODELS, Model, calendar, input_models, rebuild_models
+from waybill.plans.star_schema import (
+    MODELS,
+    Model,
+    calendar,
+    create_sql_views,
+    input_models,
+    rebuild_models,
+)
 from waybill.schemas import VEHICLES
 from waybill.sources.folders import materialize
 
@@ -62,6 +69,12 @@ def sound_models(spark, tmp_path_factory):
     return {model.name: materialize(view(model.name)) for model in MODELS}
 
 
+def test_the_models_can_be_queried_in_sql(spark, sound_models):
+    create_sql_views(sound_models.get)
+    query = "select name, sum(distance_km) from fact_delivery join dim_driver using (driver_id)"
+    assert rows_of(spark.sql(f"{query} group by name")) == bag(("Ann", 12.0))
+
+
 def test_all_checks_pass_on_sound_models(sound_models):
     assert rows_of(checks.evaluate(sound_models.get), "status", "failures") == {("PASS", 0): 34}
 

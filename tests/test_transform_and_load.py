@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,7 +105,10 @@ def test_a_backfill_takes_its_range_and_can_be_repeated(spark, warehouse, tmp_pa
 
 
 def test_a_refresh_removes_an_emptied_day_and_can_be_repeated(spark, warehouse, tmp_path):
-    history = [delivery("moved"), delivery("untouched", scheduled_pickup_time=at(0, DAY_3))]
+    history = [
+        delivery("moved", scheduled_pickup_time=dt.datetime.min),
+        delivery("untouched", scheduled_pickup_time=at(0, DAY_3)),
+    ]
     run = run_of(delivery("moved", scheduled_pickup_time=at(0, DAY_2)))
     folder = data_folder(tmp_path, **received({DAY_3: run}), staged_deliveries=history)
     first = jobs.incremental_daily_metrics(spark, folder, warehouse.root)

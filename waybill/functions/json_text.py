@@ -7,6 +7,7 @@ a healthy one just once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,6 +19,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+# A text is parsed as the first element of a list that ends with this mark. The mark comes second
+# only if nothing is cut off or left over, and a document cannot forge what it cannot know.
+_MARK = f"end_{uuid.uuid4().hex}"
+
 # JSON's names for the types that a variant can have; every other type is a number.
 _JSON_TYPES = {
     "STRING": "string",
@@ -35,25 +40,24 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON value."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
-    return F.array_size(values).eqNullSafe(2)
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
+    return F.get(F.from_json(framed, "array<string>", _STRICT), 1).eqNullSafe(_MARK)
 
 
 def read_object(text: Column, fields: str) -> Column:
     """The declared `fields` of a JSON object, or null if the text is anything else.
 
-    A field that is absent or of another type is null. The text is parsed inside a frame whose
-    closing mark is reached only if nothing is cut off or left over.
+    A field that is absent or of another type is null.
     """
     framed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<struct<{fields}>>, closed boolean, flaw string",
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}')),
+        f"{_MARK} array<struct<{fields}, {_MARK} boolean>>, flaw string",
         _STRICT,
     )
 
     def unframe(frame: Column) -> Column:
-        complete = frame["closed"] & (F.array_size(frame["values"]) == 1)
-        return F.when(complete & (frame["flaw"].isNull() | is_json(text)), frame["values"][0])
+        sound = F.get(frame[_MARK], 1)[_MARK] & (frame["flaw"].isNull() | is_json(text))
+        return F.when(sound, F.get(frame[_MARK], 0).dropFields(_MARK))
 
     return once(framed, unframe)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import day_of, minutes_between
 
+# A delivery is late if its delay exceeds this.
 LATE_AFTER_MINUTES = 15
 
 # Distance buckets from short to long, and the exclusive upper bounds of all but the last.

@@ -38,7 +38,9 @@ def date_rows(spark: SparkSession, dates: Collection[dt.date]) -> DataFrame:
 
 def on_dates(rows: DataFrame, dates: Dates) -> DataFrame:
     """The rows of the given run dates; all rows for None."""
-    return rows if dates is None else rows.where(F.col(RUN_DATE).isin(list(dates)))
+    if dates is None:
+        return rows
+    return rows.where(F.col(RUN_DATE).isin([F.lit(str(day)).cast("date") for day in dates]))
 
 
 def run_dates(*frames: DataFrame) -> list[dt.date]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -116,8 +118,9 @@ def _earlier(rows: WindowSpec) -> WindowSpec:
 
 def _once_each(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Copies are neighbours in the order, so the sort that every pass needs also finds them."""
-    position = F.struct(*order)
-    is_copy = position.eqNullSafe(F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)))
+    group = Window.partitionBy(*keys).orderBy(*order)
+    repeats = [F.col(name).eqNullSafe(F.lag(name).over(group)) for name in order]
+    is_copy = reduce(and_, repeats, F.row_number().over(group) > 1)
     return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
 

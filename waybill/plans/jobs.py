@@ -284,8 +284,7 @@ def incremental_daily_metrics(
     together(spark, set_up, lambda: _transform_fact(inputs, warehouse, DELIVERIES, dates))
     load(warehouse, dates, [DELIVERIES.dataset]).raise_on_failure()
     loaded = on_dates(warehouse.processed(DELIVERIES).read(), dates)
-    days = marts.refresh_daily_metrics(mart, deliveries, loaded)
-    return mart.read().withColumn("refreshed", marts.is_among(F.col("delivery_day"), days))
+    return marts.refresh_daily_metrics(mart, deliveries, loaded)
 
 
 def backfill_run_dates(

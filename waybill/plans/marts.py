@@ -7,8 +7,6 @@ the hub's share of the rows never reaches a join.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from waybill.functions.measures import percent, two_decimals, with_measures
 from waybill.functions.times import day_of
 from waybill.operators.frames import literal_rows
 from waybill.operators.joins import matching, within_span
+from waybill.schemas import TIME
 from waybill.sources.table import Table
 
 _AVERAGED = ("delivery_duration_minutes", "delay_minutes", "delivery_attempts", "distance_km")
@@ -91,14 +90,12 @@ def rebuild_daily_metrics(mart: Table, deliveries: Table) -> None:
     mart.overwrite(rows, {_SOURCE_VERSION: version})
 
 
-def refresh_daily_metrics(
-    mart: Table, deliveries: Table, loaded: DataFrame
-) -> list[dt.date | None]:
+def refresh_daily_metrics(mart: Table, deliveries: Table, loaded: DataFrame) -> DataFrame:
     """Recompute only the days touched by the deliveries `loaded` since the mart was last built.
 
     A delivery touches the day it is on now and the day it was on when the mart counted it. The
     latter is read from that version of the table, so a refresh that failed can simply be run
-    again. A day left without deliveries leaves the mart. Returns the touched days.
+    again. A day left without deliveries disappears. Returns the mart, with a `refreshed` flag.
     """
     counted_version = mart.version().marks.get(_SOURCE_VERSION)
     if counted_version is None:
@@ -106,27 +103,32 @@ def refresh_daily_metrics(
     version = deliveries.version().number
     current = deliveries.read(version)
     ids, both = loaded.select("delivery_id"), current.unionByName(deliveries.read(counted_version))
-    versions = matching(within_span(both, ids), ids)
-    touched = versions.select(day_of("scheduled_pickup_time")).distinct()
-    days = [row[0] for row in touched.collect()]
-    keys = literal_rows(mart.spark, [[day] for day in days], "delivery_day date")
+    touched = matching(within_span(both, ids), ids).select(_pickup_day_number()).distinct()
+    days = [number for number, in touched.collect()]
+
+    numbers = literal_rows(mart.spark, zip(days), "number int")
+    keys = numbers.select(F.date_from_unix_date("number").alias("delivery_day"))
     rows = daily_metrics(with_measures(current.where(_picked_up_on(days))))
     mart.replace(keys, rows, {_SOURCE_VERSION: version})
-    return days
+    return mart.read().withColumn("refreshed", _is_among(F.unix_date("delivery_day"), days))
+
+
+def _pickup_day_number() -> Column:
+    """Days travel as numbers, because PySpark cannot make a literal of a date like 0001-01-01."""
+    return F.unix_date(day_of("scheduled_pickup_time"))
 
 
-def is_among(day: Column, days: list[dt.date | None]) -> Column:
+def _is_among(day: Column, days: list[int | None]) -> Column:
     """Whether the day is one of `days`; null is a day of its own."""
     dated = [each for each in days if each is not None]
     return F.when(day.isNull(), None in days).otherwise(day.isin(dated))
 
 
-def _picked_up_on(days: list[dt.date | None]) -> Column:
+def _picked_up_on(days: list[int | None]) -> Column:
     """The range on the time itself lets Parquet skip the files of earlier and later loads."""
     time, dated = F.col("scheduled_pickup_time"), [day for day in days if day is not None]
-    wanted = is_among(day_of(time), days)
+    wanted = _is_among(_pickup_day_number(), days)
     if not dated:
         return wanted
-    start = F.lit(min(dated)).cast("timestamp_ntz")
-    end = F.date_add(F.lit(max(dated)), 1).cast("timestamp_ntz")
-    return wanted & (time.isNull() | ((time >= start) & (time < end)))
+    start, end = (F.date_from_unix_date(F.lit(day)) for day in (min(dated), max(dated) + 1))
+    return wanted & (time.isNull() | ((time >= start.cast(TIME)) & (time < end.cast(TIME))))

@@ -28,6 +28,7 @@ from waybill.schemas import (
 from waybill.sources.inputs import Inputs
 from waybill.sources.warehouse import Warehouse
 
+# The default length of the calendar dimension.
 CALENDAR_DAYS = 365
 
 _REPORT_SCHEMA = "model string, status string, row_count bigint"
@@ -173,6 +174,12 @@ def stored_models(warehouse: Warehouse) -> Callable[[str], DataFrame]:
     return cache(lambda name: warehouse.model(name).read())
 
 
+def create_sql_views(models: Callable[[str], DataFrame]) -> None:
+    """Let `spark.sql` query every model by its name, as a temporary view."""
+    for name in MODEL_BY_NAME:
+        models(name).createOrReplaceTempView(name)
+
+
 def rebuild_models(
     warehouse: Warehouse, source: Source, models: Sequence[Model] = MODELS
 ) -> Outcome:
@@ -203,21 +210,22 @@ def rebuild_models(
 
 def measure_models(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> DataFrame:
     """The number of rows and of distinct non-null keys in each model's stored table."""
+    stored = stored_models(warehouse)
     keys = union_all(
-        warehouse.model(model.name)
-        .read()
-        .select(F.lit(model.name).alias("model"), F.col(model.key).cast("string").alias("key"))
-        for model in models
+        stored(model.name).selectExpr(f"{number} as number", f"string({model.key}) as key")
+        for number, model in enumerate(models)
     )
     even_if_empty = literal_rows(
         warehouse.spark,
-        [[model.name, None, 0] for model in models],
-        "model string, key string, count bigint",
+        [[number, None, 0] for number in range(len(models))],
+        "number int, key string, count bigint",
     )
+    name = F.get(F.lit([model.name for model in models]), "number")
     return (
-        keys.groupBy("model", "key")
+        keys.groupBy("number", "key")
         .count()
         .unionByName(even_if_empty)
-        .groupBy("model")
+        .groupBy("number")
         .agg(F.sum("count").alias("row_count"), F.count("key").alias("key_count"))
+        .select(name.alias("model"), "row_count", "key_count")
     )

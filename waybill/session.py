@@ -13,7 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run generates several hundred classes, many of which its later steps use again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line of every column expression triples the time to build a plan.
+    # Java's own case mappings do the same, without building tables for seconds in each executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Recording the Python line of a column expression takes several extra calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
