@@ -98,7 +98,7 @@ def test_upsert_into_a_key_only_table_inserts_what_is_new(table, frame):
     assert rows_of(table.read()) == bag(("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 1))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 500, 10**6], ids=["none", "groups", "all"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_upserts_act_like_dictionary_updates(spark, frame, tmp_path, broadcast_bytes):
     draw, expected = random.Random(0), {str(key): 0 for key in range(30)}
     stored = Table(spark, str(tmp_path), broadcast_bytes=broadcast_bytes)

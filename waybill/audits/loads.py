@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from waybill.operators.dedup import all_present, latest_per_key
 from waybill.operators.frames import union_all
-from waybill.operators.joins import lookup
+from waybill.operators.joins import lookup, matching
 from waybill.plans.transform import Batch, clean, is_faultless
 from waybill.schemas import DELIVERIES, EVENTS, FOREIGN_KEYS, KNOWN_STATUSES, RUN_DATE, Entity
+from waybill.sources.folders import materialize
 
 
 def failing_records(tables: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -108,13 +109,16 @@ def stranded_events(batch: Batch, deliveries: DataFrame, events: DataFrame) -> D
     """
     candidates = batch.screened(EVENTS).where(all_present(EVENTS.required))
     ranked = candidates.select(RUN_DATE, *EVENTS.columns, is_faultless().alias("loads"))
-    never_loaded = (
-        latest_per_key(ranked, ["event_id"], ["loads", RUN_DATE])
-        .where(~F.col("loads"))
-        .join(events.select("event_id").distinct(), "event_id", "left_anti")
-    )
+    newest = latest_per_key(ranked, ["event_id"], ["loads", RUN_DATE])
+    dropped = materialize(newest.where(~F.col("loads")))
+
+    def found_in(table: DataFrame, key: str) -> DataFrame:
+        """If the dropped events are few, their ids go to the table, which is then not shuffled."""
+        return matching(table.select(key), dropped.select(key).distinct()).distinct()
+
     accepted = batch.processed(DELIVERIES).select("delivery_id")
-    known = deliveries.select("delivery_id").unionByName(accepted).distinct()
+    known = found_in(deliveries.select("delivery_id").unionByName(accepted), "delivery_id")
+    never_loaded = dropped.join(found_in(events, "event_id"), "event_id", "left_anti")
     return clean(lookup(never_loaded, known, ["delivery_id"], "left_semi"), EVENTS, [RUN_DATE])
 
 

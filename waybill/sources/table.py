@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.frames import union_all
 from waybill.operators.joins import matching, not_matching, within_span
 from waybill.sources.folders import Folder, materialize, scratch_folder
 
@@ -128,12 +127,13 @@ class Table:
         schema = self._same_schema(base, rows)
         files = self._files(schema, base.paths)
         stale = self._in_partitions(files, keys)
-        if not stale or keys.columns == [self.partition_by]:
-            written = {self._write(rows)}
-        else:
-            searched = base.paths if stale == files else stale
-            stale, written = self._rewrite(schema, searched, keys, rows)
-        self._commit(base, schema, _without(base.paths, files, stale) | written, marks)
+        with scratch_folder(self.spark) as scratch:
+            if stale and keys.columns != [self.partition_by]:
+                searched = base.paths if stale == files else stale
+                stale, survivors = self._remove(schema, searched, keys, scratch)
+                rows = survivors.unionByName(rows)
+            written = self._write(rows)
+        self._commit(base, schema, _without(base.paths, files, stale) | {written}, marks)
 
     def compact(self, below_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that many small changes leave behind; the others stay."""
@@ -164,30 +164,25 @@ class Table:
         reader = self.spark.read.schema(current.schema).option("recursiveFileLookup", True)
         return sorted(f for f in reader.parquet(self.path).inputFiles() if _relative(f) not in used)
 
-    def _rewrite(
-        self, schema: StructType, paths: Collection[str], keys: DataFrame, rows: DataFrame
-    ) -> tuple[set[str], set[str]]:
-        """Write `rows` and what stays of the files that hold `keys`; returns those and the writes.
+    def _remove(
+        self, schema: StructType, paths: Collection[str], keys: DataFrame, scratch: str
+    ) -> tuple[set[str], DataFrame]:
+        """The files that hold any of the keys, and the other rows of those files.
 
-        Stored rows are never shuffled. The keys that each file really holds are measured first,
-        and files are rewritten in groups whose keys are small enough to be sent to the rows.
+        Most keys of a batch are new. The few that are found are measured and, if they fit a
+        broadcast, sent to the stored rows, which then need no shuffle.
         """
-        with scratch_folder(self.spark) as scratch:
-            file = F.col("_metadata.file_path").alias("_file")
-            located = within_span(self._scan(schema, paths), keys).select(*keys.columns, file)
-            hits = materialize(matching(located, keys).sortWithinPartitions("_file"), scratch)
-            text = F.concat_ws("", *(F.col(key).cast("string") for key in keys.columns))
-            size = F.sum(F.octet_length(text) + _KEY_OVERHEAD_BYTES)
-            sizes = dict(hits.groupBy("_file").agg(size).collect())
-
-            survivors = []
-            for group in _groups_within(sizes, self._broadcast_bytes):
-                gone = hits.where(F.col("_file").between(group[0], group[-1])).drop("_file")
-                if sum(map(sizes.get, group)) <= self._broadcast_bytes:
-                    gone = F.broadcast(gone)
-                survivors.append(not_matching(self._rows(schema, map(_relative, group)), gone))
-            parts = [union_all([*survivors[:1], rows]), *survivors[1:]]
-            return set(map(_relative, sizes)), set(map(self._write, parts))
+        file = F.col("_metadata.file_path").alias("_file")
+        located = within_span(self._scan(schema, paths), keys).select(*keys.columns, file)
+        hits = materialize(matching(located, keys).distinct(), scratch)
+        text = F.concat_ws("", *(F.col(key).cast("string") for key in keys.columns))
+        size = F.sum(F.octet_length(text) + _KEY_OVERHEAD_BYTES)
+        sizes = dict(hits.groupBy("_file").agg(size).collect())
+
+        gone, files = hits.drop("_file"), set(map(_relative, sizes))
+        fits = sum(sizes.values()) <= self._broadcast_bytes
+        gone = F.broadcast(gone) if fits else gone.hint("merge")
+        return files, not_matching(self._rows(schema, files), gone)
 
     def _in_partitions(self, files: set[str], keys: DataFrame) -> set[str]:
         if not files or self.partition_by not in keys.columns:
@@ -238,19 +233,6 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} changed during this write") from taken
 
 
-def _groups_within(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
-    """The sorted names in groups whose sizes add up to `limit` at most, or of one larger name."""
-    group, total = [], 0
-    for name, size in sorted(sizes.items()):
-        if group and total + size > limit:
-            yield group
-            group, total = [], 0
-        group.append(name)
-        total += size
-    if group:
-        yield group
-
-
 def _without(paths: Collection[str], files: set[str], stale: set[str]) -> set[str]:
     """The paths less the stale ones of their files; a folder that loses none stays one entry."""
     thinned = set(map(_write_folder, stale))
