@@ -42,6 +42,7 @@ def test_a_run_loads_its_sound_depots_and_reports_every_step(spark, warehouse):
     report = outcome.report.collect()
     assert {row.step: row.failures for row in report} == dict.fromkeys(STEPS, 0) | {
         "extract": 1,
+        "validate": 1,
         "check_models": 1,
     }
     counts = {(row.step, row.measure): row.row_count for row in report}

@@ -27,7 +27,10 @@ from waybill.plans.outcome import StepFailedError
 from waybill.plans.transform import transform_files
 from waybill.schemas import DELIVERIES, DRIVERS
 from waybill.sources.inputs import INPUT_SCHEMAS
-from waybill.sources.raw_zone import read_landings
+from waybill.sources.named_files import with_bodies
+from waybill.sources.raw_zone import read_known_landings, read_landings
+
+both_readers = pytest.mark.parametrize("by_listing", [True, False], ids=["listed", "known"])
 
 
 @pytest.fixture
@@ -45,8 +48,12 @@ def documents(warehouse) -> dict[str, dict]:
     return {str(file.relative_to(root)): json.loads(file.read_bytes()) for file in files}
 
 
-def validated(warehouse):
-    landings = read_landings(warehouse.spark, warehouse.raw_zone)
+def validated(warehouse, by_listing=True):
+    if by_listing:
+        landings = read_landings(warehouse.spark, warehouse.raw_zone)
+    else:
+        known = warehouse.audit("extractions").read().where("status = 'SUCCESS'")
+        landings = read_known_landings(known, warehouse.raw_zone)
     return landings, gate.validate(landings, warehouse.audit("gate")).report
 
 
@@ -86,18 +93,20 @@ def test_a_rerun_overwrites_only_its_own_envelopes(land, warehouse):
     assert list(records.values()) == [["old"]] * 3
 
 
-def test_no_depot_id_leads_out_of_the_raw_zone(land, warehouse):
+@both_readers
+def test_no_depot_id_leads_out_of_the_raw_zone(land, warehouse, by_listing):
     depots = ["..", "../up", "/root", "", "_hidden", "hex-41", "a b"]
     land([page for depot in depots for page in pages(depot, DAY_1, {"drivers": [{}]})])
     assert len(documents(warehouse)) == len(depots)
-    _, report = validated(warehouse)
+    _, report = validated(warehouse, by_listing)
     assert rows_of(report.where("code = 'PASS'"), "depot_id") == bag(*zip(depots))
 
 
-def test_a_large_extraction_comes_in_parts_that_read_as_one(land, warehouse):
+@both_readers
+def test_a_large_extraction_comes_in_parts_that_read_as_one(land, warehouse, by_listing):
     def attempts_after_landing(*records):
         land(pages("north", DAY_1, run_of(*records)), pages_per_file=2)
-        transform_files(*validated(warehouse), warehouse, [DELIVERIES])
+        transform_files(*validated(warehouse, by_listing), warehouse, [DELIVERIES])
         return rows_of(warehouse.processed(DELIVERIES).read(), "delivery_id", "delivery_attempts")
 
     records = [delivery(name, delivery_attempts=n) for n, name in enumerate("abcaaccdb")]
@@ -108,6 +117,15 @@ def test_a_large_extraction_comes_in_parts_that_read_as_one(land, warehouse):
     assert attempts_after_landing(*records[:5]) == bag(("a", 4), ("b", 1), ("c", 2))
 
 
+def test_named_files_keep_their_rows_across_batches(frame, tmp_path):
+    sizes = {"a": 10, "b": 17 * 2**20, "c": 0, "absent": None, "d": 5}
+    for name, size in sizes.items():
+        if size is not None:
+            (tmp_path / name).write_text(name * size)
+    read = with_bodies(frame("file string", *zip(sizes)).coalesce(1), str(tmp_path))
+    assert rows_of(read.selectExpr("file", "length(body)")) == bag(*sizes.items())
+
+
 def test_an_envelope_with_a_part_from_another_landing_is_missing(land, warehouse):
     land(pages("north", DAY_1, {"drivers": [{}] * 4, "vehicles": [{}] * 4}), pages_per_file=1)
     part = Path(warehouse.raw_zone, envelope_path("north", DAY_1, "drivers") + ".part-2.json")

@@ -20,8 +20,9 @@ from waybill.operators.frames import Dates, literal_rows, run_dates
 from waybill.plans import checks, extract, gate, load, star_schema, transform
 from waybill.plans.journal import DEFAULT_LEASE, Journal, RunLock
 from waybill.plans.outcome import Outcome, log
-from waybill.schemas import DELIVERIES, DEPOT_RUN, DIMENSIONS, EVENTS, Entity
-from waybill.sources.raw_zone import read_landings
+from waybill.schemas import DELIVERIES, DIMENSIONS, EVENTS, Entity
+from waybill.sources.folders import materialize, scratch_folder
+from waybill.sources.raw_zone import read_known_landings, read_landings
 from waybill.sources.table import Table
 from waybill.sources.warehouse import Warehouse
 
@@ -86,9 +87,10 @@ def run_daily(
     due = names[: names.index(stop_after) + 1] if stop_after else names
     request = {"dates": None if dates is None else sorted(map(str, dates))}
 
-    with RunLock(warehouse.spark, f"{warehouse.runs}/lock", lease) as lock:
-        journal = Journal(warehouse.spark, warehouse.runs, request, names)
-        steps = _Steps(warehouse, journal.path, responses, raw_zone, dates)
+    spark = warehouse.spark
+    with RunLock(spark, f"{warehouse.runs}/lock", lease) as lock, scratch_folder(spark) as scratch:
+        journal = Journal(spark, warehouse.runs, request, names)
+        steps = _Steps(warehouse, journal.path, scratch, responses, raw_zone, dates)
         for name in due:
             if journal.result(name) is None:
                 result = _attempt(name, getattr(steps, name), retry)
@@ -103,6 +105,7 @@ class _Steps:
 
     warehouse: Warehouse
     folder: str
+    scratch: str
     responses: DataFrame | None
     raw_zone: DataFrame | str | None
     dates: Dates
@@ -143,21 +146,17 @@ class _Steps:
 
     @cached_property
     def _landings(self) -> DataFrame:
+        """After an extraction only its own envelopes count, so no older file can fill a gap."""
+        if self.responses is not None:
+            landed = self._report("extract").read().where(F.col("status") == "SUCCESS")
+            return materialize(read_known_landings(landed, self.warehouse.raw_zone), self.scratch)
         source = self.warehouse.raw_zone if self.raw_zone is None else self.raw_zone
-        landed_elsewhere = self.responses is None
-        return read_landings(self.warehouse.spark, source, self.dates, empty_files=landed_elsewhere)
+        return read_landings(self.warehouse.spark, source, self.dates)
 
     @cached_property
     def _cleared(self) -> DataFrame:
-        """The gate's rows for runs that may go on.
-
-        A run with a failed extraction may not, even if an older file stands in the gap.
-        """
-        passed = self._report("validate").read().where("run_passed")
-        if self.responses is None:
-            return passed
-        failed = self._report("extract").read().where(F.col("status") != "SUCCESS")
-        return passed.join(failed, DEPOT_RUN, "left_anti")
+        """The gate's rows for the runs that may go on."""
+        return self._report("validate").read().where("run_passed")
 
     @cached_property
     def _cleared_dates(self) -> list[dt.date]:

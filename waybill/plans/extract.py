@@ -14,9 +14,9 @@ from waybill.operators.frames import Dates, on_dates
 from waybill.operators.joins import lookup
 from waybill.plans.outcome import Outcome, store_report
 from waybill.schemas import DEPOT_RUN, RUN_DATE, select_entities
-from waybill.sources.envelope_sink import write_pieces
 from waybill.sources.folders import materialize, scratch_folder
-from waybill.sources.raw_zone import depot_folder, envelope_path, part_path
+from waybill.sources.named_files import write_pieces
+from waybill.sources.raw_zone import envelope_file, envelope_path
 from waybill.sources.table import Table
 
 HTTP_OK = 200
@@ -49,7 +49,8 @@ def extract(
     responses = on_dates(responses, dates)
     with scratch_folder(responses.sparkSession) as scratch:
         pages = materialize(_parse_pages(responses, names), scratch)
-        verdicts = materialize(_judge(responses, pages, names), scratch)
+        parts = F.ceil(F.col("last_page") / pages_per_file).cast("int")
+        verdicts = materialize(_judge(responses, pages, names).withColumn("parts", parts), scratch)
         succeeded = F.col("status") == "SUCCESS"
         used = _used_pages(pages, verdicts.where(succeeded))
         write_pieces(_envelope_pieces(used, pages_per_file), raw_zone)
@@ -57,7 +58,7 @@ def extract(
         return store_report(
             "extract",
             report,
-            verdicts.select(*_EXTRACTION, "status", "record_count", path),
+            verdicts.select(*_EXTRACTION, "status", "record_count", path, "parts"),
             failed=~succeeded,
             envelopes=F.count_if(succeeded),
             records=F.sum("record_count"),
@@ -125,7 +126,7 @@ def _used_pages(pages: DataFrame, successes: DataFrame) -> DataFrame:
     """The latest response for each page that belongs in an envelope."""
     latest = pages.groupBy(*_EXTRACTION, "page").agg(F.max("response_id").alias("response_id"))
     return (
-        lookup(latest, successes.select(*_EXTRACTION, "last_page"), _EXTRACTION, "inner")
+        lookup(latest, successes.select(*_EXTRACTION, "last_page", "parts"), _EXTRACTION, "inner")
         .where(F.col("page") <= F.col("last_page"))
         .join(pages.select("response_id", "shape.item_count", "items"), "response_id")
     )
@@ -133,11 +134,7 @@ def _used_pages(pages: DataFrame, successes: DataFrame) -> DataFrame:
 
 def _envelope_pieces(pages: DataFrame, pages_per_file: int) -> DataFrame:
     """The `text` that each page adds to its `file`: the first opens it, the last closes it."""
-
-    def part_of(page: str) -> Column:
-        return F.ceil(F.col(page) / pages_per_file)
-
-    file = part_path(envelope_path(depot_folder(F.col("depot_id"))), part_of("page"))
+    file = envelope_file(F.ceil(F.col("page") / pages_per_file))
     so_far = Window.partitionBy("file").orderBy("page")
     in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = pages.withColumn("file", file).withColumns(
@@ -152,7 +149,7 @@ def _envelope_pieces(pages: DataFrame, pages_per_file: int) -> DataFrame:
         "entity",
         RUN_DATE,
         F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("ingestion_timestamp"),
-        F.nullif(part_of("last_page"), F.lit(1)).alias("parts"),
+        F.nullif("parts", F.lit(1)).alias("parts"),
         "record_count",
     )
     fields = _inside_brackets(F.to_json(header, {"ignoreNullFields": "true"}))

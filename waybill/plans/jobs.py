@@ -57,7 +57,8 @@ def extract_to_raw_zone(
     warehouse = Warehouse.at(spark, output_dir)
     responses = Inputs(spark, data_dir).table("source_pages")
     report = warehouse.audit("extractions")
-    return _report(extract(responses, warehouse.raw_zone, report, dates, entities), strict)
+    outcome = extract(responses, warehouse.raw_zone, report, dates, entities)
+    return _report(outcome, strict).drop("parts")
 
 
 def validate_raw_zone(

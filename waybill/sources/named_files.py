@@ -1,4 +1,8 @@
-"""Writes envelopes as files with exact names, which Spark's own writers cannot choose."""
+"""Writing and reading, inside tasks, the text files that the rows of a DataFrame name.
+
+Spark's own writers cannot choose a file's name, and its readers list every file in one process
+before they start, which is slow for millions of small ones.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +24,10 @@ from waybill.sources.folders import Folder
 # Executors get these few functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_BYTES = 16 * 2**20
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def write_pieces(pieces: DataFrame, root: str) -> None:
     """Write each `file` under `root` from its `pieces` rows: their `text`, ordered by `position`.
@@ -27,17 +35,27 @@ def write_pieces(pieces: DataFrame, root: str) -> None:
     Files are spread over tasks and streamed piece by piece, so none is ever held in memory.
     Each is renamed into place when complete, which makes a repeated task harmless.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", Folder(pieces.sparkSession, root).uri)
     ordered = (
         pieces.select("file", "position", "pieces", pieces["text"].cast("binary"))
         .repartition("file")
         .sortWithinPartitions("file", "position")
     )
-    written = ordered.mapInArrow(partial(_write_partition, uri), "files bigint")
+    written = ordered.mapInArrow(partial(_write_partition, _uri(pieces, root)), "files bigint")
     written.write.format("noop").mode("append").save()
 
 
-def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_bodies(rows: DataFrame, root: str) -> DataFrame:
+    """Add the text of each row's `file` under `root` as `body`; null if there is no such file."""
+    schema = f"{rows.schema.toDDL()}, body binary"
+    read = rows.mapInArrow(partial(_read_partition, _uri(rows, root)), schema)
+    return read.withColumn("body", read["body"].cast("string"))
+
+
+def _uri(rows: DataFrame, root: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", Folder(rows.sparkSession, root).uri)
+
+
+def _write_partition(uri: str, batches: Batches) -> Batches:
     files, root = pyarrow.fs.FileSystem.from_uri(uri)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     count = 0
@@ -58,3 +76,24 @@ def _write_file(files: pyarrow.fs.FileSystem, path: str, pieces: Iterator[dict])
         files.delete_file(draft)
         raise ValueError(f"{path} has {written} of its {piece['pieces']} pieces")
     files.move(draft, path)
+
+
+def _read_partition(uri: str, batches: Batches) -> Batches:
+    files, root = pyarrow.fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        bodies, size = [], 0
+        for done, name in enumerate(batch["file"].to_pylist(), start=1):
+            bodies.append(_read_file(files, posixpath.join(root, name)))
+            size += len(bodies[-1] or b"")
+            if size >= _BATCH_BYTES or done == batch.num_rows:
+                rows = batch.slice(done - len(bodies), len(bodies))
+                yield rows.append_column("body", pa.array(bodies, pa.binary()))
+                bodies, size = [], 0
+
+
+def _read_file(files: pyarrow.fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with files.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None

@@ -26,6 +26,7 @@ from waybill.operators.frames import Dates, literal_rows, on_dates
 from waybill.operators.joins import lookup
 from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE, Entity
 from waybill.sources.folders import Folder
+from waybill.sources.named_files import with_bodies
 
 _ENVELOPE_PATH = rf"^[^/]+/raw/({'|'.join(ENTITY_NAMES)})/[^/]+/\1\.json\z"
 _PART_SUFFIX = r"\.part-([2-9]|[1-9]\d{1,8})\.json\z"
@@ -34,6 +35,9 @@ _PART_SUFFIX = r"\.part-([2-9]|[1-9]\d{1,8})\.json\z"
 _ENCODED = "hex-"
 _SAFE_FOLDER = rf"^(?!{_ENCODED})[A-Za-z0-9][A-Za-z0-9._-]*\z"
 
+_FILES_PER_TASK = 2_000
+_RECORDS_PER_TASK = 500_000
+
 
 def envelope_path(depot: Column) -> Column:
     """The path of the envelope for a row's `entity` and run date."""
@@ -41,15 +45,12 @@ def envelope_path(depot: Column) -> Column:
     return F.concat_ws("/", depot, F.lit("raw"), "entity", day, F.concat("entity", F.lit(".json")))
 
 
-def part_path(path: Column, part: Column) -> Column:
-    """The path of the file that holds an envelope's `part`, counted from 1."""
-    return F.when(part > 1, F.format_string("%s.part-%d.json", path, part)).otherwise(path)
-
-
-def depot_folder(depot: Column) -> Column:
-    """The name of a depot's folder, which can never lead outside the raw zone."""
+def envelope_file(part: Column) -> Column:
+    """Where in a folder a `part` of a row's envelope lies. No depot id can lead outside it."""
+    depot = F.col("depot_id")
     encoded = F.concat(F.lit(_ENCODED), F.hex(depot))
-    return F.when(depot.rlike(_SAFE_FOLDER), depot).otherwise(encoded)
+    path = envelope_path(F.when(depot.rlike(_SAFE_FOLDER), depot).otherwise(encoded))
+    return F.when(part > 1, F.format_string("%s.part-%d.json", path, part)).otherwise(path)
 
 
 def _depot_of_folder(folder: Column) -> Column:
@@ -65,42 +66,52 @@ def with_address(files: DataFrame) -> DataFrame:
     )
 
 
-def read_landings(
-    spark: SparkSession, source: DataFrame | str, dates: Dates = None, empty_files: bool = True
-) -> DataFrame:
-    """The envelopes of a table of landed files or of a folder; stray paths are left out.
-
-    Args:
-        empty_files: whether a folder may hold files of length 0. Finding them costs a pass over
-            the folder's listing; if that is skipped, they count as not landed.
-    """
+def read_landings(spark: SparkSession, source: DataFrame | str, dates: Dates = None) -> DataFrame:
+    """The envelopes of a table of landed files or of a folder; stray paths are left out."""
     if isinstance(source, DataFrame):
         landings = with_address(source.select("file_id", "path", "body"))
     else:
-        landings = with_address(_folder_files(spark, source, dates, empty_files))
+        landings = with_address(_folder_files(spark, source, dates))
         landings = landings.withColumn("depot_id", _depot_of_folder(F.col("depot_id")))
     return on_dates(landings.where(F.col(RUN_DATE).isNotNull()), dates)
 
 
-def _folder_files(spark: SparkSession, root: str, dates: Dates, empty_files: bool) -> DataFrame:
-    """The JSON files under `root`. With `dates`, the folders of other dates are not even listed."""
+def read_known_landings(envelopes: DataFrame, root: str) -> DataFrame:
+    """Landings from a folder without listing it, given their address, `parts` and `record_count`.
+
+    Every action reads all the files. They come ordered so that a stored copy is cheap to scan by
+    entity.
+    """
+    files, records = envelopes.agg(F.sum("parts"), F.sum("record_count")).first()
+    tasks = 1 + max((files or 0) // _FILES_PER_TASK, (records or 0) // _RECORDS_PER_TASK)
+    named = envelopes.select(
+        F.lit(1).cast("bigint").alias("file_id"),
+        envelope_path(F.col("depot_id")).alias("path"),
+        F.explode(F.sequence(F.lit(1), "parts")).alias("part"),
+        *DEPOT_RUN,
+        "entity",
+    ).withColumn("file", envelope_file(F.col("part")))
+    spread = named.repartition(tasks, "file").sortWithinPartitions("entity")
+    return with_bodies(spread, root).drop("file")
+
+
+def _folder_files(spark: SparkSession, root: str, dates: Dates) -> DataFrame:
+    """The JSON files under `root`. With `dates`, the folders of other dates are not entered."""
     folder = Folder(spark, root)
     of_dates = None if dates is None else f"*/raw/*/{{{','.join(map(str, dates))}}}"
     if not folder.exists() or (of_dates and not (dates and folder.last_name(of_dates))):
         return literal_rows(spark, [], "file_id bigint, path string, part int, body string")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     contents = reader.load(f"{root}/{of_dates}" if of_dates else root, format="binaryFile")
+
+    # Spark lists files of length 0 but yields no row for them. Each listed file is therefore also
+    # an earlier landing without a body, which its content supersedes if it has any.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
     files = contents.select(
         F.lit(1).alias("file_id"),
         F.col("_metadata.file_path").alias("uri"),
         F.col("content").cast("string").alias("body"),
-    )
-    if empty_files:
-        # Spark lists files of length 0 but yields no row for them. Each listed file is therefore
-        # also an earlier landing without a body, which its content supersedes if it has any.
-        uris = pa.table({"uri": pa.array(contents.inputFiles(), pa.string())})
-        listed = spark.createDataFrame(uris).withColumn("file_id", F.lit(0))
-        files = files.unionByName(listed, allowMissingColumns=True)
+    ).unionByName(listed.withColumn("file_id", F.lit(0)), allowMissingColumns=True)
 
     location = F.regexp_replace("uri", r"^[^:/]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
