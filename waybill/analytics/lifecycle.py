@@ -18,13 +18,13 @@ _FINAL_STAGE = len(OPEN_STATUSES) + 1
 _STEPS_AT_PICKUP = 2
 
 
-def scan_sequences(events: DataFrame, *columns: str) -> OrderedGroups:
+def scan_sequences(events: DataFrame, *columns: str, scratch: str | None = None) -> OrderedGroups:
     """Each delivery's events with their status and `columns`, by time and then by event id.
 
     Its rows are laid out by delivery, so grouping them by delivery needs no further shuffle.
     """
     scans = events.select("delivery_id", *_SCAN_ORDER, "status", *columns)
-    return OrderedGroups.of(scans, ["delivery_id"], _SCAN_ORDER)
+    return OrderedGroups.of(scans, ["delivery_id"], _SCAN_ORDER, scratch)
 
 
 def status_timeline(deliveries: DataFrame, events: DataFrame) -> DataFrame:

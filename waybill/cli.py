@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 
 from waybill.catalog import JOBS
+from waybill.plans.journal import RunActiveError
 from waybill.plans.outcome import StepFailedError, log
 from waybill.session import session_builder
 
@@ -51,8 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = JOBS[name](session_builder(f"waybill {name}").getOrCreate(), **options)
-    except StepFailedError as failure:
-        log.error("%s ended with failures in %s", name, failure)
+    except (StepFailedError, RunActiveError) as failure:
+        log.error("%s did not succeed: %s", name, failure)
         return 1
     if target:
         result.write.parquet(target)

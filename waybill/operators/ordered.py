@@ -38,8 +38,13 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Group the rows. Those that agree in `keys` and `order` must be copies, and count once."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: str | None = None
+    ) -> OrderedGroups:
+        """Group the rows. Those that agree in `keys` and `order` must be copies, and count once.
+
+        Hot groups are written to `scratch`, by default a new folder in the shared space.
+        """
         keys, order, spark = list(keys), list(order), rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(spark.sparkContext.defaultParallelism, partitions)
@@ -53,7 +58,7 @@ class OrderedGroups:
             .repartitionByRange(tasks * _SLICES_PER_TASK, *keys, *order)
         )
         # Written out, because the range bounds would differ from one evaluation to the next.
-        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), scratch)
         return cls(keys, order, _once_each(rows.join(hot, keys, "left_anti"), keys, order), sliced)
 
     @property

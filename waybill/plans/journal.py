@@ -8,24 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from waybill.sources.folders import Folder
+from waybill.sources.folders import Folder, Ledger
 
 DEFAULT_LEASE = dt.timedelta(hours=12)
 
+_NO_ENTRY = {"number": 0}
+
 
 class RunActiveError(RuntimeError):
     """Another run holds the warehouse."""
 
 
-def _document(number: int) -> str:
-    return f"{number:010d}.json"
-
-
-def _last_entry(folder: Folder) -> dict:
-    name = folder.last_name("*.json")
-    return folder.read(name) if name else {"number": 0}
-
-
 class RunLock:
     """A lease on the warehouse, held for the length of a `with` block.
 
@@ -35,12 +28,12 @@ class RunLock:
     """
 
     def __init__(self, spark: SparkSession, folder: str, lease: dt.timedelta = DEFAULT_LEASE):
-        self._folder, self._lease, self._number = Folder(spark, folder), lease, 0
+        self._entries, self._lease, self._number = Ledger(spark, folder), lease, 0
 
     def __enter__(self) -> RunLock:
-        last = _last_entry(self._folder)
+        last = self._entries.last() or _NO_ENTRY
         if last.get("held") and time.time() - last["at"] < self._lease.total_seconds():
-            raise RunActiveError(f"another run is active, see {self._folder.uri}")
+            raise RunActiveError(f"another run is active, see {self._entries.uri}")
         self._number = last["number"]
         self.renew()
         return self
@@ -56,9 +49,9 @@ class RunLock:
         number = self._number + 1
         entry = {"number": number, "held": held, "at": time.time()}
         try:
-            self._folder.publish(_document(number), entry)
+            self._entries.add(entry)
         except FileExistsError as taken:
-            raise RunActiveError(f"another run took over, see {self._folder.uri}") from taken
+            raise RunActiveError(f"another run took over, see {self._entries.uri}") from taken
         self._number = number
 
 
@@ -70,15 +63,14 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, folder: str, request: dict, steps: Sequence[str]):
-        runs = Folder(spark, folder)
-        last = _last_entry(runs)
+        runs = Ledger(spark, folder)
+        last = runs.last() or _NO_ENTRY
         number = last["number"]
         earlier = Folder(spark, f"{folder}/{number:010d}")
         same_work = (last.get("request"), last.get("steps")) == (request, list(steps))
         if not same_work or earlier.read(f"{steps[-1]}.json") is not None:
             number += 1
-            entry = {"number": number, "request": request, "steps": list(steps)}
-            runs.publish(_document(number), entry)
+            runs.add({"number": number, "request": request, "steps": list(steps)})
         self.path = f"{folder}/{number:010d}"
         self._steps = Folder(spark, self.path)
 

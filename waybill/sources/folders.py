@@ -59,6 +59,27 @@ class Folder:
             raise FileExistsError(target.toString())
 
 
+class Ledger(Folder):
+    """A folder of documents whose field `number` counts up from 1; each is given out once."""
+
+    _known = 0
+
+    def entry(self, number: int) -> dict | None:
+        return self.read(f"{number:010d}.json")
+
+    def add(self, entry: dict) -> None:
+        self.publish(f"{entry['number']:010d}.json", entry)
+
+    def last(self) -> dict | None:
+        """The latest entry. A long ledger is listed once; from then on it is read forward."""
+        if not self._known:
+            self._known = int((self.last_name("*.json") or "0").removesuffix(".json"))
+        latest = self.entry(self._known)
+        while later := self.entry(self._known + 1):
+            latest, self._known = later, later["number"]
+        return latest
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.operators.joins import matching, not_matching, within_span
-from waybill.sources.folders import Folder, materialize, scratch_folder
+from waybill.sources.folders import Ledger, materialize, scratch_folder
 
 # The most that one broadcast of keys may take in memory, and what a key takes beyond its text.
 BROADCAST_BYTES = 256 * 2**20
@@ -65,19 +65,18 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._broadcast_bytes = broadcast_bytes
-        self._versions = Folder(spark, f"{self.path}/_versions")
+        self._versions = Ledger(spark, f"{self.path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
         """The current state or an earlier one; number 0 if there is none."""
-        name = self._versions.last_name("*.json") if number is None else f"{number:010d}.json"
-        saved = name and self._versions.read(name)
+        saved = self._versions.last() if number is None else self._versions.entry(number)
         if not saved:
             return Version()
         schema = StructType.fromJson(saved["schema"])
         return Version(saved["number"], schema, frozenset(saved["paths"]), saved["marks"])
 
     def exists(self) -> bool:
-        return self._versions.last_name("*.json") is not None
+        return self._versions.last() is not None
 
     def create_if_absent(self, schema: StructType) -> Table:
         if not self.exists():
@@ -220,15 +219,14 @@ class Table:
     def _commit(
         self, base: Version, schema: StructType, paths: Collection[str], marks: Marks | None
     ) -> None:
-        number = base.number + 1
         document = {
-            "number": number,
+            "number": base.number + 1,
             "schema": schema.jsonValue(),
             "paths": sorted(paths),
             "marks": {**base.marks, **(marks or {})},
         }
         try:
-            self._versions.publish(f"{number:010d}.json", document)
+            self._versions.add(document)
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} changed during this write") from taken
 

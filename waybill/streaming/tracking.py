@@ -188,7 +188,7 @@ def stalled_deliveries(
         touched = batch.keep(batch.rows.select("delivery_id").distinct())
         earlier = batch.keep(scans.find(touched))
         arrived = batch.append(scans, batch.rows)
-        silences.replace(touched, _silences(earlier.unionByName(arrived)))
+        silences.replace(touched, _silences(earlier.unionByName(arrived), batch.scratch))
 
         before = stalls.version().marks.get("stream_time")
         latest = F.greatest(F.max("event_timestamp"), F.lit(before).cast(TIME))
@@ -202,10 +202,10 @@ def stalled_deliveries(
     return LiveResult(query, stalls.read)
 
 
-def _silences(scans: DataFrame) -> DataFrame:
+def _silences(scans: DataFrame, scratch: str) -> DataFrame:
     """The open scans whose next scan came too late or has not come."""
     return (
-        scan_sequences(scans)
+        scan_sequences(scans, scratch=scratch)
         .with_next("resumed_at", F.col("event_timestamp"))
         .rows.withColumnRenamed("event_timestamp", "silent_since")
         .where(F.col("status").isin(*OPEN_STATUSES))
