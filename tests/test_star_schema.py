@@ -40,6 +40,7 @@ def test_a_failed_model_keeps_its_table_and_skips_its_dependants(warehouse, fram
         models = [
             Model("dependant", "vehicle_id", ("fragile",)),
             Model("fragile", "vehicle_id", ("base",), fragile),
+            Model("companion", "vehicle_id", ("base",), agrees_with=("fragile",)),
             Model("sibling", "vehicle_id", ("base",)),
             Model("base", "vehicle_id", (VEHICLES,)),
         ]
@@ -58,6 +59,7 @@ def test_a_failed_model_keeps_its_table_and_skips_its_dependants(warehouse, fram
         "sibling": ("BUILT", ("new",)),
         "fragile": ("FAILED", ("old",)),
         "dependant": ("SKIPPED", ("old",)),
+        "companion": ("SKIPPED", ("old",)),
     }
 
 

@@ -32,14 +32,13 @@ def backfill(
     loaded = load(warehouse, dates).raise_on_failure()
 
     view = star_schema.model_views(star_schema.staging_source(warehouse))
-    by_day = marts.daily_metrics(view("stg_deliveries"))
     # As in every zone report, the listing received last counts, even if sent for an old date.
     listed = star_schema.current_members(on_dates(inputs.records(LOCATIONS), dates), LOCATIONS)
     unlisted = view("dim_location").join(listed, LOCATIONS.key, "left_anti")
     by_zone = marts.zone_delay_summary(view("stg_deliveries"), listed.unionByName(unlisted))
     together(
         warehouse.spark,
-        lambda: warehouse.model("daily_metrics").overwrite(by_day),
+        lambda: warehouse.model("daily_metrics").overwrite(view("daily_metrics")),
         lambda: warehouse.model("zone_delay_summary").overwrite(by_zone),
     )
     return loaded

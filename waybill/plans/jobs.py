@@ -255,8 +255,7 @@ def fact_delivery_event(
 
 def daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the daily mart and report it in day order."""
-    rows = marts.daily_metrics(input_models(spark, data_dir)("stg_deliveries"))
-    mart = _model(spark, output_dir, "daily_metrics").store(rows)
+    mart = _build_model(spark, data_dir, output_dir, "daily_metrics")
     return mart.orderBy(F.col("delivery_day").asc_nulls_last())
 
 
@@ -264,9 +263,7 @@ def zone_delay_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the zone mart and report it with the highest late rate first."""
-    view = input_models(spark, data_dir)
-    rows = marts.zone_delay_summary(view("stg_deliveries"), view("dim_location"))
-    mart = _model(spark, output_dir, "zone_delay_summary").store(rows)
+    mart = _build_model(spark, data_dir, output_dir, "zone_delay_summary")
     return mart.orderBy(F.col("late_delivery_rate_pct").desc_nulls_first())
 
 

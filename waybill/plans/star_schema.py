@@ -107,16 +107,20 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
-    """A table that `build` computes from its `inputs`: warehouse entities or other models."""
+    """A table that `build` computes from its `inputs`: warehouse entities or other models.
+
+    It also waits for the models that it `agrees_with`, so that it never gets ahead of them.
+    """
 
     name: str
     key: str
     inputs: tuple[Entity | str, ...]
     build: Callable[..., DataFrame] = _unchanged
+    agrees_with: tuple[str, ...] = ()
 
     @property
     def parents(self) -> set[str]:
-        return {needed for needed in self.inputs if isinstance(needed, str)}
+        return {needed for needed in self.inputs + self.agrees_with if isinstance(needed, str)}
 
     def rows(self, source: Source, model: Callable[[str], DataFrame]) -> DataFrame:
         frames = [
@@ -143,9 +147,20 @@ MODELS = (
         delivery_facts,
     ),
     Model("fact_delivery_event", "event_id", ("stg_delivery_events",)),
-    Model("daily_metrics", "delivery_day", ("fact_delivery",), marts.daily_metrics),
+    # The marts use no driver or vehicle ids, so they read the deliveries without those joins.
+    Model(
+        "daily_metrics",
+        "delivery_day",
+        ("stg_deliveries",),
+        marts.daily_metrics,
+        agrees_with=("fact_delivery",),
+    ),
     Model(
-        "zone_delay_summary", "zone", ("fact_delivery", "dim_location"), marts.zone_delay_summary
+        "zone_delay_summary",
+        "zone",
+        ("stg_deliveries", "dim_location"),
+        marts.zone_delay_summary,
+        agrees_with=("fact_delivery",),
     ),
 )
 MODEL_BY_NAME = {model.name: model for model in MODELS}

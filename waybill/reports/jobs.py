@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.plans import marts
 from waybill.plans.star_schema import input_models
 from waybill.reports import operations
 
@@ -29,8 +28,7 @@ def failed_delivery_investigation(spark: SparkSession, data_dir: str) -> DataFra
 
 def late_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the late rate and mean delay day by day."""
-    deliveries = input_models(spark, data_dir)("stg_deliveries")
-    return operations.late_trend(marts.daily_metrics(deliveries))
+    return operations.late_trend(input_models(spark, data_dir)("daily_metrics"))
 
 
 def distance_bucket_performance(spark: SparkSession, data_dir: str) -> DataFrame:
