@@ -21,8 +21,8 @@ from waybill.sources.table import Table
 
 HTTP_OK = 200
 
-# An extraction with more pages is landed in parts. At 100 records a page, a part is about 200 MB.
-PAGES_PER_FILE = 5_000
+# An extraction with more pages is landed in parts. At 100 records a page, a part is about 40 MB.
+PAGES_PER_FILE = 1_000
 
 _EXTRACTION = [*DEPOT_RUN, "entity"]
 

@@ -36,7 +36,7 @@ _ENCODED = "hex-"
 _SAFE_FOLDER = rf"^(?!{_ENCODED})[A-Za-z0-9][A-Za-z0-9._-]*\z"
 
 _FILES_PER_TASK = 2_000
-_RECORDS_PER_TASK = 500_000
+_RECORDS_PER_TASK = 200_000
 
 
 def envelope_path(depot: Column) -> Column:
@@ -91,7 +91,7 @@ def read_known_landings(envelopes: DataFrame, root: str) -> DataFrame:
         *DEPOT_RUN,
         "entity",
     ).withColumn("file", envelope_file(F.col("part")))
-    spread = named.repartition(tasks, "file").sortWithinPartitions("entity")
+    spread = named.repartition(tasks).sortWithinPartitions("entity")
     return with_bodies(spread, root).drop("file")
 
 
