@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -93,6 +94,7 @@ def test_only_an_unfinished_run_of_the_same_request_is_continued(spark, warehous
 
 
 def test_one_run_is_active_at_a_time(spark, warehouse):
+    Path(warehouse.raw_zone).mkdir(parents=True)
     with RunLock(spark, f"{warehouse.runs}/lock"), pytest.raises(RunActiveError):
         run_daily(warehouse)
     assert run_daily(warehouse, stop_after="validate").passed

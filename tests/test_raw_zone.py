@@ -174,6 +174,16 @@ def test_the_gate_names_the_first_broken_rule(spark, tmp_path, source):
     assert report.where("run_passed").isEmpty()
 
 
+def test_nothing_to_judge_is_no_pass(spark, tmp_path):
+    files = landed(envelopes("north", DAY_1, run_of(delivery("a"))))
+    folder = data_folder(tmp_path, raw_files=files)
+    assert jobs.validate_raw_zone(spark, folder, dates=[DAY_1], strict=True).count() == 5
+    with pytest.raises(StepFailedError):
+        jobs.validate_raw_zone(spark, folder, dates=[DAY_1, DAY_2], strict=True)
+    with pytest.raises(FileNotFoundError):
+        jobs.validate_raw_zone(spark, folder, raw_folder=str(tmp_path / "mistyped"))
+
+
 def test_a_hostile_file_gets_a_verdict_like_any_other(warehouse):
     bodies = {
         "binary": bytes(range(256)),

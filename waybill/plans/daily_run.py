@@ -115,7 +115,7 @@ class _Steps:
         return extract.extract(self.responses, self.warehouse.raw_zone, report, self.dates)
 
     def validate(self) -> Outcome:
-        return gate.validate(self._landings, self._report("validate"))
+        return gate.validate(self._landings, self._report("validate"), self.dates)
 
     def transform(self) -> Outcome:
         return transform.transform_files(self._landings, self._cleared, self.warehouse)

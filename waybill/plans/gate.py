@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.json_text import is_json, once, read_outline
-from waybill.plans.outcome import Outcome, store_report
+from waybill.operators.frames import Dates, run_dates
+from waybill.plans.outcome import Outcome, log, store_report
 from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE
 from waybill.sources.raw_zone import has_parts
 from waybill.sources.table import Table
@@ -102,12 +105,13 @@ def judge_runs(judged_files: DataFrame) -> DataFrame:
     )
 
 
-def validate(landings: DataFrame, report: Table) -> Outcome:
+def validate(landings: DataFrame, report: Table, expected_dates: Dates = None) -> Outcome:
     """Judge every run of the landings in one pass, and store the rows of `judge_runs`.
 
-    Bodies are parsed where they are read; only the verdicts are shuffled.
+    Bodies are parsed where they are read; only the verdicts are shuffled. An expected date on which
+    nothing was landed has no rows, but counts as a failure.
     """
-    return store_report(
+    outcome = store_report(
         "validate",
         report,
         judge_runs(judge_files(landings)),
@@ -115,3 +119,8 @@ def validate(landings: DataFrame, report: Table) -> Outcome:
         passed_files=F.count_if(F.col("code") == PASS),
         accepted_records=F.sum(F.when(F.col("run_passed"), F.col("actual_count"))),
     )
+    silent = set(expected_dates) - set(run_dates(outcome.report)) if expected_dates else set()
+    if not silent:
+        return outcome
+    log.error("validate: nothing was landed for %s", sorted(map(str, silent)))
+    return replace(outcome, failures=outcome.failures + len(silent))

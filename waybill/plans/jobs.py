@@ -71,7 +71,7 @@ def validate_raw_zone(
 ) -> DataFrame:
     """Judge the five envelopes of every run, in `raw_files` or in a folder of files."""
     report = Warehouse.at(spark, output_dir).audit("raw_gate")
-    outcome = gate.validate(_landings(spark, data_dir, dates, raw_folder), report)
+    outcome = gate.validate(_landings(spark, data_dir, dates, raw_folder), report, dates)
     return _report(outcome, strict).drop("path", "file_id", "parts")
 
 
@@ -85,7 +85,7 @@ def transform_raw_zone(
     """Turn the runs that pass the gate into five processed datasets; return their deliveries."""
     warehouse = Warehouse.at(spark, output_dir)
     landings = _landings(spark, data_dir, dates, raw_folder)
-    verdicts = gate.validate(landings, warehouse.audit("raw_gate")).report
+    verdicts = gate.validate(landings, warehouse.audit("raw_gate"), dates).report
     transform_files(landings, verdicts, warehouse)
     deliveries, events = (on_dates(warehouse.processed(fact).read(), dates) for fact in FACTS)
     return _with_event_count(deliveries, events, [*DEPOT_RUN, "delivery_id"])

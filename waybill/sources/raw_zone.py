@@ -60,9 +60,9 @@ def _depot_of_folder(folder: Column) -> Column:
 
 def with_address(files: DataFrame) -> DataFrame:
     """Add `depot_id`, `entity` and the run date, which is null unless the path is an envelope's."""
-    parts = F.when(F.col("path").rlike(_ENVELOPE_PATH), F.split("path", "/"))
+    names = F.when(F.col("path").rlike(_ENVELOPE_PATH), F.split("path", "/"))
     return files.withColumns(
-        {"depot_id": parts[0], "entity": parts[2], RUN_DATE: read_date(parts[3])}
+        {"depot_id": names[0], "entity": names[2], RUN_DATE: read_date(names[3])}
     )
 
 
@@ -98,8 +98,10 @@ def read_known_landings(envelopes: DataFrame, root: str) -> DataFrame:
 def _folder_files(spark: SparkSession, root: str, dates: Dates) -> DataFrame:
     """The JSON files under `root`. With `dates`, the folders of other dates are not entered."""
     folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"no raw zone at {root}")
     of_dates = None if dates is None else f"*/raw/*/{{{','.join(map(str, dates))}}}"
-    if not folder.exists() or (of_dates and not (dates and folder.last_name(of_dates))):
+    if of_dates and not (dates and folder.last_name(of_dates)):
         return literal_rows(spark, [], "file_id bigint, path string, part int, body string")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     contents = reader.load(f"{root}/{of_dates}" if of_dates else root, format="binaryFile")
