@@ -5,6 +5,7 @@ import heapq
 import math
 import statistics
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.builders import at, bag, data_folder, delivery, event, rows_of
 from tests.comparison import run_sql
 from tests.odd_tables import OddTables
 from waybill.analytics import jobs
+from waybill.operators import graph
 from waybill.plans.duckdb_sql import MODELS
 
 
@@ -86,7 +88,7 @@ def test_busiest_locations_miss_no_heavy_one_and_name_no_light_one(spark, folder
         assert heavy <= {row[:2] for row in reported}
 
 
-def test_fastest_routes_equal_those_of_dijkstra(spark, folder):
+def routes_by_dijkstra(folder):
     lanes, departures = defaultdict(lambda: defaultdict(list)), Counter()
     moved = "pickup_location_id != delivery_location_id and delivery_duration_minutes > 0"
     for trip in read(folder, f"distinct_deliveries where {moved}"):
@@ -103,4 +105,25 @@ def test_fastest_routes_equal_those_of_dijkstra(spark, folder):
             for there, trips in lanes[here].items():
                 arrival = seconds + statistics.median_low(trips)
                 heapq.heappush(queue, (arrival, legs + 1, here, there))
-    assert rows_of(jobs.fastest_routes_from_hub(spark, folder)) == bag(*routes.values())
+    return bag(*routes.values())
+
+
+def test_fastest_routes_equal_those_of_dijkstra(spark, folder):
+    assert rows_of(jobs.fastest_routes_from_hub(spark, folder)) == routes_by_dijkstra(folder)
+
+
+def test_a_long_relay_is_exact_and_takes_few_iterations(spark, tmp_path, monkeypatch):
+    ring = [(stop, (stop + step) % 600) for stop in range(600) for step in (1, -1)]
+    trips = [
+        delivery(
+            f"{start} to {end}",
+            pickup_location_id=f"{start}",
+            delivery_location_id=f"{end}",
+            actual_delivery_time=at(10 + start % 2),
+        )
+        for start, end in [*ring, (0, 2), (100, 200)]
+    ]
+    relay = data_folder(tmp_path, staged_deliveries=trips)
+    monkeypatch.setattr(graph, "checkpoint", Mock(wraps=graph.checkpoint))
+    assert rows_of(jobs.fastest_routes_from_hub(spark, relay)) == routes_by_dijkstra(relay)
+    assert graph.checkpoint.call_count < 35

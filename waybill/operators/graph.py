@@ -7,12 +7,19 @@ limits the loss of an executor to one iteration's work.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
 from waybill.sources.folders import checkpoint, materialize
 
+# A search for shortest paths that takes longer than this gets shortcuts, of up to 2^16 edges.
+_ITERATIONS_WITHOUT_SHORTCUTS = 12
+_SHORTCUT_DOUBLINGS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its component, `root`. Roots have no row.
@@ -115,15 +122,18 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         F.lit(True).alias("fresh"),
     )
     routes, improved = _saved_with(routes, F.count("*"))
+    hops = edges.selectExpr("source", "target", "cost", "1 as legs", "source as previous")
+    shortcuts = itertools.chain([None] * _ITERATIONS_WITHOUT_SHORTCUTS, _shortcuts(hops))
     while improved:
+        if (longer := next(shortcuts, None)) is not None:
+            hops = hops.unionByName(longer)
         frontier = routes.where("fresh").select(
-            F.col("node").alias("source"), F.col("cost").alias("so_far"), "legs"
+            F.col("node").alias("source"), F.struct("cost", "legs").alias("so_far")
         )
-        offers = lookup(edges, frontier, ["source"], "inner").select(
+        offers = lookup(hops, frontier, ["source"], "inner").select(
             F.col("target").alias("node"),
-            (F.col("so_far") + F.col("cost")).alias("cost"),
-            (F.col("legs") + 1).alias("legs"),
-            F.col("source").alias("previous"),
+            *_added_to("so_far"),
+            "previous",
             F.lit(True).alias("fresh"),
         )
         best = (
@@ -136,6 +146,34 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return routes.drop("fresh")
 
 
+def _shortcuts(hops: DataFrame) -> Iterator[DataFrame]:
+    """Routes of 2, 4, 8 and more edges through nodes with at most two exits, as single hops.
+
+    With them a chain of n nodes takes about log n iterations. Each is a real route, so the result
+    stays exact, and each length has at most two per node.
+    """
+    narrow = hops.groupBy("source").count().where(F.col("count") <= 2)
+    jumps = lookup(hops, narrow, ["source"], "left_semi").withColumn("exit", F.col("target"))
+    for _ in range(_SHORTCUT_DOUBLINGS):
+        onward = jumps.select("source", F.struct("cost", "legs", "previous", "target", "exit"))
+        doubled = (
+            lookup(jumps, onward.toDF("target", "onward"), ["target"], "inner")
+            .where(F.col("onward.exit") != F.col("previous"))
+            .groupBy("source", "exit", "cost", "legs")
+            .agg(F.min("onward").alias("onward"))
+            .select("source", "exit", "onward.target", "onward.previous", *_added_to("onward"))
+        )
+        jumps = materialize(doubled)
+        if jumps.isEmpty():
+            return
+        yield jumps.drop("exit")
+
+
+def _added_to(route: str) -> list[Column]:
+    """A row's `cost` and `legs`, plus those in its struct `route`."""
+    return [(F.col(name) + F.col(route)[name]).alias(name) for name in ("cost", "legs")]
+
+
 def _saved_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, float | None]:
     """A checkpoint of the rows, and an aggregate taken while it was written."""
     seen = Observation()
