@@ -26,12 +26,12 @@ class Crashes:
     """While a warehouse is armed, its stream dies right after its first change to each table."""
 
     def __init__(self, patch: pytest.MonkeyPatch):
-        self.armed, self._hit, commit = set(), set(), Table._commit
+        self.armed, self.hit, commit = set(), set(), Table._commit
 
         def commit_and_die(table, *arguments):
             commit(table, *arguments)
-            if Path(table.path).parents[1] in self.armed and table.path not in self._hit:
-                self._hit.add(table.path)
+            if Path(table.path).parents[1] in self.armed and table.path not in self.hit:
+                self.hit.add(table.path)
                 raise OSError("crash made up for the test")
 
         patch.setattr(Table, "_commit", commit_and_die)
@@ -56,6 +56,8 @@ def final_results(request, spark, tmp_path_factory):
                 add_file(folder, table, tables[table][portion::PORTIONS])
             result = catch_up(JOBS[name], session, folder)
             crashes.armed.add(folder / "warehouse")
+        crashed = any(path.startswith(str(folder)) for path in crashes.hit)
+        assert crashed or name == "stream_dedup_events", "only Spark's own file sink is spared"
         return result.toArrow(), str(folder)
 
     users = [item for item in request.session.items if "final_results" in item.fixturenames]
@@ -94,3 +96,10 @@ def test_one_start_works_through_a_backlog_in_several_batches(spark, warehouse,
     live = tracking.daily_counts(stream, warehouse)
     assert_same_table(live.when_done().toArrow(), run_sql(duckdb_sql.STREAM_DAILY_METRICS, folder))
     assert live.query.lastProgress["batchId"] == 1
+
+
+def test_a_table_ahead_of_its_checkpoint_stops_the_stream(spark, warehouse, frame, tmp_path):
+    table, rows = warehouse.live("scans"), frame("id string", ["a"])
+    table.append(rows, {"batch_id": 7})
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        micro_batches.MicroBatch(0, rows, spark, str(tmp_path)).append(table, rows)

@@ -116,3 +116,13 @@ def test_a_refresh_removes_an_emptied_day_and_can_be_repeated(spark, warehouse,
     second = jobs.incremental_daily_metrics(spark, folder, warehouse.root)
     assert rows_of(second) == rows_of(first)
     assert second.agg(F.sum("total_deliveries")).first()[0] == 2
+
+
+def test_a_refresh_catches_up_on_a_load_that_it_missed(spark, warehouse, tmp_path):
+    later = delivery("b", scheduled_pickup_time=at(0, DAY_2))
+    runs = {DAY_1: run_of(delivery("a")), DAY_2: run_of(later)}
+    folder = data_folder(tmp_path, **received(runs))
+    jobs.incremental_daily_metrics(spark, folder, warehouse.root, dates=[DAY_1])
+    jobs.merge_deliveries(spark, folder, warehouse.root, dates=[DAY_2])
+    mart = jobs.incremental_daily_metrics(spark, folder, warehouse.root, dates=[DAY_3])
+    assert rows_of(mart, "delivery_day") == bag((DAY_1,), (DAY_2,))

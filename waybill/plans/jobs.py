@@ -270,13 +270,16 @@ def zone_delay_summary(
 def incremental_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
 ) -> DataFrame:
-    """Load the delivery records and refresh only the days of the daily mart that they touch."""
+    """Load the delivery records and refresh only the days of the daily mart that they touch.
+
+    A mart that is absent, or has missed an earlier load, is first built in full.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     deliveries, mart = warehouse.staging(DELIVERIES), warehouse.model("daily_metrics_incremental")
 
     def set_up() -> None:
         _import_history(inputs, warehouse, [DELIVERIES])
-        if not mart.exists():
+        if not marts.is_current(mart, deliveries):
             marts.rebuild_daily_metrics(mart, deliveries)
 
     together(spark, set_up, lambda: _transform_fact(inputs, warehouse, DELIVERIES, dates))

@@ -83,6 +83,11 @@ def zone_delay_summary(facts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def is_current(mart: Table, deliveries: Table) -> bool:
+    """Whether the daily mart exists and reflects the delivery table as it is now."""
+    return mart.version().marks.get(_SOURCE_VERSION) == deliveries.version().number
+
+
 def rebuild_daily_metrics(mart: Table, deliveries: Table) -> None:
     """Compute the whole daily mart from the delivery table, as the base for later refreshes."""
     version = deliveries.version().number

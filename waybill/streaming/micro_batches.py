@@ -49,7 +49,11 @@ class MicroBatch:
         return {"batch_id": self.id}
 
     def is_applied_to(self, table: Table) -> bool:
-        return table.version().marks.get("batch_id", -1) >= self.id
+        """Whether this is a replay. Spark replays only the latest batch of a checkpoint."""
+        applied = table.version().marks.get("batch_id", -1)
+        if applied > self.id:
+            raise RuntimeError(f"{table.path} is at batch {applied}, ahead of its checkpoint")
+        return applied == self.id
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the batch is done."""
