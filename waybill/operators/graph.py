@@ -14,27 +14,29 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.sources.folders import checkpoint, materialize
+from waybill.sources.folders import Iterations, checkpoint, materialize
 
 # A search for shortest paths that takes longer than this gets shortcuts, of up to 2^16 edges.
 _ITERATIONS_WITHOUT_SHORTCUTS = 12
 _SHORTCUT_DOUBLINGS = 16
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """Each `node` with the smallest node of its component, `root`. Roots have no row.
 
     Uses the alternating star operations of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which need few iterations even for a component that is one long chain.
+    The result is stored in `folder`, by default a new one in the shared space.
     """
+    iterations = Iterations(edges.sparkSession, folder)
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
     )
-    links = materialize(links.distinct())
+    links = iterations.save(links.distinct())
     while True:
         progress = Observation()
         relinked = _link_lower_neighbours(_skip_to_lowest(links))
-        links = materialize(relinked.observe(progress, F.count_if("moved").alias("moved")))
+        links = iterations.save(relinked.observe(progress, F.count_if("moved").alias("moved")))
         links = links.drop("moved")
         if progress.get["moved"] == 0:
             return links

@@ -108,8 +108,13 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _discard(spark, folder)
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this module named and made earlier in the same run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(
@@ -125,6 +130,22 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Iterations:
+    """Stores the results of a loop like `materialize`, and removes each one that is superseded."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self._spark = spark
+        self._folder = folder or new_folder(spark, "rows")
+        self._latest = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        superseded, self._latest = self._latest, f"{self._folder}/{uuid.uuid4().hex}"
+        saved = materialize(rows, self._latest)
+        if superseded:
+            _discard(self._spark, superseded)
+        return saved
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint of the rows in the shared folder."""
     shared_root(rows.sparkSession)
