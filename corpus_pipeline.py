@@ -53,13 +53,11 @@ def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null text counts as empty, and has no tokens.
     """
     tokenizer, text = load_tokenizer(spark), F.coalesce(F.col("text"), F.lit(""))
-    encoded = docs.select("doc_id", "text", tokenizer.encode(text).alias("tokens"))
-    ids, offsets = F.col("tokens.ids"), F.col("tokens.offsets")
-    return encoded.select(
+    return docs.select("doc_id", "text", tokenizer.round_trip(text).alias("tokens")).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        ids.alias("token_ids"),
-        tokenizer.decode(ids, offsets).eqNullSafe(text.cast("binary")).alias("round_trips"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.col("tokens.ids").alias("token_ids"),
+        F.col("tokens.decoded").eqNullSafe(text.cast("binary")).alias("round_trips"),
     )
 
 

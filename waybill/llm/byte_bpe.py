@@ -70,12 +70,7 @@ class ByteBpe:
         Of pairs with the same rank the leftmost merges first. A null or empty text has no tokens.
         A text is encoded whole, however long.
         """
-
-        def start_task() -> Callable[[pa.Array], pa.Array]:
-            splitter = Pretokenizer(**self._splitter.value)
-            return _Encoder(self._ranks.value, self._merges.value, splitter).encode
-
-        return map_texts(text, "ids array<int>, offsets array<int>", start_task)
+        return map_texts(text, "ids array<int>, offsets array<int>", lambda: self._encoder().encode)
 
     def decode(self, ids: Column, offsets: Column | None = None) -> Column:
         """The bytes that the ids stand for; null if the list is null or has an unknown or null id.
@@ -83,11 +78,9 @@ class ByteBpe:
         Given the `offsets` that `encode` kept, the result is also null unless every token lands at
         its offset, which exposes ids that were cut, shifted or made with another vocabulary.
         """
-        ranks = self._ranks
 
         def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+            tokens = self._tokens()
             for encoded in batches:
                 for rows in slices(list_lengths(encoded.field("ids")), SLICE_BYTES // 4):
                     yield _decode(tokens, *encoded[rows].flatten())
@@ -95,6 +88,31 @@ class ByteBpe:
         fields = [ids.alias("ids")] + ([] if offsets is None else [offsets.alias("offsets")])
         return F.arrow_udf(apply, "binary")(F.struct(*fields))
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the `ids` of `encode`, and as `decoded` what `decode` makes of them.
+
+        Both run in one Python worker, which takes half the memory of calling them in turn.
+        """
+
+        def start_task() -> Callable[[pa.Array], pa.Array]:
+            encoder, tokens = self._encoder(), self._tokens()
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids, offsets = encoder.encode(texts).flatten()
+                return struct_array(ids=ids, decoded=_decode(tokens, ids, offsets))
+
+            return there_and_back
+
+        return map_texts(text, "ids array<int>, decoded binary", start_task)
+
+    def _encoder(self) -> _Encoder:
+        return _Encoder(self._ranks.value, self._merges.value, Pretokenizer(**self._splitter.value))
+
+    def _tokens(self) -> pa.Array:
+        """The bytes of each id, and at the end a null that stands for all unknown ids."""
+        by_id = {rank: token for token, rank in self._ranks.value.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
 
 class _Encoder:
     """The encoder of one task."""
@@ -170,7 +188,7 @@ class _Encoder:
         return [packed[start:end] for start, end in pairwise(ends.tolist())]
 
     def _merge_with_heap(self, piece: bytes) -> bytes:
-        """Tokens are byte ranges, linked by their ends. The heap holds merges that were possible."""
+        """Tokens are byte ranges, linked by their ends. The heap may hold outdated merges."""
         end_of = dict(pairwise(range(len(piece) + 1)))
         start_of = {end: start for start, end in end_of.items()}
         heap = []
@@ -195,7 +213,6 @@ class _Encoder:
 
 
 def _decode(tokens: pa.Array, ids: pa.Array, offsets: pa.Array | None = None) -> pa.Array:
-    """`tokens` holds the bytes of each id, and ends in a null that stands for all unknown ids."""
     id_offsets = offsets_of(list_lengths(ids))
     rows, flat = owners(id_offsets), ids.flatten().fill_null(-1).to_numpy()
     found = tokens.take(np.where((flat < 0) | (flat >= len(tokens)), len(tokens) - 1, flat))

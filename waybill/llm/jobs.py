@@ -123,13 +123,11 @@ def token_round_trip(
     """Encode each document with byte-level BPE, and decode it again."""
     tokenizer = load_tokenizer(spark, tokenizer_dir)
     documents = read_table(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", tokenizer.encode(F.col("text")).alias("tokens"))
-    ids, offsets = F.col("tokens.ids"), F.col("tokens.offsets")
-    return encoded.select(
+    return documents.select("doc_id", tokenizer.round_trip(F.col("text")).alias("tokens")).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids, offsets), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("tokens.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
