@@ -84,6 +84,18 @@ def test_the_forecast_does_not_see_its_own_days(spark, odd_twins):
     assert twin == pytest.approx(given)
 
 
+def test_a_zone_with_a_quiet_last_month_keeps_a_share(spark, tmp_path):
+    trips = [
+        delivery(f"{end} {age}", delivery_location_id=end, scheduled_pickup_time=at(-age * 24 * 60))
+        for end, quiet_days in (("shop", 0), ("hub", 30))
+        for age in range(1 + quiet_days, 380)
+    ]
+    folder = data_folder(tmp_path, **received({DAY_1: run_of()}), staged_deliveries=trips)
+    forecast = jobs.forecast_zone_volume(spark, folder, DAY_1).toPandas()
+    means = forecast.groupby("zone").forecast_deliveries.mean()
+    assert 0.05 < means["A"] < means["B"] < 2
+
+
 def test_proposed_zones_are_compact_and_centred(spark, sample):
     points = jobs.propose_delivery_zones(spark, sample).toPandas()
     places = run_sql(f"with {MODELS} select * from dim_location", sample).to_pandas()

@@ -23,8 +23,6 @@ from waybill.sources.folders import materialize
 # A score is in standard deviations; from this one on a delivery is worth a look.
 ANOMALY_SCORE = 6.0
 
-# With fewer measured peers than this, a delivery is compared with all others of its status.
-_MIN_PEERS = 30
 _PEERS = ["delivery_status", "vehicle_type", "region", "delivery_zone"]
 
 # The 10th and the 90th percentile of a normal distribution are this many deviations apart.
@@ -55,12 +53,14 @@ def anomaly_scores(
     drivers: DataFrame,
     vehicles: DataFrame,
     locations: DataFrame,
+    prior_peers: float = 10.0,
 ) -> DataFrame:
     """Score deliveries, given once each, most unusual first, with the signal that stands out most.
 
     The score is the length of the vector of all signals' deviations. For the signal
     `scan_pattern`, the observed and typical values are the share of this and of the most common
-    pattern.
+    pattern. The norm of a delivery's peers is blended with that of all deliveries of its status,
+    which counts as `prior_peers` of them.
     """
     trips = _described(deliveries, drivers, vehicles, locations)
     signals = materialize(_signals(trips.join(_scan_summaries(events), "delivery_id", "left")))
@@ -72,7 +72,7 @@ def anomaly_scores(
     surprise = F.sqrt(2 * F.log(F.col("top_share") / F.col("share")))
     findings = F.array(
         _finding("scan_pattern", surprise, F.col("share"), F.col("top_share")),
-        *map(_deviation, _SIGNALS),
+        *(_deviation(signal, prior_peers) for signal in _SIGNALS),
     )
     squares = F.aggregate("findings", F.lit(0.0), lambda total, f: total + f["deviation"] ** 2)
     return (
@@ -170,12 +170,14 @@ def _pattern_shares(signals: DataFrame) -> DataFrame:
     )
 
 
-def _deviation(signal: _Signal) -> Column:
+def _deviation(signal: _Signal, prior_peers: float) -> Column:
     value = F.col(signal.name)
     peers, same_status = F.col("peer_norms")[signal.name], F.col("status_norms")[signal.name]
-    norm = F.when(peers["measured"] >= _MIN_PEERS, peers).otherwise(same_status)
-    deviation = F.nanvl(F.abs(value - norm["median"]) / norm["spread"], F.lit(0.0))
-    return _finding(signal.name, F.zeroifnull(deviation), value, norm["median"])
+    trust = F.try_divide(peers["measured"], peers["measured"] + prior_peers)
+    median = trust * peers["median"] + (1 - trust) * same_status["median"]
+    spread = peers["spread"] ** trust * same_status["spread"] ** (1 - trust)
+    deviation = F.nanvl(F.abs(value - median) / spread, F.lit(0.0))
+    return _finding(signal.name, F.zeroifnull(deviation), value, median)
 
 
 def _finding(signal: str, deviation: Column, observed: Column, typical: Column) -> Column:

@@ -1,32 +1,44 @@
 """Forecasting daily volume per zone.
 
 Single zones are noisy, so the weekly rhythm and the growth are learned from the whole network.
-Each zone then gets its recent share of the network's forecast.
+Each zone then gets its share of the network's forecast. All history counts, older days for less.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.analytics.places import dated_by_zone
 from waybill.sources.folders import materialize
 
-_TREND_DAYS = 56
-_SHARE_DAYS = 28
 
-# A day with less than this part of its weekday's median volume was closed and teaches nothing.
-_CLOSED_BELOW = 0.25
+@dataclass(frozen=True)
+class ForecastSettings:
+    """How the past is weighed.
 
-# The steepest growth or decline per day that is carried into the future.
-_MAX_DAILY_GROWTH = 0.03
+    Attributes:
+        half_life_days: a day counts half as much as the one this many days after it.
+        closed_below: a day with less than this part of the volume on its weekday in the weeks
+            around it was closed, and says nothing about rhythm or growth. 0 keeps every day.
+        max_daily_growth: the steepest growth or decline that is carried into the future.
+    """
+
+    half_life_days: float = 14.0
+    closed_below: float = 0.25
+    max_daily_growth: float = 0.03
 
 
 def zone_volume_forecast(
-    deliveries: DataFrame, locations: DataFrame, first_day: dt.date, days: int = 14
+    deliveries: DataFrame,
+    locations: DataFrame,
+    first_day: dt.date,
+    days: int = 14,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Forecast `days` days from `first_day` on, using earlier days only, beside the true counts."""
     volumes = materialize(
@@ -34,15 +46,16 @@ def zone_volume_forecast(
         .groupBy("zone", F.datediff("delivery_day", F.lit(first_day)).alias("day_no"))
         .count()
     )
-    past = volumes.where(F.col("day_no") < 0)
-    recent = F.sum(F.when(F.col("day_no") >= -_SHARE_DAYS, F.col("count")))
-    network_recent = past.agg(recent).scalar()
+    weight = F.pow(2.0, F.col("day_no") / settings.half_life_days)
+    past = volumes.where(F.col("day_no") < 0).withColumn("weight", weight)
+    weighed = F.sum(F.col("weight") * F.col("count"))
+    network = F.lit(_network_forecast(past, days, settings))
     forecasts = (
         past.where(F.col("zone").isNotNull())
         .groupBy("zone")
-        .agg(recent.alias("recent"))
-        .withColumn("share", F.zeroifnull(F.col("recent") / network_recent))
-        .select("*", F.posexplode(F.lit(_network_forecast(past, days))).alias("day_no", "network"))
+        .agg(weighed.alias("weighed"))
+        .withColumn("share", F.zeroifnull(F.try_divide("weighed", past.agg(weighed).scalar())))
+        .select("*", F.posexplode(network).alias("day_no", "network"))
     )
     return forecasts.join(volumes, ["zone", "day_no"], "left").select(
         "zone",
@@ -52,32 +65,42 @@ def zone_volume_forecast(
     )
 
 
-def _network_forecast(past: DataFrame, days: int) -> list[float]:
-    """Least squares on log volume, with a level per weekday and one common growth rate."""
+def _network_forecast(past: DataFrame, days: int, settings: ForecastSettings) -> list[float]:
+    """Weighted least squares on log volume, with a level per weekday and one growth rate."""
+    nearby_weeks = Window.partitionBy("weekday").orderBy("day_no").rowsBetween(-3, 3)
     daily = (
-        past.where(F.col("day_no") >= -_TREND_DAYS)
-        .groupBy("day_no", F.pmod("day_no", F.lit(7)).alias("weekday"))
+        past.groupBy("day_no", "weight", F.pmod("day_no", F.lit(7)).alias("weekday"))
         .agg(F.sum("count").alias("volume"))
-        .withColumn("usual", F.median("volume").over(Window.partitionBy("weekday")))
+        .withColumn("usual", F.avg("volume").over(nearby_weeks))
     )
-    day, level = F.col("day_no"), F.log("volume")
+    day, level = F.col("day_no").cast("double"), F.log("volume")
+    weight = F.col("weight") * F.col("usual")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
     weekdays = (
-        daily.where(F.col("volume") >= _CLOSED_BELOW * F.col("usual"))
+        daily.where((F.col("volume") >= settings.closed_below * F.col("usual")) & (weight > 0))
         .groupBy("weekday")
         .agg(
-            F.avg(day).alias("day"),
-            F.avg(level).alias("level"),
-            (F.regr_sxy(level, day) * F.avg("volume")).alias("covariation"),
-            (F.regr_sxx(level, day) * F.avg("volume")).alias("variation"),
+            F.sum(weight).alias("mass"),
+            mean(day).alias("day"),
+            mean(level).alias("level"),
+            F.round(mean(day * level) - mean(day) * mean(level), 6).alias("covariance"),
+            F.round(mean(day * day) - mean(day) ** 2, 6).alias("variance"),
         )
     )
     fits = {fit.weekday: fit for fit in weekdays.collect()}
-    variation = sum(fit.variation for fit in fits.values())
-    growth = sum(fit.covariation for fit in fits.values()) / variation if variation else 0.0
-    growth = max(-_MAX_DAILY_GROWTH, min(_MAX_DAILY_GROWTH, growth))
+    variation = sum(fit.mass * fit.variance for fit in fits.values())
+    covariation = sum(fit.mass * fit.covariance for fit in fits.values())
+    growth = covariation / variation if variation > 0 else 0.0
+    growth = max(-settings.max_daily_growth, min(settings.max_daily_growth, growth))
 
     def volume_on(day_no: int) -> float:
-        fit = fits.get(day_no % 7)
-        return math.exp(fit.level + growth * (day_no - fit.day)) if fit else 0.0
+        if not (fit := fits.get(day_no % 7)):
+            return 0.0
+        # Growth is not carried over a long silence on this weekday.
+        since = day_no - max(fit.day, -4 * settings.half_life_days)
+        return math.exp(fit.level + growth * since)
 
     return [volume_on(day_no) for day_no in range(days)]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
@@ -31,22 +32,27 @@ _CATEGORY_SLOTS = 512
 # A track record is shrunk toward zero as if it also had this many neutral deliveries.
 _PRIOR_DELIVERIES = 10
 
-# Inputs are held within these ranges, so that one mistyped value cannot dominate a fit.
-_PLAUSIBLE_MINUTES = (1.0, 24 * 60.0)
-_PLAUSIBLE_KM = (1.0, 100.0)
-_PLAUSIBLE_PICKUP_DELAY = (-30.0, 60.0)
-_PLAUSIBLE_LOG_PACE = (-1.0, 1.0)
-
 # Assumed for a delivery whose schedule is incomplete.
 _DEFAULT_PLANNED_MINUTES = 60.0
 
 
+@dataclass(frozen=True)
+class Plausible:
+    """The ranges that inputs and estimates are held in, so that one typo cannot dominate a fit."""
+
+    minutes: tuple[float, float] = (1.0, 24 * 60.0)
+    km: tuple[float, float] = (1.0, 100.0)
+    pickup_delay: tuple[float, float] = (-30.0, 60.0)
+    log_pace: tuple[float, float] = (-1.0, 1.0)
+
+
 def planning_features(
     deliveries: DataFrame,
     drivers: DataFrame,
     vehicles: DataFrame,
     locations: DataFrame,
     cutoff: dt.date,
+    plausible: Plausible = Plausible(),
 ) -> DataFrame:
     """Each dated delivery once, with a column per feature, its outcomes and whether it `is_past`.
 
@@ -75,13 +81,13 @@ def planning_features(
 
     pace = F.col("actual_minutes") / F.col("planned_minutes")
     outcomes = {
-        "pace": _within(F.log(pace), _PLAUSIBLE_LOG_PACE),
-        "wait": _within(F.col("pickup_delay"), _PLAUSIBLE_PICKUP_DELAY),
+        "pace": _within(F.log(pace), plausible.log_pace),
+        "wait": _within(F.col("pickup_delay"), plausible.pickup_delay),
     }
     numbers = {
-        "log_planned": F.log(_planned_minutes()),
+        "log_planned": F.log(_planned_minutes(plausible)),
         "unplanned": F.col("planned_minutes").isNull().cast("double"),
-        "log_distance": F.zeroifnull(F.log(_within(F.col("distance_km"), _PLAUSIBLE_KM))),
+        "log_distance": F.zeroifnull(F.log(_within(F.col("distance_km"), plausible.km))),
     }
     described = trips
     for owner in ("driver_id", "pickup_location_id"):
@@ -107,7 +113,9 @@ def late_probabilities(features: DataFrame, model_dir: str | None = None) -> Dat
     return planned.select("delivery_id", probability.alias("late_probability"), "is_late")
 
 
-def duration_estimates(features: DataFrame, model_dir: str | None = None) -> DataFrame:
+def duration_estimates(
+    features: DataFrame, model_dir: str | None = None, plausible: Plausible = Plausible()
+) -> DataFrame:
     """Fit a linear model of the log duration on the past deliveries and apply it to the others.
 
     Traffic, vehicle and driver stretch a trip by a factor rather than by minutes, and on the log
@@ -115,17 +123,17 @@ def duration_estimates(features: DataFrame, model_dir: str | None = None) -> Dat
     """
     past = features.where(F.col("is_past") & F.col("actual_minutes").isNotNull())
     planned = _with_vectors(features.where(~F.col("is_past")))
-    label = F.log(_within(F.col("actual_minutes"), _PLAUSIBLE_MINUTES))
+    label = F.log(_within(F.col("actual_minutes"), plausible.minutes))
     shortest, longest = past.agg(F.min(label), F.max(label)).first()
     training = _with_vectors(past).withColumn("label", label)
     if shortest is None:
-        minutes = _planned_minutes()
+        minutes = _planned_minutes(plausible)
     elif shortest == longest:
         minutes = F.lit(math.exp(shortest))
     else:
         model = _fit(LinearRegression(regParam=1e-4, solver="normal"), training, model_dir)
         planned = model.transform(planned)
-        minutes = _within(F.exp("prediction"), _PLAUSIBLE_MINUTES)
+        minutes = _within(F.exp("prediction"), plausible.minutes)
     return planned.select("delivery_id", minutes.alias("predicted_minutes"), "actual_minutes")
 
 
@@ -169,8 +177,8 @@ def _with_track_record(
     return lookup(rows, records, [owner]).withColumns(means).drop(*known)
 
 
-def _planned_minutes() -> Column:
-    planned = _within(F.col("planned_minutes"), _PLAUSIBLE_MINUTES)
+def _planned_minutes(plausible: Plausible) -> Column:
+    planned = _within(F.col("planned_minutes"), plausible.minutes)
     return F.coalesce(planned, F.lit(_DEFAULT_PLANNED_MINUTES))
 
 
