@@ -112,8 +112,12 @@ def test_fastest_routes_equal_those_of_dijkstra(spark, folder):
     assert rows_of(jobs.fastest_routes_from_hub(spark, folder)) == routes_by_dijkstra(folder)
 
 
-def test_a_long_relay_is_exact_and_takes_few_iterations(spark, tmp_path, monkeypatch):
-    ring = [(stop, (stop + step) % 600) for stop in range(600) for step in (1, -1)]
+RING = [(stop, (stop + step) % 600) for stop in range(600) for step in (1, -1)]
+CHAIN_WITH_SIDINGS = [(stop, stop + step) for stop in range(200) for step in (1, 1000, 2000)]
+
+
+@pytest.mark.parametrize("lanes", [RING, CHAIN_WITH_SIDINGS], ids=["ring", "sidings"])
+def test_a_long_relay_is_exact_and_takes_few_iterations(spark, tmp_path, monkeypatch, lanes):
     trips = [
         delivery(
             f"{start} to {end}",
@@ -121,7 +125,7 @@ def test_a_long_relay_is_exact_and_takes_few_iterations(spark, tmp_path, monkeyp
             delivery_location_id=f"{end}",
             actual_delivery_time=at(10 + start % 2),
         )
-        for start, end in [*ring, (0, 2), (100, 200)]
+        for start, end in [*lanes, (0, 2), (100, 200)]
     ]
     relay = data_folder(tmp_path, staged_deliveries=trips)
     monkeypatch.setattr(graph, "checkpoint", Mock(wraps=graph.checkpoint))

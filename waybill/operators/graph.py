@@ -10,15 +10,16 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.sources.folders import Iterations, checkpoint, materialize
+from waybill.sources.folders import Iterations, checkpoint, materialize, scratch_folder
 
 # A search for shortest paths that takes longer than this gets shortcuts, of up to 2^16 edges.
 _ITERATIONS_WITHOUT_SHORTCUTS = 12
 _SHORTCUT_DOUBLINGS = 16
+_SHORTCUTS_PER_NODE = 3
 
 
 def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
@@ -125,37 +126,49 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     )
     routes, improved = _saved_with(routes, F.count("*"))
     hops = edges.selectExpr("source", "target", "cost", "1 as legs", "source as previous")
-    shortcuts = itertools.chain([None] * _ITERATIONS_WITHOUT_SHORTCUTS, _shortcuts(hops))
-    while improved:
-        if (longer := next(shortcuts, None)) is not None:
-            hops = hops.unionByName(longer)
-        frontier = routes.where("fresh").select(
-            F.col("node").alias("source"), F.struct("cost", "legs").alias("so_far")
-        )
-        offers = lookup(hops, frontier, ["source"], "inner").select(
-            F.col("target").alias("node"),
-            *_added_to("so_far"),
-            "previous",
-            F.lit(True).alias("fresh"),
-        )
-        best = (
-            routes.withColumn("fresh", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("cost", "legs", "previous", "fresh")).alias("route"))
-        )
-        routes, improved = _saved_with(best.select("node", "route.*"), F.count_if("fresh"))
+    plain_iterations = [None] * _ITERATIONS_WITHOUT_SHORTCUTS
+    with scratch_folder(edges.sparkSession) as scratch:
+        shortcuts = itertools.chain(plain_iterations, _shortcuts(hops, scratch))
+        while improved:
+            if (longer := next(shortcuts, None)) is not None:
+                hops = hops.unionByName(longer)
+            frontier = routes.where("fresh").select(
+                F.col("node").alias("source"), F.struct("cost", "legs").alias("so_far")
+            )
+            offers = lookup(hops, frontier, ["source"], "inner").select(
+                F.col("target").alias("node"),
+                *_added_to("so_far"),
+                "previous",
+                F.lit(True).alias("fresh"),
+            )
+            best = (
+                routes.withColumn("fresh", F.lit(False))
+                .unionByName(offers)
+                .groupBy("node")
+                .agg(F.min(F.struct("cost", "legs", "previous", "fresh")).alias("route"))
+            )
+            routes, improved = _saved_with(best.select("node", "route.*"), F.count_if("fresh"))
     return routes.drop("fresh")
 
 
-def _shortcuts(hops: DataFrame) -> Iterator[DataFrame]:
-    """Routes of 2, 4, 8 and more edges through nodes with at most two exits, as single hops.
+def _shortcuts(hops: DataFrame, scratch: str) -> Iterator[DataFrame]:
+    """Routes of 2, 4, 8 and more edges along the cheapest exits of every node, as single hops.
 
     With them a chain of n nodes takes about log n iterations. Each is a real route, so the result
-    stays exact, and each length has at most two per node.
+    stays exact. Exits to dead ends get none: those are reached in one more iteration anyway.
     """
-    narrow = hops.groupBy("source").count().where(F.col("count") <= 2)
-    jumps = lookup(hops, narrow, ["source"], "left_semi").withColumn("exit", F.col("target"))
+    exits = hops.groupBy(F.col("source").alias("node")).agg(
+        F.min("target").alias("first_exit"), F.max("target").alias("last_exit")
+    )
+    leads_on = (F.col("first_exit") != F.col("source")) | (F.col("last_exit") != F.col("source"))
+    cheapest_first = Window.partitionBy("source").orderBy("cost", "target")
+    jumps = (
+        lookup(hops, exits.withColumnRenamed("node", "target"), ["target"], "inner")
+        .where(leads_on)
+        .withColumn("place", F.row_number().over(cheapest_first))
+        .where(F.col("place") <= _SHORTCUTS_PER_NODE)
+        .select(*hops.columns, F.col("target").alias("exit"))
+    )
     for _ in range(_SHORTCUT_DOUBLINGS):
         onward = jumps.select("source", F.struct("cost", "legs", "previous", "target", "exit"))
         doubled = (
@@ -165,7 +178,7 @@ def _shortcuts(hops: DataFrame) -> Iterator[DataFrame]:
             .agg(F.min("onward").alias("onward"))
             .select("source", "exit", "onward.target", "onward.previous", *_added_to("onward"))
         )
-        jumps = materialize(doubled)
+        jumps = materialize(doubled, scratch)
         if jumps.isEmpty():
             return
         yield jumps.drop("exit")
