@@ -260,12 +260,18 @@ spans as (
                  if(delivery_status in {FINAL_STATUSES}, due, 'infinity'::date)) as closed
     from distinct_deliveries d left join dim_location on location_id = delivery_location_id),
 left_over as (from spans where closed > due),
-days as (select zone, due as day from left_over union select zone, closed from left_over)
+ends as (
+    select zone, min(due) as first_day,
+        (select max(if(isfinite(closed), closed, due)) from left_over) as last_day
+    from left_over group by zone),
+days as (
+    select zone, unnest(generate_series(first_day, last_day, interval 1 day))::date as day
+    from ends)
 select days.zone, day, count(*) filter (due = day) as newly_overdue,
     count(*) filter (closed = day) as cleared,
     count(*) filter (due <= day and day < closed) as backlog
 from days join left_over on left_over.zone is not distinct from days.zone
-where isfinite(day) group by all"""
+group by all"""
 
 LOCATION_PEAK_LOAD = f"""
 with {MODELS},

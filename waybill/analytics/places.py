@@ -169,10 +169,11 @@ def peak_load(deliveries: DataFrame) -> DataFrame:
 
 
 def overdue_backlog(deliveries: DataFrame, events: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per drop-off zone, the deliveries left over at the end of each day on which that changed.
+    """Per drop-off zone, the deliveries left over at the end of each day.
 
     A delivery is left over from the day it was due until the day it was delivered or got its first
-    final scan. One that has a final status but neither time is taken to have ended when due.
+    final scan. One that has a final status but neither time is taken to have ended when due. A zone
+    has a row for every day from its first overdue delivery to the last change in any zone.
     """
     final_scans = (
         events.where(F.col("status").isin(*FINAL_STATUSES))
@@ -202,7 +203,21 @@ def overdue_backlog(deliveries: DataFrame, events: DataFrame, locations: DataFra
     )
     so_far = Window.partitionBy("zone").orderBy("day")
     net = F.col("newly_overdue") - F.col("cleared")
-    return changes.withColumn("backlog", F.sum(net).over(so_far))
+    last_day = changes.agg(F.max("day")).scalar()
+    stretches = changes.withColumn("last_day", last_day).withColumns(
+        {
+            "backlog": F.sum(net).over(so_far),
+            "until": F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), "last_day"),
+        }
+    )
+    days = F.posexplode(F.sequence("day", "until")).alias("days_since", "each_day")
+    changed = F.col("days_since") == 0
+    return stretches.select("*", days).select(
+        "zone",
+        F.col("each_day").alias("day"),
+        *(F.when(changed, F.col(n)).otherwise(0).alias(n) for n in ("newly_overdue", "cleared")),
+        "backlog",
+    )
 
 
 def delay_percentiles(deliveries: DataFrame, locations: DataFrame) -> DataFrame:
