@@ -16,7 +16,7 @@ from waybill.schemas import KNOWN_STATUSES
 # The last two sort differently by code point and by UTF-16 unit.
 _ODD_IDS = ["", " ", "a", "A", "a ", "é", "￮", "😀"]
 _UNREADABLE_TIMES = ["", "  ", "n/a", "31/02/2026 10:15", "2026-02-30T08:00:00", "10:15"]
-_RUN_DATES = [dt.date(2026, 2, day) for day in (1, 2, 3, 5, 9, 10)]
+_RUN_DATES = [dt.date(2026, 2, day) for day in (1, 2, 3, 5, 9, 10, 18)]
 
 
 class OddTables:

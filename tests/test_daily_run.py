@@ -81,6 +81,29 @@ def test_a_run_that_died_between_the_fact_merges_resumes_there(spark, warehouse,
     assert [warehouse.staging(fact).read().count() for fact in (DELIVERIES, EVENTS)] == [1, 1]
 
 
+def run_files(warehouse, *landings, **options):
+    files = warehouse.spark.createDataFrame(landed(*landings), INPUT_SCHEMAS["raw_files"])
+    run_daily(warehouse, raw_zone=files, with_models=False, **options)
+
+
+def test_the_old_batch_of_a_run_that_fails_now_is_not_loaded_again(warehouse):
+    files = envelopes("north", DAY_1, run_of(delivery("a")))
+    files |= envelopes("south", DAY_1, run_of(delivery("b", delivery_attempts=1)))
+    files |= envelopes("south", DAY_2, run_of(delivery("b", delivery_attempts=2)))
+    run_files(warehouse, files)
+    run_files(warehouse, files, envelopes("south", DAY_1, {"drivers": []}), dates=[DAY_1])
+    stored = warehouse.staging(DELIVERIES).read()
+    assert rows_of(stored, "delivery_id", "delivery_attempts") == bag(("a", 1), ("b", 2))
+
+
+def test_a_resumed_run_takes_in_what_arrived_meanwhile(warehouse):
+    first, second = (envelopes("north", day, run_of(delivery(f"{day}"))) for day in (DAY_1, DAY_2))
+    run_files(warehouse, first, stop_after="validate")
+    run_files(warehouse, first, second)
+    stored = warehouse.staging(DELIVERIES).read()
+    assert rows_of(stored, "extraction_date") == bag((DAY_1,), (DAY_2,))
+
+
 def test_only_an_unfinished_run_of_the_same_request_is_continued(spark, warehouse):
     def journal(dates):
         return Journal(spark, warehouse.runs, {"dates": dates}, ["first", "last"])

@@ -70,5 +70,6 @@ def test_job_equals_its_statement(results, folders, job, tables):
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in STATEMENTS])
-def test_job_without_a_statement_returns_no_rows(results, job, tables):
-    assert results[job, tables].result().num_rows == 0
+def test_job_without_a_statement_returns_only_its_fixed_rows(results, job, tables):
+    fixed = {"audit_stored_models": 13, "daily_run_report": 13 + 34}
+    assert results[job, tables].result().num_rows == fixed.get(job, 0)

@@ -9,12 +9,13 @@ from tests.builders import DAY_1, DAY_2
 from waybill.analytics.lifecycle import scan_sequences
 from waybill.catalog import JOBS
 from waybill.operators.frames import on_dates
-from waybill.operators.joins import lookup, within_span
+from waybill.operators.joins import lookup
 from waybill.plans import checks
 from waybill.plans.star_schema import MODELS, input_models
 from waybill.plans.transform import Batch
 from waybill.schemas import DELIVERIES
 from waybill.sources.inputs import Inputs
+from waybill.sources.raw_zone import current_files, only_files, read_landings, unpack_all
 
 
 @pytest.fixture
@@ -56,21 +57,27 @@ def test_a_status_filter_passes_the_joins_and_reaches_the_scan(spark, folder, pl
 def test_the_transform_reads_one_date_and_thins_it_before_shuffling(cluster, folder, plan_of):
     plan = plan_of(Batch.of_tables(Inputs(cluster, folder)).on_dates([DAY_1]).processed(DELIVERIES))
     filters = re.findall(r"PushedFilters: (.*)", plan)
-    assert len(filters) == 5 and all(f"EqualTo(extraction_date,{DAY_1})" in f for f in filters)
+    assert len(filters) == 6 and all(f"EqualTo(extraction_date,{DAY_1})" in f for f in filters)
     assert "row_number(), 1, Partial" in plan
     assert not re.search("Broadcast|Python|SinglePartition", plan)
+    assert len(re.findall(r"Exchange\nInput .*distance_km", plan)) == 2
 
 
 def test_a_processed_date_is_read_from_its_own_folder(warehouse, frame, plan_of):
     table = warehouse.processed(DELIVERIES)
-    table.overwrite(frame("id string, extraction_date date", ["a", DAY_1], ["b", DAY_2]))
+    rows = frame("delivery_id string, extraction_date date", ["a", DAY_1], ["b", DAY_2])
+    rows.write.parquet(table.path, partitionBy="extraction_date")
     assert re.search(rf"PartitionFilters: .*{DAY_2}", plan_of(on_dates(table.read(), [DAY_2])))
 
 
-def test_a_search_by_key_is_narrowed_at_the_scan(spark, folder, frame, plan_of):
-    keys = frame("delivery_id string", ["b"], ["d"], ["c"])
-    plan = plan_of(within_span(Inputs(spark, folder).history(DELIVERIES), keys))
-    assert "GreaterThanOrEqual(delivery_id,b),LessThanOrEqual(delivery_id,d)" in plan
+def test_raw_bodies_are_filtered_at_one_scan_and_never_shuffled(cluster, folder, plan_of):
+    files = Inputs(cluster, folder).table("raw_files")
+    landings = read_landings(cluster, files, [DAY_1], ["drivers"])
+    plan = plan_of(only_files(unpack_all(landings), current_files(landings)))
+    assert "StringEndsWith(path,/drivers.json)" in plan
+    assert f"StringContains(path,/{DAY_1}/)" in plan
+    assert len(re.findall("ReadSchema: .*body", plan)) == 1
+    assert not re.search(r"Exchange\nInput .*body", plan)
 
 
 def test_all_checks_take_one_scan_per_model_and_two_shuffles(spark, folder, plan_of, tmp_path):

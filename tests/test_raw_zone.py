@@ -24,11 +24,10 @@ from tests.builders import (
 from waybill.plans import gate, jobs
 from waybill.plans.extract import extract
 from waybill.plans.outcome import StepFailedError
-from waybill.plans.transform import transform_files
-from waybill.schemas import DELIVERIES, DRIVERS
+from waybill.schemas import DRIVERS
 from waybill.sources.inputs import INPUT_SCHEMAS
 from waybill.sources.named_files import with_bodies
-from waybill.sources.raw_zone import read_known_landings, read_landings
+from waybill.sources.raw_zone import read_landings
 
 both_readers = pytest.mark.parametrize("by_listing", [True, False], ids=["listed", "known"])
 
@@ -50,11 +49,10 @@ def documents(warehouse) -> dict[str, dict]:
 
 def validated(warehouse, by_listing=True):
     if by_listing:
-        landings = read_landings(warehouse.spark, warehouse.raw_zone)
+        judged = gate.judge_files(read_landings(warehouse.spark, warehouse.raw_zone))
     else:
-        known = warehouse.audit("extractions").read().where("status = 'SUCCESS'")
-        landings = read_known_landings(known, warehouse.raw_zone)
-    return landings, gate.validate(landings, warehouse.audit("gate")).report
+        judged = gate.judge_extracted(warehouse.audit("extractions").read(), warehouse.raw_zone)
+    return gate.validate(judged, warehouse.audit("gate")).report
 
 
 def test_an_envelope_holds_the_items_unchanged_in_page_order(land, warehouse):
@@ -95,26 +93,23 @@ def test_a_rerun_overwrites_only_its_own_envelopes(land, warehouse):
 
 @both_readers
 def test_no_depot_id_leads_out_of_the_raw_zone(land, warehouse, by_listing):
-    depots = ["..", "../up", "/root", "", "_hidden", "hex-41", "a b"]
+    depots = ["..", "../up", "/root", "", "_hidden", "hex-41", "a b", "_escaped"]
     land([page for depot in depots for page in pages(depot, DAY_1, {"drivers": [{}]})])
     assert len(documents(warehouse)) == len(depots)
-    _, report = validated(warehouse, by_listing)
+    report = validated(warehouse, by_listing)
     assert rows_of(report.where("code = 'PASS'"), "depot_id") == bag(*zip(depots))
 
 
-@both_readers
-def test_a_large_extraction_comes_in_parts_that_read_as_one(land, warehouse, by_listing):
-    def attempts_after_landing(*records):
-        land(pages("north", DAY_1, run_of(*records)), pages_per_file=2)
-        transform_files(*validated(warehouse, by_listing), warehouse, [DELIVERIES])
-        return rows_of(warehouse.processed(DELIVERIES).read(), "delivery_id", "delivery_attempts")
-
-    records = [delivery(name, delivery_attempts=n) for n, name in enumerate("abcaaccdb")]
-    assert attempts_after_landing(*records) == bag(("a", 4), ("b", 8), ("c", 6), ("d", 7))
-    assert max(document["record_count"] for document in documents(warehouse).values()) == 4
-
-    # The third part stays behind, but no longer belongs to the envelope.
-    assert attempts_after_landing(*records[:5]) == bag(("a", 4), ("b", 1), ("c", 2))
+def test_each_reported_path_holds_all_items_as_they_were_written(land, warehouse):
+    numbers = "0.12345678901234567890, 1e400 ,-0"
+    served = pages("Köln 1", DAY_1, {"drivers": list(range(1001))}, size=1)
+    served += pages("a/b", DAY_1, {"drivers": ["numbers"]})
+    served[-1]["body"] = served[-1]["body"].replace('"numbers"', numbers)
+    report = land(served, entities=["drivers"]).report.collect()
+    texts = {row.depot_id: Path(warehouse.raw_zone, row.path).read_text() for row in report}
+    assert json.loads(texts["Köln 1"])["records"] == list(range(1001))
+    assert texts["a/b"].endswith(f'"records":[{numbers}]}}')
+    assert envelope_path("Köln 1", DAY_1, "drivers") in documents(warehouse)
 
 
 def test_named_files_keep_their_rows_across_batches(frame, tmp_path):
@@ -122,20 +117,48 @@ def test_named_files_keep_their_rows_across_batches(frame, tmp_path):
     for name, size in sizes.items():
         if size is not None:
             (tmp_path / name).write_text(name * size)
-    read = with_bodies(frame("file string", *zip(sizes)).coalesce(1), str(tmp_path))
-    assert rows_of(read.selectExpr("file", "length(body)")) == bag(*sizes.items())
+    read = with_bodies(frame("path string", *zip(sizes)).coalesce(1), str(tmp_path))
+    assert rows_of(read.selectExpr("path", "length(body)")) == bag(*sizes.items())
 
 
-def test_an_envelope_with_a_part_from_another_landing_is_missing(land, warehouse):
-    land(pages("north", DAY_1, {"drivers": [{}] * 4, "vehicles": [{}] * 4}), pages_per_file=1)
-    part = Path(warehouse.raw_zone, envelope_path("north", DAY_1, "drivers") + ".part-2.json")
-    part.write_text(json.dumps(json.loads(part.read_text()) | {"ingestion_timestamp": "earlier"}))
-    _, report = validated(warehouse)
-    assert rows_of(report.where("code != 'MISSING'"), "entity", "code", "actual_count") == bag(
-        ("vehicles", "PASS", 4)
+def test_an_envelope_that_changed_after_landing_does_not_pass(land, warehouse):
+    land(pages("north", DAY_1, {"drivers": [1, 2], "vehicles": [3], "locations": []}))
+    file = Path(warehouse.raw_zone, envelope_path("north", DAY_1, "drivers"))
+    file.write_text(file.read_text().replace("[1, 2]", "[2, 1]"))
+    report = validated(warehouse, by_listing=False).where("code != 'MISSING'")
+    assert rows_of(report, "entity", "code", "actual_count") == bag(
+        ("drivers", "ALTERED", None), ("vehicles", "PASS", 1), ("locations", "EMPTY", 0)
     )
 
 
+def test_a_folder_gives_the_same_rows_as_a_table(spark, tmp_path):
+    depots, run = ["_east", ".west", "hex-41", "Köln 1"], run_of(delivery("a"))
+    files = {
+        envelope_path(depot, DAY_1, name): envelope(name, DAY_1, records, parts=3)
+        for depot in depots
+        for name, records in run.items()
+    }
+    for path, text in files.items():
+        (tmp_path / "raw" / path).parent.mkdir(parents=True)
+        (tmp_path / "raw" / path).write_text(text)
+    folder = data_folder(tmp_path, raw_files=landed(files))
+    from_folder = jobs.transform_raw_zone(spark, folder, raw_folder=str(tmp_path / "raw"))
+    assert rows_of(from_folder, "depot_id") == bag(*zip(depots))
+    assert rows_of(from_folder) == rows_of(jobs.transform_raw_zone(spark, folder))
+
+
+def test_a_run_that_now_fails_the_gate_is_not_returned(spark, warehouse, tmp_path):
+    sound = envelopes("north", DAY_1, run_of(delivery("a")))
+    sound |= envelopes("south", DAY_1, run_of(delivery("b")))
+    broken = {envelope_path("south", DAY_1, "drivers"): "{"}
+    for number, files in enumerate([landed(sound), landed(sound, broken)]):
+        folder = data_folder(tmp_path / str(number), raw_files=files)
+        result = jobs.transform_raw_zone(spark, folder, warehouse.root)
+    assert rows_of(result, "delivery_id") == bag(("a",))
+    stored = spark.read.parquet(f"{warehouse.root}/processed/fact_delivery")
+    assert rows_of(stored, "delivery_id") == bag(("a",), ("b",))
+
+
 @pytest.mark.parametrize("source", ["table", "folder"])
 def test_the_gate_names_the_first_broken_rule(spark, tmp_path, source):
     def body(**changes):
@@ -196,7 +219,7 @@ def test_a_hostile_file_gets_a_verdict_like_any_other(warehouse):
         file = Path(warehouse.raw_zone, envelope_path(depot, DAY_1, "drivers"))
         file.parent.mkdir(parents=True)
         file.write_bytes(body)
-    _, report = validated(warehouse)
+    report = validated(warehouse)
     codes = dict(report.where("entity = 'drivers'").select("depot_id", "code").collect())
     assert codes == dict.fromkeys(bodies, "BAD_JSON") | {"sound": "PASS"}
 

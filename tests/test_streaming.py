@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import add_file, at, bag, data_folder, event, rows_of
+from tests.builders import DAY_1, add_file, at, bag, data_folder, delivery, event, received, rows_of
 from tests.comparison import assert_same_table, run_sql
 from tests.odd_tables import OddTables
 from waybill.catalog import JOBS
+from waybill.sources import table as stored_tables
 from waybill.sources.inputs import Inputs
 from waybill.sources.table import Table
 from waybill.streaming import duckdb_sql, jobs, micro_batches, tracking
@@ -64,7 +65,7 @@ def final_results(request, spark, tmp_path_factory):
     names = [item.callspec.params["name"] for item in users]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
         crashes = Crashes(patch)
-        patch.setattr(micro_batches, "COMPACT_EVERY_BATCHES", 2)
+        patch.setattr(stored_tables, "FOLDERS_PER_DAY", 2)
         return {name: pool.submit(feed, name, tmp_path_factory.mktemp(name)) for name in names}
 
 
@@ -88,6 +89,43 @@ def test_a_stall_follows_event_time_and_is_withdrawn_by_a_late_scan(spark, wareh
     assert stalls_after(closing("late scan", "a", 90)) == bag()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_daily_metrics,
+        jobs.stream_delivery_status,
+        jobs.stream_late_alerts,
+        jobs.stream_stalled_deliveries,
+    ],
+)
+def test_a_batch_with_an_old_id_touches_only_its_days(spark, warehouse, tmp_path, monkeypatch, job):
+    def run(days, scan):
+        times = {f"id {day:02}": at(day * 24 * 60) for day in days}
+        trips = [delivery(name, scheduled_pickup_time=time) for name, time in times.items()]
+        scans = [
+            event(f"{name} {status} {scan}", name, event_timestamp=time, status=status)
+            for name, time in times.items()
+            for status in ("DELIVERED", "IN_TRANSIT")
+        ]
+        tables = received({DAY_1: {"deliveries": trips, "delivery_events": scans}})
+        folder = data_folder(tmp_path, **tables, staged_deliveries=trips, staged_events=scans)
+        job(spark, folder, warehouse.root)
+        return set(Path(warehouse.root).glob("live/*/*/stored_day=*"))
+
+    def read_and_note(table, days=None):
+        reads.extend([days] if table.partition_by else [])
+        return read(table, days)
+
+    history, reads, read = run(range(20), "first"), [], Table.read
+    monkeypatch.setattr(Table, "read", read_and_note)
+    written = run([0, 20], "second") - history
+    *in_batch, _result = reads
+    assert set().union(*in_batch) - {stored_tables.NO_DAY, "2026-02-21"} == {"2026-02-01"}
+    # The new day also turns the silence of the day before it into a stall.
+    stalled = {"20"} if job is jobs.stream_stalled_deliveries else set()
+    assert {folder.name[-2:] for folder in written} == {"01", "21"} | stalled
+
+
 def test_one_start_works_through_a_backlog_in_several_batches(spark, warehouse, tmp_path):
     records = OddTables(seed=4).all()["deliveries"]
     folder = data_folder(tmp_path, deliveries=records[::2])

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_1, DAY_2, DAY_3, bag, rows_of
+from tests.builders import DAY_1, DAY_2, DAY_3, at, bag, rows_of
 from waybill.operators.upsert import RepeatedKeyError, upsert
-from waybill.sources.folders import materialize, scratch_folder
+from waybill.sources import table as tables
+from waybill.sources.folders import Iterations, materialize, scratch_folder
 from waybill.sources.table import ConcurrentWriteError, Table
 
 PAIR = "id string, value int"
+TIMED = "id string, time timestamp_ntz"
 
 
 @pytest.fixture
@@ -24,7 +26,7 @@ def table(spark, frame, tmp_path):
 def test_a_reader_keeps_its_version(table, frame):
     before = table.read()
     assert table.overwrite(frame(PAIR, ["c", 2])) == 1
-    assert before.count() == table.read(1).count() == 3
+    assert before.count() == 3
     assert rows_of(table.read()) == bag(("c", 2))
 
 
@@ -58,23 +60,25 @@ def test_a_replaced_date_may_end_up_empty(spark, frame, tmp_path):
     assert rows_of(dated.read()) == bag((9, DAY_2), (3, DAY_3))
 
 
-def test_only_files_that_hold_a_key_are_rewritten(table, frame):
-    untouched = set(table.read().inputFiles())
-    stale = set(table.append(frame(PAIR, ["c", 1], ["d", 1]).coalesce(1)).inputFiles())
-    upsert(table, frame(PAIR, ["c", 2]), ["id"])
-    files = set(table.read().inputFiles())
-    assert untouched <= files and not stale & files
-    assert set(table.unused_files(keep_versions=1)) == stale
-    assert table.unused_files(keep_versions=2) == []
+def test_an_upsert_rewrites_only_the_days_of_its_keys(spark, frame, tmp_path):
+    history = {str(number): at(number * 12 * 60) for number in range(40)} | {"undated": None}
+    table = Table(spark, str(tmp_path), partition_by="time")
+    before = set(table.store(frame(TIMED, *history.items())).inputFiles())
+    moved = {"0": at(0, DAY_3), "1": None, "2": at(1, DAY_2)}
+    upsert(table, frame(TIMED, *moved.items()), ["id"])
+    assert rows_of(table.read()) == bag(*(history | moved).items())
+    rewritten = {Path(file).parent.name for file in before - set(table.read().inputFiles())}
+    assert rewritten == {f"stored_day={DAY_1}", f"stored_day={DAY_2}"}
+    assert str(DAY_1) not in table.version().folders
 
 
-def test_compaction_merges_only_small_files_and_keeps_marks(spark, table):
-    many = spark.range(5_000, numPartitions=1).selectExpr("string(id) as id", "0 as value")
-    (large,) = table.append(many, marks={"batch_id": 4}).inputFiles()
-    table.compact(below_bytes=10_000)
-    files = table.read().inputFiles()
-    assert len(files) == 2 and large in files
-    assert (table.read().count(), table.version().marks) == (5_003, {"batch_id": 4})
+def test_a_day_that_is_often_added_to_is_merged(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_DAY", 3)
+    table = Table(spark, str(tmp_path), partition_by="time")
+    for number in range(4):
+        table.append(frame(TIMED, [str(number), at(0)]), {f"mark {number}": True})
+    assert len(table.version().folders[str(DAY_1)]) == 2
+    assert table.read().count() == len(table.version().marks) == 4
 
 
 def test_upsert_replaces_whole_rows_and_always_inserts_null_keys(table, frame):
@@ -98,10 +102,9 @@ def test_upsert_into_a_key_only_table_inserts_what_is_new(table, frame):
     assert rows_of(table.read()) == bag(("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 1))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
-def test_upserts_act_like_dictionary_updates(spark, frame, tmp_path, broadcast_bytes):
+def test_upserts_act_like_dictionary_updates(spark, frame, tmp_path):
     draw, expected = random.Random(0), {str(key): 0 for key in range(30)}
-    stored = Table(spark, str(tmp_path), broadcast_bytes=broadcast_bytes)
+    stored = Table(spark, str(tmp_path))
     stored.overwrite(frame(PAIR, *expected.items()).repartition(3))
     first, second = ({str(key): value for key in draw.sample(range(40), 15)} for value in (1, 2))
     for batch in (first, second, second):
@@ -115,3 +118,10 @@ def test_scratch_space_is_in_the_shared_folder_and_goes_with_its_block(spark, fr
         assert materialize(frame(PAIR, ["a", 1]), scratch).count() == 1
     assert scratch.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert not Path(scratch).exists()
+
+
+def test_only_the_latest_iteration_is_kept(spark, frame, tmp_path):
+    iterations, rows = Iterations(spark, str(tmp_path)), frame(PAIR, ["a", 1])
+    for _ in range(3):
+        rows = iterations.save(rows.withColumn("value", F.col("value") * 2))
+    assert rows_of(rows) == bag(("a", 8)) and len(list(tmp_path.iterdir())) == 1

@@ -25,6 +25,10 @@ from waybill.sources.inputs import Inputs
 REGIONS = "extraction_date date, driver_id string, region string"
 
 
+def write_batches(warehouse, entity, rows):
+    rows.write.parquet(warehouse.processed(entity).path, partitionBy=RUN_DATE)
+
+
 def test_the_transform_accounts_for_every_received_row(spark, warehouse, tmp_path):
     records = [delivery("a"), delivery("a"), delivery(None), delivery("b", driver_id="ANN")]
     inputs = Inputs(spark, data_folder(tmp_path, **received({DAY_1: run_of(*records)})))
@@ -51,9 +55,20 @@ def test_a_rerun_replaces_its_own_dates_and_no_others(spark, warehouse, tmp_path
     assert rows_of(table.read(), RUN_DATE, "delivery_id") == bag((DAY_1, "old"), (DAY_2, "new"))
 
 
+def test_after_a_rerun_plain_readers_see_the_same_rows_and_files(spark, warehouse, tmp_path):
+    folder = data_folder(tmp_path, **received(dict.fromkeys([DAY_1, DAY_2], run_of(delivery("a")))))
+
+    def seen_after_a_run():
+        jobs.transform_deliveries(spark, folder, warehouse.root)
+        stored = spark.read.parquet(warehouse.processed(DELIVERIES).path)
+        return rows_of(stored), len(stored.inputFiles())
+
+    assert seen_after_a_run() == seen_after_a_run()
+
+
 def test_a_batch_is_read_by_column_name_in_any_case(warehouse, frame):
     columns = "extraction_date date, HIRE_DATE string, Note string, Driver_ID string"
-    warehouse.processed(DRIVERS).overwrite(frame(columns, [DAY_2, "2026-02-01", "new", "ann"]))
+    write_batches(warehouse, DRIVERS, frame(columns, [DAY_2, "2026-02-01", "new", "ann"]))
     load(warehouse).raise_on_failure()
     assert rows_of(warehouse.staging(DRIVERS).read()) == bag(("ann", None, DAY_1, None, DAY_2))
 
@@ -67,20 +82,20 @@ def test_an_absent_batch_is_skipped_with_a_warning(warehouse, caplog):
 
 
 def test_a_batch_that_repeats_a_key_fails_alone(warehouse, frame):
-    warehouse.processed(DRIVERS).overwrite(frame(REGIONS, [DAY_1, "ann", "N"], [DAY_1, "ann", "S"]))
+    write_batches(warehouse, DRIVERS, frame(REGIONS, [DAY_1, "ann", "N"], [DAY_1, "ann", "S"]))
     vehicles = frame("extraction_date date, vehicle_id string", [DAY_1, "van"])
-    warehouse.processed(VEHICLES).overwrite(vehicles)
+    write_batches(warehouse, VEHICLES, vehicles)
     outcome = load(warehouse, datasets=["dim_driver", "dim_vehicle"])
     assert outcome.failures == 1 and warehouse.staging(DRIVERS).read().isEmpty()
     assert rows_of(outcome.report, "dataset", "status", "table_rows") == bag(
-        ("dim_driver", "FAILED", None), ("dim_vehicle", "MERGED", 1)
+        ("dim_driver", "FAILED", 0), ("dim_vehicle", "MERGED", 1)
     )
 
 
 @pytest.mark.parametrize(("keep_newer", "region"), [(False, "old"), (True, "new")])
 def test_loading_an_old_date_again(warehouse, frame, keep_newer, region):
     batches = frame(REGIONS, [DAY_1, "ann", "old"], [DAY_2, "ann", "new"])
-    warehouse.processed(DRIVERS).overwrite(batches)
+    write_batches(warehouse, DRIVERS, batches)
     load(warehouse, datasets=["dim_driver"])
     load(warehouse, [DAY_1], ["dim_driver"], keep_newer)
     assert rows_of(warehouse.staging(DRIVERS).read(), "region") == bag((region,))

@@ -5,6 +5,7 @@ from waybill.plans.duckdb_sql import (
     DELIVERY_COLUMNS,
     ENTITY_LIST,
     EVENT_COLUMNS,
+    EXTRACTIONS,
     KNOWN_STATUSES,
     LANDINGS,
     MODELS,
@@ -273,7 +274,11 @@ _RECEIVED = _UNION_ALL.join(
 
 FEED_VOLUME_MONITOR = f"""
 with received as ({_RECEIVED}),
-grid as (select distinct extraction_date, unnest({ENTITY_LIST}) as entity from received),
+dates as (
+    select unnest(generate_series(min(extraction_date), max(extraction_date), interval 1 day))
+        as day
+    from received),
+grid as (select day::date as extraction_date, unnest({ENTITY_LIST}) as entity from dates),
 volumes as (
     select extraction_date, entity, count(r.entity) as row_count
     from grid left join received r using (extraction_date, entity) group by all),
@@ -327,3 +332,26 @@ where not accepted and driver_id in (select driver_id from drivers)
     and vehicle_id in (select vehicle_id from vehicles)
     and pickup_location_id in (select location_id from locations)
     and delivery_location_id in (select location_id from locations)"""
+
+
+def _declared(field: str) -> str:
+    is_integer = f"json_type(doc, '$.{field}') in ('BIGINT', 'UBIGINT')"
+    return f"if({is_integer}, try_cast(doc ->> '$.{field}' as bigint), null) as {field}"
+
+
+EXTRACTION_COMPLETENESS = f"""
+with recursive {EXTRACTIONS},
+used as (
+    select depot_id, extraction_date, entity, a.page, e.page as last_page,
+        json_array_length(doc, '$.items')::bigint as items,
+        {_declared("total_items")}, {_declared("total_pages")}, {_declared("page_size")}
+    from extractions e join answers a using (depot_id, extraction_date, entity)
+    where status = 'SUCCESS' and a.page <= e.page)
+select depot_id, extraction_date, entity, count(*) as pages_used,
+    sum(items)::bigint as landed_records, max(total_items) filter (page = 1) as declared_records,
+    declared_records - landed_records as missing_records,
+    case sign(missing_records) when 1 then 'SHORT' when -1 then 'EXCESS' when 0 then 'COMPLETE'
+         else 'UNDECLARED' end as verdict,
+    count(*) filter (page < last_page and items < page_size) as short_pages,
+    count(distinct (total_items, total_pages)) > 1 as totals_changed
+from used group by depot_id, extraction_date, entity"""

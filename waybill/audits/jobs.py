@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from waybill.audits import history, landing, loads, records
 from waybill.operators.compare import difference_summary
 from waybill.operators.frames import Dates, date_rows, on_dates, run_dates, union_all
+from waybill.plans.extract import completeness
 from waybill.plans.load import load
 from waybill.plans.transform import Batch, transform_tables
 from waybill.schemas import DELIVERIES, DIMENSIONS, DRIVERS, ENTITIES, EVENTS, FACTS, RUN_DATE
 from waybill.sources.inputs import Inputs
-from waybill.sources.raw_zone import current_files, read_landings, unpack
+from waybill.sources.raw_zone import current_files, only_files, read_landings, unpack
 from waybill.sources.table import Table
 from waybill.sources.warehouse import Warehouse
 
@@ -29,10 +30,16 @@ def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.fetch_reliability(Inputs(spark, data_dir).table("source_pages"))
 
 
+def extraction_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the extractions that succeed yet hold fewer or more records than the source declared."""
+    return completeness(Inputs(spark, data_dir).table("source_pages"))
+
+
 def read_event_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the current event envelopes into records that name their file and position."""
-    landings = read_landings(spark, Inputs(spark, data_dir).table("raw_files"))
-    return unpack(current_files(landings.where(F.col("entity") == EVENTS.name)), EVENTS)
+    files = Inputs(spark, data_dir).table("raw_files")
+    landings = read_landings(spark, files, entities=[EVENTS.name])
+    return only_files(unpack(landings, EVENTS), current_files(landings))
 
 
 def rerun_landing_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +50,7 @@ def rerun_landing_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that the raw files carry, and whether each is declared."""
     landings = read_landings(spark, Inputs(spark, data_dir).table("raw_files"))
-    return landing.field_census(current_files(landings))
+    return landing.field_census(landings)
 
 
 def quarantine_deliveries(
@@ -77,9 +84,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.arrival_lags(Batch.of_tables(Inputs(spark, data_dir), FACTS).records)
 
 
-def feed_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_monitor(
+    spark: SparkSession, data_dir: str, last: dt.date | None = None
+) -> DataFrame:
     """Flag the run dates on which a feed sent nothing, or far less or more than the week before."""
-    return records.feed_volumes(Batch.of_tables(Inputs(spark, data_dir)).records)
+    return records.feed_volumes(Batch.of_tables(Inputs(spark, data_dir)).records, last)
 
 
 def batch_acceptance_checks(
@@ -173,5 +182,5 @@ def _delivery_dates(batch: Batch, dates: Dates) -> Collection[dt.date]:
 
 def _store_by_date(table: Table, rows: DataFrame, dates: Collection[dt.date]) -> DataFrame:
     """Replace the given dates of the table, and read them back."""
-    table.replace(date_rows(table.spark, dates), rows.hint("rebalance", RUN_DATE))
+    table.replace(date_rows(table.spark, dates), rows)
     return on_dates(table.read(), dates)

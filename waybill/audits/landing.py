@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.json_text import canonical_elements, json_type, object_fields
 from waybill.plans.extract import HTTP_OK
 from waybill.schemas import ENTITIES, RUN_DATE
-from waybill.sources.raw_zone import explode_records
+from waybill.sources.raw_zone import ADDRESS, current_files, explode_records, only_files
 
 # Stands in for the records of a landing that has no list; it is not the text of any JSON value.
 _NO_LIST = "no list"
@@ -74,17 +74,21 @@ def relanding_differences(files: DataFrame) -> DataFrame:
     )
 
 
-def field_census(files: DataFrame) -> DataFrame:
-    """Per entity and date, each field name and JSON type that the records of the files carry."""
-    fields = explode_records(files, "map<string, variant>").select(
-        "entity", RUN_DATE, "depot_id", F.inline(object_fields(F.col("record")))
+def field_census(landings: DataFrame) -> DataFrame:
+    """Per entity and date, each field name and JSON type in the records of the current files."""
+    records = explode_records(landings, "map<string, variant>")
+    kinds = F.transform(
+        object_fields(F.col("record")),
+        lambda field: F.struct(field["key"].alias("name"), json_type(field["value"]).alias("kind")),
     )
+    shapes = records.groupBy(*ADDRESS, "file_id", kinds.alias("kinds")).count()
+    fields = only_files(shapes, current_files(landings)).select("*", F.inline("kinds"))
     census = fields.groupBy(
         "entity",
         RUN_DATE,
-        F.col("key").alias("field_name"),
-        json_type(F.col("value")).alias("json_type"),
-    ).agg(F.count("*").alias("record_count"), F.count_distinct("depot_id").alias("depot_count"))
+        F.col("name").alias("field_name"),
+        F.col("kind").alias("json_type"),
+    ).agg(F.sum("count").alias("record_count"), F.count_distinct("depot_id").alias("depot_count"))
     declared = [
         F.when(F.col("entity") == entity.name, F.col("field_name").isin(entity.columns))
         for entity in ENTITIES

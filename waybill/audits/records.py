@@ -16,9 +16,6 @@ from waybill.operators.frames import date_rows, union_all
 from waybill.plans.transform import Batch, is_faultless, row_account
 from waybill.schemas import DELIVERIES, EVENTS, KNOWN_STATUSES, RUN_DATE, TEXT, Entity
 
-# The field that says when a record's subject happened.
-_BUSINESS_TIME = {DELIVERIES: "scheduled_pickup_time", EVENTS: "event_timestamp"}
-
 _VALUE_KINDS = ("null", "blank", "readable", "unreadable")
 
 # A feed's volume is unusual if it is this many times outside the range of the week before.
@@ -107,7 +104,7 @@ def arrival_lags(records: Mapping[Entity, DataFrame]) -> DataFrame:
     """How many ids first arrived how many days after their business date, also as a share."""
 
     def lags(entity: Entity) -> DataFrame:
-        happened = day_of(read_time(F.col(_BUSINESS_TIME[entity])))
+        happened = day_of(read_time(F.col(entity.time)))
         return (
             records[entity]
             .where(F.col(entity.key).isNotNull())
@@ -127,17 +124,24 @@ def arrival_lags(records: Mapping[Entity, DataFrame]) -> DataFrame:
     return histogram.withColumn("cumulative_share", F.when(known, share))
 
 
-def feed_volumes(records: Mapping[Entity, DataFrame]) -> DataFrame:
+def feed_volumes(records: Mapping[Entity, DataFrame], last: dt.date | None = None) -> DataFrame:
     """The rows that each feed sent on each run date, against its range over the week before.
 
     A week's range holds the weekend dip, so only a feed that is cut short or sent twice leaves it.
-    The verdict is MISSING, TOO_FEW, TOO_MANY, USUAL or, in a feed's first week, NO_HISTORY.
+    The verdict is MISSING, TOO_FEW, TOO_MANY, USUAL or, in a feed's first week, NO_HISTORY. Every
+    date from the first received counts, up to the latest received or the `last` expected.
     """
     received = union_all(rows.select(_label(entity), RUN_DATE) for entity, rows in records.items())
     names = [entity.name for entity in records]
+    sent = received.groupBy(RUN_DATE).agg(
+        *(F.count_if(F.col("entity") == name).alias(name) for name in names)
+    )
+    end = F.greatest(F.max(RUN_DATE), F.lit(last).cast("date"))
+    span = sent.agg(F.sequence(F.min(RUN_DATE), end).alias("dates"))
     volumes = (
-        received.groupBy(RUN_DATE)
-        .agg(*(F.count_if(F.col("entity") == name).alias(name) for name in names))
+        span.select(F.explode("dates").alias(RUN_DATE))
+        .join(sent, RUN_DATE, "left")
+        .fillna(0, names)
         .unpivot(RUN_DATE, names, "entity", "row_count")
     )
     feed = Window.partitionBy("entity").orderBy(F.unix_date(RUN_DATE))

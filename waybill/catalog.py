@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from waybill import upkeep
 from waybill.analytics import jobs as analytics
 from waybill.audits import jobs as audits
 from waybill.learning import jobs as learning
@@ -14,9 +16,18 @@ from waybill.plans import jobs as plans
 from waybill.reports import jobs as reports
 from waybill.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (plans, reports, audits, analytics, learning, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+# These take a folder of input tables.
+JOBS = _jobs_in(plans, reports, audits, analytics, learning, streaming)
+
+# These take a warehouse.
+UPKEEP_JOBS = _jobs_in(upkeep)

@@ -8,14 +8,22 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from waybill.catalog import JOBS
+from waybill.catalog import JOBS, UPKEEP_JOBS
 from waybill.plans.journal import RunActiveError
 from waybill.plans.outcome import StepFailedError, log
 from waybill.session import session_builder
 
 _DAY = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
+_COMMANDS = JOBS | UPKEEP_JOBS
+
 _OPTIONS = {
+    "data_dir": {"help": "the folder of input tables"},
+    "warehouse_dir": {"help": "the warehouse"},
+    "history_dir": {"help": "the data folder whose staged rows the warehouse started with"},
+    "processed_dir": {"help": "the folder of the datasets; by default the warehouse's own"},
+    "reports": {"nargs": "+", "help": "the reports to write; by default all"},
+    "run_date": {**_DAY, "help": "the run date to withdraw"},
     "output_dir": {"help": "the warehouse to write to; by default a new one in the shared folder"},
     "raw_folder": {"help": "a folder of envelopes to read instead of the table raw_files"},
     "dates": {**_DAY, "nargs": "+", "help": "the run dates; by default all"},
@@ -24,7 +32,10 @@ _OPTIONS = {
     "first": {**_DAY, "help": "the first run date"},
     "last": {**_DAY, "help": "the last run date"},
     "first_day": {**_DAY, "help": "the first day to predict; earlier days are learned from"},
-    "max_days": {"type": int, "help": "the most days in the calendar"},
+    "max_days": {
+        "type": lambda days: None if days == "all" else int(days),
+        "help": "the most days in the calendar, or 'all'",
+    },
     "strict": {"action": "store_true", "help": "finish, but exit with status 1 if a part failed"},
     "take_over": {"action": "store_true", "help": "ignore the lock of a run that was killed"},
 }
@@ -33,14 +44,19 @@ _OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waybill", description="Run a delivery data job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder of input tables")
+        _, folder, *options = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, **_OPTIONS[folder.name])
         command.add_argument("--save", help="a new folder for the result; by default it is shown")
-        for option in list(inspect.signature(job).parameters)[2:]:
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
+        for option in options:
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                default=argparse.SUPPRESS,
+                required=option.default is option.empty,
+                **_OPTIONS[option.name],
+            )
     return parser
 
 
@@ -51,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = JOBS[name](session_builder(f"waybill {name}").getOrCreate(), **options)
+        result = _COMMANDS[name](session_builder(f"waybill {name}").getOrCreate(), **options)
     except (StepFailedError, RunActiveError) as failure:
         log.error("%s did not succeed: %s", name, failure)
         return 1

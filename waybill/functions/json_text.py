@@ -7,9 +7,12 @@ a healthy one just once.
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,8 +83,26 @@ def read_outline(text: Column, fields: str, listed: str) -> Column:
 
 
 def field_text(text: Column, field: str) -> Column:
-    """The JSON text of a list or object that is a field of a well-formed object."""
-    return F.from_json(text, f"{field} string", _STRICT)[field]
+    """A field of a well-formed object exactly as it is written; of a repeated name the last.
+
+    This alone runs in Python, because Spark's readers write numbers anew and so round them.
+    """
+
+    def written(document: str, decoder: json.JSONDecoder, gap: re.Pattern) -> str | None:
+        found, at = None, gap.match(document, document.index("{") + 1).end()
+        while document[at] != "}":
+            name, at = decoder.raw_decode(document, at)
+            start = gap.match(document, at).end()
+            _, end = decoder.raw_decode(document, start)
+            found = document[start:end] if name == field else found
+            at = gap.match(document, end).end()
+        return found
+
+    def cut_out(texts: pa.Array) -> pa.Array:
+        decoder, gap = json.JSONDecoder(), re.compile(r"[\s,:]*")
+        return pa.array([written(each, decoder, gap) for each in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(cut_out, "string")(F.make_valid_utf8(text))
 
 
 def element_texts(text: Column, field: str) -> Column:

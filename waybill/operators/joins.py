@@ -38,20 +38,6 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_join(rows, keys, "left_anti")
 
 
-def within_span(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A superset of `matching`: the rows whose text ids lie between the least and greatest key.
-
-    This filter reaches the scan. Where ids grow over time, Parquet then skips all older files.
-    """
-    ids = [name for name, kind in keys.dtypes if kind == "string"]
-    if not ids:
-        return rows
-    spans = keys.agg(*(F.array(F.min(name), F.max(name)) for name in ids)).first()
-    for name, (least, greatest) in zip(ids, spans):
-        rows = rows.where(F.col(name).isNull() | F.col(name).between(least, greatest))
-    return rows
-
-
 def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.select(*(F.greatest(key, key).alias(f"_wanted_{key}") for key in keys.columns))
     equal = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys.columns]

@@ -11,7 +11,7 @@ from waybill.operators.dedup import all_present, latest_per_key
 from waybill.operators.frames import conform
 from waybill.operators.joins import lookup
 from waybill.sources.folders import materialize, scratch_folder
-from waybill.sources.table import Table
+from waybill.sources.table import Marks, Table
 
 
 class RepeatedKeyError(ValueError):
@@ -25,6 +25,7 @@ def upsert(
     *,
     precedence: Sequence[str] = (),
     recency: str | None = None,
+    marks: Marks | None = None,
 ) -> None:
     """Replace the stored rows whose key is in the batch, and insert the other batch rows.
 
@@ -36,6 +37,7 @@ def upsert(
         precedence: columns that order several batches given together, such as the run date. The
             result equals merging them one after another. Without it, a repeated key is refused.
         recency: a stored column; a batch row that is older in it than the stored row is ignored.
+        marks: saved with the change.
     """
     stored = table.read()
     by_lower_name = {name.lower(): name for name in stored.columns}
@@ -50,7 +52,7 @@ def upsert(
     if len(keys) == len(stored.columns):
         # A matched row of a key-only table has nothing to update, so no file is rewritten.
         new = keyed.select(*keys).distinct().join(stored, keys, "left_anti")
-        table.append(new.unionByName(unkeyed.select(*keys)))
+        table.append(new.unionByName(unkeyed.select(*keys)), marks)
         return
 
     order = list(dict.fromkeys([recency, *precedence] if recency else precedence))
@@ -61,7 +63,7 @@ def upsert(
             outdated = materialize(_outdated_keys(winners, stored, keys, recency), scratch)
             keyed = winners = winners.join(outdated, keys, "left_anti")
         rows = winners.select(*stored.columns).unionByName(unkeyed.select(*stored.columns))
-        table.replace(keyed.select(*keys).distinct(), rows)
+        table.replace(keyed.select(*keys).distinct(), rows, marks)
 
 
 def _outdated_keys(batch: DataFrame, stored: DataFrame, keys: list[str], recency: str) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from waybill.operators.frames import on_dates, run_dates
-from waybill.plans import marts, star_schema
+from waybill.operators.frames import run_dates
+from waybill.plans import star_schema
 from waybill.plans.concurrency import together
 from waybill.plans.load import load
 from waybill.plans.outcome import Outcome
 from waybill.plans.transform import Batch, transform_tables
-from waybill.schemas import ENTITIES, LOCATIONS
+from waybill.schemas import ENTITIES
 from waybill.sources.inputs import Inputs
 from waybill.sources.warehouse import Warehouse
 
@@ -32,13 +32,9 @@ def backfill(
     loaded = load(warehouse, dates).raise_on_failure()
 
     view = star_schema.model_views(star_schema.staging_source(warehouse))
-    # As in every zone report, the listing received last counts, even if sent for an old date.
-    listed = star_schema.current_members(on_dates(inputs.records(LOCATIONS), dates), LOCATIONS)
-    unlisted = view("dim_location").join(listed, LOCATIONS.key, "left_anti")
-    by_zone = marts.zone_delay_summary(view("stg_deliveries"), listed.unionByName(unlisted))
     together(
         warehouse.spark,
         lambda: warehouse.model("daily_metrics").overwrite(view("daily_metrics")),
-        lambda: warehouse.model("zone_delay_summary").overwrite(by_zone),
+        lambda: warehouse.model("zone_delay_summary").overwrite(view("zone_delay_summary")),
     )
     return loaded

@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 
 Part = TypeVar("Part")
 
+_MOST_AT_ONCE = 16
+
 
 def side_by_side(
     spark: SparkSession, parts: Iterable[Part], work: Callable[[Part], object]
 ) -> dict[Part, Future]:
-    """Run `work` for all parts at once and wait for every one, failed or not."""
-    parts = list(parts)
-    with ThreadPoolExecutor(max_workers=max(len(parts), 1)) as pool:
+    """Run `work` for the parts side by side and wait for every one, failed or not."""
+    with ThreadPoolExecutor(max_workers=_MOST_AT_ONCE) as pool:
         return {part: pool.submit(inheritable_thread_target(spark)(work), part) for part in parts}
 
 

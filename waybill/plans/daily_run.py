@@ -1,7 +1,8 @@
 """The daily run: extract, validate, transform, load, rebuild the models and check them.
 
 Steps hand over only through stored tables, and repeating a step changes nothing. A run that
-stopped for any reason is therefore resumed by making the same call again.
+stopped for any reason is therefore resumed by making the same call again. If new input has arrived
+in the meantime, that call starts over, and so takes in the old input and the new.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.frames import Dates, literal_rows, run_dates
+from waybill.operators.frames import Dates, literal_rows, on_dates, run_dates
 from waybill.plans import checks, extract, gate, load, star_schema, transform
 from waybill.plans.journal import DEFAULT_LEASE, Journal, RunLock
 from waybill.plans.outcome import Outcome, log
-from waybill.schemas import DELIVERIES, DIMENSIONS, EVENTS, Entity
-from waybill.sources.folders import materialize, scratch_folder
-from waybill.sources.raw_zone import read_known_landings, read_landings
+from waybill.plans.run_report import itemized
+from waybill.schemas import DELIVERIES, DEPOT_RUN, DIMENSIONS, EVENTS, Entity
+from waybill.sources.raw_zone import list_folder, read_landings
 from waybill.sources.table import Table
 from waybill.sources.warehouse import Warehouse
 
@@ -51,6 +52,13 @@ class RetryPolicy:
     pause: dt.timedelta = dt.timedelta(seconds=10)
 
 
+@dataclass(frozen=True)
+class RunOutcome(Outcome):
+    """The outcome of a run. After all of `STEPS`, `items` gives the rows of `itemized`."""
+
+    items: Callable[[], DataFrame] | None = None
+
+
 def run_daily(
     warehouse: Warehouse,
     *,
@@ -61,7 +69,8 @@ def run_daily(
     stop_after: str | None = None,
     retry: RetryPolicy = RetryPolicy(),
     lease: dt.timedelta = DEFAULT_LEASE,
-) -> Outcome:
+    max_days: int | None = star_schema.CALENDAR_DAYS,
+) -> RunOutcome:
     """Run, or resume, all steps for the given dates (default all), one after another.
 
     Depots whose extraction or validation fails go no further, and failed data checks undo
@@ -76,6 +85,7 @@ def run_daily(
         stop_after: the last of `STEPS` to run for now; the next call goes on from there.
         lease: how long a run that was killed outright keeps others out. Once it is certain that
             no run is active, zero takes over at once.
+        max_days: the length of the calendar dimension; None for all delivery days.
     """
     if responses is not None and raw_zone is not None:
         raise ValueError("give responses to land or a raw zone to read, not both")
@@ -85,40 +95,68 @@ def run_daily(
     if stop_after not in (None, *names):
         raise ValueError(f"stop_after must be one of {names}")
     due = names[: names.index(stop_after) + 1] if stop_after else names
-    request = {"dates": None if dates is None else sorted(map(str, dates))}
+    source = warehouse.raw_zone if raw_zone is None else raw_zone
 
     spark = warehouse.spark
-    with RunLock(spark, f"{warehouse.runs}/lock", lease) as lock, scratch_folder(spark) as scratch:
+    with RunLock(spark, f"{warehouse.runs}/lock", lease) as lock:
+        request = {
+            "dates": None if dates is None else sorted(map(str, dates)),
+            "input": _extent_of_input(warehouse, responses, source, dates),
+            "max_days": max_days,
+        }
         journal = Journal(spark, warehouse.runs, request, names)
-        steps = _Steps(warehouse, journal.path, scratch, responses, raw_zone, dates)
+        steps = _Steps(warehouse, journal, responses, source, dates, max_days)
         for name in due:
             if journal.result(name) is None:
                 result = _attempt(name, getattr(steps, name), retry)
                 lock.renew()
                 journal.finish(name, result)
-    return _summarize(warehouse, {name: journal.result(name) for name in names})
+    results = {name: journal.result(name) for name in names}
+    return _summarize(warehouse, results, steps.items if due == STEPS else None)
+
+
+def _extent_of_input(
+    warehouse: Warehouse, responses: DataFrame | None, raw_zone: DataFrame | str, dates: Dates
+) -> list[int | None]:
+    """How many responses or files the dates have, and the highest id among them."""
+    if responses is not None:
+        ids = on_dates(responses, dates).select("response_id")
+    elif isinstance(raw_zone, DataFrame):
+        ids = read_landings(warehouse.spark, raw_zone, dates).select("file_id")
+    else:
+        ids = list_folder(warehouse.spark, raw_zone, dates).select("file_id")
+    return list(ids.agg(F.count("*"), F.max(ids[0])).first())
 
 
 @dataclass
 class _Steps:
-    """The work of each of `STEPS`. Reports are kept in the run's own `folder`."""
+    """The work of each of `STEPS`. Reports are kept in the journal's folder."""
 
     warehouse: Warehouse
-    folder: str
-    scratch: str
+    journal: Journal
     responses: DataFrame | None
-    raw_zone: DataFrame | str | None
+    raw_zone: DataFrame | str
     dates: Dates
+    max_days: int | None
 
     def extract(self) -> Outcome:
         report = self._report("extract")
         return extract.extract(self.responses, self.warehouse.raw_zone, report, self.dates)
 
     def validate(self) -> Outcome:
-        return gate.validate(self._landings, self._report("validate"), self.dates)
+        """After an extraction only its own envelopes count, so no older file can fill a gap."""
+        if self.responses is None:
+            judged = gate.judge_files(self._landings)
+        else:
+            judged = gate.judge_extracted(self._report("extract").read(), self.warehouse.raw_zone)
+        return gate.validate(judged, self._report("validate"), self.dates)
 
     def transform(self) -> Outcome:
-        return transform.transform_files(self._landings, self._cleared, self.warehouse)
+        if self.responses is None:
+            return transform.transform_files(self._landings, self._cleared, self.warehouse)
+        pages = extract.answered(on_dates(self.responses, self.dates))
+        used = extract.used_pages(pages, self._report("extract").read())
+        return transform.transform_pages(pages, used, self._cleared, self.warehouse)
 
     def load_dimensions(self) -> Outcome:
         return self._load(*DIMENSIONS)
@@ -131,27 +169,33 @@ class _Steps:
 
     def build_models(self) -> Outcome:
         source = star_schema.staging_source(self.warehouse)
-        return star_schema.rebuild_models(self.warehouse, source).raise_on_failure()
+        models = star_schema.with_calendar(self.max_days)
+        return star_schema.rebuild_models(self.warehouse, source, models).raise_on_failure()
 
     def check_models(self) -> Outcome:
         models = star_schema.stored_models(self.warehouse)
         return checks.run_checks(models, self._report("check_models"))
 
+    def items(self) -> DataFrame:
+        extractions, verdicts, results = (
+            self._report(step).read() for step in ("extract", "validate", "check_models")
+        )
+        sizes = self.journal.result("build_models")["counts"]
+        rows = itemized(self.warehouse, extractions, verdicts, sizes, results)
+        return self._report("items").store(rows)
+
     def _load(self, *entities: Entity) -> Outcome:
-        datasets = [entity.dataset for entity in entities]
-        return load.load(self.warehouse, self._cleared_dates, datasets).raise_on_failure()
+        """A date's batch may hold older rows of a run that failed this time; those stay out."""
+        datasets, runs = [entity.dataset for entity in entities], self._cleared.select(*DEPOT_RUN)
+        loaded = load.load(self.warehouse, self._cleared_dates, datasets, runs=runs)
+        return loaded.raise_on_failure()
 
     def _report(self, step: str) -> Table:
-        return Table(self.warehouse.spark, f"{self.folder}/{step}")
+        return Table(self.warehouse.spark, f"{self.journal.path}/{step}")
 
     @cached_property
     def _landings(self) -> DataFrame:
-        """After an extraction only its own envelopes count, so no older file can fill a gap."""
-        if self.responses is not None:
-            landed = self._report("extract").read().where(F.col("status") == "SUCCESS")
-            return materialize(read_known_landings(landed, self.warehouse.raw_zone), self.scratch)
-        source = self.warehouse.raw_zone if self.raw_zone is None else self.raw_zone
-        return read_landings(self.warehouse.spark, source, self.dates)
+        return read_landings(self.warehouse.spark, self.raw_zone, self.dates)
 
     @cached_property
     def _cleared(self) -> DataFrame:
@@ -176,7 +220,9 @@ def _attempt(name: str, step: Callable[[], Outcome], retry: RetryPolicy) -> dict
             return {"attempts": attempt, "failures": outcome.failures, "counts": outcome.counts}
 
 
-def _summarize(warehouse: Warehouse, results: dict[str, dict | None]) -> Outcome:
+def _summarize(
+    warehouse: Warehouse, results: dict[str, dict | None], items: Callable[[], DataFrame] | None
+) -> RunOutcome:
     rows = []
     for number, (step, result) in enumerate(results.items(), start=1):
         if result is None:
@@ -186,9 +232,10 @@ def _summarize(warehouse: Warehouse, results: dict[str, dict | None]) -> Outcome
         head = [number, step, status, result["attempts"], result["failures"]]
         rows += [[*head, measure, count] for measure, count in result["counts"].items()]
     finished = [result for result in results.values() if result]
-    return Outcome(
+    return RunOutcome(
         "daily_run",
         lambda: literal_rows(warehouse.spark, rows, _REPORT_SCHEMA),
         counts={"finished_steps": len(finished)},
         failures=sum(result["failures"] for result in finished),
+        items=items,
     )

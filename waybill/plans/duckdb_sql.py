@@ -233,14 +233,14 @@ select delivery_day, {OUTCOME_COUNTS},
 from {facts} group by delivery_day"""
 
 
-def zone_mart(facts: str) -> str:
+def zone_mart(facts: str, locations: str = "dim_location") -> str:
     return f"""
 select zone, count(*) as total_deliveries, count(*) filter (is_late) as late_deliveries,
     {LATE_RATE} as late_delivery_rate_pct,
     {MEAN_DELAY} as avg_delay_minutes,
     {MEAN_DURATION} as avg_delivery_duration_minutes,
     {MEAN_DISTANCE} as avg_distance_km
-from {facts} left join dim_location on delivery_location_id = location_id group by zone"""
+from {facts} left join {locations} on delivery_location_id = location_id group by zone"""
 
 
 _LATEST_RUN_FIRST = "extraction_date desc, depot_id desc"
@@ -274,8 +274,11 @@ with recursive {EXTRACTIONS}
 select depot_id, extraction_date, entity, status,
     if(status = 'SUCCESS', len(records), null) as record_count,
     if(status = 'SUCCESS',
-       concat_ws('/', depot_id, 'raw', entity, extraction_date, entity || '.json'), null) as path
-from extractions"""
+       concat_ws('/', folder, 'raw', entity, extraction_date, entity || '.json'), null) as path
+from (
+    select *, if(depot_id in ('', '.', '..') or contains(depot_id, '/'),
+                 '_escaped/x' || hex(depot_id), depot_id) as folder
+    from extractions)"""
 
 VALIDATE_RAW_ZONE = f"""
 with {LANDINGS},
@@ -486,9 +489,11 @@ touched as (
 select *, exists (from touched t where t.delivery_day is not distinct from m.delivery_day) refreshed
 from ({daily_mart("facts")}) m"""
 
+_LOADED_LOCATIONS = newest("locations", "location_id", "extraction_date desc, record_seq desc")
+
 BACKFILL_RUN_DATES = f"""
 with {MODELS}, {RECORD_RUNS}, facts as (select *, {MEASURES} from ({_MERGED_DELIVERIES}))
-{zone_mart("facts")}"""
+{zone_mart("facts", f"({_LOADED_LOCATIONS})")}"""
 
 _DELIVERIES_AFTER_RUNS = merged(
     "staged_deliveries", "run_kept_deliveries", "delivery_id", _LATEST_RUN_FIRST
@@ -509,3 +514,29 @@ final_events as ({merged("staged_events", "run_kept_events", "event_id", _LATEST
 select delivery_id, extraction_date, delivery_status, actual_delivery_time,
     (select count(*) from final_events e where e.delivery_id = d.delivery_id) as event_count
 from ({_DELIVERIES_AFTER_RUNS}) d"""
+
+# Per dataset: its key, its status, its batches, and the rows that its table starts with.
+_DATASETS = {
+    "dim_driver": ("driver_id", "null", "drivers", "(from drivers limit 0)"),
+    "dim_vehicle": ("vehicle_id", "null", "vehicles", "(from vehicles limit 0)"),
+    "dim_location": ("location_id", "null", "locations", "(from locations limit 0)"),
+    "fact_delivery": ("delivery_id", "delivery_status", "kept_deliveries", "staged_deliveries"),
+    "fact_delivery_event": ("event_id", "status", "kept_events", "staged_events"),
+}
+_ALL_VERSIONS = " union all ".join(
+    f"select '{dataset}', {key}, {day}, {status}::varchar from {rows} where {key} is not null"
+    for dataset, (key, status, batches, initial) in _DATASETS.items()
+    for rows, day in ((batches, "extraction_date"), (initial, "null"))
+)
+
+REVERT_RUN_DATE = f"""
+with {RECORD_RUNS},
+versions(dataset, record_id, day, status) as ({_ALL_VERSIONS}),
+withdrawn as (select distinct dataset, record_id, day from versions where day = '2026-02-18'),
+others as (from versions anti join withdrawn using (dataset, record_id, day))
+select w.dataset, w.record_id,
+    case when r.record_id is null then 'DELETED' when r.day > w.day then 'KEPT'
+         else 'RESTORED' end as action,
+    r.day as source_date, r.status as stored_status
+from withdrawn w left join ({newest("others", "dataset, record_id", "day desc nulls last")}) r
+    on r.dataset = w.dataset and r.record_id = w.record_id"""

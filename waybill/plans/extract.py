@@ -13,19 +13,14 @@ from waybill.operators.dedup import latest_per_key
 from waybill.operators.frames import Dates, on_dates
 from waybill.operators.joins import lookup
 from waybill.plans.outcome import Outcome, store_report
-from waybill.schemas import DEPOT_RUN, RUN_DATE, select_entities
+from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE, select_entities
 from waybill.sources.folders import materialize, scratch_folder
 from waybill.sources.named_files import write_pieces
-from waybill.sources.raw_zone import envelope_file, envelope_path
+from waybill.sources.raw_zone import ADDRESS, envelope_path
 from waybill.sources.table import Table
 
 HTTP_OK = 200
 
-# An extraction with more pages is landed in parts. At 100 records a page, a part is about 40 MB.
-PAGES_PER_FILE = 1_000
-
-_EXTRACTION = [*DEPOT_RUN, "entity"]
-
 
 def extract(
     responses: DataFrame,
@@ -33,54 +28,96 @@ def extract(
     report: Table,
     dates: Dates = None,
     entities: Collection[str] | None = None,
-    pages_per_file: int = PAGES_PER_FILE,
 ) -> Outcome:
     """Land one envelope per depot, date and entity whose pages are all there and well formed.
 
     A failed extraction lands nothing and does not hold up the others. An envelope that is landed
-    again is overwritten; no other file is touched.
+    again is overwritten; no other file is touched. An envelope of any size is one file that holds
+    the items' own text, and is streamed to storage page by page.
 
     Args:
         responses: the log of requests to the depots' paged sources.
         report: receives a row per extraction, with status SUCCESS, MISSING_PAGE or BAD_PAGE.
-        pages_per_file: bounds what one task writes, and later reads, however large a depot is.
     """
     names = [entity.name for entity in select_entities(entities)]
-    responses = on_dates(responses, dates)
+    responses, succeeded = on_dates(responses, dates), F.col("status") == "SUCCESS"
     with scratch_folder(responses.sparkSession) as scratch:
-        pages = materialize(_parse_pages(responses, names), scratch)
-        parts = F.ceil(F.col("last_page") / pages_per_file).cast("int")
-        verdicts = materialize(_judge(responses, pages, names).withColumn("parts", parts), scratch)
-        succeeded = F.col("status") == "SUCCESS"
-        used = _used_pages(pages, verdicts.where(succeeded))
-        write_pieces(_envelope_pieces(used, pages_per_file), raw_zone)
-        path = F.when(succeeded, envelope_path(F.col("depot_id"))).alias("path")
+        shapes = materialize(_shapes(answered(responses, names)), scratch)
+        verdicts = materialize(_judge(responses, shapes, names), scratch)
+        used = used_pages(responses, verdicts).join(
+            shapes.select("response_id", "shape.item_count"), "response_id"
+        )
+        pieces = _envelope_pieces(used.join(responses.select("response_id", "body"), "response_id"))
+        written = materialize(write_pieces(pieces, raw_zone), scratch)
+        landed = verdicts.withColumn("path", F.when(succeeded, envelope_path()))
         return store_report(
             "extract",
             report,
-            verdicts.select(*_EXTRACTION, "status", "record_count", path, "parts"),
+            landed.join(written, "path", "left").select(*landed.columns, "checksum"),
             failed=~succeeded,
             envelopes=F.count_if(succeeded),
             records=F.sum("record_count"),
         )
 
 
-def _parse_pages(responses: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each successful response with its `items` as text; `shape` is null for a malformed page."""
-    answered = responses.where(
-        (F.col("http_status") == HTTP_OK) & F.col("entity").isin(*names) & (F.col("page") >= 1)
+def answered(responses: DataFrame, names: Sequence[str] = ENTITY_NAMES) -> DataFrame:
+    """The successful responses for the named entities."""
+    wanted = F.col("entity").isin(*names) & (F.col("page") >= 1)
+    return responses.where((F.col("http_status") == HTTP_OK) & wanted)
+
+
+def used_pages(responses: DataFrame, extractions: DataFrame) -> DataFrame:
+    """The address, `page`, `last_page` and `response_id` of each page that is in an envelope."""
+    pages = answered(responses).groupBy(*ADDRESS, "page")
+    latest = pages.agg(F.max("response_id").alias("response_id"))
+    successes = extractions.where(F.col("status") == "SUCCESS").select(*ADDRESS, "last_page")
+    return lookup(latest, successes, ADDRESS, "inner").where(F.col("page") <= F.col("last_page"))
+
+
+def completeness(responses: DataFrame) -> DataFrame:
+    """For each extraction that succeeds, its records against the totals that the source declared.
+
+    The `verdict` compares them with the first page's total: COMPLETE, SHORT, EXCESS or UNDECLARED.
+    Pages before the last that are not full, and totals that change on the way, hint at the cause.
+    """
+    shapes = materialize(_shapes(answered(responses), "total_items", "page_size"))
+    used = used_pages(responses, _judge(responses, shapes, list(ENTITY_NAMES)))
+    totals = F.struct("total_items", "total_pages")
+    is_short = (F.col("page") < F.col("last_page")) & (F.col("item_count") < F.col("page_size"))
+    declared = F.max(F.when(F.col("page") == 1, F.col("total_items")))
+    missing = F.try_subtract(declared, F.sum("item_count"))
+    verdict = (
+        F.when(missing.isNull(), "UNDECLARED")
+        .when(missing > 0, "SHORT")
+        .when(missing < 0, "EXCESS")
+        .otherwise("COMPLETE")
     )
+    return (
+        used.join(shapes.select("response_id", "shape.*"), "response_id")
+        .groupBy(*ADDRESS)
+        .agg(
+            F.count("*").alias("pages_used"),
+            F.sum("item_count").alias("landed_records"),
+            declared.alias("declared_records"),
+            missing.alias("missing_records"),
+            verdict.alias("verdict"),
+            F.count_if(is_short).alias("short_pages"),
+            (F.min(totals) != F.max(totals)).alias("totals_changed"),
+        )
+    )
+
+
+def _shapes(pages: DataFrame, *optional: str) -> DataFrame:
+    """Each page's `item_count` and integer fields as `shape`, which is null if it is malformed."""
+    fields = ["total_pages", *optional]
     shape = once(
-        read_outline(F.col("body"), "total_pages bigint", "items"),
+        read_outline(F.col("body"), ", ".join(f"{name} bigint" for name in fields), "items"),
         lambda page: F.when(
             page["items"].isNotNull() & page["total_pages"].isNotNull(),
-            F.struct(page["items"].alias("item_count"), page["total_pages"].alias("total_pages")),
+            F.struct(page["items"].alias("item_count"), *(page[f].alias(f) for f in fields)),
         ),
     )
-    items = field_text(F.col("body"), "items")
-    return answered.select(
-        *_EXTRACTION, "page", "response_id", shape.alias("shape"), items.alias("items")
-    )
+    return pages.select(*ADDRESS, "page", "response_id", shape.alias("shape"))
 
 
 def _judge(responses: DataFrame, pages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -90,17 +127,17 @@ def _judge(responses: DataFrame, pages: DataFrame, names: Sequence[str]) -> Data
     exactly if there are as many pages up to there as that page's number, so two aggregates
     replace a walk over the pages.
     """
-    latest = latest_per_key(pages.drop("items"), [*_EXTRACTION, "page"], ["response_id"])
+    latest = latest_per_key(pages, [*ADDRESS, "page"], ["response_id"])
     malformed = F.col("shape").isNull()
     ends = (
         latest.where(malformed | (F.col("shape.total_pages") <= F.col("page")))
-        .groupBy(*_EXTRACTION)
+        .groupBy(*ADDRESS)
         .agg(F.min("page").alias("last_page"))
     )
     walked = (
-        lookup(latest, ends, _EXTRACTION, "inner")
+        lookup(latest, ends, ADDRESS, "inner")
         .where(F.col("page") <= F.col("last_page"))
-        .groupBy(*_EXTRACTION, "last_page")
+        .groupBy(*ADDRESS, "last_page")
         .agg(
             (F.count("*") == F.col("last_page")).alias("gapless"),
             F.bool_or(malformed).alias("malformed"),
@@ -114,30 +151,20 @@ def _judge(responses: DataFrame, pages: DataFrame, names: Sequence[str]) -> Data
         .when(F.col("malformed"), "BAD_PAGE")
         .otherwise("SUCCESS")
     )
-    return expected.join(walked, _EXTRACTION, "left").select(
-        *_EXTRACTION,
+    return expected.join(walked, ADDRESS, "left").select(
+        *ADDRESS,
         status.alias("status"),
         "last_page",
         F.when(status == "SUCCESS", F.col("item_count")).alias("record_count"),
     )
 
 
-def _used_pages(pages: DataFrame, successes: DataFrame) -> DataFrame:
-    """The latest response for each page that belongs in an envelope."""
-    latest = pages.groupBy(*_EXTRACTION, "page").agg(F.max("response_id").alias("response_id"))
-    return (
-        lookup(latest, successes.select(*_EXTRACTION, "last_page", "parts"), _EXTRACTION, "inner")
-        .where(F.col("page") <= F.col("last_page"))
-        .join(pages.select("response_id", "shape.item_count", "items"), "response_id")
-    )
-
-
-def _envelope_pieces(pages: DataFrame, pages_per_file: int) -> DataFrame:
-    """The `text` that each page adds to its `file`: the first opens it, the last closes it."""
-    file = envelope_file(F.ceil(F.col("page") / pages_per_file))
-    so_far = Window.partitionBy("file").orderBy("page")
+def _envelope_pieces(pages: DataFrame) -> DataFrame:
+    """The `text` that each page adds to its `path`: the first opens it, the last closes it."""
+    items = {"path": envelope_path(), "items": field_text(F.col("body"), "items")}
+    so_far = Window.partitionBy("path").orderBy("page")
     in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = pages.withColumn("file", file).withColumns(
+    placed = pages.withColumns(items).withColumns(
         {
             "piece": F.row_number().over(so_far),
             "pieces": F.count("*").over(in_all),
@@ -149,10 +176,9 @@ def _envelope_pieces(pages: DataFrame, pages_per_file: int) -> DataFrame:
         "entity",
         RUN_DATE,
         F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("ingestion_timestamp"),
-        F.nullif("parts", F.lit(1)).alias("parts"),
         "record_count",
     )
-    fields = _inside_brackets(F.to_json(header, {"ignoreNullFields": "true"}))
+    fields = _inside_brackets(F.to_json(header))
     text = F.concat_ws(
         "",
         F.when(F.col("piece") == 1, F.format_string('{%s,"records":[', fields)),
@@ -160,7 +186,7 @@ def _envelope_pieces(pages: DataFrame, pages_per_file: int) -> DataFrame:
         _inside_brackets(F.col("items")),
         F.when(F.col("piece") == F.col("pieces"), "]}"),
     )
-    return placed.select("file", F.col("page").alias("position"), "pieces", text.alias("text"))
+    return placed.select("path", F.col("page").alias("position"), "pieces", text.alias("text"))
 
 
 def _inside_brackets(json_text: Column) -> Column:

@@ -11,17 +11,14 @@ from waybill.functions.json_text import is_json, once, read_outline
 from waybill.operators.frames import Dates, run_dates
 from waybill.plans.outcome import Outcome, log, store_report
 from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE
-from waybill.sources.raw_zone import has_parts
+from waybill.sources.named_files import with_checksums
 from waybill.sources.table import Table
 
 PASS = "PASS"
 MISSING = "MISSING"
 EMPTY = "EMPTY"
 
-_ENVELOPE_FIELDS = (
-    "entity string, extraction_date string, record_count double, "
-    "ingestion_timestamp string, parts string"
-)
+_ENVELOPE_FIELDS = "entity string, extraction_date string, record_count double"
 
 
 def judge_files(landings: DataFrame) -> DataFrame:
@@ -42,49 +39,43 @@ def judge_files(landings: DataFrame) -> DataFrame:
             .when(~envelope["record_count"].eqNullSafe(count), "COUNT_MISMATCH")
             .otherwise(PASS)
         )
-        findings = [
+        return F.struct(
             F.coalesce(unusable, counted).alias("code"),
             F.when(unusable.isNull(), count).alias("actual_count"),
-        ]
-        if has_parts(landings):
-            findings += [
-                envelope["ingestion_timestamp"].alias("ingestion_timestamp"),
-                F.greatest(envelope["parts"].try_cast("int"), F.lit(1)).alias("parts"),
-            ]
-        return F.struct(*findings)
+        )
 
     judged = once(read_outline(F.col("body"), _ENVELOPE_FIELDS, "records"), verdict)
     # As a generator, so that a later filter on `code` is not pushed down to parse the body again.
     return landings.select("*", F.inline(F.array(judged)))
 
 
-def _judge_envelopes(judged_files: DataFrame) -> DataFrame:
-    """One verdict per envelope. It is MISSING unless every part was landed along with the first."""
-    if not has_parts(judged_files):
-        return judged_files.withColumn("parts", F.lit(1))
-    fault = F.min_by("code", F.when(~F.col("code").isin(PASS, EMPTY), F.col("part")))
-    records = F.sum("actual_count")
+def judge_extracted(extractions: DataFrame, raw_zone: str) -> DataFrame:
+    """`judge_files` for the envelopes that an extraction landed, however large they are.
+
+    The extraction made each envelope's fields from pages that it had parsed. So a file that is read
+    back with the same checksum is well formed and has the right entity, date and count.
+    """
+    landed = extractions.where(F.col("status") == "SUCCESS")
+    tasks = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    intact = F.col("found") == F.col("checksum")
     code = (
-        F.when(fault.isNotNull(), fault)
-        .when(F.count("*") < F.col("parts"), MISSING)
-        .when(records == 0, EMPTY)
+        F.when(F.col("found").isNull(), MISSING)
+        .when(~intact, "ALTERED")
+        .when(F.col("record_count") == 0, EMPTY)
         .otherwise(PASS)
     )
-    return (
-        judged_files.where(F.col("part") <= F.col("parts"))
-        .groupBy(*DEPOT_RUN, "entity", "path", "file_id", "ingestion_timestamp", "parts")
-        .agg(code.alias("code"), records.alias("actual_count"), F.min("part").alias("first_part"))
-        .where(F.col("first_part") == 1)
+    return with_checksums(landed.repartition(tasks), raw_zone).withColumns(
+        {"file_id": F.lit(0), "code": code, "actual_count": F.when(intact, F.col("record_count"))}
     )
 
 
 def judge_runs(judged_files: DataFrame) -> DataFrame:
     """One row per run and entity: the verdict on its latest file, and on the run as a whole."""
-    file = F.struct("path", "file_id", "parts", "code", "actual_count")
+    file = F.struct("path", "file_id", "code", "actual_count")
     latest = [
         F.max_by(file, F.when(F.col("entity") == name, F.col("file_id"))) for name in ENTITY_NAMES
     ]
-    runs = _judge_envelopes(judged_files).groupBy(*DEPOT_RUN).agg(F.array(*latest).alias("files"))
+    runs = judged_files.groupBy(*DEPOT_RUN).agg(F.array(*latest).alias("files"))
     passed = F.forall("files", lambda each: each["code"].eqNullSafe(PASS))
     records = F.aggregate("files.actual_count", F.lit(0).cast("bigint"), lambda n, more: n + more)
     return runs.select(
@@ -101,20 +92,18 @@ def judge_runs(judged_files: DataFrame) -> DataFrame:
         "run_records",
         "file.path",
         "file.file_id",
-        "file.parts",
     )
 
 
-def validate(landings: DataFrame, report: Table, expected_dates: Dates = None) -> Outcome:
-    """Judge every run of the landings in one pass, and store the rows of `judge_runs`.
+def validate(judged_files: DataFrame, report: Table, expected_dates: Dates = None) -> Outcome:
+    """Store the rows of `judge_runs`. Only the verdicts are shuffled, never the bodies.
 
-    Bodies are parsed where they are read; only the verdicts are shuffled. An expected date on which
-    nothing was landed has no rows, but counts as a failure.
+    An expected date on which nothing was landed has no rows, but counts as a failure.
     """
     outcome = store_report(
         "validate",
         report,
-        judge_runs(judge_files(landings)),
+        judge_runs(judged_files),
         failed=F.col("code") != PASS,
         passed_files=F.count_if(F.col("code") == PASS),
         accepted_records=F.sum(F.when(F.col("run_passed"), F.col("actual_count"))),

@@ -13,19 +13,21 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill import upkeep
 from waybill.functions.times import day_of
 from waybill.operators.frames import Dates, conform, on_dates, run_dates
+from waybill.operators.joins import lookup
 from waybill.operators.upsert import upsert
 from waybill.plans import gate, marts, star_schema
 from waybill.plans.backfill import backfill
 from waybill.plans.checks import run_checks
 from waybill.plans.concurrency import together
-from waybill.plans.daily_run import run_daily
+from waybill.plans.daily_run import RunOutcome, run_daily
 from waybill.plans.extract import extract
 from waybill.plans.journal import DEFAULT_LEASE
 from waybill.plans.load import import_tables, load
 from waybill.plans.outcome import Outcome
-from waybill.plans.star_schema import input_models, input_source
+from waybill.plans.star_schema import folder_source, input_models, input_source, model_views
 from waybill.plans.transform import Batch, transform_files, transform_tables, with_stored_counts
 from waybill.schemas import (
     DELIVERIES,
@@ -40,10 +42,14 @@ from waybill.schemas import (
     select_entities,
 )
 from waybill.sources import raw_zone
+from waybill.sources.folders import materialize, scratch_folder
 from waybill.sources.inputs import Inputs
 from waybill.sources.table import Table
 from waybill.sources.warehouse import Warehouse
 
+# The run date that the revert drill withdraws unless it is given another.
+DRILL_DATE = dt.date(2026, 2, 18)
+
 
 def extract_to_raw_zone(
     spark: SparkSession,
@@ -58,7 +64,7 @@ def extract_to_raw_zone(
     responses = Inputs(spark, data_dir).table("source_pages")
     report = warehouse.audit("extractions")
     outcome = extract(responses, warehouse.raw_zone, report, dates, entities)
-    return _report(outcome, strict).drop("parts")
+    return outcome.checked_report(strict).drop("last_page", "checksum")
 
 
 def validate_raw_zone(
@@ -71,8 +77,8 @@ def validate_raw_zone(
 ) -> DataFrame:
     """Judge the five envelopes of every run, in `raw_files` or in a folder of files."""
     report = Warehouse.at(spark, output_dir).audit("raw_gate")
-    outcome = gate.validate(_landings(spark, data_dir, dates, raw_folder), report, dates)
-    return _report(outcome, strict).drop("path", "file_id", "parts")
+    judged = gate.judge_files(_landings(spark, data_dir, dates, raw_folder))
+    return gate.validate(judged, report, dates).checked_report(strict).drop("path", "file_id")
 
 
 def transform_raw_zone(
@@ -85,10 +91,11 @@ def transform_raw_zone(
     """Turn the runs that pass the gate into five processed datasets; return their deliveries."""
     warehouse = Warehouse.at(spark, output_dir)
     landings = _landings(spark, data_dir, dates, raw_folder)
-    verdicts = gate.validate(landings, warehouse.audit("raw_gate"), dates).report
+    verdicts = gate.validate(gate.judge_files(landings), warehouse.audit("raw_gate"), dates).report
     transform_files(landings, verdicts, warehouse)
     deliveries, events = (on_dates(warehouse.processed(fact).read(), dates) for fact in FACTS)
-    return _with_event_count(deliveries, events, [*DEPOT_RUN, "delivery_id"])
+    passed = lookup(deliveries, verdicts.where("run_passed"), DEPOT_RUN, "left_semi")
+    return _with_event_count(passed, events, [*DEPOT_RUN, "delivery_id"])
 
 
 def transform_deliveries(
@@ -123,9 +130,12 @@ def rerun_replaces_output(
         transform_files(landings, report, warehouse, FACTS)
         return report.select(*DEPOT_RUN, "run_passed").distinct()
 
-    runs = process(raw_zone.first_files(landings)).drop("run_passed")
-    runs = with_stored_counts(runs, warehouse, "first_deliveries", "first_events")
-    reruns = process(raw_zone.relanded_runs(landings))
+    with scratch_folder(spark) as scratch:
+        judged = materialize(gate.judge_files(landings).drop("body"), scratch)
+        runs = process(raw_zone.only_files(judged, raw_zone.first_files(judged))).drop("run_passed")
+        runs = with_stored_counts(runs, warehouse, "first_deliveries", "first_events")
+        runs = warehouse.audit("first_pass").store(runs)
+        reruns = process(raw_zone.relanded_runs(judged))
     runs = with_stored_counts(runs, warehouse, "final_deliveries", "final_events")
     outcome = (
         F.when(F.col("run_passed").isNull(), "NOT_RERUN")
@@ -148,14 +158,33 @@ def load_staging_tables(
 ) -> DataFrame:
     """Process the record tables, merge them into the warehouse tables and summarize each load."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
-    batch = Batch.of_tables(inputs)
-    dates = run_dates(*batch.records.values()) if dates is None else dates
+    outcome = _load_records(inputs, warehouse, dates, datasets)
+    return outcome.checked_report(strict).drop("null_values", "error")
+
+
+def revert_run_date(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date = DRILL_DATE,
+) -> DataFrame:
+    """A revert drill: load every run date, withdraw one, and say what became of its keys."""
+    warehouse = Warehouse.at(spark, output_dir)
+    _load_records(Inputs(spark, data_dir), warehouse).raise_on_failure()
+    return upkeep.withdraw_run_date(spark, warehouse.root, run_date, data_dir)
+
+
+def audit_stored_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the models, load the record tables, and show how far each model is then out of date."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     together(
         spark,
-        lambda: _import_history(inputs, warehouse, FACTS),
-        lambda: transform_tables(batch, warehouse, select_entities(datasets), dates),
+        lambda: star_schema.rebuild_models(warehouse, input_source(inputs)).raise_on_failure(),
+        lambda: _load_records(inputs, warehouse).raise_on_failure(),
     )
-    return _report(load(warehouse, dates, datasets), strict)
+    return upkeep.audit_warehouse(spark, warehouse.root, strict=strict)
 
 
 def merge_deliveries(
@@ -192,27 +221,32 @@ def typed_load_by_name(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load driver files into the typed driver columns, whatever their fields' case and order."""
-    landings = _landings(spark, data_dir).where(F.col("entity") == DRIVERS.name)
-    records = raw_zone.unpack_by_name(raw_zone.current_files(landings), DRIVERS)
+    files = Inputs(spark, data_dir).table("raw_files")
+    landings = raw_zone.read_landings(spark, files, entities=[DRIVERS.name])
+    records = raw_zone.unpack_by_name(landings, DRIVERS)
+    records = raw_zone.only_files(records, raw_zone.current_files(landings))
     typed = conform(records, DRIVERS.schema, keep=[*DEPOT_RUN, "record_no"])
     return Warehouse.at(spark, output_dir).model("landed_drivers").store(typed)
 
 
 def build_star_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_days: int | None = star_schema.CALENDAR_DAYS,
 ) -> DataFrame:
     """Rebuild the 13 models, and count the rows and keys of each written table."""
-    warehouse = Warehouse.at(spark, output_dir)
-    star_schema.rebuild_models(warehouse, input_source(Inputs(spark, data_dir))).raise_on_failure()
+    warehouse, models = Warehouse.at(spark, output_dir), star_schema.with_calendar(max_days)
+    star_schema.rebuild_models(warehouse, folder_source(spark, data_dir), models).raise_on_failure()
     return star_schema.measure_models(warehouse)
 
 
 def run_data_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Run the 34 checks over the models of the input tables."""
+    """Run the 34 checks over a warehouse's stored models, or those of the input tables."""
     report = Warehouse.at(spark, output_dir).audit("data_checks")
-    return _report(run_checks(input_models(spark, data_dir), report), strict)
+    return run_checks(input_models(spark, data_dir), report).checked_report(strict)
 
 
 def dim_driver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -237,8 +271,8 @@ def dim_date(
     max_days: int | None = star_schema.CALENDAR_DAYS,
 ) -> DataFrame:
     """Build the calendar from the span of delivery days, at most `max_days` long."""
-    days = star_schema.calendar(input_models(spark, data_dir)("stg_deliveries"), max_days)
-    return _model(spark, output_dir, "dim_date").store(days)
+    view = model_views(folder_source(spark, data_dir), star_schema.with_calendar(max_days))
+    return _model(spark, output_dir, "dim_date").store(view("dim_date"))
 
 
 def fact_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -255,16 +289,14 @@ def fact_delivery_event(
 
 def daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the daily mart and report it in day order."""
-    mart = _build_model(spark, data_dir, output_dir, "daily_metrics")
-    return mart.orderBy(F.col("delivery_day").asc_nulls_last())
+    return marts.by_day(_build_model(spark, data_dir, output_dir, "daily_metrics"))
 
 
 def zone_delay_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the zone mart and report it with the highest late rate first."""
-    mart = _build_model(spark, data_dir, output_dir, "zone_delay_summary")
-    return mart.orderBy(F.col("late_delivery_rate_pct").desc_nulls_first())
+    return marts.by_late_rate(_build_model(spark, data_dir, output_dir, "zone_delay_summary"))
 
 
 def incremental_daily_metrics(
@@ -272,20 +304,18 @@ def incremental_daily_metrics(
 ) -> DataFrame:
     """Load the delivery records and refresh only the days of the daily mart that they touch.
 
-    A mart that is absent, or has missed an earlier load, is first built in full.
+    A mart that is absent, or has missed an earlier load, is first brought up to date.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     deliveries, mart = warehouse.staging(DELIVERIES), warehouse.model("daily_metrics_incremental")
 
     def set_up() -> None:
         _import_history(inputs, warehouse, [DELIVERIES])
-        if not marts.is_current(mart, deliveries):
-            marts.rebuild_daily_metrics(mart, deliveries)
+        marts.refresh_daily_metrics(mart, deliveries)
 
     together(spark, set_up, lambda: _transform_fact(inputs, warehouse, DELIVERIES, dates))
     load(warehouse, dates, [DELIVERIES.dataset]).raise_on_failure()
-    loaded = on_dates(warehouse.processed(DELIVERIES).read(), dates)
-    return marts.refresh_daily_metrics(mart, deliveries, loaded)
+    return marts.refresh_daily_metrics(mart, deliveries)
 
 
 def backfill_run_dates(
@@ -309,21 +339,37 @@ def daily_run_end_to_end(
     dates: Dates = None,
     strict: bool = False,
     take_over: bool = False,
+    max_days: int | None = star_schema.CALENDAR_DAYS,
 ) -> DataFrame:
     """Run every step from fetched pages to data checks, and return the rebuilt daily mart.
 
     An unfinished run of the same dates is resumed; `take_over` does so even if it was killed while
     it held the warehouse's lock.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
-    _import_history(inputs, warehouse, ENTITIES)
+    warehouse = Warehouse.at(spark, output_dir)
     lease = dt.timedelta(0) if take_over else DEFAULT_LEASE
-    outcome = run_daily(warehouse, responses=inputs.table("source_pages"), dates=dates, lease=lease)
+    outcome = _run_pages(data_dir, warehouse, dates=dates, lease=lease, max_days=max_days)
     if strict:
         outcome.raise_on_failure()
     return warehouse.model("daily_metrics").read()
 
 
+def daily_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Dates = None,
+    strict: bool = False,
+    max_days: int | None = star_schema.CALENDAR_DAYS,
+) -> DataFrame:
+    """Do the daily run, and return the status, row count and error of each item of each step."""
+    outcome = _run_pages(data_dir, Warehouse.at(spark, output_dir), dates=dates, max_days=max_days)
+    items = outcome.items()
+    if strict:
+        outcome.raise_on_failure()
+    return items
+
+
 def daily_run_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -341,8 +387,26 @@ def daily_run_restart(
     return _with_event_count(shown, events, ["delivery_id"])
 
 
-def _report(outcome: Outcome, strict: bool) -> DataFrame:
-    return (outcome.raise_on_failure() if strict else outcome).report
+def _run_pages(data_dir: str, warehouse: Warehouse, **options: object) -> RunOutcome:
+    inputs = Inputs(warehouse.spark, data_dir)
+    _import_history(inputs, warehouse, ENTITIES)
+    return run_daily(warehouse, responses=inputs.table("source_pages"), **options)
+
+
+def _load_records(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    dates: Dates = None,
+    datasets: Collection[str] | None = None,
+) -> Outcome:
+    batch = Batch.of_tables(inputs)
+    dates = run_dates(*batch.records.values()) if dates is None else dates
+    together(
+        inputs.spark,
+        lambda: _import_history(inputs, warehouse, FACTS),
+        lambda: transform_tables(batch, warehouse, select_entities(datasets), dates),
+    )
+    return load(warehouse, dates, datasets)
 
 
 def _landings(
@@ -378,7 +442,7 @@ def _model(spark: SparkSession, output_dir: str | None, name: str) -> Table:
 def _build_model(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str
 ) -> DataFrame:
-    return _model(spark, output_dir, name).store(input_models(spark, data_dir)(name))
+    return _model(spark, output_dir, name).store(model_views(folder_source(spark, data_dir))(name))
 
 
 def _with_event_count(deliveries: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,35 +1,49 @@
-"""The load: merge processed batches into the five warehouse tables."""
+"""The load: merge processed batches into the five warehouse tables, and take them out again."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from waybill.operators.frames import Dates, conform, literal_rows, on_dates, union_all
-from waybill.operators.upsert import RepeatedKeyError, upsert
+from waybill.operators.dedup import all_present, latest_per_key
+from waybill.operators.frames import Dates, conform, literal_rows, union_all
+from waybill.operators.joins import matching
+from waybill.operators.upsert import upsert
 from waybill.plans.concurrency import side_by_side, together
 from waybill.plans.outcome import Outcome, log
-from waybill.schemas import DEPOT_RUN, RUN_DATE, TEXT, Entity, select_entities
+from waybill.schemas import DEPOT_RUN, ENTITIES, RUN_DATE, TEXT, Entity, select_entities
+from waybill.sources.folders import materialize, scratch_folder
+from waybill.sources.processed_zone import Dataset
 from waybill.sources.warehouse import Warehouse
 
 # Of several runs that send the same key, the latest date wins, then the greatest depot.
 _PRECEDENCE = [RUN_DATE, "depot_id"]
 
+# The mark under which a table notes the run dates that are merged into it.
+_LOADED = "loaded_dates"
 
-@dataclass(frozen=True)
+_GRID = f"""{RUN_DATE} date, dataset string, status string, loaded bigint, nulls bigint,
+    error string, added bigint"""
+
+
+@dataclass
 class _Merge:
-    """One dataset's batches, their sizes by date, and its table as it was before them."""
+    """One dataset's table as it was, the batches merged into it, and each date's size or error."""
 
     entity: Entity
-    batches: DataFrame
-    sizes: Mapping[dt.date, int]
     before: DataFrame
+    batches: DataFrame
+    sizes: dict[dt.date, Row] = field(default_factory=dict)
+    errors: dict[dt.date, str] = field(default_factory=dict)
 
 
 def import_tables(
@@ -50,114 +64,202 @@ def load(
     dates: Dates = None,
     datasets: Collection[str] | None = None,
     keep_newer: bool = False,
+    runs: DataFrame | None = None,
+    zone: str | None = None,
 ) -> Outcome:
     """Upsert the processed batches of the dates into their tables, creating those if absent.
 
-    All dates of a dataset are merged in one pass, with the result of merging them in date order.
-    A dataset that fails keeps its table and does not stop the others. The report has a row per
-    date and dataset, with status MERGED, SKIPPED (nothing to load) or FAILED.
+    A batch is Parquet from any writer. Its columns are matched by name in any case, and missing or
+    unreadable values become null. All dates of a dataset are merged in one pass, with the result of
+    merging them in date order. A batch that repeats a key or cannot be read loads nothing and stops
+    no other. The report has a row per date and dataset: MERGED, SKIPPED (no rows) or FAILED.
 
     Args:
         keep_newer: leave a stored row alone if a later run date wrote it. By default the batch
             always wins, so loading an old date again brings its values back.
+        runs: load only the rows of these depots and dates.
+        zone: the folder of the datasets; by default the warehouse's own processed zone.
     """
-    jobs = side_by_side(
-        warehouse.spark,
-        select_entities(datasets),
-        lambda entity: _merge(warehouse, entity, dates, keep_newer),
-    )
-    failed = [entity for entity, job in jobs.items() if job.exception()]
-    for entity in failed:
-        log.error("%s: load failed", entity.dataset, exc_info=jobs[entity].exception())
-    merges = [job.result() for entity, job in jobs.items() if entity not in failed]
 
+    def merge(entity: Entity) -> _Merge:
+        return _merge(warehouse, warehouse.processed(entity, zone), dates, runs, keep_newer)
+
+    jobs = side_by_side(warehouse.spark, select_entities(datasets), merge)
+    merges = [job.result() for job in jobs.values()]
     if dates is None:
-        dates = {day for merge in merges for day in merge.sizes}
-    for merge in merges:
-        skipped = sorted(str(day) for day in dates if day not in merge.sizes)
-        if skipped or not merge.sizes:
-            log.warning("%s: nothing to load for %s", merge.entity.dataset, skipped or "any date")
-    counts = {merge.entity.dataset: sum(merge.sizes.values()) for merge in merges}
-    summary = partial(_summary, warehouse.spark, merges, failed, dates)
-    return Outcome("load", summary, counts, len(failed))
+        dates = {day for entity in jobs for day, _ in warehouse.processed(entity, zone).folders()}
+    for each in merges:
+        for day, error in each.errors.items():
+            log.error("%s: load of %s failed: %s", each.entity.dataset, day, error)
+        skipped = sorted(map(str, set(dates) - each.sizes.keys() - each.errors.keys()))
+        if skipped or not dates:
+            log.warning("%s: nothing to load for %s", each.entity.dataset, skipped or "any date")
+    counts = {m.entity.dataset: sum(size.rows for size in m.sizes.values()) for m in merges}
+    summary = partial(_summary, warehouse.spark, merges, set(dates))
+    return Outcome("load", summary, counts, sum(len(each.errors) for each in merges))
+
+
+def withdraw(
+    warehouse: Warehouse, day: dt.date, history: Callable[[Entity], DataFrame | None]
+) -> DataFrame:
+    """Correct the five tables so that they equal a load of all their dates but `day`.
+
+    A key that the day wrote last gets its row from the latest other loaded batch, else from the
+    `history` that the table started with, else it is deleted. Returns each key of the day's batches
+    with its `action`: KEPT, RESTORED or DELETED. The batches stay, and can be loaded again.
+    """
+
+    def correct(entity: Entity) -> DataFrame:
+        table = warehouse.staging(entity).create_if_absent(entity.staging_schema)
+        dataset, key = warehouse.processed(entity), entity.key
+        others = sorted(set(table.version().marks.get(_LOADED, ())) - {str(day)})
+        versions = _read_batches(dataset, set(map(dt.date.fromisoformat, others)))
+        if (initial := history(entity)) is not None:
+            versions = versions.unionByName(initial, allowMissingColumns=True)
+        with scratch_folder(warehouse.spark) as scratch:
+            written = table.read().where(F.col(RUN_DATE) == day).select(key, RUN_DATE).distinct()
+            written = materialize(written, scratch)
+            earlier = versions.join(written.select(key), key, "left_semi")
+            restored = latest_per_key(earlier, [key], _PRECEDENCE).drop("depot_id")
+            table.replace(written, restored, {_LOADED: others})
+
+        keys = _read_batches(dataset, {day}).where(all_present([key])).select(key).distinct()
+        action = (
+            F.when(F.col("stored").isNull(), "DELETED")
+            .when(F.col(RUN_DATE) > day, "KEPT")
+            .otherwise("RESTORED")
+        )
+        return keys.join(table.find(keys).withColumn("stored", F.lit(True)), key, "left").select(
+            F.lit(entity.dataset).alias("dataset"),
+            F.col(key).alias("record_id"),
+            action.alias("action"),
+            F.col(RUN_DATE).alias("source_date"),
+            F.expr(entity.status or "string(null)").alias("stored_status"),
+        )
 
+    jobs = side_by_side(warehouse.spark, ENTITIES, correct)
+    return union_all(job.result() for job in jobs.values())
 
-def _merge(warehouse: Warehouse, entity: Entity, dates: Dates, keep_newer: bool) -> _Merge:
+
+def _merge(
+    warehouse: Warehouse, dataset: Dataset, dates: Dates, runs: DataFrame | None, keep_newer: bool
+) -> _Merge:
+    entity = dataset.entity
     table = warehouse.staging(entity).create_if_absent(entity.staging_schema)
-    before, processed = table.read(), warehouse.processed(entity)
-    if not processed.exists():
-        return _Merge(entity, before.where(F.lit(False)), {}, before)
+    merge = _Merge(entity, table.read(), _read_batches(dataset, set()))
+    due = [sorted({day for day, _ in dataset.folders() if dates is None or day in dates})]
+    while days := due and due.pop():
+        try:
+            batches = _read_batches(dataset, set(days))
+            batches = batches if runs is None else matching(batches, runs)
+            merge.sizes |= {size[RUN_DATE]: size for size in _batch_sizes(batches, entity)}
+            merge.batches = merge.batches.unionByName(batches)
+        except (PySparkException, Py4JJavaError) as error:
+            # Halving finds the dates whose files cannot be read.
+            if len(days) > 1:
+                due += [days[: len(days) // 2], days[len(days) // 2 :]]
+            else:
+                merge.errors[days[0]] = _reason(error)
 
-    columns = StructType([*entity.staging_schema, StructField("depot_id", TEXT)])
-    batches = on_dates(conform(processed.read(), columns), dates)
-    sizes = _batch_sizes(batches, entity)
-    if sizes:
-        recency = RUN_DATE if keep_newer else None
-        upsert(table, batches, [entity.key], precedence=_PRECEDENCE, recency=recency)
-    return _Merge(entity, batches, sizes, before)
+    for day, size in list(merge.sizes.items()):
+        if size.repeated is not None:
+            merge.errors[day] = f"the batch repeats {entity.key} {merge.sizes.pop(day).repeated!r}"
+    if merge.sizes:
+        loaded = sorted({*table.version().marks.get(_LOADED, ()), *map(str, merge.sizes)})
+        options = {"recency": RUN_DATE if keep_newer else None, "marks": {_LOADED: loaded}}
+        try:
+            upsert(table, _accepted(merge), [entity.key], precedence=_PRECEDENCE, **options)
+        except Exception as error:
+            log.exception("%s: merge failed", entity.dataset)
+            merge.errors |= dict.fromkeys(merge.sizes, _reason(error))
+            merge.sizes = {}
+    return merge
 
 
-def _batch_sizes(batches: DataFrame, entity: Entity) -> dict[dt.date, int]:
-    """The number of rows per date. Refuses batches in which one run holds a key twice."""
-    per_date = (
+def _accepted(merge: _Merge) -> DataFrame:
+    return merge.batches.where(F.col(RUN_DATE).cast("string").isin(list(map(str, merge.sizes))))
+
+
+def _reason(error: Exception) -> str:
+    cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+    return f"{type(error).__name__}: {cause}".splitlines()[0]
+
+
+def _read_batches(dataset: Dataset, dates: set[dt.date]) -> DataFrame:
+    """The batches of the dates in the table's columns. Those with equal schemas share one scan."""
+    spark, target = dataset.spark, [*dataset.entity.schema, StructField("depot_id", TEXT)]
+    paths = [path for day, path in dataset.folders() if day in dates]
+    by_schema = defaultdict(list)
+    for path, job in side_by_side(spark, paths, lambda at: spark.read.parquet(at).schema).items():
+        by_schema[job.result()].append(path)
+
+    folder_date = F.regexp_extract("_metadata.file_path", r"=([^/]+)/[^/]+$", 1).cast("date")
+    scans = [spark.read.schema(schema).parquet(*paths) for schema, paths in by_schema.items()]
+    dated = [scan.withColumn("_date", folder_date) for scan in scans]
+    none = spark.read.schema("_date date").parquet().limit(0)
+    typed = (conform(rows, StructType(target), keep=["_date"]) for rows in dated or [none])
+    return union_all(typed).withColumnRenamed("_date", RUN_DATE)
+
+
+def _batch_sizes(batches: DataFrame, entity: Entity) -> list[Row]:
+    """Per date: its `rows`, their `nulls`, and a key that is `repeated` within one run, if any."""
+    nulls = sum(F.col(column).isNull().cast("int") for column in entity.columns)
+    return (
         batches.groupBy(*DEPOT_RUN, entity.key)
-        .count()
+        .agg(F.count("*").alias("rows"), F.sum(nulls).alias("nulls"))
         .groupBy(RUN_DATE)
-        .agg(F.sum("count"), F.min(F.when(F.col("count") > 1, F.col(entity.key))))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("nulls").alias("nulls"),
+            F.min(F.when(F.col("rows") > 1, F.col(entity.key))).alias("repeated"),
+        )
         .collect()
     )
-    for day, _, repeated in per_date:
-        if repeated is not None:
-            raise RepeatedKeyError(f"{entity.dataset} of {day} repeats {entity.key} {repeated!r}")
-    return {day: size for day, size, _ in per_date}
 
 
-def _summary(
-    spark: SparkSession, merges: list[_Merge], failed: list[Entity], dates: Collection[dt.date]
-) -> DataFrame:
+def _summary(spark: SparkSession, merges: list[_Merge], dates: set[dt.date]) -> DataFrame:
     """Inserts, updates and table sizes date by date, worked out only if the report is read."""
-    grid = [
-        [day, merge.entity.dataset, "MERGED" if size else "SKIPPED", size, 0]
-        for merge in merges
-        for day in set(dates)
-        for size in [merge.sizes.get(day, 0)]
-    ]
-    grid += [[day, entity.dataset, "FAILED", None, None] for entity in failed for day in set(dates)]
-    columns = f"{RUN_DATE} date, dataset string, status string, loaded bigint, added bigint"
+
+    def entry(merge: _Merge, day: dt.date) -> list:
+        if size := merge.sizes.get(day):
+            return ["MERGED", size.rows, size.nulls, None]
+        return ["FAILED" if day in merge.errors else "SKIPPED", 0, 0, merge.errors.get(day)]
+
+    grid = [[day, m.entity.dataset, *entry(m, day), 0] for m in merges for day in dates]
     per_date = (
-        union_all([literal_rows(spark, grid, columns), *map(_added_keys, merges)])
+        literal_rows(spark, grid, _GRID)
+        .unionByName(union_all(map(_added_keys, merges)), allowMissingColumns=True)
         .groupBy(RUN_DATE, "dataset")
         .agg(
             F.max("status").alias("status"),
             F.sum("loaded").alias("rows_loaded"),
+            F.sum("nulls").alias("null_values"),
             F.sum("added").alias("rows_inserted"),
+            F.max("error").alias("error"),
         )
     )
     so_far = Window.partitionBy("dataset").orderBy(F.col(RUN_DATE).asc_nulls_first())
     return per_date.select(
-        "*",
+        *per_date.columns[:-1],
         (F.col("rows_loaded") - F.col("rows_inserted")).alias("rows_updated"),
         F.sum("rows_inserted").over(so_far).alias("table_rows"),
+        "error",
     ).where(F.col(RUN_DATE).isNotNull())
 
 
 def _added_keys(merge: _Merge) -> DataFrame:
     """How many rows each date added to the table; those it held before count under a null date."""
-    key = merge.entity.key
-    new = merge.batches.join(merge.before, key, "left_anti")
+    key, batches = merge.entity.key, _accepted(merge)
+    new = batches.join(merge.before, key, "left_anti")
     arrivals = union_all(
         [
             merge.before.select(F.lit(None).cast("date").alias(RUN_DATE)),
-            merge.batches.where(F.col(key).isNull()).select(RUN_DATE),
+            batches.where(F.col(key).isNull()).select(RUN_DATE),
             new.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.min(RUN_DATE).alias(RUN_DATE))
             .select(RUN_DATE),
         ]
     )
-    return arrivals.groupBy(RUN_DATE).agg(
-        F.lit(merge.entity.dataset).alias("dataset"),
-        F.lit(None).cast("string").alias("status"),
-        F.lit(0).alias("loaded"),
-        F.count("*").alias("added"),
-    )
+    dataset = F.lit(merge.entity.dataset).alias("dataset")
+    return arrivals.groupBy(RUN_DATE).agg(dataset, F.count("*").alias("added"))

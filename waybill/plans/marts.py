@@ -11,16 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import percent, two_decimals, with_measures
-from waybill.functions.times import day_of
 from waybill.operators.frames import literal_rows
-from waybill.operators.joins import matching, within_span
-from waybill.schemas import TIME
-from waybill.sources.table import Table
+from waybill.sources.table import NO_DAY, Table
 
 _AVERAGED = ("delivery_duration_minutes", "delay_minutes", "delivery_attempts", "distance_km")
 
-# The mark under which the daily mart notes the version of the delivery table it reflects.
-_SOURCE_VERSION = "deliveries_version"
+# The mark under which the daily mart notes the folders of the delivery table that it has counted.
+_COUNTED = "counted_folders"
 
 
 def outcome_counts() -> list[Column]:
@@ -83,57 +80,26 @@ def zone_delay_summary(facts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def is_current(mart: Table, deliveries: Table) -> bool:
-    """Whether the daily mart exists and reflects the delivery table as it is now."""
-    return mart.version().marks.get(_SOURCE_VERSION) == deliveries.version().number
+def by_day(daily: DataFrame) -> DataFrame:
+    """The daily mart in the order in which it is reported."""
+    return daily.orderBy(F.asc_nulls_last("delivery_day"))
 
 
-def rebuild_daily_metrics(mart: Table, deliveries: Table) -> None:
-    """Compute the whole daily mart from the delivery table, as the base for later refreshes."""
-    version = deliveries.version().number
-    rows = daily_metrics(with_measures(deliveries.read(version)))
-    mart.overwrite(rows, {_SOURCE_VERSION: version})
+def by_late_rate(zones: DataFrame) -> DataFrame:
+    """The zone mart in the order in which it is reported."""
+    return zones.orderBy(F.desc_nulls_first("late_delivery_rate_pct"))
 
 
-def refresh_daily_metrics(mart: Table, deliveries: Table, loaded: DataFrame) -> DataFrame:
-    """Recompute only the days touched by the deliveries `loaded` since the mart was last built.
+def refresh_daily_metrics(mart: Table, deliveries: Table) -> DataFrame:
+    """Recompute the days of the delivery table that were written since the mart last counted them.
 
-    A delivery touches the day it is on now and the day it was on when the mart counted it. The
-    latter is read from that version of the table, so a refresh that failed can simply be run
-    again. A day left without deliveries disappears. Returns the mart, with a `refreshed` flag.
+    No other day is read. A refresh that failed or was missed is made up for by the next, and a day
+    left without deliveries disappears. Returns the mart, with a `refreshed` flag.
     """
-    counted_version = mart.version().marks.get(_SOURCE_VERSION)
-    if counted_version is None:
-        raise ValueError(f"{mart.path} must be built by rebuild_daily_metrics before a refresh")
-    version = deliveries.version().number
-    current = deliveries.read(version)
-    ids, both = loaded.select("delivery_id"), current.unionByName(deliveries.read(counted_version))
-    touched = matching(within_span(both, ids), ids).select(_pickup_day_number()).distinct()
-    days = [number for number, in touched.collect()]
-
-    numbers = literal_rows(mart.spark, zip(days), "number int")
-    keys = numbers.select(F.date_from_unix_date("number").alias("delivery_day"))
-    rows = daily_metrics(with_measures(current.where(_picked_up_on(days))))
-    mart.replace(keys, rows, {_SOURCE_VERSION: version})
-    return mart.read().withColumn("refreshed", _is_among(F.unix_date("delivery_day"), days))
-
-
-def _pickup_day_number() -> Column:
-    """Days travel as numbers, because PySpark cannot make a literal of a date like 0001-01-01."""
-    return F.unix_date(day_of("scheduled_pickup_time"))
-
-
-def _is_among(day: Column, days: list[int | None]) -> Column:
-    """Whether the day is one of `days`; null is a day of its own."""
-    dated = [each for each in days if each is not None]
-    return F.when(day.isNull(), None in days).otherwise(day.isin(dated))
-
-
-def _picked_up_on(days: list[int | None]) -> Column:
-    """The range on the time itself lets Parquet skip the files of earlier and later loads."""
-    time, dated = F.col("scheduled_pickup_time"), [day for day in days if day is not None]
-    wanted = _is_among(_pickup_day_number(), days)
-    if not dated:
-        return wanted
-    start, end = (F.date_from_unix_date(F.lit(day)) for day in (min(dated), max(dated) + 1))
-    return wanted & (time.isNull() | ((time >= start.cast(TIME)) & (time < end.cast(TIME))))
+    counted, current = mart.version().marks.get(_COUNTED, {}), deliveries.version().folders
+    days = {day for day in {*counted, *current} if counted.get(day) != current.get(day)}
+    names = literal_rows(mart.spark, zip(days), "name string")
+    keys = names.select(F.col("name").try_cast("date").alias("delivery_day"))
+    mart.replace(keys, daily_metrics(with_measures(deliveries.read(days))), {_COUNTED: current})
+    name = F.coalesce(F.col("delivery_day").cast("string"), F.lit(NO_DAY))
+    return mart.read().withColumn("refreshed", name.isin(days))

@@ -52,6 +52,10 @@ class Outcome:
             raise StepFailedError(f"{self.step}: {self.failures} failed")
         return self
 
+    def checked_report(self, strict: bool) -> DataFrame:
+        """The report; if `strict`, only provided that nothing failed."""
+        return (self.raise_on_failure() if strict else self).report
+
 
 def store_report(
     step: str, table: Table, report: DataFrame, failed: Column, **counts: Column

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,22 +166,37 @@ MODELS = (
 MODEL_BY_NAME = {model.name: model for model in MODELS}
 
 
-def model_views(source: Source) -> Callable[[str], DataFrame]:
+def with_calendar(max_days: int | None) -> list[Model]:
+    """The models with a calendar of at most `max_days`, or of all days for None."""
+    build = partial(calendar, max_days=max_days)
+    return [replace(model, build=build) if model.name == "dim_date" else model for model in MODELS]
+
+
+def model_views(source: Source, models: Sequence[Model] = MODELS) -> Callable[[str], DataFrame]:
     """Gives any model by name as a plan over the source, without writing anything."""
+    by_name = {model.name: model for model in models}
 
     @cache
     def view(name: str) -> DataFrame:
-        return MODEL_BY_NAME[name].rows(source, view)
+        return by_name[name].rows(source, view)
 
     return view
 
 
-def input_models(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
-    """`model_views` over the tables of a data folder, or of a warehouse that has been loaded."""
+def folder_source(spark: SparkSession, data_dir: str) -> Source:
+    """The tables of a data folder, or of a warehouse that has been loaded."""
     warehouse = Warehouse.at(spark, data_dir)
     if warehouse.staging(DELIVERIES).exists():
-        return model_views(staging_source(warehouse))
-    return model_views(input_source(Inputs(spark, data_dir)))
+        return staging_source(warehouse)
+    return input_source(Inputs(spark, data_dir))
+
+
+def input_models(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
+    """The models that a warehouse has stored; where none were built, plans over the tables."""
+    warehouse = Warehouse.at(spark, data_dir)
+    if warehouse.model("stg_deliveries").exists():
+        return stored_models(warehouse)
+    return model_views(folder_source(spark, data_dir))
 
 
 def stored_models(warehouse: Warehouse) -> Callable[[str], DataFrame]:
@@ -218,11 +233,19 @@ def rebuild_models(
             else:
                 status[model.name], sizes[model.name] = "BUILT", job.result()
 
+    if {"dim_date", "daily_metrics"} <= sizes.keys():
+        _warn_of_days_cut(rebuilt("dim_date"), rebuilt("daily_metrics"))
     rows = [[m.name, status.get(m.name, "SKIPPED"), sizes.get(m.name)] for m in models]
     report = partial(literal_rows, warehouse.spark, rows, _REPORT_SCHEMA)
     return Outcome("build_models", report, sizes, failures=len(models) - len(sizes))
 
 
+def _warn_of_days_cut(days: DataFrame, daily: DataFrame) -> None:
+    beyond = daily.where(F.col("delivery_day") > days.agg(F.max("date_day")).scalar())
+    if cut := [count for count, in beyond.select("total_deliveries").collect()]:
+        log.warning("dim_date: %d deliveries on %d days lie after its end", sum(cut), len(cut))
+
+
 def measure_models(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> DataFrame:
     """The number of rows and of distinct non-null keys in each model's stored table."""
     stored = stored_models(warehouse)

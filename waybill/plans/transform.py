@@ -31,8 +31,9 @@ from waybill.schemas import (
     RUN_DATE,
     Entity,
 )
+from waybill.sources.folders import scratch_folder
 from waybill.sources.inputs import Inputs
-from waybill.sources.raw_zone import only_files, record_position, unpack, unpack_by_name
+from waybill.sources.raw_zone import only_files, unpack_all
 from waybill.sources.warehouse import Warehouse
 
 NULL_KEY = "NULL_KEY"
@@ -64,19 +65,16 @@ class Batch:
         return cls({entity: inputs.records(entity) for entity in entities}, [RUN_DATE])
 
     @classmethod
-    def of_files(cls, files: DataFrame) -> Batch:
-        """Envelopes, one per path; of two records in a file the later listed is the newer.
+    def of_unpacked(cls, records: DataFrame, folder: str) -> Batch:
+        """The rows of `unpack_all` with a `record_seq`, first written by entity to a folder."""
+        records.write.parquet(folder, partitionBy="entity")
+        stored = records.sparkSession.read.schema(records.schema).parquet(folder)
 
-        Sources are known to vary the case of their lists' attribute names, so those are matched
-        in any case rather than loaded as nulls.
-        """
-        position = F.struct(*record_position(files)).alias("record_seq")
-
-        def records(entity: Entity) -> DataFrame:
-            read = partial(unpack_by_name, exact=[entity.key]) if entity in DIMENSIONS else unpack
-            return read(files, entity).select(position, *DEPOT_RUN, *entity.columns)
+        def own(entity: Entity) -> DataFrame:
+            rows = stored.where(F.col("entity") == entity.name)
+            return rows.select("record_seq", *DEPOT_RUN, *entity.columns)
 
-        return cls({entity: records(entity) for entity in ENTITIES}, DEPOT_RUN)
+        return cls({entity: own(entity) for entity in ENTITIES}, DEPOT_RUN)
 
     def on_dates(self, dates: Dates) -> Batch:
         """The part of the batch that belongs to the given run dates; all of it for None."""
@@ -117,7 +115,15 @@ class Batch:
             newest = latest_with_count(received, identity, ["record_seq"], "copies")
         else:
             newest = latest_per_key(received, identity, ["record_seq"])
-        return self.with_reasons(newest.drop("unkeyed"), entity)
+        newest = newest.drop("unkeyed")
+        if len(FOREIGN_KEYS.get(entity, ())) < 2:
+            return self.with_reasons(newest, entity)
+
+        # Only the ids pass through a join per reference. Whole rows meet just the few faulty ones.
+        judged = self.with_reasons(self.ids_only().records[entity], entity).where(~is_faultless())
+        record = [*self.run, "record_seq"]
+        flagged = newest.join(judged.select(*record, "reasons").distinct(), record, "left")
+        return flagged.select(*newest.columns, F.coalesce("reasons", F.array()).alias("reasons"))
 
     def processed(self, entity: Entity) -> DataFrame:
         """The records that the transform keeps, cleaned, with their run columns."""
@@ -188,8 +194,31 @@ def transform_files(
     """
     passed = gate_report.where("run_passed")
     runs = (gate_report if withdraw_failed else passed).select(*DEPOT_RUN)
-    batch = Batch.of_files(only_files(landings, passed))
-    return _transform(batch, runs, run_dates(runs), warehouse, entities)
+    records = only_files(unpack_all(landings), passed).withColumnRenamed("record_no", "record_seq")
+    return _transform_unpacked(records, runs, warehouse, entities)
+
+
+def transform_pages(
+    pages: DataFrame, used: DataFrame, gate_report: DataFrame, warehouse: Warehouse
+) -> Outcome:
+    """`transform_files` for runs whose envelopes were made of the `used` ones of these pages.
+
+    An envelope would be parsed by one task, but its pages are spread over many.
+    """
+    runs = gate_report.where("run_passed").select(*DEPOT_RUN)
+    chosen = lookup(used, runs, DEPOT_RUN, "left_semi").select("response_id")
+    records = unpack_all(pages.select("response_id", *DEPOT_RUN, "entity", "page", "body"), "items")
+    position = F.shiftleft(F.col("page").cast("bigint"), 32) + F.col("record_no")
+    records = records.join(chosen, "response_id", "left_semi").withColumn("record_seq", position)
+    return _transform_unpacked(records, runs, warehouse, ENTITIES)
+
+
+def _transform_unpacked(
+    records: DataFrame, runs: DataFrame, warehouse: Warehouse, entities: Collection[Entity]
+) -> Outcome:
+    with scratch_folder(warehouse.spark) as scratch:
+        batch = Batch.of_unpacked(records, scratch)
+        return _transform(batch, runs, run_dates(runs), warehouse, entities)
 
 
 def with_stored_counts(
@@ -197,8 +226,7 @@ def with_stored_counts(
 ) -> DataFrame:
     """Add to each depot's run the numbers of processed deliveries and events it has stored now."""
     for entity, name in ((DELIVERIES, deliveries_as), (EVENTS, events_as)):
-        table = warehouse.processed(entity)
-        stored = table.read() if table.exists() else runs.limit(0)
+        stored = warehouse.processed(entity).read()
         counts = stored.groupBy(*DEPOT_RUN).agg(F.count("*").alias(name))
         runs = runs.join(counts, DEPOT_RUN, "left").fillna(0, name)
     return runs
@@ -223,7 +251,7 @@ def _transform(
         kept = screened.observe(account, *row_account()).where(is_faultless())
         rows = clean(kept, entity, DEPOT_RUN)
         rows = with_measures(rows) if entity is DELIVERIES else rows
-        warehouse.processed(entity).replace(runs, rows)
+        warehouse.processed(entity).replace(runs, dates, rows)
         return account.get
 
     accounts = {}

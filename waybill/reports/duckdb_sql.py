@@ -1,6 +1,7 @@
 """What the jobs of this package return, stated independently in DuckDB's SQL for the tests."""
 
 from waybill.plans.duckdb_sql import (
+    DAILY_METRICS,
     LATE_RATE,
     MEAN_ATTEMPTS,
     MEAN_DELAY,
@@ -9,6 +10,7 @@ from waybill.plans.duckdb_sql import (
     MILLIMETRES,
     MODELS,
     OUTCOME_COUNTS,
+    ZONE_DELAY_SUMMARY,
     hundredths,
 )
 
@@ -56,3 +58,25 @@ select event_type, status, count(*) as event_count from staged_events group by a
 DUPLICATE_DELIVERY_KEYS = """
 select delivery_id, count(*) as row_count from staged_deliveries
 group by all having row_count > 1"""
+
+# Per report: its statement, the records that a row stands for, and whether it counts late ones.
+_PUBLISHED = {
+    "daily_metrics": (DAILY_METRICS, "total_deliveries", True),
+    "late_trend_by_day": (LATE_TREND_BY_DAY, "total_deliveries", True),
+    "zone_delay_summary": (ZONE_DELAY_SUMMARY, "total_deliveries", True),
+    "driver_performance": (DRIVER_PERFORMANCE, "total_deliveries", True),
+    "vehicle_workload": (VEHICLE_WORKLOAD, "total_deliveries", True),
+    "failed_delivery_investigation": (FAILED_DELIVERY_INVESTIGATION, "1", False),
+    "distance_bucket_performance": (DISTANCE_BUCKET_PERFORMANCE, "total_deliveries", False),
+    "event_counts_by_type": (EVENT_COUNTS_BY_TYPE, "event_count", False),
+    "peak_delivery_hours": (PEAK_DELIVERY_HOURS, "total_deliveries", False),
+    "duplicate_delivery_keys": (DUPLICATE_DELIVERY_KEYS, "row_count", False),
+}
+
+PUBLISH_REPORTS = " union all ".join(
+    f"""select '{name}' as report, count(*) as report_rows,
+        coalesce(sum({records}), 0)::bigint as records_covered,
+        {"coalesce(sum(late_deliveries), 0)" if counts_late else "null"}::bigint as late_covered
+    from ({statement})"""
+    for name, (statement, records, counts_late) in _PUBLISHED.items()
+)

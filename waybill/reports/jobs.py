@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.plans.star_schema import input_models
+from waybill import upkeep
+from waybill.plans.star_schema import folder_source, input_models, rebuild_models
 from waybill.reports import operations
+from waybill.sources.warehouse import Warehouse
 
 
 def driver_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,10 @@ def peak_delivery_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_delivery_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivery ids that are stored more than once."""
     return operations.duplicate_keys(input_models(spark, data_dir)("stg_deliveries"), "delivery_id")
+
+
+def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the models, write all ten reports from them, and measure each."""
+    warehouse = Warehouse.at(spark, output_dir)
+    rebuild_models(warehouse, folder_source(spark, data_dir)).raise_on_failure()
+    return upkeep.publish_stored_reports(spark, warehouse.root)

@@ -35,6 +35,7 @@ class Entity:
         schema: its fields, with the types they have in the warehouse.
         status: the field that holds a delivery status, if any.
         parent_key: a second id without which a record is unusable, if any.
+        time: the field that says when the record's subject happened, if any.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Entity:
     schema: T.StructType
     status: str | None = None
     parent_key: str | None = None
+    time: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -85,6 +87,7 @@ DELIVERIES = Entity(
     dataset="fact_delivery",
     key="delivery_id",
     status="delivery_status",
+    time="scheduled_pickup_time",
     schema=schema_of(
         delivery_id=TEXT,
         driver_id=TEXT,
@@ -106,6 +109,7 @@ EVENTS = Entity(
     key="event_id",
     status="status",
     parent_key="delivery_id",
+    time="event_timestamp",
     schema=schema_of(
         event_id=TEXT,
         delivery_id=TEXT,

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table has a folder per day; by default each of them is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # A daily run generates several hundred classes, many of which its later steps use again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Java's own case mappings do the same, without building tables for seconds in each executor.

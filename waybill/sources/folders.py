@@ -29,6 +29,11 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match the glob pattern, such as those of a table's days."""
+        matches = self._files.globStatus(self._new_path(self._path, pattern))
+        return [match.getPath().getName() for match in matches or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches the glob pattern."""
         matches = self._files.globStatus(self._new_path(self._path, pattern))

@@ -1,7 +1,7 @@
-"""Writing and reading, inside tasks, the text files that the rows of a DataFrame name.
+"""Writing, listing and reading, inside tasks, the files that the rows of a DataFrame name.
 
-Spark's own writers cannot choose a file's name, and its readers list every file in one process
-before they start, which is slow for millions of small ones.
+Spark's own writers cannot choose a file's name. Its readers list every file in one process before
+they start, and pass over names that begin with `_` or `.`.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -29,61 +30,86 @@ _BATCH_BYTES = 16 * 2**20
 Batches = Iterator[pa.RecordBatch]
 
 
-def write_pieces(pieces: DataFrame, root: str) -> None:
-    """Write each `file` under `root` from its `pieces` rows: their `text`, ordered by `position`.
+def write_pieces(pieces: DataFrame, root: str) -> DataFrame:
+    """Each file's `path` and `checksum`. Computing these rows writes the files under `root`.
 
-    Files are spread over tasks and streamed piece by piece, so none is ever held in memory.
-    Each is renamed into place when complete, which makes a repeated task harmless.
+    A file is the `text` of its `pieces` rows, ordered by `position`. Files are spread over tasks
+    and streamed piece by piece, so none is ever held in memory. Each is renamed into place when
+    complete, which makes a repeated task harmless.
     """
     ordered = (
-        pieces.select("file", "position", "pieces", pieces["text"].cast("binary"))
-        .repartition("file")
-        .sortWithinPartitions("file", "position")
+        pieces.select("path", "position", "pieces", pieces["text"].cast("binary"))
+        .repartition("path")
+        .sortWithinPartitions("path", "position")
     )
-    written = ordered.mapInArrow(partial(_write_partition, _uri(pieces, root)), "files bigint")
-    written.write.format("noop").mode("append").save()
+    return _in_tasks(ordered, root, _write_files, "path string, checksum bigint")
+
+
+def entries_of(folders: DataFrame, root: str) -> DataFrame:
+    """What lies directly in each `path`: its own `path`, if it `is_file`, and when `modified`."""
+    return _in_tasks(folders, root, _list_folders, "path string, is_file boolean, modified bigint")
 
 
 def with_bodies(rows: DataFrame, root: str) -> DataFrame:
-    """Add the text of each row's `file` under `root` as `body`; null if there is no such file."""
-    schema = f"{rows.schema.toDDL()}, body binary"
-    read = rows.mapInArrow(partial(_read_partition, _uri(rows, root)), schema)
+    """Add the text of each row's `path` under `root` as `body`; null if there is no such file."""
+    read = _in_tasks(rows, root, _read_files, f"{rows.schema.toDDL()}, body binary")
     return read.withColumn("body", read["body"].cast("string"))
 
 
-def _uri(rows: DataFrame, root: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", Folder(rows.sparkSession, root).uri)
+def with_checksums(rows: DataFrame, root: str) -> DataFrame:
+    """Add the checksum of each row's `path` as `found`, reading piece by piece; null if absent."""
+    return _in_tasks(rows, root, _sum_files, f"{rows.schema.toDDL()}, found bigint")
+
 
+def _in_tasks(rows: DataFrame, root: str, work: Callable[..., Batches], schema: str) -> DataFrame:
+    uri = re.sub(r"^s3[an]:", "s3:", Folder(rows.sparkSession, root).uri)
+    return rows.mapInArrow(lambda batches: work(*FileSystem.from_uri(uri), batches), schema)
 
-def _write_partition(uri: str, batches: Batches) -> Batches:
-    files, root = pyarrow.fs.FileSystem.from_uri(uri)
+
+def _write_files(files: FileSystem, root: str, batches: Batches) -> Batches:
     pieces = (piece for batch in batches for piece in batch.to_pylist())
-    count = 0
-    for name, own_pieces in itertools.groupby(pieces, key=lambda piece: piece["file"]):
-        _write_file(files, posixpath.join(root, name), own_pieces)
-        count += 1
-    yield pa.record_batch({"files": [count]})
+    for name, own_pieces in itertools.groupby(pieces, key=lambda piece: piece["path"]):
+        checksum = _write_file(files, posixpath.join(root, name), own_pieces)
+        yield pa.record_batch({"path": [name], "checksum": [checksum]})
 
 
-def _write_file(files: pyarrow.fs.FileSystem, path: str, pieces: Iterator[dict]) -> None:
-    folder = posixpath.dirname(path)
+def _write_file(files: FileSystem, path: str, pieces: Iterator[dict]) -> int:
+    folder, checksum = posixpath.dirname(path), 0
     draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
     files.create_dir(folder)
     with files.open_output_stream(draft) as stream:
         for written, piece in enumerate(pieces, start=1):
             stream.write(piece["text"])
+            checksum = zlib.crc32(piece["text"], checksum)
     if written != piece["pieces"]:
         files.delete_file(draft)
         raise ValueError(f"{path} has {written} of its {piece['pieces']} pieces")
     files.move(draft, path)
-
-
-def _read_partition(uri: str, batches: Batches) -> Batches:
-    files, root = pyarrow.fs.FileSystem.from_uri(uri)
+    return checksum
+
+
+def _list_folders(files: FileSystem, root: str, batches: Batches) -> Batches:
+    root = posixpath.join(root, "")
+    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        try:
+            entries = files.get_file_info(FileSelector(root + folder, allow_not_found=True))
+        except NotADirectoryError:
+            continue
+        if entries:
+            yield pa.record_batch(
+                {
+                    "path": [posixpath.join(folder, entry.base_name) for entry in entries],
+                    "is_file": [entry.is_file for entry in entries],
+                    "modified": [entry.mtime_ns or 0 for entry in entries],
+                }
+            )
+
+
+def _read_files(files: FileSystem, root: str, batches: Batches) -> Batches:
     for batch in batches:
         bodies, size = [], 0
-        for done, name in enumerate(batch["file"].to_pylist(), start=1):
-            bodies.append(_read_file(files, posixpath.join(root, name)))
+        for done, name in enumerate(batch["path"].to_pylist(), start=1):
+            bodies.append(_from_file(files, posixpath.join(root, name), pa.NativeFile.read))
             size += len(bodies[-1] or b"")
             if size >= _BATCH_BYTES or done == batch.num_rows:
                 rows = batch.slice(done - len(bodies), len(bodies))
@@ -91,9 +117,23 @@ def _read_partition(uri: str, batches: Batches) -> Batches:
                 bodies, size = [], 0
 
 
-def _read_file(files: pyarrow.fs.FileSystem, path: str) -> bytes | None:
+def _sum_files(files: FileSystem, root: str, batches: Batches) -> Batches:
+    for batch in batches:
+        paths = (posixpath.join(root, name) for name in batch["path"].to_pylist())
+        found = [_from_file(files, path, _checksum) for path in paths]
+        yield batch.append_column("found", pa.array(found, pa.int64()))
+
+
+def _checksum(file: pa.NativeFile) -> int:
+    checksum = 0
+    for piece in iter(partial(file.read, min(file.size(), _BATCH_BYTES)), b""):
+        checksum = zlib.crc32(piece, checksum)
+    return checksum
+
+
+def _from_file(files: FileSystem, path: str, read: Callable[[pa.NativeFile], object]) -> object:
     try:
         with files.open_input_file(path) as file:
-            return file.read()
+            return read(file)
     except FileNotFoundError:
         return None

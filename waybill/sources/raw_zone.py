@@ -5,18 +5,16 @@ An envelope lies at `<depot_id>/raw/<entity>/<YYYY-MM-DD>/<entity>.json` and hol
 either a folder of such files or a table with a row per landing. Both are read as *landings*:
 `file_id` (higher is later), `path`, `body`, and the address columns taken from the path.
 
-A JSON document cannot be split over tasks, so in a folder a very large envelope comes in parts.
-It then says how many `parts` it has, and goes on in `<entity>.json.part-2.json` and so forth.
-Each part is an envelope of its own records, and all have the same `ingestion_timestamp`. The
-landings of a folder have one row per `part`, under the path of the first.
+Bodies are parsed where they are read and never shuffled. To use only some landings, unpack them
+all and pass the records through `only_files`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from urllib.parse import unquote, urlsplit
+from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,137 +22,108 @@ from waybill.functions.json_text import last_field, read_list
 from waybill.functions.parsing import read_date
 from waybill.operators.frames import Dates, literal_rows, on_dates
 from waybill.operators.joins import lookup
-from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE, Entity
-from waybill.sources.folders import Folder
-from waybill.sources.named_files import with_bodies
-
-_ENVELOPE_PATH = rf"^[^/]+/raw/({'|'.join(ENTITY_NAMES)})/[^/]+/\1\.json\z"
-_PART_SUFFIX = r"\.part-([2-9]|[1-9]\d{1,8})\.json\z"
-
-# A depot id that is not safe as a folder name (such as `..`) is stored as this prefix plus hex.
-_ENCODED = "hex-"
-_SAFE_FOLDER = rf"^(?!{_ENCODED})[A-Za-z0-9][A-Za-z0-9._-]*\z"
-
-_FILES_PER_TASK = 2_000
-_RECORDS_PER_TASK = 200_000
+from waybill.schemas import DEPOT_RUN, DIMENSIONS, ENTITIES, ENTITY_NAMES, RUN_DATE, Entity
+from waybill.sources.folders import Folder, materialize
+from waybill.sources.named_files import entries_of, with_bodies
 
+ADDRESS = [*DEPOT_RUN, "entity"]
 
-def envelope_path(depot: Column) -> Column:
-    """The path of the envelope for a row's `entity` and run date."""
-    day = F.col(RUN_DATE).cast("string")
-    return F.concat_ws("/", depot, F.lit("raw"), "entity", day, F.concat("entity", F.lit(".json")))
+_ENVELOPE_PATH = rf"^[^/]+/raw/({'|'.join(ENTITY_NAMES)})/[^/]+/\1\.json\z"
 
+# A depot whose id cannot be a folder's name, such as `..` or `a/b`, lies in `_escaped/x<hex>`.
+# That is one level deeper than any other depot, so the two cannot be confused.
+_ESCAPED = "_escaped"
+_NO_FOLDER_NAME = r"^\.{0,2}\z|[/\x00]"
 
-def envelope_file(part: Column) -> Column:
-    """Where in a folder a `part` of a row's envelope lies. No depot id can lead outside it."""
-    depot = F.col("depot_id")
-    encoded = F.concat(F.lit(_ENCODED), F.hex(depot))
-    path = envelope_path(F.when(depot.rlike(_SAFE_FOLDER), depot).otherwise(encoded))
-    return F.when(part > 1, F.format_string("%s.part-%d.json", path, part)).otherwise(path)
+# Up to this many dates are spelled out in the filter on paths that goes to the scan.
+_DATES_IN_SCAN_FILTER = 31
 
 
-def _depot_of_folder(folder: Column) -> Column:
-    decoded = F.unhex(F.substr(folder, F.lit(len(_ENCODED) + 1))).cast("string")
-    return F.when(folder.rlike(rf"^{_ENCODED}([0-9A-F]{{2}})*\z"), decoded).otherwise(folder)
+def envelope_path() -> Column:
+    """The path of the envelope with a row's address. No depot id can lead out of the zone."""
+    depot, day = F.col("depot_id"), F.col(RUN_DATE).cast("string")
+    escaped = F.concat(F.lit(f"{_ESCAPED}/x"), F.hex(depot))
+    folder = F.when(depot.rlike(_NO_FOLDER_NAME), escaped).otherwise(depot)
+    return F.concat_ws("/", folder, F.lit("raw"), "entity", day, F.concat("entity", F.lit(".json")))
 
 
-def with_address(files: DataFrame) -> DataFrame:
+def with_address(files: DataFrame, path: Column | str = "path") -> DataFrame:
     """Add `depot_id`, `entity` and the run date, which is null unless the path is an envelope's."""
-    names = F.when(F.col("path").rlike(_ENVELOPE_PATH), F.split("path", "/"))
+    names = F.when(F.rlike(path, F.lit(_ENVELOPE_PATH)), F.split(path, "/"))
     return files.withColumns(
         {"depot_id": names[0], "entity": names[2], RUN_DATE: read_date(names[3])}
     )
 
 
-def read_landings(spark: SparkSession, source: DataFrame | str, dates: Dates = None) -> DataFrame:
+def read_landings(
+    spark: SparkSession,
+    source: DataFrame | str,
+    dates: Dates = None,
+    entities: Sequence[str] = ENTITY_NAMES,
+) -> DataFrame:
     """The envelopes of a table of landed files or of a folder; stray paths are left out."""
-    if isinstance(source, DataFrame):
-        landings = with_address(source.select("file_id", "path", "body"))
-    else:
-        landings = with_address(_folder_files(spark, source, dates))
-        landings = landings.withColumn("depot_id", _depot_of_folder(F.col("depot_id")))
-    return on_dates(landings.where(F.col(RUN_DATE).isNotNull()), dates)
+    if not isinstance(source, DataFrame):
+        return with_bodies(_spread(list_folder(spark, source, dates, entities)), source)
+    path, files = F.col("path"), source.select("file_id", "path", "body")
+    files = files.where(reduce(or_, (path.endswith(f"/{name}.json") for name in entities)))
+    if dates and len(dates) <= _DATES_IN_SCAN_FILTER:
+        files = files.where(reduce(or_, (path.contains(f"/{day}/") for day in dates)))
+    return on_dates(with_address(files).where(F.col(RUN_DATE).isNotNull()), dates)
 
 
-def read_known_landings(envelopes: DataFrame, root: str) -> DataFrame:
-    """Landings from a folder without listing it, given their address, `parts` and `record_count`.
+def list_folder(
+    spark: SparkSession, root: str, dates: Dates = None, entities: Sequence[str] = ENTITY_NAMES
+) -> DataFrame:
+    """The landings of a folder without their bodies; `file_id` is the time of modification.
 
-    Every action reads all the files. They come ordered so that a stored copy is cheap to scan by
-    entity.
+    Tasks list it level by level, and enter only the folders of the given entities and dates.
     """
-    files, records = envelopes.agg(F.sum("parts"), F.sum("record_count")).first()
-    tasks = 1 + max((files or 0) // _FILES_PER_TASK, (records or 0) // _RECORDS_PER_TASK)
-    named = envelopes.select(
-        F.lit(1).cast("bigint").alias("file_id"),
-        envelope_path(F.col("depot_id")).alias("path"),
-        F.explode(F.sequence(F.lit(1), "parts")).alias("part"),
-        *DEPOT_RUN,
-        "entity",
-    ).withColumn("file", envelope_file(F.col("part")))
-    spread = named.repartition(tasks).sortWithinPartitions("entity")
-    return with_bodies(spread, root).drop("file")
-
-
-def _folder_files(spark: SparkSession, root: str, dates: Dates) -> DataFrame:
-    """The JSON files under `root`. With `dates`, the folders of other dates are not entered."""
-    folder = Folder(spark, root)
-    if not folder.exists():
+    if not Folder(spark, root).exists():
         raise FileNotFoundError(f"no raw zone at {root}")
-    of_dates = None if dates is None else f"*/raw/*/{{{','.join(map(str, dates))}}}"
-    if of_dates and not (dates and folder.last_name(of_dates)):
-        return literal_rows(spark, [], "file_id bigint, path string, part int, body string")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    contents = reader.load(f"{root}/{of_dates}" if of_dates else root, format="binaryFile")
-
-    # Spark lists files of length 0 but yields no row for them. Each listed file is therefore also
-    # an earlier landing without a body, which its content supersedes if it has any.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
-    files = contents.select(
-        F.lit(1).alias("file_id"),
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("content").cast("string").alias("body"),
-    ).unionByName(listed.withColumn("file_id", F.lit(0)), allowMissingColumns=True)
-
-    location = F.regexp_replace("uri", r"^[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
-    name = F.substr(decoded, F.lit(len(unquote(urlsplit(folder.uri).path).rstrip("/")) + 2))
-    return files.select(
-        F.col("file_id").cast("bigint"),
-        F.regexp_replace(name, _PART_SUFFIX, "").alias("path"),
-        F.coalesce(F.regexp_extract(name, _PART_SUFFIX, 1).try_cast("int"), F.lit(1)).alias("part"),
-        "body",
-    )
 
+    def below(folders: DataFrame, names: Collection[str]) -> DataFrame:
+        name = F.explode(F.lit(list(names)).cast("array<string>")).alias("name")
+        return folders.select("path", name).select(F.concat_ws("/", "path", "name").alias("path"))
 
-def has_parts(landings: DataFrame) -> bool:
-    """Whether an envelope may take several rows of the landings."""
-    return "part" in landings.columns
+    tops = literal_rows(spark, [[""], [_ESCAPED]], "path string")
+    depots = _spread(entries_of(tops, root).where("not is_file"))
+    feeds = below(depots, [f"raw/{name}" for name in entities])
+    if dates is None:
+        days = _spread(entries_of(feeds, root).where("not is_file"))
+    else:
+        days = below(feeds, set(map(str, dates)))
+    files = entries_of(days, root).where("is_file").selectExpr("modified as file_id", "path")
 
+    inner = F.regexp_replace("path", f"^{_ESCAPED}/(?=x)", "")
+    decoded = F.unhex(F.substr("depot_id", F.lit(2))).cast("string")
+    depot = F.when(inner == F.col("path"), F.col("depot_id")).otherwise(decoded)
+    return materialize(with_address(files, inner).withColumn("depot_id", depot).dropna())
 
-def only_files(landings: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The landings whose `path` and `file_id` occur in `chosen`.
 
-    If `chosen` knows each file's number of `parts`, those left by a longer landing are dropped.
-    """
-    same = [F.col(f"landed.{key}") == F.col(f"chosen.{key}") for key in ("path", "file_id")]
-    if has_parts(landings) and "parts" in chosen.columns:
-        same.append(F.col("part") <= F.col("parts"))
-    return landings.alias("landed").join(chosen.alias("chosen"), same, "left_semi")
+def _spread(rows: DataFrame) -> DataFrame:
+    """Each row names work in the file system, so even a few rows are worth many tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def only_files(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that come from one of the `chosen` landings."""
+    keys = [column for column in [*ADDRESS, "file_id"] if column in rows.columns]
+    return lookup(rows, chosen.select(*keys), keys, "left_semi").select(*rows.columns)
 
 
 def current_files(landings: DataFrame) -> DataFrame:
-    """The latest landing of each path. It is picked without moving or reading the bodies."""
-    return only_files(landings, landings.groupBy("path").agg(F.max("file_id").alias("file_id")))
+    """The address and `file_id` of the latest landing of each path."""
+    return landings.groupBy(*ADDRESS).agg(F.max("file_id").alias("file_id"))
 
 
 def first_files(landings: DataFrame) -> DataFrame:
-    """The earliest landing of each path."""
-    return only_files(landings, landings.groupBy("path").agg(F.min("file_id").alias("file_id")))
+    """The address and `file_id` of the earliest landing of each path."""
+    return landings.groupBy(*ADDRESS).agg(F.min("file_id").alias("file_id"))
 
 
 def relanded_runs(landings: DataFrame) -> DataFrame:
     """All landings of the runs in which some path was landed more than once."""
-    repeated = landings.groupBy(*DEPOT_RUN, "path").count().where(F.col("count") > 1)
+    repeated = landings.groupBy(*ADDRESS).count().where(F.col("count") > 1)
     return lookup(landings, repeated, DEPOT_RUN, "left_semi")
 
 
@@ -163,28 +132,55 @@ def explode_records(files: DataFrame, record_type: str) -> DataFrame:
 
     A body that is not a well-formed object with a `records` list gives no rows.
     """
-    records = read_list(F.col("body"), "records", record_type)
+    return _numbered(files, read_list(F.col("body"), "records", record_type))
+
+
+def _numbered(files: DataFrame, records: Column) -> DataFrame:
     exploded = files.select("*", F.posexplode(records).alias("record_no", "record")).drop("body")
     return exploded.withColumn("record_no", F.col("record_no") + 1)
 
 
 def unpack(files: DataFrame, entity: Entity) -> DataFrame:
     """An entity's records with their declared fields as text; absent fields are null."""
-    fields = ", ".join(f"`{name}` string" for name in entity.columns)
-    records = explode_records(files.where(F.col("entity") == entity.name), f"struct<{fields}>")
-    return records.select("file_id", *record_position(files), *DEPOT_RUN, "record.*")
+    records = explode_records(files.where(F.col("entity") == entity.name), _as_struct(entity))
+    return records.select("file_id", "record_no", *DEPOT_RUN, "record.*")
 
 
-def record_position(files: DataFrame) -> list[str]:
-    """The columns that order the records unpacked from one envelope of the files."""
-    return ["part", "record_no"] if has_parts(files) else ["record_no"]
+def unpack_by_name(files: DataFrame, entity: Entity) -> DataFrame:
+    """`unpack`, but a field may be named in any case; of several spellings the last one wins."""
+    records = explode_records(files.where(F.col("entity") == entity.name), "map<string, string>")
+    fields = [last_field(F.col("record"), name, True).alias(name) for name in entity.columns]
+    return records.select("file_id", "record_no", *DEPOT_RUN, *fields)
 
 
-def unpack_by_name(files: DataFrame, entity: Entity, exact: Collection[str] = ()) -> DataFrame:
-    """`unpack`, but a field may be named in any case unless it is in `exact`; the last one wins."""
-    records = explode_records(files.where(F.col("entity") == entity.name), "map<string, string>")
-    fields = [
-        last_field(F.col("record"), name, ignore_case=name not in exact).alias(name)
-        for name in entity.columns
-    ]
-    return records.select("file_id", *record_position(files), *DEPOT_RUN, *fields)
+def unpack_all(files: DataFrame, listed: str = "records") -> DataFrame:
+    """The records of all entities from one parse of each body, with a column per declared field.
+
+    Sources are known to vary the case of their lists' attribute names, so those are matched in any
+    case rather than loaded as nulls.
+    """
+
+    def values(entity: Entity) -> Column:
+        by_name = entity in DIMENSIONS
+
+        def field(record: Column, name: str) -> Column:
+            return last_field(record, name, name != entity.key) if by_name else record[name]
+
+        record_type = "map<string, string>" if by_name else _as_struct(entity)
+        records = read_list(F.col("body"), listed, record_type)
+        return F.transform(records, lambda r: F.array(*(field(r, name) for name in entity.columns)))
+
+    def per_entity(choices: dict[Entity, Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("entity") == e.name, pick) for e, pick in choices.items()))
+
+    def column(name: str) -> Column:
+        holders = [entity for entity in ENTITIES if name in entity.columns]
+        return per_entity({e: F.col("record")[e.columns.index(name)] for e in holders})
+
+    records = _numbered(files, per_entity({entity: values(entity) for entity in ENTITIES}))
+    names = dict.fromkeys(name for entity in ENTITIES for name in entity.columns)
+    return records.withColumns({name: column(name) for name in names}).drop("record")
+
+
+def _as_struct(entity: Entity) -> str:
+    return f"struct<{', '.join(f'`{name}` string' for name in entity.columns)}>"

@@ -1,19 +1,16 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables whose days are switched all at once or not at all.
 
-Overwriting Parquet in place loses the old rows if the job fails, cannot read what it replaces,
-and leaves a partition behind when its last row goes. So Spark writes each change to a new
-folder, and a small version document then names the folders and files that make up the table::
+Overwriting Parquet in place loses the old rows if the job fails halfway. So Spark writes the days
+that change to a new folder, and a small document then names the folders that hold each day::
 
-    <table>/write=<id>/[extraction_date=2026-02-01/]part-....parquet
+    <table>/write=<id>/stored_day=2026-02-01/part-....parquet
     <table>/_versions/0000000007.json
 
-Nothing is ever deleted: a DataFrame keeps reading the version it was made from, and a failed
-write is never named by a version. A table has one writer at a time.
+A DataFrame keeps reading the folders it was made from. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
@@ -22,19 +19,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.joins import matching, not_matching, within_span
-from waybill.sources.folders import Ledger, materialize, scratch_folder
+from waybill.functions.times import day_of
+from waybill.operators.joins import matching, not_matching
+from waybill.sources.folders import Folder, Ledger
 
-# The most that one broadcast of keys may take in memory, and what a key takes beyond its text.
-BROADCAST_BYTES = 256 * 2**20
-_KEY_OVERHEAD_BYTES = 64
+# A column of this name among the keys of `find` or `replace` says on which day to look.
+DAY = "stored_day"
 
-SMALL_FILE_BYTES = 8 * 2**20
+# Days are named as Spark names their folders. A table without days has only the one of no date.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-_RELATIVE_PATH = r".*/(write=w[0-9a-f]{32}/.*)"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A day that was added to this often is written anew as one folder.
+FOLDERS_PER_DAY = 32
 
-Marks = Mapping[str, int | str | None]
+Marks = Mapping[str, object]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -47,59 +45,52 @@ class Version:
 
     number: int = 0
     schema: StructType | None = None
-    paths: frozenset[str] = frozenset()
+    folders: Mapping[str, list[str]] = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
 
 
 class Table:
-    """A Parquet table at `path`, optionally with a folder per value of the date `partition_by`."""
+    """A Parquet table at `path`, optionally divided by the day of the column `partition_by`."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        broadcast_bytes: int = BROADCAST_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._broadcast_bytes = broadcast_bytes
         self._versions = Ledger(spark, f"{self.path}/_versions")
 
-    def version(self, number: int | None = None) -> Version:
-        """The current state or an earlier one; number 0 if there is none."""
-        saved = self._versions.last() if number is None else self._versions.entry(number)
+    def version(self) -> Version:
+        """The current state; number 0 if there is none."""
+        saved = self._versions.last()
         if not saved:
             return Version()
-        schema = StructType.fromJson(saved["schema"])
-        return Version(saved["number"], schema, frozenset(saved["paths"]), saved["marks"])
+        return Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
 
     def exists(self) -> bool:
         return self._versions.last() is not None
 
     def create_if_absent(self, schema: StructType) -> Table:
         if not self.exists():
-            self._commit(Version(), schema, (), None)
+            self._commit(Version(), schema, (), {}, None)
         return self
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the current or the given version; later changes do not affect them."""
-        version = self.version(number)
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows, or those of some days, whose folders are then the only ones listed."""
+        version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._rows(version.schema, version.paths)
+        chosen = [paths for day, paths in version.folders.items() if days is None or day in days]
+        return self._rows(version.schema, (path for paths in chosen for path in paths))
 
     def find(self, keys: DataFrame) -> DataFrame:
         """The stored rows that equal a row of `keys` on its columns; null equals null."""
-        stored = self.read()
-        return matching(within_span(stored, keys), keys) if self.version().paths else stored
+        days = days_in(keys, DAY) if DAY in keys.columns else None
+        return matching(self.read(days), keys.drop(DAY))
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Replace all rows and the schema; returns the new number of rows."""
         base, counted = self.version(), Observation()
-        written = self._write(rows.observe(counted, F.count("*").alias("rows")))
-        self._commit(base, rows.schema, [written], marks)
+        written = self._write(rows, counted)
+        self._commit(base, rows.schema, base.folders, written, marks)
         return counted.get["rows"]
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -109,120 +100,76 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add the rows, and return them as stored."""
-        base = self.version()
-        schema = self._same_schema(base, rows)
+        base = self._base_for(rows)
         written = self._write(rows)
-        self._commit(base, schema, base.paths | {written}, marks)
-        return self._rows(schema, [written])
+        self._commit(base, base.schema or rows.schema, (), written, marks)
+        return self._rows(rows.schema, written.values())
 
     def replace(self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
         """Remove the stored rows that equal a row of `keys` on its columns, and add `rows`.
 
-        Null equals null. If `keys` names whole partitions, no stored file is even read. Otherwise
-        a scan of the key columns finds the files that hold such rows, and only those are rewritten.
-        `keys` is read twice, so it should come from storage.
+        Null equals null. Only the days that hold such rows are written anew. Unless the keys tell
+        those days, a scan of the key columns finds them, so `keys` should come from storage.
         """
+        base = self._base_for(rows)
+        days = self._days_holding(keys) & base.folders.keys() if base.folders else ()
+        if days and keys.columns != [self.partition_by]:
+            rows = not_matching(self.read(days), keys.drop(DAY)).unionByName(rows)
+        self._commit(base, base.schema or rows.schema, days, self._write(rows), marks)
+
+    def _days_holding(self, keys: DataFrame) -> set[str]:
+        if self.partition_by is None:
+            return {NO_DAY}
+        for column in (DAY, self.partition_by):
+            if column in keys.columns:
+                return days_in(keys, column)
+        return days_in(self.find(keys), self.partition_by)
+
+    def _base_for(self, rows: DataFrame) -> Version:
+        """The version that the rows can be added to."""
         base = self.version()
-        schema = self._same_schema(base, rows)
-        files = self._files(schema, base.paths)
-        stale = self._in_partitions(files, keys)
-        with scratch_folder(self.spark) as scratch:
-            if stale and keys.columns != [self.partition_by]:
-                searched = base.paths if stale == files else stale
-                stale, survivors = self._remove(schema, searched, keys, scratch)
-                rows = survivors.unionByName(rows)
-            written = self._write(rows)
-        self._commit(base, schema, _without(base.paths, files, stale) | {written}, marks)
-
-    def compact(self, below_bytes: int = SMALL_FILE_BYTES) -> None:
-        """Merge the small files that many small changes leave behind; the others stay."""
-        base = self.version()
-        if len(base.paths) < 2:
-            return
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([f"{self.path}/{path}" for path in base.paths])
-        found = listing.where(F.col("length") < below_bytes).select("_metadata.file_path")
-        small = {_relative(uri) for uri, in found.collect()}
-        by_date = [self.partition_by] if self.partition_by else []
-        merged = self._write(self._rows(base.schema, small).hint("rebalance", *by_date))
-        kept = _without(base.paths, self._files(base.schema, base.paths), small)
-        self._commit(base, base.schema, kept | {merged}, None)
-
-    def unused_files(self, keep_versions: int = 2) -> list[str]:
-        """The data files that none of the latest versions reads, for a retention job to remove.
-
-        The files of a write in progress count as unused, so ask only while nothing is writing.
-        """
-        if keep_versions < 1:
-            raise ValueError("the current version must be kept")
-        current = self.version()
-        if current.schema is None:
-            return []
-        numbers = range(max(current.number - keep_versions, 0) + 1, current.number + 1)
-        used = self._files(current.schema, {p for n in numbers for p in self.version(n).paths})
-        reader = self.spark.read.schema(current.schema).option("recursiveFileLookup", True)
-        return sorted(f for f in reader.parquet(self.path).inputFiles() if _relative(f) not in used)
-
-    def _remove(
-        self, schema: StructType, paths: Collection[str], keys: DataFrame, scratch: str
-    ) -> tuple[set[str], DataFrame]:
-        """The files that hold any of the keys, and the other rows of those files.
-
-        Most keys of a batch are new. The few that are found are measured and, if they fit a
-        broadcast, sent to the stored rows, which then need no shuffle.
-        """
-        file = F.col("_metadata.file_path").alias("_file")
-        located = within_span(self._scan(schema, paths), keys).select(*keys.columns, file)
-        hits = materialize(matching(located, keys).distinct(), scratch)
-        text = F.concat_ws("", *(F.col(key).cast("string") for key in keys.columns))
-        size = F.sum(F.octet_length(text) + _KEY_OVERHEAD_BYTES)
-        sizes = dict(hits.groupBy("_file").agg(size).collect())
-
-        gone, files = hits.drop("_file"), set(map(_relative, sizes))
-        fits = sum(sizes.values()) <= self._broadcast_bytes
-        gone = F.broadcast(gone) if fits else gone.hint("merge")
-        return files, not_matching(self._rows(schema, files), gone)
-
-    def _in_partitions(self, files: set[str], keys: DataFrame) -> set[str]:
-        if not files or self.partition_by not in keys.columns:
-            return files
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        folders = {f"{self.partition_by}={day}" for day, in keys.select(value).distinct().collect()}
-        return {file for file in files if file.split("/")[1] in folders}
-
-    def _files(self, schema: StructType, paths: Collection[str]) -> set[str]:
-        return set(map(_relative, self._scan(schema, paths).inputFiles())) if paths else set()
-
-    def _rows(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        paths = list(paths)
-        rows = self._scan(schema, paths).select(*schema.fieldNames())
+        stored = {column.name: column.dataType.simpleString() for column in base.schema or ()}
+        if stored and stored != dict(rows.dtypes):
+            raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
+        crowded = {day for day, paths in base.folders.items() if len(paths) >= FOLDERS_PER_DAY}
+        if not crowded:
+            return base
+        self._commit(base, base.schema, crowded, self._write(self.read(crowded)), None)
+        return self.version()
+
+    def _rows(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths)
         # Saying that there are no rows lets the planner drop the joins and unions with them.
         return rows if paths else rows.limit(0)
 
-    def _scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{path}" for path in sorted(paths)))
-
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, counted: Observation | None = None) -> dict[str, str]:
+        """Write the rows to a new folder, and return the folder of each day in it."""
         folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        return folder
-
-    def _same_schema(self, base: Version, rows: DataFrame) -> StructType:
-        schema = base.schema or rows.schema
-        if {f.name: f.dataType.simpleString() for f in schema} != dict(rows.dtypes):
-            raise ValueError(
-                f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
-            )
-        return schema
+        if self.partition_by:
+            # Gives each day few, full files, and still splits a day that is too big for one task.
+            rows = rows.withColumn(DAY, day_of(self.partition_by)).hint("rebalance", DAY)
+        if counted:
+            rows = rows.observe(counted, F.count("*").alias("rows"))
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by and DAY)
+        if not self.partition_by:
+            return {NO_DAY: folder}
+        names = Folder(self.spark, f"{self.path}/{folder}").names(f"{DAY}=*")
+        return {name.removeprefix(f"{DAY}="): f"{folder}/{name}" for name in names}
 
     def _commit(
-        self, base: Version, schema: StructType, paths: Collection[str], marks: Marks | None
+        self,
+        base: Version,
+        schema: StructType,
+        replaced: Collection[str],
+        written: Mapping[str, str],
+        marks: Marks | None,
     ) -> None:
+        kept = {day: paths for day, paths in base.folders.items() if day not in replaced}
         document = {
             "number": base.number + 1,
             "schema": schema.jsonValue(),
-            "paths": sorted(paths),
+            "folders": kept | {day: [*kept.get(day, ()), path] for day, path in written.items()},
             "marks": {**base.marks, **(marks or {})},
         }
         try:
@@ -231,16 +178,7 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} changed during this write") from taken
 
 
-def _without(paths: Collection[str], files: set[str], stale: set[str]) -> set[str]:
-    """The paths less the stale ones of their files; a folder that loses none stays one entry."""
-    thinned = set(map(_write_folder, stale))
-    whole = {path for path in paths if _write_folder(path) not in thinned}
-    return whole | {file for file in files - stale if _write_folder(file) in thinned}
-
-
-def _relative(file_uri: str) -> str:
-    return re.fullmatch(_RELATIVE_PATH, file_uri).group(1)
-
-
-def _write_folder(path: str) -> str:
-    return path.split("/")[0]
+def days_in(rows: DataFrame, column: str) -> set[str]:
+    """The names of the days in a date or time column: at most one value per calendar day."""
+    name = F.coalesce(day_of(column).cast("string"), F.lit(NO_DAY))
+    return {row[0] for row in rows.select(name).distinct().collect()}

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from waybill.schemas import RUN_DATE, Entity
+from waybill.schemas import Entity
 from waybill.sources.folders import new_folder
+from waybill.sources.processed_zone import Dataset
 from waybill.sources.table import Table
 
 
@@ -34,13 +35,16 @@ class Warehouse:
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-    def processed(self, entity: Entity) -> Table:
-        """The cleaned batches of an entity, a folder per run date."""
-        return Table(self.spark, f"{self.root}/processed/{entity.dataset}", RUN_DATE)
+    def processed(self, entity: Entity, zone: str | None = None) -> Dataset:
+        """The cleaned batches of an entity, in the warehouse's processed zone or in another."""
+        return Dataset(self.spark, f"{zone or f'{self.root}/processed'}/{entity.dataset}", entity)
 
     def staging(self, entity: Entity) -> Table:
-        """The table that an entity's batches are merged into."""
-        return Table(self.spark, f"{self.root}/staging/stg_{entity.dataset}")
+        """The table that an entity's batches are merged into; facts are divided by their day."""
+        return Table(self.spark, f"{self.root}/staging/stg_{entity.dataset}", entity.time)
+
+    def report(self, name: str) -> Table:
+        return Table(self.spark, f"{self.root}/reports/{name}")
 
     def model(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/analytics/{name}")

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.dedup import all_present, first_sightings
-from waybill.operators.frames import on_dates, run_dates
+from waybill.operators.frames import run_dates
 from waybill.operators.joins import matching
 from waybill.operators.upsert import upsert
 from waybill.plans.gate import MISSING, PASS, judge_files, judge_runs
 from waybill.plans.transform import Batch, clean, is_faultless, transform_files, with_stored_counts
 from waybill.schemas import DELIVERIES, DEPOT_RUN, ENTITIES, EVENTS, FACTS, RUN_DATE
 from waybill.sources.raw_zone import read_landings, with_address
+from waybill.sources.table import days_in
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming.micro_batches import LiveResult, MicroBatch, for_each_batch, start
 
@@ -28,8 +29,8 @@ def gate_files(
 ) -> LiveResult:
     """Judge each landed file on its own, and append it to the accepted or the quarantined files."""
     judged = judge_files(with_address(files))
-    accepted = warehouse.live("accepted_files").create_if_absent(judged.schema)
-    quarantined = warehouse.live("quarantined_files").create_if_absent(judged.schema)
+    accepted = warehouse.live("accepted_files", "landed_at").create_if_absent(judged.schema)
+    quarantined = warehouse.live("quarantined_files", "landed_at").create_if_absent(judged.schema)
 
     def route(batch: MicroBatch) -> None:
         parsed_once = batch.rows.persist()
@@ -40,7 +41,7 @@ def gate_files(
             parsed_once.unpersist()
 
     checkpoint = warehouse.stream_checkpoint("gate_files")
-    query = for_each_batch(judged, route, [accepted, quarantined], checkpoint, every)
+    query = for_each_batch(judged, route, checkpoint, every)
     return LiveResult(query, lambda: accepted.read().unionByName(quarantined.read()))
 
 
@@ -57,7 +58,7 @@ def transform_runs(
 
     def process(batch: MicroBatch) -> None:
         arrived = batch.append(landed, batch.rows)
-        of_dates = on_dates(landed.read(), run_dates(arrived))
+        of_dates = landed.read(days_in(arrived, RUN_DATE))
         touched = matching(of_dates.drop("body"), arrived.select(*DEPOT_RUN).distinct())
         report = batch.keep(judge_runs(touched))
         transform_files(of_dates, report, warehouse, FACTS, withdraw_failed=True)
@@ -73,9 +74,8 @@ def transform_runs(
         states = runs.agg(present.alias("files_present"), state.alias("state"))
         return with_stored_counts(states, warehouse, "delivery_count", "event_count")
 
-    tables = [landed, *map(warehouse.processed, FACTS)]
     checkpoint = warehouse.stream_checkpoint("transform_runs")
-    query = for_each_batch(judged, process, tables, checkpoint, every)
+    query = for_each_batch(judged, process, checkpoint, every)
     return LiveResult(query, run_states)
 
 
@@ -104,7 +104,7 @@ def merge_deliveries(
         lists: the driver, vehicle and location lists of the records' dates.
         history: the rows that the table starts with.
     """
-    table = warehouse.live("deliveries")
+    table = warehouse.live("deliveries", DELIVERIES.time)
     if not table.exists():
         initial = history.select(*DELIVERIES.columns).distinct()
         table.overwrite(initial.withColumn("record_seq", F.lit(None).cast("bigint")))
@@ -116,5 +116,5 @@ def merge_deliveries(
         upsert(table, accepted, [DELIVERIES.key], precedence=["record_seq"], recency="record_seq")
 
     checkpoint = warehouse.stream_checkpoint("deliveries")
-    query = for_each_batch(records, merge, [table], checkpoint, every)
+    query = for_each_batch(records, merge, checkpoint, every)
     return LiveResult(query, table.read)

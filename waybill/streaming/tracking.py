@@ -2,6 +2,10 @@
 
 Each function starts a stream whose final result depends neither on the order of arrival nor on
 how the input falls into batches. Called again on the same warehouse, it resumes.
+
+The tables are divided by day. Spark's state store knows on which days each delivery has rows, and
+hands on only the deliveries that a batch changes. So a batch reads and writes just their days,
+however long the history is and however old an id.
 """
 
 from __future__ import annotations
@@ -13,12 +17,13 @@ from pyspark.sql import functions as F
 
 from waybill.analytics.lifecycle import scan_sequences
 from waybill.functions.measures import is_late, with_measures
-from waybill.functions.times import hour_start, minutes_between
-from waybill.operators.dedup import all_present, first_sightings, latest_per_key
-from waybill.operators.joins import lookup, matching
+from waybill.functions.times import day_of, hour_start, minutes_between
+from waybill.operators.dedup import all_present, first_sightings
+from waybill.operators.joins import lookup, not_matching
 from waybill.plans.marts import outcome_counts
 from waybill.plans.transform import clean
 from waybill.schemas import DELIVERIES, EVENTS, FINAL_STATUSES, OPEN_STATUSES, TEXT, TIME, schema_of
+from waybill.sources.table import DAY, days_in
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming.micro_batches import LiveResult, MicroBatch, for_each_batch
 
@@ -34,27 +39,30 @@ def daily_counts(
 ) -> LiveResult:
     """Keep outcome counts per delivery day; a newer record takes back what the older one added."""
     typed = clean(records.where(all_present(DELIVERIES.required)), DELIVERIES, keep=["record_seq"])
-    versions = with_measures(typed).select(
-        "delivery_id", "record_seq", "delivery_day", "delivery_status", "is_late"
+    version = F.struct("record_seq", "delivery_day", "delivery_status", "is_late")
+    newest = (
+        with_measures(typed)
+        .groupBy("delivery_id")
+        .agg(F.max(version).alias("version"), _days_of("delivery_day"))
+        .select("delivery_id", "version.*", "days")
     )
 
-    def per_day(deliveries: DataFrame, sign: int) -> DataFrame:
-        days = deliveries.groupBy("delivery_day").agg(*outcome_counts())
-        return days.withColumns({count: F.col(count) * sign for count in days.columns[1:]})
+    def per_day(deliveries: DataFrame) -> DataFrame:
+        return deliveries.groupBy("delivery_day").agg(*outcome_counts())
 
-    counted = warehouse.live("counted_deliveries").create_if_absent(versions.schema)
-    counts = warehouse.live("daily_counts").create_if_absent(per_day(versions, 1).schema)
+    counted = warehouse.live("counted_deliveries", "delivery_day")
+    counted.create_if_absent(newest.drop("days").schema)
+    counts = warehouse.live("daily_counts").create_if_absent(per_day(counted.read(())).schema)
 
     def update(batch: MicroBatch) -> None:
-        arrived = batch.keep(batch.rows)
-        old = batch.keep(counted.find(arrived.select("delivery_id").distinct()))
-        new = latest_per_key(old.unionByName(arrived), ["delivery_id"], ["record_seq"])
-        # The counts go first: once the versions are replaced, `old` cannot be found again.
-        batch.add_counts(counts, per_day(new, 1).unionByName(per_day(old, -1)), ["delivery_day"])
-        counted.replace(old.select("delivery_id"), new)
+        changed = batch.keep(batch.rows)
+        places = _places(changed)
+        counted.replace(places, changed.drop("days"))
+        days = places.select(F.col(DAY).alias("delivery_day")).distinct()
+        counts.replace(days, per_day(counted.read(days_in(places, DAY))))
 
     checkpoint = warehouse.stream_checkpoint("daily_counts")
-    query = for_each_batch(versions, update, [counted, counts], checkpoint, every)
+    query = for_each_batch(newest, update, checkpoint, every, output_mode="update")
     return LiveResult(query, counts.read)
 
 
@@ -67,7 +75,11 @@ def delivery_status(
     statuses = (
         events.where(all_present([*EVENTS.required, "event_timestamp"]))
         .groupBy("delivery_id")
-        .agg(F.max(scan).alias("last"), F.min("event_timestamp").alias("first_event_time"))
+        .agg(
+            F.max(scan).alias("last"),
+            F.min("event_timestamp").alias("first_event_time"),
+            _days_of("event_timestamp"),
+        )
         .select(
             "delivery_id",
             F.col("last.event_id").alias("last_event_id"),
@@ -76,16 +88,18 @@ def delivery_status(
             "last.status",
             "first_event_time",
             F.col("last.status").isin(*FINAL_STATUSES).eqNullSafe(True).alias("is_closed"),
+            "days",
         )
     )
-    table = warehouse.live("delivery_status").create_if_absent(statuses.schema)
+    table = warehouse.live("delivery_status", "first_event_time")
+    table.create_if_absent(statuses.drop("days").schema)
 
     def update(batch: MicroBatch) -> None:
         changed = batch.keep(batch.rows)
-        table.replace(changed.select("delivery_id"), changed)
+        table.replace(_places(changed), changed.drop("days"))
 
     checkpoint = warehouse.stream_checkpoint("delivery_status")
-    query = for_each_batch(statuses, update, [table], checkpoint, every, output_mode="update")
+    query = for_each_batch(statuses, update, checkpoint, every, output_mode="update")
     return LiveResult(query, table.read)
 
 
@@ -116,7 +130,7 @@ def hourly_zone_events(
         batch.add_counts(counts, per_zone(batch.rows), keys)
 
     checkpoint = warehouse.stream_checkpoint("hourly_zone_events")
-    query = for_each_batch(first_seen, update, [counts], checkpoint, every)
+    query = for_each_batch(first_seen, update, checkpoint, every)
     return LiveResult(query, counts.read)
 
 
@@ -128,9 +142,8 @@ def late_alerts(
 ) -> LiveResult:
     """Append one alert for each DELIVERED scan that is late against its delivery's schedule.
 
-    Either stream may be ahead by any margin, so a stream-stream join could never let go of a scan
-    and would keep all scans of a hot delivery id in one partition. Instead deadlines are kept in
-    a table, and a scan is kept only while its deadline has not arrived.
+    Either stream may be ahead by any margin. A stream-stream join would keep all scans of a hot
+    delivery id in one partition, so the state holds each delivery's deadline and a table the scans.
     """
     deadline_columns = ["delivery_id", "driver_id", "scheduled_delivery_time"]
     scan_columns = ["event_id", "delivery_id", "event_timestamp"]
@@ -145,25 +158,20 @@ def late_alerts(
         )
 
     arrivals = new_deadlines.unionByName(new_scans, allowMissingColumns=True)
-    deadlines = warehouse.live("deadlines").create_if_absent(new_deadlines.schema)
-    waiting = warehouse.live("waiting_scans").create_if_absent(new_scans.schema)
-    alerts = warehouse.live("late_alerts").create_if_absent(overdue(arrivals).schema)
+    deadline = [F.max(column).alias(column) for column in deadline_columns[1:]]
+    changes = _scans_and_deliveries(arrivals, scan_columns, *deadline)
+    scans = warehouse.live("delivery_scans", EVENTS.time).create_if_absent(new_scans.schema)
+    alerts = warehouse.live("late_alerts", EVENTS.time).create_if_absent(overdue(arrivals).schema)
 
     def update(batch: MicroBatch) -> None:
-        arrived, is_scan = batch.keep(batch.rows), F.col("event_id").isNotNull()
-        scans = arrived.where(is_scan).select(*scan_columns).unionByName(waiting.read())
-        known = deadlines.find(scans.select("delivery_id").distinct()).unionByName(
-            batch.append(deadlines, arrived.where(~is_scan).select(*deadline_columns))
-        )
-        pairs = lookup(scans, known.distinct().withColumn("paired", F.lit(True)), ["delivery_id"])
-        unpaired = F.col("paired").isNull()
-        notable = batch.keep(pairs.where(unpaired | is_late(delay)).distinct())
-        raised = alerts.find(notable.select("event_id"))
-        batch.append(alerts, overdue(notable).join(raised, "event_id", "left_anti"))
-        waiting.overwrite(notable.where(unpaired).select(*scan_columns))
+        arrived, touched = _apart(batch.keep(batch.rows))
+        batch.append(scans, arrived)
+        due = touched.where(all_present(["scheduled_delivery_time"]))
+        late = overdue(lookup(scans.find(_places(due)), due, ["delivery_id"], "inner")).distinct()
+        batch.append(alerts, late.join(alerts.find(_places(due)), "event_id", "left_anti"))
 
     checkpoint = warehouse.stream_checkpoint("late_alerts")
-    query = for_each_batch(arrivals, update, [deadlines, alerts], checkpoint, every)
+    query = for_each_batch(changes, update, checkpoint, every, output_mode="update")
     return LiveResult(query, alerts.read)
 
 
@@ -178,30 +186,56 @@ def stalled_deliveries(
     """
     timed = events.where(all_present(["event_timestamp"]))
     timed = timed.select("event_id", "delivery_id", "status", "event_timestamp")
-    scans = warehouse.live("scans").create_if_absent(timed.schema)
-    silences = warehouse.live("silences").create_if_absent(_SILENCE_SCHEMA)
-    stalls = warehouse.live("stalls").create_if_absent(_SILENCE_SCHEMA)
+    scans = warehouse.live("scans", EVENTS.time).create_if_absent(timed.schema)
+    stalls = warehouse.live("stalls", "silent_since").create_if_absent(_SILENCE_SCHEMA)
+    # These began within `STALL_AFTER` of the stream's time, so their number does not grow.
+    ongoing = warehouse.live("ongoing_silences").create_if_absent(_SILENCE_SCHEMA)
 
     def update(batch: MicroBatch) -> None:
-        if batch.is_applied_to(stalls):
-            return
-        touched = batch.keep(batch.rows.select("delivery_id").distinct())
-        earlier = batch.keep(scans.find(touched))
-        arrived = batch.append(scans, batch.rows)
-        silences.replace(touched, _silences(earlier.unionByName(arrived), batch.scratch))
+        arrived, touched = _apart(batch.keep(batch.rows))
+        batch.append(scans, arrived)
+        laid_out = _silences(scans.find(_places(touched)), batch.scratch)
+        others = not_matching(ongoing.read(), touched.select("delivery_id"))
+        silences = batch.keep(laid_out.unionByName(others))
 
         before = stalls.version().marks.get("stream_time")
         latest = F.greatest(F.max("event_timestamp"), F.lit(before).cast(TIME))
         now = arrived.agg(latest.cast("string")).first()[0]
-        due = silences.read().where(_is_stall(now))
-        rows = matching(due.where(_is_stall(before)), touched).union(due.where(~_is_stall(before)))
-        stalls.replace(touched, rows, {**batch.mark, "stream_time": now})
+        if not batch.is_applied_to(stalls):
+            marks = {**batch.mark, "stream_time": now}
+            stalls.replace(_places(touched), silences.where(_is_stall(now)), marks)
+        ongoing.overwrite(silences.where(~_is_stall(now)))
 
+    changes = _scans_and_deliveries(timed, timed.columns)
     checkpoint = warehouse.stream_checkpoint("stalls")
-    query = for_each_batch(timed, update, [scans, silences, stalls], checkpoint, every)
+    query = for_each_batch(changes, update, checkpoint, every, output_mode="update")
     return LiveResult(query, stalls.read)
 
 
+def _days_of(time: str) -> Column:
+    """An aggregate `days`: the distinct days of a column, null included. The calendar bounds it."""
+    return F.collect_set(F.struct(day_of(time).alias(DAY))).alias("days")
+
+
+def _places(deliveries: DataFrame) -> DataFrame:
+    """Keys for a table: each delivery with each of its `days`."""
+    return deliveries.select("delivery_id", F.inline("days"))
+
+
+def _scans_and_deliveries(rows: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
+    """A stream with state for each distinct `scan`, and under a null scan for each delivery."""
+    scan = F.when(F.col("event_id").isNotNull(), F.struct(*columns))
+    levels = F.when(scan.isNull(), F.array(scan)).otherwise(F.array(scan, F.lit(None)))
+    both = rows.withColumn("scan", F.explode(levels)).groupBy("delivery_id", "scan")
+    return both.agg(_days_of(EVENTS.time), *aggregates)
+
+
+def _apart(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The scans and the deliveries in a batch of `_scans_and_deliveries`."""
+    is_scan = F.col("scan").isNotNull()
+    return changes.where(is_scan).select("scan.*"), changes.where(~is_scan).drop("scan")
+
+
 def _silences(scans: DataFrame, scratch: str) -> DataFrame:
     """The open scans whose next scan came too late or has not come."""
     return (
