@@ -5,14 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import text_slices
+from waybill.llm.arrays import SLICE_BYTES, text_slices
 
 # A table of fixed-width keys is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_KEYS = 500_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand Python one slice of texts at a time.
+
+    With Spark's default of 64 MB, each task holds several such buffers outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """The two columns that the operators read, so that no other can clash with their own."""
@@ -73,6 +84,7 @@ def map_texts(
             for rows in text_slices(texts):
                 yield function(texts[rows])
 
+    limit_arrow_batches(SparkSession.active())
     # Marked so that the optimizer never copies the call into a filter or a second column.
     once = F.arrow_udf(apply, schema).asNondeterministic()
     return once(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))

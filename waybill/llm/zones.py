@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import binary_array, bytes_of, list_array, offsets_of
+from waybill.llm.documents import limit_arrow_batches
 
 # The text in a zone. A task needs about 25 times this in memory.
 ZONE_BYTES = 2**22
@@ -51,6 +52,7 @@ class Zones:
 
     @classmethod
     def of(cls, documents: DataFrame, zone_bytes: int = ZONE_BYTES) -> Zones:
+        limit_arrow_batches(documents.sparkSession)
         row_size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
         size = documents.agg(F.sum(row_size)).first()[0] or 1
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
