@@ -178,7 +178,8 @@ def _transactions(unwanted: DataFrame, frequent: DataFrame, size: int) -> DataFr
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose `tokens` are all among its `url_tokens`."""
     probes = rows.withColumn("anchor", F.explode("url_tokens"))
-    return probes.join(rules, "anchor").where(F.size(F.array_except("tokens", "url_tokens")) == 0)
+    found = lookup(probes, rules, ["anchor"], "inner")
+    return found.where(F.size(F.array_except("tokens", "url_tokens")) == 0)
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
