@@ -30,9 +30,10 @@ def assert_equal_to_tiktoken(spark, frame, ranks, texts):
     documents = with_clashing_columns(frame(DOCUMENTS, *enumerate(texts))).coalesce(2)
     encoded = documents.select("text", tokenizer.encode(F.col("text")).alias("tokens"))
     decoded = tokenizer.decode(F.col("tokens.ids"), F.col("tokens.offsets"))
-    rows = encoded.select("text", "tokens.*", decoded).collect()
+    rows = encoded.select("text", "tokens.*", decoded, tokenizer.round_trip(encoded.text)).collect()
     assert len(rows) == len(texts)
-    for text, ids, offsets, data in rows:
+    for text, ids, offsets, data, round_trip in rows:
+        assert round_trip == (ids, data)
         assert ids == expected.encode_ordinary(text or "")
         assert data == (text or "").encode()
         assert [ranks[data[a:b]] for a, b in pairwise([*offsets, len(data)])] == ids
@@ -84,6 +85,7 @@ def test_unknown_ids_and_wrong_offsets_decode_to_null(spark, frame):
     unknown = [([id_], [0]) for id_ in (-1, 299, 301, 10**6, None)] + [(None, None)]
     rows = frame("ids array<int>, offsets array<int>", *sound, *misplaced, *unknown).coalesce(1)
     ids, offsets = F.col("ids"), F.col("offsets")
-    plain, checked = zip(*rows.select(tokenizer.decode(ids), tokenizer.decode(ids, offsets)).collect())
+    decoded = rows.select(tokenizer.decode(ids), tokenizer.decode(ids, offsets))
+    plain, checked = zip(*decoded.collect())
     assert plain == (b"aab", b"", b"aab", b"aab", b"aab") + (None,) * 6
     assert checked == (b"aab", b"") + (None,) * 9

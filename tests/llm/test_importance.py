@@ -37,7 +37,7 @@ def test_held_out_documents_like_the_target_are_drawn(frame):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
-    documents = spark.range(40_000).selectExpr("id as doc_id", "repeat('a ', int(1 + id % 2)) as text")
+    documents = spark.range(40_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', 'a a') as text")
     tripling_per_word = ImportanceModel(np.log([3.0]), order=1)
     drawn = resample(documents, tripling_per_word, 2000).where("selected")
     assert drawn.agg(F.avg(F.col("doc_id") % 2)).first()[0] == pytest.approx(0.75, abs=0.03)

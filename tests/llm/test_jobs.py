@@ -62,7 +62,11 @@ def test_token_digests_equal_those_of_tiktoken(spark, folder):
 
 def test_secret_digests_equal_those_of_plain_expressions(spark, folder):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    kinds = {"assign": (assign, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+    kinds = {
+        "assign": (assign, 2, 8),
+        "access": ("AKIA[A-Z0-9]+", 0, 16),
+        "hex": ("[0-9a-f]+", 0, 32),
+    }
     for row, text in with_texts(jobs.secret_findings(spark, folder), folder):
         found = [
             (kind, *match.span())
@@ -86,12 +90,16 @@ def test_contaminated_documents_are_those_of_brute_force(spark, folder):
     judged = with_texts(jobs.benchmark_contamination(spark, folder), folder)
     items = list(read(folder, "benchmark").itertuples(index=False))
     pairs = test_decontamination.by_brute_force([(row.doc_id, text) for row, text in judged], items)
-    assert {row.doc_id for row, _ in judged if row.contaminated} == {pair[0] for pair in pairs} != set()
+    flagged = {row.doc_id for row, _ in judged if row.contaminated}
+    assert flagged and flagged == {doc_id for doc_id, *_ in pairs}
 
 
 @pytest.mark.parametrize(
     "job, score, sign",
-    [(jobs.cross_entropy_scores, "entropy_difference", -1), (jobs.importance_sample, "log_weight", 1)],
+    [
+        (jobs.cross_entropy_scores, "entropy_difference", -1),
+        (jobs.importance_sample, "log_weight", 1),
+    ],
 )
 def test_scores_rank_held_out_quality_labels(spark, sample_data, tmp_path, job, score, sign):
     labels = read(sample_data / "sf0.1", "labels")
@@ -107,4 +115,5 @@ def test_every_page_and_conversation_gets_one_row(spark, folder):
     assert sorted(verdicts.page_id) == sorted(read(folder, "pages").page_id)
     assert set(verdicts.verdict) == {"allow", "block"}
     transcripts = jobs.chat_transcripts(spark, folder).toPandas().set_index("conv_id")
-    assert transcripts.n_turns.to_dict() == read(folder, "conversations").conv_id.value_counts().to_dict()
+    turns = read(folder, "conversations").conv_id.value_counts()
+    assert transcripts.n_turns.to_dict() == turns.to_dict()

@@ -13,7 +13,7 @@ ITEM = prose(100, 30)
 
 
 def table(frame, rows):
-    return frame(SCHEMA, *((doc_id, text, None, None, text and len(text) or 0) for doc_id, text in rows))
+    return frame(SCHEMA, *((doc_id, text, None, None, len(text or "")) for doc_id, text in rows))
 
 
 @pytest.fixture

@@ -43,7 +43,7 @@ def maximal_repeats_by_brute_force(words):
         for start, window in enumerate(windows(words, length))
         if windows(words, length).count(window) > 1
     ]
-    return [a for a in repeats if not any(b != a and b[0] <= a[0] and a[1] <= b[1] for b in repeats)]
+    return [a for a in repeats if sum(b[0] <= a[0] and a[1] <= b[1] for b in repeats) == 1]
 
 
 def random_texts(count):

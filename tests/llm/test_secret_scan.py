@@ -86,7 +86,7 @@ def test_no_random_pattern_loses_a_match():
 
     def pattern(depth):
         if depth == 0:
-            return choose.choice(["a", "b", "aB", "bé", "aba", "[ab]", "[^ab]", "[a-c]", ".", r"\b"])
+            return choose.choice(r"a b aB bé aba [ab] [^ab] [a-c] . \b".split())
         form = choose.choice(["{}{}", "{}{}", "(?:{}|{})", "(?i:{}){}", "(?!{}){}", "(?:{})#{}"])
         repeat = choose.choice(["?", "*", "+", "{2}", "{1,2}", "{2,5}"])
         return form.format(pattern(depth - 1), pattern(depth - 1)).replace("#", repeat)

@@ -51,7 +51,7 @@ def test_mined_rules_judge_unseen_urls_unless_the_list_does(frame, rules):
 def test_the_longest_listed_rule_decides_and_odd_urls_keep_their_rows(frame, rules):
     long_path = "/fr/" + "a/" * 50_000
     cases = [
-        (1, "http://WWW.Example.com/en/1?a=/", "www.example.com", "/en/1", "www.example.com/en/", 1),
+        (1, "http://WWW.Example.com/en/1?/", "www.example.com", "/en/1", "www.example.com/en/", 1),
         (2, "http://m.example.com/en/#x", "m.example.com", "/en/", "example.com/en/", 0),
         (3, "http://example.com/EN/", "example.com", "/EN/", "com/", 1),
         (4, "http://anexample.com/en/", "anexample.com", "/en/", "com/", 1),
