@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -388,9 +389,13 @@ def daily_run_restart(
 
 
 def _run_pages(data_dir: str, warehouse: Warehouse, **options: object) -> RunOutcome:
+    """The steps before the load need no table, so a first run imports the history meanwhile."""
     inputs = Inputs(warehouse.spark, data_dir)
-    _import_history(inputs, warehouse, ENTITIES)
-    return run_daily(warehouse, responses=inputs.table("source_pages"), **options)
+    run = partial(run_daily, warehouse, responses=inputs.table("source_pages"), **options)
+    if not all(warehouse.staging(entity).exists() for entity in ENTITIES):
+        start_tables = partial(_import_history, inputs, warehouse, ENTITIES)
+        together(warehouse.spark, start_tables, partial(run, stop_after="transform"))
+    return run()
 
 
 def _load_records(

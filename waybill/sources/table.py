@@ -57,6 +57,7 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._versions = Ledger(spark, f"{self.path}/_versions")
+        self._last_read: tuple[list[str], DataFrame] | None = None
 
     def version(self) -> Version:
         """The current state; number 0 if there is none."""
@@ -139,9 +140,13 @@ class Table:
 
     def _rows(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        # Saying that there are no rows lets the planner drop the joins and unions with them.
-        return rows if paths else rows.limit(0)
+        if not paths:
+            # Saying that there are no rows lets the planner drop the joins and unions with them.
+            return self.spark.read.schema(schema).parquet().limit(0)
+        # Folders never change, so reading the same ones again needs no new listing.
+        if not self._last_read or self._last_read[0] != paths:
+            self._last_read = paths, self.spark.read.schema(schema).parquet(*paths)
+        return self._last_read[1]
 
     def _write(self, rows: DataFrame, counted: Observation | None = None) -> dict[str, str]:
         """Write the rows to a new folder, and return the folder of each day in it."""
