@@ -11,13 +11,6 @@ from waybill.operators.frames import literal_rows
 from waybill.session import session_builder
 from waybill.sources.warehouse import Warehouse
 
-# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
-QUICK_START_OPTIONS = [
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-Djdk.lang.Process.launchMechanism=VFORK",
-]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -27,7 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", " ".join(QUICK_START_OPTIONS))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))

@@ -12,7 +12,7 @@ from waybill.operators.dedup import all_present, without_copies
 from waybill.operators.graph import connected_components, page_rank, shortest_paths
 from waybill.operators.joins import lookup
 from waybill.operators.quantiles import exact_quantiles
-from waybill.sources.folders import materialize
+from waybill.sources.folders import materialize, scratch_folder
 
 
 def sharing_pools(deliveries: DataFrame) -> DataFrame:
@@ -57,10 +57,11 @@ def fastest_routes(deliveries: DataFrame) -> DataFrame:
     duration = seconds_between("actual_pickup_time", "actual_delivery_time")
     trips = _moves(deliveries.where(duration > 0), duration.alias("seconds"))
     medians = exact_quantiles(trips, ["source", "target"], "seconds", cost=Fraction(1, 2))
-    lanes = materialize(medians)
-    departures = lanes.groupBy("source").agg(F.sum("count").alias("trips"))
-    hub = departures.agg(F.min_by("source", F.struct(-F.col("trips"), "source")).alias("node"))
-    routes = shortest_paths(lanes, hub.where(F.col("node").isNotNull()))
+    with scratch_folder(deliveries.sparkSession) as scratch:
+        lanes = materialize(medians, scratch)
+        departures = lanes.groupBy("source").agg(F.sum("count").alias("trips"))
+        hub = departures.agg(F.min_by("source", F.struct(-F.col("trips"), "source")).alias("node"))
+        routes = shortest_paths(lanes, hub.where(F.col("node").isNotNull()))
     return routes.toDF("location_id", "travel_seconds", "leg_count", "previous_location_id")
 
 

@@ -14,7 +14,7 @@ from waybill.functions.parsing import read_as, read_time
 from waybill.functions.times import day_of
 from waybill.operators.frames import date_rows, union_all
 from waybill.plans.transform import Batch, is_faultless, row_account
-from waybill.schemas import DELIVERIES, EVENTS, KNOWN_STATUSES, RUN_DATE, TEXT, Entity
+from waybill.schemas import KNOWN_STATUSES, RUN_DATE, TEXT, Entity
 
 _VALUE_KINDS = ("null", "blank", "readable", "unreadable")
 

@@ -75,7 +75,11 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
 
     Edges need a positive `weight`. A node without outgoing edges spreads its rank over all nodes.
     """
-    edges = materialize(edges)
+    with scratch_folder(edges.sparkSession) as scratch:
+        return _page_rank(materialize(edges, scratch), damping, iterations, scratch)
+
+
+def _page_rank(edges: DataFrame, damping: float, iterations: int, scratch: str) -> DataFrame:
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_end", "node"), "weight")
     nodes = materialize(
         ends.groupBy("node").agg(
@@ -90,7 +94,8 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
             F.col("source").alias("node"),
             "target",
             (damping * F.col("weight") / F.col("outbound")).alias("share"),
-        )
+        ),
+        scratch,
     )
 
     # A rank is what the node received over edges plus an even part that is the same for all.
