@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from waybill.llm.arrays import offsets_of, owners, ranges, row_sets, text_slices
 from waybill.llm.documents import with_target_flag
+from waybill.llm.messages import Columns
 from waybill.llm.words import LOWER_CASE, Words, sequence_hashes
-from waybill.llm.zones import ZONE_BYTES, Columns, Zones, add_up, fingerprints, for_each_copy
+from waybill.llm.zones import ZONE_BYTES, Zones, add_up, fingerprints, for_each_copy
 from waybill.sources.folders import materialize, scratch_folder
 
 _RESULT = """doc_id long, n_words long, target_entropy double, background_entropy double,

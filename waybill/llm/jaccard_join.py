@@ -43,9 +43,10 @@ from waybill.llm.documents import (
     ids_and_texts,
     unused_name,
 )
+from waybill.llm.messages import Columns
 from waybill.llm.signature_tree import Level, common_bits, similar_pairs, token_bitmaps
 from waybill.llm.words import LOWER_CASE, Words
-from waybill.llm.zones import ZONE_BYTES, Columns, Zones, add_up, fingerprints, for_each_copy
+from waybill.llm.zones import ZONE_BYTES, Zones, add_up, fingerprints, for_each_copy
 from waybill.operators.graph import connected_components
 from waybill.operators.joins import lookup
 from waybill.sources.folders import materialize, scratch_folder

@@ -29,8 +29,9 @@ from waybill.llm.arrays import (
     union_of_spans,
 )
 from waybill.llm.documents import ids_and_texts
+from waybill.llm.messages import Columns
 from waybill.llm.words import SECOND_HASH, Words, sequence_hashes
-from waybill.llm.zones import ZONE_BYTES, Columns, Zones, fingerprints, for_each_copy
+from waybill.llm.zones import ZONE_BYTES, Zones, fingerprints, for_each_copy
 
 _RESULT = """doc_id long, n_words long, n_removed long, kept_text string,
     repeats array<struct<start: long, end: long>>, copies long"""

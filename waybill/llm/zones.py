@@ -15,7 +15,7 @@ not on their order, so a task that is run again sends the same.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from waybill.llm.documents import limit_arrow_batches
+from waybill.llm.messages import MESSAGE, Columns, Route
 
 # The text in a zone. A task needs about 25 times this in memory.
 ZONE_BYTES = 2**22
@@ -34,10 +34,6 @@ ZONE_BYTES = 2**22
 _SMALLEST_ZONE_BYTES = 2**18
 _ROW_BYTES = 16
 _COPIES_PER_RUN = 2**16
-_MESSAGE = "zone int, shard int, entries long, columns array<binary>"
-_DIGIT_LIMITS = np.array([2 ** (7 * digits) for digits in range(1, 10)], np.uint64)
-
-Columns = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,6 +45,7 @@ class Zones:
 
     rows: DataFrame
     count: int
+    route: Route
 
     @classmethod
     def of(cls, documents: DataFrame, zone_bytes: int = ZONE_BYTES) -> Zones:
@@ -64,7 +61,7 @@ class Zones:
             for batch in batches:
                 yield from _once_each(pa.table(batch)).to_batches()
 
-        return cls(dealt.mapInArrow(thin_out, dealt.schema), count)
+        return cls(dealt.mapInArrow(thin_out, dealt.schema), count, Route.among(count))
 
     def ask(
         self,
@@ -79,39 +76,39 @@ class Zones:
         `answer(*columns)` sees a shard's entries from all zones, and gives a mask of the entries to
         answer (None for all) and integer columns. A zone gets them in the order of its keys.
         """
-        shards = self.count
+        shards, route = self.count, self.route
 
         def send(zone: pa.Table, *known: np.ndarray) -> pa.Table:
             keys, columns = question(zone, *known)
             shard_of_key = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-            addressed, entries = np.unique(shard_of_key, return_counts=True)
-            sender = np.full(len(addressed), zone["zone"][0].as_py(), np.int32)
-            return _messages(sender, addressed, offsets_of(entries), columns)
+            return route.pack(zone["zone"][0].as_py(), shard_of_key, columns)
 
         def reply(messages: pa.Table) -> pa.Table:
-            wanted, columns = answer(*_columns_of(messages))
-            offsets = offsets_of(messages["entries"].to_numpy())
+            zones, columns = route.unpack(messages)
+            wanted, columns = answer(*columns)
             if wanted is not None:
-                offsets, columns = offsets_of(wanted)[offsets], [each[wanted] for each in columns]
-            return _messages(messages["zone"], messages["shard"], offsets, columns)
+                zones, columns = zones[wanted], [each[wanted] for each in columns]
+            return route.pack(messages["receiver"][0].as_py(), zones, columns)
 
-        return self.apply(send, _MESSAGE, earlier).groupBy("shard").applyInArrow(reply, _MESSAGE)
+        return route.deliver(self.apply(send, MESSAGE, earlier)).applyInArrow(reply, MESSAGE)
 
     def apply(
         self, function: Callable[..., pa.Table], schema: str, answers: DataFrame | None = None
     ) -> DataFrame:
         """The rows of `function(zone, *columns)`. A zone without any answer gets no columns."""
+        route = self.route
 
         def alone(zone: pa.Table) -> pa.Table:
             return function(_once_each(zone))
 
         def with_answers(zone: pa.Table, messages: pa.Table) -> pa.Table:
-            return function(_once_each(zone), *_columns_of(messages.sort_by("shard")))
+            _, columns = route.unpack(messages)
+            return function(_once_each(zone), *columns)
 
         zones = self.rows.groupBy("zone")
         if answers is None:
             return zones.applyInArrow(alone, schema)
-        return zones.cogroup(answers.groupBy("zone")).applyInArrow(with_answers, schema)
+        return zones.cogroup(route.deliver(answers)).applyInArrow(with_answers, schema)
 
 
 def fingerprints(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -141,45 +138,3 @@ def _once_each(rows: pa.Table) -> pa.Table:
     merged = rows.group_by(others, use_threads=False).aggregate([("copies", "sum")])
     merged = merged.rename_columns({"copies_sum": "copies"})
     return merged.select(rows.column_names).cast(rows.schema)
-
-
-def _messages(zones: Sequence, shards: Sequence, offsets: np.ndarray, columns: Columns) -> pa.Table:
-    entries, width = np.diff(offsets), len(columns)
-    by_column = pa.concat_arrays([_packed(column, offsets) for column in columns])
-    by_message = by_column.take(np.arange(len(by_column)).reshape(width, len(entries)).T.ravel())
-    packed = list_array(by_message, np.arange(len(offsets)) * width)
-    messages = pa.table({"zone": zones, "shard": shards, "entries": entries, "columns": packed})
-    return messages.filter(entries > 0)
-
-
-def _columns_of(messages: pa.Table) -> Columns:
-    width = len(messages["columns"][0]) if len(messages) else 0
-    return [_unpacked(pc.list_element(messages["columns"], index)) for index in range(width)]
-
-
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Integers as digits of seven bits; the eighth bit marks a number's last digit."""
-    values = values.astype(np.int64, copy=False).view(np.uint64)
-    limits = _DIGIT_LIMITS[_DIGIT_LIMITS <= values.max(initial=0)]
-    digits = np.empty((len(values), len(limits) + 1), np.uint8)
-    needed = np.ones(digits.shape, bool)
-    lengths = np.ones(len(values), np.uint8)
-    digits[:, 0] = values
-    for place, limit in enumerate(limits, 1):
-        digits[:, place] = values >> (7 * place)
-        needed[:, place] = reaches = values >= limit
-        lengths += reaches
-    data, starts = digits[needed] & 0x7F, offsets_of(lengths)
-    data[starts[1:] - 1] |= 0x80
-    return binary_array(data, starts[offsets])
-
-
-def _unpacked(messages: pa.ChunkedArray) -> np.ndarray:
-    data, _ = bytes_of(messages)
-    lasts = np.flatnonzero(data >= 0x80)
-    lengths = np.diff(lasts, prepend=-1)
-    values = (data[lasts] & 0x7F).astype(np.int64)
-    for place in range(1, lengths.max(initial=0)):
-        longer = np.flatnonzero(lengths > place)
-        values[longer] = values[longer] << 7 | data[lasts[longer] - place]
-    return values
