@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.decontamination import drop_contaminated
-from waybill.llm.documents import unused_name
 from waybill.llm.jaccard_join import drop_near_duplicates
 from waybill.llm.jobs import load_tokenizer, read_table
+from waybill.llm.key_lists import unused_name
 from waybill.llm.repetition import drop_repetitive
 from waybill.llm.secret_scan import redact_secrets
 from waybill.sources.folders import materialize, scratch_folder

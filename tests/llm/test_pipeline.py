@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import bag_of, edited, odd_documents, prose, with_clashing_columns
-from waybill.llm import documents
+from waybill.llm import key_lists
 from waybill.llm.jobs import load_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -22,9 +22,9 @@ def folder(frame, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("broadcast_keys", [documents.BROADCAST_KEYS, -1])
+@pytest.mark.parametrize("broadcast_keys", [key_lists.BROADCAST_KEYS, -1])
 def test_the_decision_of_each_stage_takes_effect(spark, frame, folder, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(documents, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(key_lists, "BROADCAST_KEYS", broadcast_keys)
     clean, original, other = prose(1, 200), prose(2, 200), prose(3, 50)
     rows = [
         (1, clean),

@@ -9,9 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import SLICE_BYTES, text_slices
-
-# A table of fixed-width keys is broadcast up to this many rows, and shuffled beyond.
-BROADCAST_KEYS = 500_000
+from waybill.llm.key_lists import join_keys, unused_name
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -42,31 +40,17 @@ def document_key() -> Column:
     )
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """The name, with as many leading underscores as it takes to differ from every column."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count the keys, and if they are few, spare the texts that they are joined to a shuffle."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-
-
 def filter_by_key(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A `left_semi` or `left_anti` join with the `document_key` values in the column `key`."""
-    name = unused_name(documents, "key")
-    wanted = broadcast_if_small(keys.select(F.col("key").alias(name)))
-    return documents.join(wanted, document_key() == F.col(name), how)
+    wanted = keys.select(F.col("key").alias(unused_name(documents, "key")))
+    return join_keys(documents, document_key(), wanted, how)
 
 
 def with_target_flag(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     """`doc_id`, `text`, and as `is_target` whether the id is a `doc_id` of `target_ids`."""
-    targets = target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    flagged = ids_and_texts(documents).join(broadcast_if_small(targets), "doc_id", "left")
-    return flagged.withColumn("is_target", F.col("is_target").isNotNull())
+    targets = target_ids.select(F.col("doc_id").cast("long").alias("target")).distinct()
+    flagged = join_keys(ids_and_texts(documents), F.col("doc_id"), targets, "left")
+    return flagged.select("doc_id", "text", F.col("target").isNotNull().alias("is_target"))
 
 
 def map_texts(

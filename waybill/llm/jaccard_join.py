@@ -36,13 +36,8 @@ from waybill.llm.arrays import (
     row_sets,
     row_sums,
 )
-from waybill.llm.documents import (
-    broadcast_if_small,
-    document_key,
-    filter_by_key,
-    ids_and_texts,
-    unused_name,
-)
+from waybill.llm.documents import document_key, filter_by_key, ids_and_texts
+from waybill.llm.key_lists import join_keys, unused_name
 from waybill.llm.messages import Columns
 from waybill.llm.signature_tree import Level, common_bits, similar_pairs, token_bitmaps
 from waybill.llm.words import LOWER_CASE, Words
@@ -157,7 +152,7 @@ def _with_leaders(sets: DataFrame) -> DataFrame:
 def _page_pairs(members: DataFrame, profiles: DataFrame, page_sets: int) -> DataFrame:
     """Each set with its shingles, once for every page of every group that it is in."""
     shingles = profiles.select(F.col("key").alias("first"), "shingles")
-    shingles = shingles.join(broadcast_if_small(members.select("first")), "first", "left_semi")
+    shingles = join_keys(shingles, F.col("first"), members.select("first").toDF("led"), "left_semi")
     groups = (
         members.select(F.explode("leaders").alias("leader"), "n_shingles")
         .groupBy("leader")
