@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from waybill.operators.frames import union_all
 from waybill.operators.joins import lookup
 from waybill.sources.folders import Iterations, checkpoint, materialize, scratch_folder
 
@@ -21,6 +22,9 @@ _ITERATIONS_WITHOUT_SHORTCUTS = 12
 _SHORTCUT_DOUBLINGS = 16
 _SHORTCUTS_PER_NODE = 3
 
+# The improved routes of more iterations than this are merged, which keeps plans short.
+_SAVED_APART = 10
+
 
 def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """Each `node` with the smallest node of its component, `root`. Roots have no row.
@@ -119,41 +123,39 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` reachable from `origins`, with its least total `cost` over positive-cost edges.
 
     `legs` is the fewest edges among the cheapest routes, and `previous` the smallest last stop on
-    such a route. Only nodes whose route just improved make new offers to their neighbours. The
-    edges are read in every iteration, so they should come from storage.
+    such a route. An iteration saves only the routes that it improved, and only those make offers
+    in the next. The edges are read in every iteration, so they should come from storage.
     """
-    routes = origins.select(
-        "node",
+    staying = F.struct(
         F.lit(0).cast(edges.schema["cost"].dataType).alias("cost"),
         F.lit(0).alias("legs"),
         F.lit(None).cast(edges.schema["source"].dataType).alias("previous"),
-        F.lit(True).alias("fresh"),
     )
-    routes, improved = _saved_with(routes, F.count("*"))
+    improved, count = _saved_with(origins.select("node", staying.alias("route")), F.count("*"))
+    saved, merges = [improved], Iterations(edges.sparkSession)
     hops = edges.selectExpr("source", "target", "cost", "1 as legs", "source as previous")
     plain_iterations = [None] * _ITERATIONS_WITHOUT_SHORTCUTS
     with scratch_folder(edges.sparkSession) as scratch:
         shortcuts = itertools.chain(plain_iterations, _shortcuts(hops, scratch))
-        while improved:
+        while count:
             if (longer := next(shortcuts, None)) is not None:
                 hops = hops.unionByName(longer)
-            frontier = routes.where("fresh").select(
-                F.col("node").alias("source"), F.struct("cost", "legs").alias("so_far")
-            )
-            offers = lookup(hops, frontier, ["source"], "inner").select(
+            if len(saved) > _SAVED_APART:
+                saved = [merges.save(_cheapest(union_all(saved)))]
+            offers = lookup(hops, improved.toDF("source", "so_far"), ["source"], "inner").select(
                 F.col("target").alias("node"),
-                *_added_to("so_far"),
-                "previous",
-                F.lit(True).alias("fresh"),
+                F.struct(*_added_to("so_far"), "previous").alias("route"),
             )
-            best = (
-                routes.withColumn("fresh", F.lit(False))
-                .unionByName(offers)
-                .groupBy("node")
-                .agg(F.min(F.struct("cost", "legs", "previous", "fresh")).alias("route"))
-            )
-            routes, improved = _saved_with(best.select("node", "route.*"), F.count_if("fresh"))
-    return routes.drop("fresh")
+            known = union_all(saved).toDF("known_node", "known_route")
+            beaten = F.expr("known_node = node and known_route <= route")
+            better = _cheapest(offers).join(known, beaten, "left_anti")
+            improved, count = _saved_with(better, F.count("*"))
+            saved.append(improved)
+    return _cheapest(union_all(saved)).select("node", "route.*")
+
+
+def _cheapest(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("node").agg(F.min("route").alias("route"))
 
 
 def _shortcuts(hops: DataFrame, scratch: str) -> Iterator[DataFrame]:
