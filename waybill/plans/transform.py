@@ -239,7 +239,7 @@ def _transform(
     warehouse: Warehouse,
     entities: Collection[Entity],
 ) -> Outcome:
-    """Parents are written first and then read back, so no input is parsed or joined twice."""
+    """Deliveries are written before events and read back, so their joins are not done twice."""
 
     def write(entity: Entity) -> dict[str, int]:
         screened, account = batch.screened(entity, counted=True), Observation()
@@ -255,11 +255,12 @@ def _transform(
         return account.get
 
     accounts = {}
-    for level in (DIMENSIONS, [DELIVERIES], [EVENTS]):
+    for level in ([*DIMENSIONS, DELIVERIES], [EVENTS]):
         jobs = side_by_side(warehouse.spark, (e for e in level if e in entities), write)
         accounts.update({entity.dataset: job.result() for entity, job in jobs.items()})
-        written = {entity: on_dates(warehouse.processed(entity).read(), dates) for entity in jobs}
-        batch = replace(batch, stored={**batch.stored, **written})
+        if DELIVERIES in jobs and EVENTS in entities:
+            kept = on_dates(warehouse.processed(DELIVERIES).read(), dates)
+            batch = replace(batch, stored={**batch.stored, DELIVERIES: kept})
 
     for dataset, account in accounts.items():
         if account["orphan_rows"]:
