@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -71,9 +73,32 @@ def test_the_longest_listed_rule_decides_and_odd_urls_keep_their_rows(frame, rul
     )
 
 
-def test_many_copies_of_a_url_with_many_tokens_give_few_rules(frame):
+def test_copies_of_a_url_with_many_tokens_give_a_rule_per_token_and_none_per_subset(frame):
     url = "http://spam.test/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    assert mine_rules(frame(LABELLED, *[(url, True)] * 50)).count() == 8
+    mined = mine_rules(frame(LABELLED, *[(url, True)] * 50)).collect()
+    assert [len(rule.tokens) for rule in mined] == [1] * 66
+    assert mine_rules(frame(LABELLED, *[(url, True), (url, False)] * 25)).count() == 0
+
+
+@pytest.mark.parametrize("tokens_per_url", [1, 12])
+def test_rules_equal_brute_force_however_few_tokens_fp_growth_sees(frame, tokens_per_url):
+    choose = random.Random(3)
+    paths = [set(choose.sample("abcdefghi", choose.randrange(8))) for _ in range(400)]
+    labelled = [(words, words >= set("abc") or words >= set("de")) for words in paths]
+
+    def passes(rule):
+        labels = [unwanted for words, unwanted in labelled if words >= rule]
+        return sum(labels) >= 5 and 5 * sum(labels) >= 4 * len(labels)
+
+    subsets = (set(rule) for size in range(1, 8) for rule in combinations("abcdefghi", size))
+    passing = list(filter(passes, subsets))
+    expected = [rule for rule in passing if not any(other < rule for other in passing)]
+    rows = [("http://1/" + "/".join(words), unwanted) for words, unwanted in labelled]
+    mined = mine_rules(frame(LABELLED, *rows), tokens_per_url=tokens_per_url)
+    assert set("abc") in expected
+    assert sorted(rule.tokens for rule in mined.collect()) == sorted(
+        [f"path:{word}" for word in sorted(rule)] for rule in expected
+    )
 
 
 def test_empty_tables_give_no_rules_and_no_rows(frame):

@@ -8,14 +8,14 @@ URL is compared only with the rules that one of its tokens leads to. No Python r
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.frames import literal_rows
+from waybill.operators.frames import literal_rows, union_all
 from waybill.operators.joins import lookup
 from waybill.sources.folders import materialize, scratch_folder
 
@@ -72,9 +72,9 @@ def mine_rules(
     `min_support` of the unwanted rows and `min_urls` of them, and is dropped if a rule with only
     some of its tokens passes too.
 
-    FP-growth lists every subset of a frequent combination, so it is given only the `tokens_per_url`
-    most telling tokens of each URL. That bounds the rules by 2^tokens_per_url / min_support.
-    Support and confidence are then counted with all tokens.
+    FP-growth lists every subset of a frequent combination, so it is given the `tokens_per_url` most
+    telling tokens of each URL. URLs with more frequent tokens than that are also searched whole, a
+    token at a time, so the rules are the same for any value.
 
     Rows with a null label are ignored, and repeated rows all count. Without unwanted rows there are
     no rules.
@@ -88,38 +88,33 @@ def mine_rules(
         )
         baskets = materialize(baskets, scratch)
         needed = max(min_support * (baskets.agg(F.sum("unwanted")).first()[0] or 0), min_urls, 1)
-        measures = [
-            F.sum("unwanted").alias("support"),
-            (F.sum("unwanted") / F.sum("urls")).alias("confidence"),
-        ]
-        frequent = (
-            baskets.withColumn("token", F.explode("url_tokens"))
-            .groupBy("token")
-            .agg(F.sum("urls").alias("holders"), *measures)
-            .where(F.col("support") >= needed)
-        )
-        frequent = materialize(frequent, scratch)
-        transactions = _transactions(labelled.where("unwanted"), frequent, tokens_per_url)
-        transactions = materialize(transactions, scratch)
-        if (count := transactions.count()) < needed:
+        is_frequent = F.col("support") >= needed
+        is_confident = F.col("confidence") >= min_confidence
+        tokens = baskets.withColumn("token", F.explode("url_tokens"))
+        frequent = materialize(_measured(tokens, "token").where(is_frequent), scratch)
+        transactions = materialize(_transactions(labelled.where("unwanted"), frequent), scratch)
+        count, longest = transactions.agg(F.count("*"), F.max(F.size("items"))).first()
+        if count < needed:
             return literal_rows(spark, [], _RULES)
 
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / count, numPartitions=tasks)
+        telling = transactions.select(F.slice("items", 1, tokens_per_url).alias("items"))
+        found = [growth.fit(telling).freqItemsets.select("items")]
+        if longest > tokens_per_url:
+            long_urls = transactions.where(F.size("items") > tokens_per_url).distinct()
+            long_urls = materialize(long_urls.toDF("url_tokens"), scratch)
+            found += _rules_within(long_urls, baskets, frequent, is_frequent, is_confident, scratch)
         candidates = (
-            growth.fit(transactions)
-            .freqItemsets.withColumn("token", F.explode("items"))
+            union_all(found)
+            .withColumn("token", F.explode("items"))
             .join(frequent, "token")
             .groupBy(F.array_sort("items").alias("tokens"))
             .agg(F.min_by("token", F.struct("holders", "token")).alias("anchor"))
         )
-        confident = (
-            _matches(baskets, materialize(candidates, scratch))
-            .groupBy("anchor", "tokens")
-            .agg(*measures)
-            .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
-        )
-        return materialize(_most_general(materialize(confident, scratch)))
+        rules = _measured(_matches(baskets, materialize(candidates, scratch)), "anchor", "tokens")
+        rules = rules.where(is_frequent & is_confident).drop("holders")
+        return materialize(_most_general(materialize(rules, scratch)))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
@@ -165,16 +160,59 @@ def _lower_case(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _transactions(unwanted: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each unwanted row, as `items`, its frequent tokens with the highest confidence."""
+def _measured(baskets: DataFrame, *keys: str) -> DataFrame:
+    """Per key: its labelled rows as `holders`, the unwanted ones as `support`, and their share."""
+    return baskets.groupBy(*keys).agg(
+        F.sum("urls").alias("holders"),
+        F.sum("unwanted").alias("support"),
+        (F.sum("unwanted") / F.sum("urls")).alias("confidence"),
+    )
+
+
+def _transactions(unwanted: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each unwanted row, as `items`, its frequent tokens from the highest confidence down."""
     urls = unwanted.select(F.md5("url").alias("digest"), "url")
     tokens = urls.distinct().select("digest", F.explode(tokens_of(F.col("url"))).alias("token"))
     ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
     items = lookup(tokens, frequent, ["token"], "inner").groupBy("digest")
-    items = items.agg(F.slice(ranked["token"], 1, size).alias("items"))
+    items = items.agg(ranked["token"].alias("items"))
     return lookup(urls.select("digest"), items, ["digest"], "inner").select("items")
 
 
+def _rules_within(
+    urls: DataFrame,
+    baskets: DataFrame,
+    frequent: DataFrame,
+    is_frequent: Column,
+    is_confident: Column,
+    scratch: str,
+) -> Iterator[DataFrame]:
+    """As `items`, every most general rule that one of the `urls` fits, shortest first.
+
+    A combination grows only while it is frequent, is no rule yet, and has fewer holders than each
+    of its parts. A token that rules out no holder is in no most general rule, so the subsets of
+    tokens that always come together are never listed.
+    """
+    level = frequent.withColumn("tokens", F.array("token")).withColumnRenamed("token", "anchor")
+    while not level.isEmpty():
+        yield level.where(is_confident).select(F.col("tokens").alias("items"))
+        longer = (
+            _matches(urls, level.where(~is_confident))
+            .withColumn("added", F.explode(F.array_except("url_tokens", "tokens")))
+            .groupBy(F.array_sort(F.array_append("tokens", F.col("added"))).alias("grown"))
+            .agg(
+                F.min_by("anchor", F.struct("holders", "anchor")).alias("anchor"),
+                F.min("holders").alias("fewest_of_parts"),
+                F.size(F.collect_set("added")).alias("parts"),
+            )
+            .where(F.col("parts") == F.size("grown"))
+            .withColumnRenamed("grown", "tokens")
+        )
+        level = _measured(_matches(baskets, longer), "anchor", "tokens", "fewest_of_parts")
+        narrows = F.col("holders") < F.col("fewest_of_parts")
+        level = materialize(level.where(is_frequent & narrows), scratch)
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose `tokens` are all among its `url_tokens`."""
     probes = rows.withColumn("anchor", F.explode("url_tokens"))
