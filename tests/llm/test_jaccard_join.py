@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from waybill.llm import signature_tree
+from waybill.llm import jaccard_join, signature_tree
 from waybill.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from waybill.llm.signature_tree import Level, similar_pairs, token_bitmaps
 
@@ -52,6 +52,39 @@ def test_groups_chains_and_chance_overlaps_equal_brute_force(frame, width, perce
     assert bag_of(result) == by_brute_force(rows, width, percent)
 
 
+@pytest.fixture
+def sets_on_pages(monkeypatch):
+    """Records, for each join, how many sets it sends to pairs of pages."""
+    counts, page_pairs = [], jaccard_join._page_pairs
+
+    def counted(*arguments):
+        rows = page_pairs(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_page_pairs", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_linked_without_meeting_in_pairs(frame, sets_on_pages):
+    rows = [(number, f"{prose(1, 100)} serial{number}") for number in range(600)]
+    result = similarity_classes(frame(DOCUMENTS, *rows), page_sets=10)
+    assert bag_of(result, "component_id", "n_links") == {(0, 599): 600}
+    assert sets_on_pages == [0]
+
+
+def test_crowds_with_stragglers_and_links_between_them_equal_brute_force(frame):
+    original = prose(1, 200)
+    texts = [
+        edited(text, changes, seed)
+        for text in (original, edited(original, 3, 999))
+        for seed, changes in enumerate([0, 0, *[1] * 60, *[2, 3, 4, 5, 6] * 6])
+    ]
+    rows = list(enumerate(texts + texts[:20]))
+    result = similarity_classes(frame(DOCUMENTS, *rows), page_sets=12)
+    assert bag_of(result) == by_brute_force(rows, 5, 80)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(frame):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "b c d e f g h i")]
     result = similarity_classes(frame(DOCUMENTS, *rows), shingle_words=1, threshold=0.9)

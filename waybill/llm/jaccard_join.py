@@ -9,8 +9,11 @@ above its leaves and prune nothing, so the sets are first sorted into groups tha
 2. Equal sets become one, with a number of documents.
 3. Each of those first shingles names the least set that has it as its *leader*, and a set joins the
    group of each of its leaders. A pair is judged in the group of its least common leader.
-4. A group is cut into pages of bounded size. Each two pages meet in a task, which traverses their
-   trees together and returns a row per set, never per link: a number of links and a local root.
+4. Trees cannot prune among sets that are all alike. In a group too large for one task, those close
+   to its centre form a *clique*, whose links follow from its size.
+5. A group is cut into pages of bounded size. Each two pages meet in a task, unless they belong to
+   one clique. The task traverses their trees together and returns a row per set, never per link:
+   a number of links and a local root.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import (
@@ -36,6 +39,7 @@ from waybill.llm.arrays import (
     row_sets,
     row_sums,
 )
+from waybill.llm.cliques import clique_members
 from waybill.llm.documents import document_key, filter_by_key, ids_and_texts
 from waybill.llm.key_lists import join_keys, unused_name
 from waybill.llm.messages import Columns
@@ -123,10 +127,13 @@ def _classes(
             F.any_value("rarest").alias("rarest"),
         )
         sets = materialize(sets, scratch)
+        members = materialize(_with_leaders(sets), scratch)
+        cliques = _cliques(members, open_cases, page_sets, join.threshold, scratch)
         found = (
-            _page_pairs(materialize(_with_leaders(sets), scratch), open_cases, page_sets)
+            _page_pairs(members, cliques, open_cases, page_sets)
             .groupBy("leader", "low_page", "high_page")
             .applyInArrow(lambda tile: join.links(tile), "set_id binary, root binary, links long")
+            .union(_links_within(cliques))
         )
         classes = _set_classes(sets, materialize(found, scratch), scratch)
 
@@ -149,20 +156,68 @@ def _with_leaders(sets: DataFrame) -> DataFrame:
     return sets.drop("rarest").withColumn("member", F.xxhash64("set_id")).join(members, "member")
 
 
-def _page_pairs(members: DataFrame, profiles: DataFrame, page_sets: int) -> DataFrame:
-    """Each set with its shingles, once for every page of every group that it is in."""
-    shingles = profiles.select(F.col("key").alias("first"), "shingles")
-    shingles = join_keys(shingles, F.col("first"), members.select("first").toDF("led"), "left_semi")
+def _cliques(
+    members: DataFrame, profiles: DataFrame, page_sets: int, threshold: Fraction, scratch: str
+) -> DataFrame:
+    """`set_id`, `documents` and `clique` of the sets close to the centre of their largest group."""
+    placed = members.withColumn("group", F.explode("leaders")).drop("leaders")
+    groups = placed.groupBy("group").agg(F.ceil(_weight() / page_sets).alias("pages"))
+    crowded = (
+        lookup(placed, groups.where(F.col("pages") > 1), ["group"], "inner")
+        .groupBy("set_id", "documents", "member", "first")
+        .agg(F.max(F.struct("pages", "group")).alias("largest"))
+        .select("set_id", "documents", "member", "first", "largest.*")
+    )
+    crowded = materialize(crowded, scratch)
+    if not crowded.isEmpty():
+        on_first_page = F.pmod("member", "pages") == 0
+        with_shingles = crowded.join(_shingles_of(crowded, profiles), "first")
+        crowded = clique_members(with_shingles, on_first_page, threshold).drop("shingles")
+        crowded = materialize(crowded, scratch)
+    return crowded.select("set_id", "documents", F.col("group").alias("clique"))
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    """Each set of a clique, the clique's least set, and the documents of its other sets."""
+    totals = cliques.groupBy("clique").agg(
+        F.min("set_id").alias("root"), F.sum("documents").alias("total")
+    )
+    links = (F.col("total") - F.col("documents")).alias("links")
+    return lookup(cliques, totals, ["clique"], "inner").select("set_id", "root", links)
+
+
+def _page_pairs(
+    members: DataFrame, cliques: DataFrame, profiles: DataFrame, page_sets: int
+) -> DataFrame:
+    """Each set with its shingles, once for every page that it has to meet in any of its groups.
+
+    A group's first pages are mixed, and the others hold its largest clique. Two sets that share a
+    value of `counted_in`, a lesser leader or a clique, have their link counted there.
+    """
+    placed = members.join(cliques.drop("documents"), "set_id", "left")
+    placed = placed.withColumn("leader", F.explode("leaders"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    set_apart = F.coalesce(largest["weight"], F.lit(0))
     groups = (
-        members.select(F.explode("leaders").alias("leader"), "n_shingles")
+        placed.groupBy("leader", "clique")
+        .agg(_weight().alias("weight"))
         .groupBy("leader")
-        .agg(F.ceil(F.sum(F.ceil(F.col("n_shingles") / _SET_SHINGLES)) / page_sets).alias("pages"))
+        .agg(
+            largest["clique"].alias("largest_clique"),
+            F.ceil((F.sum("weight") - set_apart) / page_sets).alias("mixed_pages"),
+            F.ceil(set_apart / page_sets).alias("clique_pages"),
+        )
     )
+    in_clique, mixed = F.col("clique") == F.col("largest_clique"), F.col("mixed_pages")
+    page = F.when(in_clique, mixed + F.pmod("member", "clique_pages"))
+    to_meet = mixed + F.when(in_clique, 0).otherwise(F.col("clique_pages"))
+    lesser_leaders = F.filter("leaders", lambda other: other < F.col("leader"))
+    counted_in = F.array_compact(F.array_append(lesser_leaders, F.bitwise_not("clique")))
     return (
-        lookup(members.withColumn("leader", F.explode("leaders")), groups, ["leader"], "inner")
-        .join(shingles, "first")
-        .withColumn("page", F.pmod("member", "pages"))
-        .withColumn("other_page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+        lookup(placed, groups.where(mixed > 0), ["leader"], "inner")
+        .join(_shingles_of(members, profiles), "first")
+        .withColumn("page", page.otherwise(F.pmod("member", mixed)))
+        .withColumn("other_page", F.explode(F.sequence(F.lit(0), to_meet - 1)))
         .select(
             "leader",
             F.least("page", "other_page").alias("low_page"),
@@ -171,11 +226,22 @@ def _page_pairs(members: DataFrame, profiles: DataFrame, page_sets: int) -> Data
             "set_id",
             "documents",
             "shingles",
-            F.filter("leaders", lambda other: other < F.col("leader")).alias("lesser_leaders"),
+            counted_in.alias("counted_in"),
         )
     )
 
 
+def _weight() -> Column:
+    """The room that some sets take up on pages."""
+    return F.sum(F.ceil(F.col("n_shingles") / _SET_SHINGLES))
+
+
+def _shingles_of(sets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The `shingles` of each set's `first` document."""
+    shingles = profiles.select(F.col("key").alias("first"), "shingles")
+    return join_keys(shingles, F.col("first"), sets.select("first").toDF("led"), "left_semi")
+
+
 def _set_classes(sets: DataFrame, found: DataFrame, scratch: str) -> DataFrame:
     """Each `set_id` with the `n_links` of one of its documents, and its class's `first` key."""
     edges = found.select(F.col("set_id").alias("source"), F.col("root").alias("target"))
@@ -245,9 +311,9 @@ class _Join:
         a, b = similar_pairs(left, left if low == high else right, self.threshold)
         a, b = sides[0][a], sides[1][b]
 
-        lesser = tile["lesser_leaders"]
-        led = token_bitmaps(pc.list_flatten(lesser).to_numpy(), offsets_of(list_lengths(lesser)))
-        judged_here = common_bits(led, led, a, b) == 0
+        places = tile["counted_in"]
+        places = token_bitmaps(pc.list_flatten(places).to_numpy(), offsets_of(list_lengths(places)))
+        judged_here = common_bits(places, places, a, b) == 0
         a, b = a[judged_here], b[judged_here]
         ends, others = np.concatenate([a, b]), np.concatenate([b, a])
         links = np.bincount(ends, tile["documents"].to_numpy()[others], len(tile)).astype(np.int64)
