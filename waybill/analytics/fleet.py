@@ -18,7 +18,7 @@ from waybill.operators.joins import lookup
 from waybill.operators.ordered import OrderedGroups
 from waybill.plans.marts import outcome_counts
 from waybill.plans.star_schema import with_location
-from waybill.sources.folders import materialize
+from waybill.sources.folders import materialize, scratch_folder
 
 # Bands of days since hiring, and the exclusive upper bounds of all but the last.
 TENURE_BANDS = ("before_hire", "0-29", "30-179", "180-364", "365+")
@@ -137,7 +137,9 @@ def double_bookings(deliveries: DataFrame) -> DataFrame:
         whole_seconds("scheduled_pickup_time").alias("start"),
         whole_seconds("scheduled_delivery_time").alias("end"),
     )
-    pairs = clashes(materialize(bookings.where(F.col("end") > F.col("start")).distinct()))
+    with scratch_folder(deliveries.sparkSession) as scratch:
+        bookings = materialize(bookings.where(F.col("end") > F.col("start")).distinct(), scratch)
+        pairs = materialize(clashes(bookings))
     return pairs.toDF("vehicle_id", "delivery_id_a", "delivery_id_b", "overlap_seconds")
 
 

@@ -21,10 +21,15 @@ def sharing_pools(deliveries: DataFrame) -> DataFrame:
     Each vehicle is represented by the first of its drivers, so the search runs on drivers alone.
     """
     pair = ["driver_id", "vehicle_id"]
-    uses = materialize(deliveries.where(all_present(pair)).select(*pair).distinct())
+    with scratch_folder(deliveries.sparkSession) as scratch:
+        uses = materialize(deliveries.where(all_present(pair)).select(*pair).distinct(), scratch)
+        return materialize(_pools(uses, scratch))
+
+
+def _pools(uses: DataFrame, scratch: str) -> DataFrame:
     vehicles = uses.groupBy("vehicle_id").agg(F.min("driver_id").alias("node"))
     shared = lookup(uses, vehicles, ["vehicle_id"], "inner").select("driver_id", "node")
-    roots = connected_components(shared.toDF("source", "target"))
+    roots = connected_components(shared.toDF("source", "target"), scratch)
 
     drivers = uses.select("driver_id").distinct()
     members = (

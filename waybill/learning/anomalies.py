@@ -18,7 +18,7 @@ from waybill.functions.times import minutes_between
 from waybill.operators.joins import lookup
 from waybill.plans.star_schema import with_location
 from waybill.schemas import FINAL_STATUSES, KNOWN_STATUSES
-from waybill.sources.folders import materialize
+from waybill.sources.folders import materialize, scratch_folder
 
 # A score is in standard deviations; from this one on a delivery is worth a look.
 ANOMALY_SCORE = 6.0
@@ -63,8 +63,13 @@ def anomaly_scores(
     which counts as `prior_peers` of them.
     """
     trips = _described(deliveries, drivers, vehicles, locations)
-    signals = materialize(_signals(trips.join(_scan_summaries(events), "delivery_id", "left")))
+    signals = _signals(trips.join(_scan_summaries(events), "delivery_id", "left"))
+    with scratch_folder(deliveries.sparkSession) as scratch:
+        scores = materialize(_scores(materialize(signals, scratch), prior_peers))
+    return scores.orderBy(F.desc("anomaly_score"), "delivery_id")
 
+
+def _scores(signals: DataFrame, prior_peers: float) -> DataFrame:
     scored = lookup(signals, _norms(signals, "peers", "peer_norms"), ["peers"])
     scored = lookup(scored, _norms(signals, "status", "status_norms"), ["status"])
     scored = lookup(scored, _pattern_shares(signals), ["status", "scan_pattern"])
@@ -87,7 +92,6 @@ def anomaly_scores(
             "main.typical_value",
             "scan_pattern",
         )
-        .orderBy(F.desc("anomaly_score"), "delivery_id")
     )
 
 

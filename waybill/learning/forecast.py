@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.analytics.places import dated_by_zone
-from waybill.sources.folders import materialize
+from waybill.sources.folders import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,18 @@ def zone_volume_forecast(
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Forecast `days` days from `first_day` on, using earlier days only, beside the true counts."""
-    volumes = materialize(
+    volumes = (
         dated_by_zone(deliveries, locations)
         .groupBy("zone", F.datediff("delivery_day", F.lit(first_day)).alias("day_no"))
         .count()
     )
+    with scratch_folder(deliveries.sparkSession) as scratch:
+        return materialize(_forecasts(materialize(volumes, scratch), first_day, days, settings))
+
+
+def _forecasts(
+    volumes: DataFrame, first_day: dt.date, days: int, settings: ForecastSettings
+) -> DataFrame:
     weight = F.pow(2.0, F.col("day_no") / settings.half_life_days)
     past = volumes.where(F.col("day_no") < 0).withColumn("weight", weight)
     weighed = F.sum(F.col("weight") * F.col("count"))

@@ -23,7 +23,7 @@ from waybill.functions.times import minutes_between
 from waybill.operators.dedup import all_present, without_copies
 from waybill.operators.joins import lookup
 from waybill.plans.star_schema import with_location
-from waybill.sources.folders import materialize, new_folder
+from waybill.sources.folders import materialize, new_folder, scratch_folder
 
 _NOT_FEATURES = ["delivery_id", "is_past", "is_late", "planned_minutes", "actual_minutes"]
 _CATEGORIES = ["delivery_hour", "delivery_zone", "vehicle_type", "region"]
@@ -77,8 +77,12 @@ def planning_features(
     )
     trips = lookup(trips, drivers.select("driver_id", "region"), ["driver_id"])
     trips = lookup(trips, vehicles.select("vehicle_id", "vehicle_type"), ["vehicle_id"])
-    trips = materialize(with_location(trips, locations, "delivery", "zone"))
+    with scratch_folder(deliveries.sparkSession) as scratch:
+        trips = materialize(with_location(trips, locations, "delivery", "zone"), scratch)
+        return materialize(_features(trips, plausible))
 
+
+def _features(trips: DataFrame, plausible: Plausible) -> DataFrame:
     pace = F.col("actual_minutes") / F.col("planned_minutes")
     outcomes = {
         "pace": _within(F.log(pace), plausible.log_pace),
@@ -96,7 +100,7 @@ def planning_features(
 
     spellings = {name: F.lower(F.trim(F.col(name).cast("string"))) for name in _CATEGORIES}
     features = numbers | spellings
-    return materialize(described.withColumns(features).select(*_NOT_FEATURES, *features))
+    return described.withColumns(features).select(*_NOT_FEATURES, *features)
 
 
 def late_probabilities(features: DataFrame, model_dir: str | None = None) -> DataFrame:
