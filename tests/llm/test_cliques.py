@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from waybill.llm.cliques import clique_members
 
-SETS = "number int, group long, shingles binary"
+SETS = "number int, group long, n_shingles long, shingles binary"
 
 
 def members_of(frame, sets, voters, threshold):
-    rows = [(n, 1, np.array(list(tokens), np.uint64).tobytes()) for n, tokens in enumerate(sets)]
+    rows = [(n, 1, len(own), np.fromiter(own, np.uint64).tobytes()) for n, own in enumerate(sets)]
     members = clique_members(frame(SETS, *rows), F.col("number") < voters, threshold)
     return sorted(row.number for row in members.collect())
 

@@ -67,12 +67,37 @@ def sets_on_pages(monkeypatch):
 
 
 def test_a_crowd_of_near_copies_is_linked_without_meeting_in_pairs(frame, sets_on_pages):
-    rows = [(number, f"{prose(1, 100)} serial{number}") for number in range(600)]
+    rows = [(number, f"{prose(1, 100)} serial{number // 2}") for number in range(600)]
     result = similarity_classes(frame(DOCUMENTS, *rows), page_sets=10)
     assert bag_of(result, "component_id", "n_links") == {(0, 599): 600}
     assert sets_on_pages == [0]
 
 
+def filled_template(number, fields):
+    words = prose(1, 104).split()
+    words[10 : 10 + 10 * fields : 10] = [f"field{number}"] * fields
+    return " ".join(words)
+
+
+def test_templates_with_unique_fields_meet_as_one_set_each(frame, sets_on_pages):
+    rows = [(n, filled_template(n, 1 + n % 4)) for n in range(400)]
+    result = similarity_classes(frame(DOCUMENTS, *rows), page_sets=10)
+    assert bag_of(result) == by_brute_force(rows, 5, 80)
+    assert sets_on_pages[0] <= 4 * 4
+
+
+def test_fillings_of_a_template_that_are_too_unlike_each_other_stay_apart(frame):
+    rows = [(n, filled_template(n, 3)) for n in range(50)]
+    result = similarity_classes(frame(DOCUMENTS, *rows))
+    assert bag_of(result) == Counter((n, 100, n, 0) for n in range(50))
+
+
+def test_unlike_extensions_of_one_text_are_joined_through_it(frame):
+    rows = [(n, f"a b c d e f g h i extra{n}") for n in range(3)] + [(3, "a b c d e f g h i")]
+    result = similarity_classes(frame(DOCUMENTS, *rows), shingle_words=1, threshold=0.9)
+    assert bag_of(result) == Counter([(0, 10, 0, 1), (1, 10, 0, 1), (2, 10, 0, 1), (3, 9, 0, 3)])
+
+
 def test_crowds_with_stragglers_and_links_between_them_equal_brute_force(frame):
     original = prose(1, 200)
     texts = [

@@ -21,21 +21,23 @@ from waybill.operators.joins import lookup
 def clique_members(sets: DataFrame, votes: Column, threshold: Fraction) -> DataFrame:
     """The rows that lie close to the centre of their `group`; those of one group are a clique.
 
-    `shingles` holds a set's distinct 64-bit tokens as bytes. A centre has the tokens of most of the
-    group's rows for which `votes` is true; these meet in one task, so the caller keeps them few.
+    A set has `n_shingles` distinct 64-bit tokens, and `shingles` holds as bytes at least those that
+    it shares with others. A centre has the tokens of most of the group's rows for which `votes` is
+    true; these meet in one task, so the caller keeps them few.
     """
 
-    def is_close(shingles: pa.Array, centres: pa.Array) -> pa.Array:
-        pairs = zip(shingles.to_pylist(), centres.to_pylist())
-        return pa.array([_is_close(*pair, threshold) for pair in pairs], pa.bool_())
+    def is_close(sizes: pa.Array, shingles: pa.Array, centres: pa.Array) -> pa.Array:
+        rows = zip(sizes.to_pylist(), shingles.to_pylist(), centres.to_pylist())
+        return pa.array([_is_close(*row, threshold) for row in rows], pa.bool_())
 
     voters = sets.where(votes).select("group", "shingles")
     centres = voters.groupBy("group").applyInArrow(
         lambda rows: _centre(rows), "group long, centre binary"
     )
     # Marked so that the optimizer keeps the call out of the join's condition.
-    close = F.arrow_udf(is_close, "boolean").asNondeterministic()("shingles", "centre")
-    return lookup(sets, centres, ["group"], "inner").where(close).drop("centre")
+    close = F.arrow_udf(is_close, "boolean").asNondeterministic()
+    centred = lookup(sets, centres, ["group"], "inner")
+    return centred.where(close("n_shingles", "shingles", "centre")).drop("centre")
 
 
 def _centre(voters: pa.Table) -> pa.Table:
@@ -45,8 +47,8 @@ def _centre(voters: pa.Table) -> pa.Table:
     return pa.table({"group": voters["group"][:1], "centre": [centre.tobytes()]})
 
 
-def _is_close(shingles: bytes, centre: bytes, threshold: Fraction) -> bool:
+def _is_close(size: int, shingles: bytes, centre: bytes, threshold: Fraction) -> bool:
     own, central = np.frombuffer(shingles, np.uint64), np.frombuffer(centre, np.uint64)
     shared = len(np.intersect1d(own, central, assume_unique=True))
-    lacking, extra = len(central) - shared, len(own) - shared
+    lacking, extra = len(central) - shared, size - shared
     return 2 * (lacking + threshold * extra) <= (1 - threshold) * len(central)

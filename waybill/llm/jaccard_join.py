@@ -6,7 +6,8 @@ above its leaves and prune nothing, so the sets are first sorted into groups tha
 1. Shingles are ordered from rare to common by their counts over all documents. Two similar sets
    must share one of their first few shingles, and a shingle that occurs once is shared with no one.
    Most documents are settled here.
-2. Equal sets become one, with a number of documents.
+2. Sets of one size that differ only in such unshared shingles have the same links to all others.
+   They become one, with a number of documents: exact copies, or a template with unique fields.
 3. Each of those first shingles names the least set that has it as its *leader*, and a set joins the
    group of each of its leaders. A pair is judged in the group of its least common leader.
 4. Trees cannot prune among sets that are all alike. In a group too large for one task, those close
@@ -57,7 +58,7 @@ _SET_SHINGLES = 512
 # Counts only order the shingles, and any order gives the same links, so they may be rough.
 _SHINGLE_BITS = 28
 _PROFILE = """doc_id long, text_hash long, copies long, n_shingles long, set_id binary,
-    rarest array<long>, shingles binary"""
+    links_itself boolean, rarest array<long>, shingles binary"""
 
 
 def similarity_classes(
@@ -121,7 +122,7 @@ def _classes(
         profiles = zones.apply(join.profiles, _PROFILE, zones.ask(join.shingle_counts, add_up))
         profiles = materialize(profiles, scratch).withColumn("key", key)
         open_cases = profiles.where(F.col("set_id").isNotNull())
-        sets = open_cases.groupBy("set_id", "n_shingles").agg(
+        sets = open_cases.groupBy("set_id", "n_shingles", "links_itself").agg(
             F.sum("copies").alias("documents"),
             F.min("key").alias("first"),
             F.any_value("rarest").alias("rarest"),
@@ -140,7 +141,8 @@ def _classes(
         kept = ["key", "copies", "n_shingles"]
         alone = profiles.where(F.col("set_id").isNull()).select(*kept, F.lit(0), "key")
         linked = lookup(open_cases.select("set_id", *kept), classes, ["set_id"], "inner")
-        return materialize(linked.select(*kept, "n_links", "first").union(alone))
+        first = F.when(F.col("n_links") > 0, F.col("first")).otherwise(F.col("key")).alias("first")
+        return materialize(linked.select(*kept, "n_links", first).union(alone))
 
 
 def _with_leaders(sets: DataFrame) -> DataFrame:
@@ -164,9 +166,9 @@ def _cliques(
     groups = placed.groupBy("group").agg(F.ceil(_weight() / page_sets).alias("pages"))
     crowded = (
         lookup(placed, groups.where(F.col("pages") > 1), ["group"], "inner")
-        .groupBy("set_id", "documents", "member", "first")
+        .groupBy("set_id", "n_shingles", "documents", "member", "first")
         .agg(F.max(F.struct("pages", "group")).alias("largest"))
-        .select("set_id", "documents", "member", "first", "largest.*")
+        .select("set_id", "n_shingles", "documents", "member", "first", "largest.*")
     )
     crowded = materialize(crowded, scratch)
     if not crowded.isEmpty():
@@ -225,6 +227,7 @@ def _page_pairs(
             "page",
             "set_id",
             "documents",
+            "n_shingles",
             "shingles",
             counted_in.alias("counted_in"),
         )
@@ -247,6 +250,7 @@ def _set_classes(sets: DataFrame, found: DataFrame, scratch: str) -> DataFrame:
     edges = found.select(F.col("set_id").alias("source"), F.col("root").alias("target"))
     roots = connected_components(edges, scratch).withColumnRenamed("node", "set_id")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    within = F.when(F.col("links_itself"), F.col("documents") - 1).otherwise(0)
     placed = (
         sets.join(links, "set_id", "left")
         .join(roots, "set_id", "left")
@@ -254,7 +258,7 @@ def _set_classes(sets: DataFrame, found: DataFrame, scratch: str) -> DataFrame:
             "set_id",
             "first",
             F.coalesce("root", "set_id").alias("root"),
-            (F.coalesce("links", F.lit(0)) + F.col("documents") - 1).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + within).alias("n_links"),
         )
     )
     placed = materialize(placed, scratch)
@@ -275,24 +279,32 @@ class _Join:
         return keys, [fingerprints(keys, _SHINGLE_BITS), np.bincount(members, copies)]
 
     def profiles(self, zone: pa.Table, counts: np.ndarray | tuple = ()) -> pa.Table:
-        """Each document's set size and, unless it can have no link, its set and rarest shingles."""
+        """Each document's set size and, unless it can have no link, its shared and rarest shingles.
+
+        `links_itself` tells whether two documents with its `set_id` are similar to each other.
+        """
         keys, members, offsets = self._sets(zone)
         sizes, counts = np.diff(offsets), np.asarray(counts, np.int64)[members]
         least_overlap = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         unshared = row_sums(counts == 1, offsets)
         n_rarest = np.clip(sizes - least_overlap + 1 - unshared, 0, sizes)
 
-        is_open = np.repeat(n_rarest > 0, sizes)
-        shingles, offsets = keys[members[is_open]], offsets_of(sizes * (n_rarest > 0))
+        shared, union = sizes - unshared, sizes + unshared
+        links_itself = shared * self.threshold.denominator >= union * self.threshold.numerator
+
+        is_open = np.repeat(n_rarest > 0, sizes) & (counts > 1)
+        shingles, offsets = keys[members[is_open]], offsets_of(shared * (n_rarest > 0))
         rare_first = np.lexsort((counts[is_open], owners(offsets)))
-        rarest = shingles[rare_first[ranges(offsets[:-1] + unshared, n_rarest)]]
+        rarest = shingles[rare_first[ranges(offsets[:-1], n_rarest)]]
         sums = [row_sums(each.view(np.int64), offsets) for each in (shingles, mix(shingles))]
-        set_ids = binary_array(np.column_stack(sums).ravel(), 16 * np.arange(len(zone) + 1))
+        sums = np.column_stack(sums) + sizes[:, None]
+        set_ids = binary_array(sums.ravel(), 16 * np.arange(len(zone) + 1))
         return pa.table(
             {
                 **{name: zone[name] for name in ("doc_id", "text_hash", "copies")},
                 "n_shingles": sizes,
                 "set_id": set_ids.take(pa.array(np.arange(len(zone)), mask=n_rarest == 0)),
+                "links_itself": links_itself,
                 "rarest": list_array(rarest.view(np.int64), offsets_of(n_rarest)),
                 "shingles": binary_array(shingles, 8 * offsets),
             }
@@ -302,7 +314,7 @@ class _Join:
         """Each linked set of two pages, its number of linked documents there, and a local root."""
         data, offsets = bytes_of(tile["shingles"])
         shingles, offsets = data.view(np.uint64), offsets // 8
-        bitmaps, sizes = token_bitmaps(shingles, offsets), np.diff(offsets)
+        bitmaps, sizes = token_bitmaps(shingles, offsets), tile["n_shingles"].to_numpy()
         alike = np.lexsort((sizes, shingles[offsets[:-1]]))
         pages = tile["page"].to_numpy()[alike]
         low, high = (tile[name][0].as_py() for name in ("low_page", "high_page"))
