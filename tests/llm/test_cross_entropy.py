@@ -11,7 +11,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from waybill.llm.cross_entropy import cross_entropy_difference, shared_vocabulary
+from waybill.llm.cross_entropy import cross_entropy_difference, vocabulary_size
 
 PRIOR = 3.0
 
@@ -78,9 +78,28 @@ def test_a_text_like_the_target_scores_lower_than_any_other(frame):
     assert max(scores[20:40]) < 0 < min(scores[40:])
 
 
-def test_the_vocabulary_keeps_the_most_common_words_within_its_size(frame):
+def test_the_vocabulary_has_every_word_that_enough_documents_hold(frame):
     target = frame("text string", ("a b c d",), ("A b c d",), ("a a b",), ("a e",))
-    assert [len(shared_vocabulary(target, 2, size)) for size in (9, 3)] == [4, 2]
+    assert [vocabulary_size(target, least) for least in (1, 2, 3, 4, 5)] == [5, 4, 2, 1, 0]
+
+
+def test_zones_without_words_or_targets_equal_brute_force(frame):
+    rows = [(1, None), (2, " "), (3, "a b a"), (4, "A b c"), (5, "c d a")]
+    targets = frame("doc_id long", (3,), (4,))
+    result = cross_entropy_difference(frame(DOCUMENTS, *rows), targets, 2, PRIOR, zone_bytes=1)
+    expected = [pytest.approx(row) for row in by_brute_force(rows, {3, 4}, 2)]
+    assert sorted(map(tuple, result.collect())) == expected
+
+
+def test_every_word_of_a_vocabulary_of_over_a_million_is_counted(spark, frame):
+    size = 2**20 + 1
+    text = f"array_join(sequence(id - id + 1, {size}), ' ') as text"
+    documents, targets = spark.range(2).selectExpr("id as doc_id", text), [(0,), (1,)]
+    result = cross_entropy_difference(documents, frame("doc_id long", *targets), 2, PRIOR)
+    # The other text holds each token and each pair of tokens once.
+    unigram = (1 + PRIOR / (size + 2)) / (size + 1 + PRIOR)
+    bits = -math.log2((1 + PRIOR * unigram) / (1 + PRIOR))
+    assert [row[1:] for row in result.collect()] == [pytest.approx((size, bits, bits, 0))] * 2
 
 
 def test_no_documents_give_no_rows(frame):

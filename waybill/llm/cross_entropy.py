@@ -3,8 +3,9 @@
 A target model is counted over the documents known to be good, and a background model over all.
 They are matched, so that the difference of their losses on a token reflects only the kind of text:
 they have one vocabulary, one order and one smoothing, and the background's counts are scaled down
-to the size of the target. The n-gram counts are neither pruned nor gathered in one place. They stay
-spread over shards, from which each zone of documents fetches those it needs.
+to the size of the target. The vocabulary and the n-gram counts may have any size, and are never
+gathered in one place. They stay spread over shards, from which each zone of documents fetches first
+which of its words are in the vocabulary, and then the counts it needs.
 """
 
 from __future__ import annotations
@@ -15,16 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import offsets_of, owners, ranges, row_sets, text_slices
+from waybill.llm.arrays import offsets_of, owners, ranges, row_sets, sorted_set, text_slices
 from waybill.llm.documents import with_target_flag
 from waybill.llm.messages import Columns
 from waybill.llm.words import LOWER_CASE, Words, sequence_hashes
 from waybill.llm.zones import ZONE_BYTES, Zones, add_up, fingerprints, for_each_copy
-from waybill.sources.folders import materialize, scratch_folder
 
 _RESULT = """doc_id long, n_words long, target_entropy double, background_entropy double,
     entropy_difference double, copies long"""
@@ -32,6 +31,8 @@ _RESULT = """doc_id long, n_words long, target_entropy double, background_entrop
 # Arbitrary stand-ins for the hashes of the three tokens that are not words.
 _START, _END, _UNKNOWN = 0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0
 _GRAM_BITS = 42
+_WORD_BITS = 56
+_NO_WORDS = np.zeros(0, np.int64)
 
 
 def cross_entropy_difference(
@@ -40,7 +41,6 @@ def cross_entropy_difference(
     order: int = 2,
     prior_weight: float = 500.0,
     min_documents: int = 2,
-    max_vocabulary: int = 2**20,
     zone_bytes: int = ZONE_BYTES,
 ) -> DataFrame:
     """Score how much better the target documents' model predicts each text than the corpus's does.
@@ -52,7 +52,8 @@ def cross_entropy_difference(
     count, and pull it towards the background.
 
     Each order falls back on the next lower one as if that had been seen `prior_weight` times. The
-    vocabulary is described at `shared_vocabulary`; all other words count as one unknown word.
+    vocabulary is every word, A-Z lower-cased, that is in at least `min_documents` target documents;
+    all other words count as one unknown word.
 
     A null or blank text has null scores. A null id is in no target. Repeated rows all count, and
     get equal scores. With no target document, both models are uniform. A text is scored whole,
@@ -61,17 +62,15 @@ def cross_entropy_difference(
     if order < 1 or prior_weight <= 0:
         raise ValueError("order and prior_weight must be positive")
     flagged = with_target_flag(documents, target_ids)
-    vocabulary = shared_vocabulary(flagged.where("is_target"), min_documents, max_vocabulary)
-    shared = documents.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
-    models, zones = _Models(shared, order, prior_weight), Zones.of(flagged, zone_bytes)
-    return for_each_copy(zones.apply(models.score, _RESULT, zones.ask(models.count, add_up)))
+    size = vocabulary_size(flagged.where("is_target"), min_documents)
+    models, zones = _Models(size, min_documents, order, prior_weight), Zones.of(flagged, zone_bytes)
+    known = zones.ask(models.count_holders, models.in_vocabulary)
+    counts = zones.ask(models.count, add_up, known)
+    return for_each_copy(zones.apply(models.score, _RESULT, known, counts))
 
 
-def shared_vocabulary(target: DataFrame, min_documents: int, max_size: int) -> np.ndarray:
-    """The hashes of the words, A-Z lower-cased, that are in `min_documents` target documents.
-
-    That number is raised until at most `max_size` words reach it, which bounds the broadcast.
-    """
+def vocabulary_size(target: DataFrame, min_documents: int) -> int:
+    """The number of words, A-Z lower-cased, that are in at least `min_documents` of the texts."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,34 +83,42 @@ def shared_vocabulary(target: DataFrame, min_documents: int, max_size: int) -> n
 
     partial = target.select("text").mapInArrow(count_words, "word long, documents long")
     counted = partial.groupBy("word").agg(F.sum("documents").alias("documents"))
-    with scratch_folder(target.sparkSession) as scratch:
-        counted = materialize(counted.where(F.col("documents") >= min_documents), scratch)
-        size = 0
-        # There are no more distinct counts than the square root of twice their sum.
-        for count, words in sorted(counted.groupBy("documents").count().collect(), reverse=True):
-            if (size := size + words) > max_size:
-                counted = counted.where(F.col("documents") > count)
-                break
-        return counted.select("word").toArrow()["word"].to_numpy().view(np.uint64)
+    return counted.where(F.col("documents") >= min_documents).count()
 
 
 @dataclass(frozen=True)
 class _Models:
-    """The two passes over a zone. Both list the target model before the background model."""
+    """The three passes over a zone. They list the target model before the background model."""
 
-    vocabulary: Broadcast
+    vocabulary_size: int
+    min_documents: int
     order: int
     prior_weight: float
 
-    def count(self, zone: pa.Table) -> tuple[np.ndarray, Columns]:
-        keys, grams, offsets = self._grams(zone)
+    def count_holders(self, zone: pa.Table) -> tuple[np.ndarray, Columns]:
+        """Each distinct word, with the number of target documents here that hold it."""
+        words = Words.of(zone["text"], LOWER_CASE)
+        codes, keys = pd.factorize(words.hashes, sort=True)
+        weights = zone["copies"].to_numpy() * zone["is_target"].to_numpy()
+        held = sorted_set((words.texts << 32 | codes)[weights[words.texts] > 0])
+        holders = np.bincount(held & 0xFFFFFFFF, weights[held >> 32], len(keys))
+        return keys, [fingerprints(keys, _WORD_BITS), holders]
+
+    def in_vocabulary(self, words: np.ndarray, holders: np.ndarray) -> tuple[None, Columns]:
+        _, (totals,) = add_up(words, holders)
+        return None, [totals >= max(self.min_documents, 1)]
+
+    def count(self, zone: pa.Table, known: np.ndarray = _NO_WORDS) -> tuple[np.ndarray, Columns]:
+        keys, grams, offsets = self._grams(zone, known)
         columns = [fingerprints(keys, _GRAM_BITS)]
         for weights in _token_weights(zone, offsets):
             columns.append(sum(np.bincount(each, weights, len(keys)) for each in grams))
         return keys, columns
 
-    def score(self, zone: pa.Table, *corpus_counts: np.ndarray) -> pa.Table:
-        keys, grams, offsets = self._grams(zone)
+    def score(self, zone: pa.Table, *answers: np.ndarray) -> pa.Table:
+        # A zone of blank texts asked about no word, so it gets only the two columns of counts.
+        known, *corpus_counts = answers if len(answers) == 3 else (_NO_WORDS, *answers)
+        keys, grams, offsets = self._grams(zone, known)
         texts, tokens = owners(offsets), np.diff(offsets)
         in_text = (pd.factorize(texts * len(keys) + each)[0] for each in grams)
         own_counts = np.array([np.bincount(each)[each] for each in in_text])
@@ -136,10 +143,15 @@ class _Models:
             }
         )
 
-    def _grams(self, zone: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct keys; in row n, that of the n-gram ending at each token; and the offsets."""
+    def _grams(
+        self, zone: pa.Table, known: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys; in row n, that of the n-gram ending at each token; and the offsets.
+
+        `known` tells for each distinct word, by ascending hash, whether it is in the vocabulary.
+        """
         words = Words.of(zone["text"], LOWER_CASE)
-        known = self.vocabulary.value.get_indexer(words.hashes) >= 0
+        known = known[pd.factorize(words.hashes, sort=True)[0]]
         padded = offsets_of(words.counts + self.order)
         firsts = padded[:-1] + self.order - 1
         tokens = np.full(padded[-1], _START, np.uint64)
@@ -152,7 +164,7 @@ class _Models:
 
     def _losses(self, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each token's loss in bits, from the counts of the 0-gram to n-gram that end at it."""
-        probability = 1 / (len(self.vocabulary.value) + 2)
+        probability = 1 / (self.vocabulary_size + 2)
         contexts = counts[0]
         for seen in counts[1:]:
             probability = (seen + self.prior_weight * probability) / (contexts + self.prior_weight)

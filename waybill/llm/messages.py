@@ -51,13 +51,17 @@ class Route:
 
     def deliver(self, messages: DataFrame) -> GroupedData:
         """The messages of all senders, grouped by receiver."""
+        return self.forward(messages).groupBy("receiver")
+
+    def forward(self, messages: DataFrame) -> DataFrame:
+        """The messages of all senders, addressed to their final receivers."""
         if self.block > 1:
             messages = (
                 messages.withColumn("senders", F.expr(f"sender div {self.block}"))
                 .groupBy("senders", "receiver")
                 .applyInArrow(lambda inbound: self._relayed(inbound), MESSAGE)
             )
-        return messages.groupBy("receiver")
+        return messages
 
     def unpack(self, messages: pa.Table) -> tuple[np.ndarray, Columns]:
         """The senders and columns of one receiver's entries: by sender, then in the order sent."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -67,7 +68,7 @@ class Zones:
         self,
         question: Callable[..., tuple[np.ndarray, Columns]],
         answer: Callable[..., tuple[np.ndarray | None, Columns]],
-        earlier: DataFrame | None = None,
+        *earlier: DataFrame,
     ) -> DataFrame:
         """One round trip from the zones to the shards; `apply` or another `ask` takes the result.
 
@@ -90,25 +91,31 @@ class Zones:
                 zones, columns = zones[wanted], [each[wanted] for each in columns]
             return route.pack(messages["receiver"][0].as_py(), zones, columns)
 
-        return route.deliver(self.apply(send, MESSAGE, earlier)).applyInArrow(reply, MESSAGE)
+        return route.deliver(self.apply(send, MESSAGE, *earlier)).applyInArrow(reply, MESSAGE)
 
     def apply(
-        self, function: Callable[..., pa.Table], schema: str, answers: DataFrame | None = None
+        self, function: Callable[..., pa.Table], schema: str, *answers: DataFrame
     ) -> DataFrame:
-        """The rows of `function(zone, *columns)`. A zone without any answer gets no columns."""
-        route = self.route
+        """The rows of `function(zone, *columns)`, with the columns of each of `answers` in turn.
+
+        An `ask` that gave a zone no answer adds no columns for it.
+        """
+        route, trips = self.route, range(len(answers))
 
         def alone(zone: pa.Table) -> pa.Table:
             return function(_once_each(zone))
 
         def with_answers(zone: pa.Table, messages: pa.Table) -> pa.Table:
-            _, columns = route.unpack(messages)
+            by_trip = (messages.filter(pc.equal(messages["trip"], trip)) for trip in trips)
+            columns = [column for each in by_trip for column in route.unpack(each)[1]]
             return function(_once_each(zone), *columns)
 
         zones = self.rows.groupBy("zone")
-        if answers is None:
+        if not answers:
             return zones.applyInArrow(alone, schema)
-        return zones.cogroup(route.deliver(answers)).applyInArrow(with_answers, schema)
+        tagged = (route.forward(answers[trip]).withColumn("trip", F.lit(trip)) for trip in trips)
+        delivered = reduce(DataFrame.unionByName, tagged)
+        return zones.cogroup(delivered.groupBy("receiver")).applyInArrow(with_answers, schema)
 
 
 def fingerprints(keys: np.ndarray, bits: int) -> np.ndarray:
