@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     odd_documents,
     prose,
     shingle_set,
+    windows,
     with_clashing_columns,
     words_of,
 )
@@ -23,14 +24,17 @@ COLUMNS = ("doc_id", "item_id", "n_shingles", "n_shared")
 
 
 def by_brute_force(rows, items):
-    def shingles(text):
+    def split(text):
         spaced = lower_case(text).translate(dict.fromkeys(map(ord, string.punctuation), " "))
-        return shingle_set(words_of(spaced), 5)
+        return words_of(spaced)
 
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
+    def runs(words):
+        return {run for width in range(1, 6) for run in windows(words, width)}
+
+    wanted = [(item_id, shingle_set(split(text), 5)) for item_id, text in set(items)]
     return Counter(
         (doc_id, item_id, len(item), len(item & held))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in set(rows))
+        for doc_id, held in ((doc_id, runs(split(text))) for doc_id, text in set(rows))
         for item_id, item in wanted
         if item and 5 * len(item & held) >= 4 * len(item)
     )
@@ -52,6 +56,23 @@ def test_items_of_all_sizes_are_found_as_by_brute_force(frame, monkeypatch, filt
     assert bag_of(find_items(frame(DOCUMENTS, *rows), frame(ITEMS, *items)), *COLUMNS) == expected
 
 
+@pytest.mark.parametrize("filter_bits", [decontamination.MAX_FILTER_BITS, 64])
+def test_items_shorter_than_a_shingle_are_found_inside_documents(frame, monkeypatch, filter_bits):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+    items = [(1, "a"), (2, "b c"), (3, "d e f"), (4, "g h i j")]
+    rows = [
+        (1, f"A, {prose(1, 50)}"),
+        (2, f"{prose(2, 50)} b-c b c {prose(3, 50)} d e f"),
+        (3, "x g h i j"),
+        (4, "x b c"),
+        (5, "c b d e x f g h i"),
+        (6, "j b"),
+    ]
+    found = find_items(frame(DOCUMENTS, *rows).coalesce(1), frame(ITEMS, *items))
+    pairs = [(1, 1), (2, 2), (2, 3), (3, 4), (4, 2)]
+    assert bag_of(found, *COLUMNS) == Counter((*pair, 1, 1) for pair in pairs)
+
+
 def test_odd_documents_and_odd_items_equal_brute_force(frame):
     rows = odd_documents()
     documents, items = (with_clashing_columns(frame(each, *rows)) for each in (DOCUMENTS, ITEMS))

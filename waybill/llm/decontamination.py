@@ -7,6 +7,9 @@ lies wholly in one of them, so its containment guarantees a similarity, and that
 hashes. Passages and items that agree in a MinHash value are candidates, and each candidate is
 verified by counting the item's shingles in the whole document.
 
+An item with fewer words than a shingle needs no MinHash. Such items are partitioned by length, and
+every window of those lengths in a document is a probe, so none of them is missed.
+
 The items are joined, not broadcast, so there may be any number. Only a Bloom filter of bounded size
 goes to the tasks, to keep values that match no item out of the shuffle.
 """
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.arrays import list_array, mix, offsets_of, owners, ranges, row_sets, struct_array
 from waybill.llm.documents import document_key, filter_by_key, map_texts
-from waybill.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
+from waybill.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words, sequence_hashes
 from waybill.operators.joins import lookup
 from waybill.sources.folders import materialize, scratch_folder
 
@@ -51,11 +54,11 @@ def find_items(
     item), `n_shared` and their ratio `containment`. No pair is false. A pair whose shared shingles
     lie as close together as in the item is missed with a probability under `miss_rate`.
 
-    A-Z are lower-cased and ASCII punctuation separates words. A text with fewer words than a
-    shingle is one shingle, so such an item matches only a document of the same words. Null and
-    blank texts match nothing, null ids are reported as null, and repeated rows count once. A text
-    is searched whole, however long. Other columns are ignored, and an empty table on either side
-    gives an empty result.
+    A-Z are lower-cased and ASCII punctuation separates words. An item with fewer words than a
+    shingle is one shingle, and is found in every text that has its words in a row, however common
+    they are. Null and blank texts match nothing, null ids are reported as null, and repeated rows
+    count once. A text is searched whole, however long. Other columns are ignored, and an empty
+    table on either side gives an empty result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("shingle_words must be positive, threshold and miss_rate between 0 and 1")
@@ -122,6 +125,12 @@ def _may_be_in(bloom_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return passed
 
 
+def _lists(rows: np.ndarray, hashes: np.ndarray, count: int) -> pa.Array:
+    """A list for each of `count` rows, with the hashes that belong to it."""
+    ordered = hashes[np.argsort(rows, kind="stable")].view(np.int64)
+    return list_array(ordered, offsets_of(np.bincount(rows, minlength=count)))
+
+
 def _verified(suspects: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
     band = F.explode("bands").alias("band")
     candidates = (
@@ -145,29 +154,41 @@ def _verified(suspects: DataFrame, index: DataFrame, threshold: float) -> DataFr
 
 @dataclass(frozen=True)
 class _Sketcher:
-    """MinHash inside tasks. A band is one minimum, tagged with its hash function and partition."""
+    """MinHash inside tasks. A band is one minimum, tagged with its hash function and partition.
+
+    An item of n words, fewer than a shingle, is in partition -n, and its shingle is its only band.
+    """
 
     shingle_words: int
     hashes: int
 
     def items(self, texts: pa.Array) -> pa.Array:
-        distinct, members, offsets = row_sets(*self._shingles(texts))
+        words = Words.of(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
+        distinct, members, offsets = row_sets(*words.shingles(self.shingle_words))
         shingles, sizes = distinct[members], np.diff(offsets)
+        full = words.counts >= self.shingle_words
+        short = ~full & (sizes > 0)
         partitions = 2 ** np.ceil(np.log2(sizes.clip(1))).astype(np.int64)
-        minima = self._minima(shingles, offsets[:-1][sizes > 0])
-        bands = self._bands(minima, partitions[sizes > 0, None]).view(np.int64)
+        partitions[short] = -words.counts[short]
+        minima = self._minima(shingles, offsets[:-1][sizes > 0])[full[sizes > 0]]
+        band_offsets = offsets_of(self.hashes * full + short)
+        bands, of_short = np.empty(band_offsets[-1], np.uint64), short[owners(band_offsets)]
+        bands[~of_short] = self._bands(minima, partitions[full, None])
+        bands[of_short] = shingles[offsets[:-1][short]]
         return struct_array(
             partition=partitions,
-            bands=list_array(bands, offsets_of(self.hashes * (sizes > 0))),
+            bands=list_array(bands.view(np.int64), band_offsets),
             shingles=list_array(shingles.view(np.int64), offsets),
         )
 
     def passages(self, partitions: Sequence[int], wanted: np.ndarray, texts: pa.Array) -> pa.Array:
         """The bands of each text's passages that pass the filter, and if any, such shingles."""
-        shingles, offsets = self._shingles(texts)
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        words = Words.of(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
+        shingles, offsets = words.shingles(self.shingle_words)
+        windows = [self._windows(words, -size, wanted) for size in partitions if size < 0]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64)), *windows]
         starts = minima = None
-        for size in partitions:
+        for size in (size for size in partitions if size > 0):
             # A passage is two blocks. The minima of a block follow from those of smaller blocks.
             blocks = -(-np.diff(offsets) // size)
             smaller, starts = starts, ranges(offsets[:-1], blocks, size)
@@ -185,13 +206,20 @@ class _Sketcher:
         hits = np.bincount(rows, minlength=len(texts))
         places = ranges(offsets[:-1], np.diff(offsets) * (hits > 0))
         places = places[_may_be_in(wanted, shingles[places])]
+        held = [(owners(np.searchsorted(places, offsets)), shingles[places]), *windows]
         return struct_array(
-            bands=list_array(bands[np.argsort(rows)].view(np.int64), offsets_of(hits)),
-            shingles=list_array(shingles[places].view(np.int64), np.searchsorted(places, offsets)),
+            bands=_lists(rows, bands, len(texts)),
+            shingles=_lists(*map(np.concatenate, zip(*held)), len(texts)),
         )
 
-    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return Words.of(texts, LOWER_CASE_WITHOUT_PUNCTUATION).shingles(self.shingle_words)
+    def _windows(
+        self, words: Words, length: int, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of each window of that length that passes the filter."""
+        starts = words.window_starts(length)
+        hashes = sequence_hashes(words.hashes, starts, length)
+        passed = _may_be_in(wanted, hashes)
+        return words.texts[starts[passed]], hashes[passed]
 
     def _minima(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A row for each run of shingles, with its least value under each hash function."""
