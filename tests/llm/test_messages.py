@@ -1,4 +1,4 @@
-"""Packed messages arrive whole and in order, directly or through relays."""
+"""Packed messages arrive whole and in order."""
 
 from __future__ import annotations
 
@@ -7,50 +7,50 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, bag_of, edited, odd_documents, prose
-from waybill.llm import messages
 from waybill.llm.cross_entropy import cross_entropy_difference
-from waybill.llm.messages import MESSAGE, Route
+from waybill.llm.messages import MESSAGE, pack, unpack
 from waybill.llm.substring_dedup import remove_repeats
 
 
-@pytest.mark.parametrize("block", [1, 4, 20])
-def test_a_receiver_gets_its_entries_by_sender_and_in_the_order_sent(spark, block):
-    route, random = Route(block), np.random.default_rng(block)
+@pytest.mark.parametrize("seed", [1, 4, 20])
+def test_a_receiver_gets_its_entries_by_sender_and_in_the_order_sent(spark, seed):
+    random = np.random.default_rng(seed)
     packed, expected = [], {}
     for sender in range(14):
         receivers = np.sort(random.integers(0, 14, sender * 7))
         values = random.integers(-(2**63), 2**63 - 1, len(receivers)) >> 4 * sender
-        packed.append(route.pack(sender, receivers, [values]))
+        packed.append(pack(sender, receivers, [values]))
         for receiver, value in zip(receivers.tolist(), values.tolist()):
             expected.setdefault(receiver, []).append((sender, value))
 
     def opened(inbox: pa.Table) -> pa.Table:
-        senders, (values,) = route.unpack(inbox)
+        senders, (values,) = unpack(inbox)
         lists = {"senders": [senders.tolist()], "values": [values.tolist()]}
         return pa.table({"receiver": inbox["receiver"][:1], **lists})
 
-    delivered = route.deliver(spark.createDataFrame(pa.concat_tables(packed), MESSAGE))
+    delivered = spark.createDataFrame(pa.concat_tables(packed), MESSAGE).groupBy("receiver")
     rows = delivered.applyInArrow(opened, "receiver int, senders array<long>, values array<long>")
     assert {receiver: list(zip(*lists)) for receiver, *lists in rows.collect()} == expected
 
 
-def test_rows_stay_full_among_millions_of_receivers():
-    count = 25_000_000
-    receivers = np.sort(np.random.default_rng(0).integers(0, count, 500_000))
-    packed = Route.among(count).pack(count - 1, receivers, [np.ones(len(receivers))])
-    assert len(packed) == 5000
+def test_a_great_many_zones_take_no_more_shuffles_than_one(frame):
+    documents = frame(DOCUMENTS, (1, prose(0, 20_000)))
 
+    def shuffles(zone_bytes: int) -> int:
+        cleaned = remove_repeats(documents, zone_bytes=zone_bytes)
+        return cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
-def test_operators_give_the_same_results_through_relays(frame, monkeypatch):
+    assert shuffles(1) == shuffles(2**22) > 0
+
+
+def test_operators_give_the_same_results_for_any_number_of_zones(frame):
     variants = [(100 + n, edited(prose(n % 5, 120), n % 4, n)) for n in range(60)]
     documents = frame(DOCUMENTS, *odd_documents(), *variants)
     target = frame("doc_id long", *[[100 + n] for n in range(20)])
 
-    def results() -> list:
-        cleaned = remove_repeats(documents, zone_bytes=2**14)
-        scores = cross_entropy_difference(documents, target, zone_bytes=2**14)
+    def results(zone_bytes: int) -> list:
+        cleaned = remove_repeats(documents, zone_bytes=zone_bytes)
+        scores = cross_entropy_difference(documents, target, zone_bytes=zone_bytes)
         return [bag_of(cleaned, "doc_id", "n_removed", "kept_text"), bag_of(scores)]
 
-    direct = results()
-    monkeypatch.setattr(messages, "DIRECT_RECEIVERS", 1)
-    assert results() == direct
+    assert results(2**14) == results(2**22)

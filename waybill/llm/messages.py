@@ -1,85 +1,28 @@
 """Rows that carry many small entries at once between numbered groups, such as zones and shards.
 
 An entry is a few integers. Packed by the hundred into a row, it costs a shuffle only a few bytes.
-With n senders and n receivers, a sender's entries are divided over n rows, and for a very large n
-each row would hold a single one. They then go through relays: senders and receivers are taken in
-blocks of the square root of n, and one group handles all that goes from a block to a block. That is
-a second shuffle, but a row holds the square root of n times as many entries, and a relay no more
-than one sender does. A receiver sees the same entries in the same order either way.
+Spark's own grouping by `receiver` delivers the rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from waybill.llm.arrays import binary_array, bytes_of, list_array, offsets_of, run_heads
 
 MESSAGE = "sender int, receiver int, entries long, columns array<binary>"
 
-# With more receivers than this, messages go through relays.
-DIRECT_RECEIVERS = 2**15
-
 _DIGIT_LIMITS = np.array([2 ** (7 * digits) for digits in range(1, 10)], np.uint64)
 
 Columns = Sequence[np.ndarray]
 
 
-@dataclass(frozen=True)
-class Route:
-    """The way that messages take: directly if `block` is 1, else between blocks of that size."""
-
-    block: int
-
-    @classmethod
-    def among(cls, count: int) -> Route:
-        return cls(1 if count <= DIRECT_RECEIVERS else math.ceil(math.sqrt(count)))
-
-    def pack(self, sender: int, receivers: np.ndarray, columns: Columns) -> pa.Table:
-        """One sender's entries as rows of `MESSAGE`. Their `receivers` must be ascending."""
-        if self.block == 1:
-            return _messages(sender, receivers, columns)
-        blocks, places = np.divmod(receivers, self.block)
-        return _messages(sender, blocks, [places, *columns])
-
-    def deliver(self, messages: DataFrame) -> GroupedData:
-        """The messages of all senders, grouped by receiver."""
-        return self.forward(messages).groupBy("receiver")
-
-    def forward(self, messages: DataFrame) -> DataFrame:
-        """The messages of all senders, addressed to their final receivers."""
-        if self.block > 1:
-            messages = (
-                messages.withColumn("senders", F.expr(f"sender div {self.block}"))
-                .groupBy("senders", "receiver")
-                .applyInArrow(lambda inbound: self._relayed(inbound), MESSAGE)
-            )
-        return messages
-
-    def unpack(self, messages: pa.Table) -> tuple[np.ndarray, Columns]:
-        """The senders and columns of one receiver's entries: by sender, then in the order sent."""
-        senders, columns = _entries(messages)
-        if self.block == 1 or not columns:
-            return senders, columns
-        return senders * self.block + columns[0], columns[1:]
-
-    def _relayed(self, inbound: pa.Table) -> pa.Table:
-        """An entry arrives with its receiver's place in a block, and leaves with its sender's."""
-        senders, (places, *columns) = _entries(inbound)
-        order = np.argsort(places, kind="stable")
-        receivers = inbound["receiver"][0].as_py() * self.block + places[order]
-        outbound = [column[order] for column in (senders % self.block, *columns)]
-        return _messages(inbound["senders"][0].as_py(), receivers, outbound)
-
-
-def _messages(sender: int, receivers: np.ndarray, columns: Columns) -> pa.Table:
+def pack(sender: int, receivers: np.ndarray, columns: Columns) -> pa.Table:
+    """One sender's entries as rows of `MESSAGE`. Their `receivers` must be ascending."""
     firsts, width = np.flatnonzero(run_heads(receivers)), len(columns)
     offsets = np.append(firsts, len(receivers))
     by_column = pa.concat_arrays([_packed(column, offsets) for column in columns])
@@ -94,7 +37,8 @@ def _messages(sender: int, receivers: np.ndarray, columns: Columns) -> pa.Table:
     )
 
 
-def _entries(messages: pa.Table) -> tuple[np.ndarray, Columns]:
+def unpack(messages: pa.Table) -> tuple[np.ndarray, Columns]:
+    """The senders and columns of one receiver's entries: by sender, then in the order sent."""
     messages = messages.sort_by("sender")
     senders = np.repeat(messages["sender"].to_numpy(), messages["entries"].to_numpy())
     packed, width = messages["columns"], len(messages["columns"][0]) if len(messages) else 0

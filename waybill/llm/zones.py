@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.documents import limit_arrow_batches
-from waybill.llm.messages import MESSAGE, Columns, Route
+from waybill.llm.messages import MESSAGE, Columns, pack, unpack
 
 # The text in a zone. A task needs about 25 times this in memory.
 ZONE_BYTES = 2**22
@@ -46,7 +46,6 @@ class Zones:
 
     rows: DataFrame
     count: int
-    route: Route
 
     @classmethod
     def of(cls, documents: DataFrame, zone_bytes: int = ZONE_BYTES) -> Zones:
@@ -62,7 +61,7 @@ class Zones:
             for batch in batches:
                 yield from _once_each(pa.table(batch)).to_batches()
 
-        return cls(dealt.mapInArrow(thin_out, dealt.schema), count, Route.among(count))
+        return cls(dealt.mapInArrow(thin_out, dealt.schema), count)
 
     def ask(
         self,
@@ -77,21 +76,21 @@ class Zones:
         `answer(*columns)` sees a shard's entries from all zones, and gives a mask of the entries to
         answer (None for all) and integer columns. A zone gets them in the order of its keys.
         """
-        shards, route = self.count, self.route
+        shards = self.count
 
         def send(zone: pa.Table, *known: np.ndarray) -> pa.Table:
             keys, columns = question(zone, *known)
             shard_of_key = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-            return route.pack(zone["zone"][0].as_py(), shard_of_key, columns)
+            return pack(zone["zone"][0].as_py(), shard_of_key, columns)
 
         def reply(messages: pa.Table) -> pa.Table:
-            zones, columns = route.unpack(messages)
+            zones, columns = unpack(messages)
             wanted, columns = answer(*columns)
             if wanted is not None:
                 zones, columns = zones[wanted], [each[wanted] for each in columns]
-            return route.pack(messages["receiver"][0].as_py(), zones, columns)
+            return pack(messages["receiver"][0].as_py(), zones, columns)
 
-        return route.deliver(self.apply(send, MESSAGE, *earlier)).applyInArrow(reply, MESSAGE)
+        return self.apply(send, MESSAGE, *earlier).groupBy("receiver").applyInArrow(reply, MESSAGE)
 
     def apply(
         self, function: Callable[..., pa.Table], schema: str, *answers: DataFrame
@@ -100,20 +99,20 @@ class Zones:
 
         An `ask` that gave a zone no answer adds no columns for it.
         """
-        route, trips = self.route, range(len(answers))
+        trips = range(len(answers))
 
         def alone(zone: pa.Table) -> pa.Table:
             return function(_once_each(zone))
 
         def with_answers(zone: pa.Table, messages: pa.Table) -> pa.Table:
             by_trip = (messages.filter(pc.equal(messages["trip"], trip)) for trip in trips)
-            columns = [column for each in by_trip for column in route.unpack(each)[1]]
+            columns = [column for each in by_trip for column in unpack(each)[1]]
             return function(_once_each(zone), *columns)
 
         zones = self.rows.groupBy("zone")
         if not answers:
             return zones.applyInArrow(alone, schema)
-        tagged = (route.forward(answers[trip]).withColumn("trip", F.lit(trip)) for trip in trips)
+        tagged = (answers[trip].withColumn("trip", F.lit(trip)) for trip in trips)
         delivered = reduce(DataFrame.unionByName, tagged)
         return zones.cogroup(delivered.groupBy("receiver")).applyInArrow(with_answers, schema)
 
