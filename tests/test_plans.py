@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_1, DAY_2
+from tests.builders import DAY_1, DAY_2, bag, rows_of
 from waybill.analytics.lifecycle import scan_sequences
 from waybill.catalog import JOBS
+from waybill.operators import compare
 from waybill.operators.frames import on_dates
 from waybill.operators.joins import lookup
 from waybill.plans import checks
@@ -108,3 +109,16 @@ def test_a_delivery_with_a_third_of_all_scans_is_sliced_evenly(cluster, plan_of)
     sizes = [row["count"] for row in sequences.sliced.groupBy("_slice").count().collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 8
     assert "SortMergeJoin" not in plan_of(sequences.whole)
+
+
+def test_tables_with_the_same_columns_are_compared_in_one_shuffle(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(compare, "ROWS_PER_TASK", 2)
+    first, second, expected = (
+        spark.range(*ids).selectExpr("nullif(id div 2, 3) as key", "double(id div 2) as km")
+        for ids in ((0, 40), (5, 30), (1, 50))
+    )
+    summaries = compare.difference_summaries({"a": (first, expected), "b": (second, expected)})
+    plan = plan_of(summaries, "simple")
+    assert plan.count("Range (") == 3
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["20"]
+    assert rows_of(summaries) == bag(("a", 40, 49, 1, 10), ("b", 25, 49, 0, 24))

@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.compare import difference_summary
-from waybill.operators.frames import union_all
+from waybill.operators.compare import difference_summaries
 from waybill.plans.checks import run_checks
 from waybill.plans.outcome import Outcome, store_report
 from waybill.plans.star_schema import MODEL_BY_NAME
@@ -29,10 +28,8 @@ def audit_models(
         F.count_if(F.col("failures") > 0).alias("checks_failed"),
         F.sum("failures").alias("failures"),
     )
-    differences = union_all(
-        difference_summary(stored(name), expected(name)).withColumn("model", F.lit(name))
-        for name in MODEL_BY_NAME
-    )
+    pairs = {name: (stored(name), expected(name)) for name in MODEL_BY_NAME}
+    differences = difference_summaries(pairs).withColumnRenamed("name", "model")
     report = differences.join(per_model, "model", "left").select(
         "model",
         F.col("rows_before").alias("stored_rows"),

@@ -1,32 +1,69 @@
-"""Comparing two tables as multisets of rows."""
+"""Comparing tables as multisets of rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.frames import union_all
+
+# So many distinct rows are counted in a task's memory without spilling.
+ROWS_PER_TASK = 250_000
+
 
-def occurrences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row with its number of copies on each side: `rows_before` and `rows_after`.
+def occurrences(sides: Sequence[DataFrame], size: int = 0) -> DataFrame:
+    """Each distinct row with its number of copies on each side: `_copies_0`, `_copies_1`, ...
 
-    Null equals null. This takes one shuffle, where `exceptAll` in both directions takes two.
+    This takes one shuffle. A row's partners lie in other files, so nothing is counted before it.
+    `size`, the rough number of rows of a side, gives large tables more tasks.
     """
-    sides = before.withColumn("_after", F.lit(False)).unionByName(
-        after.withColumn("_after", F.lit(True))
-    )
-    return sides.groupBy(*before.columns).agg(
-        F.count_if(~F.col("_after")).alias("rows_before"), F.count_if("_after").alias("rows_after")
-    )
+    columns = sides[0].columns
+    rows = union_all(side.withColumn("_side", F.lit(n)) for n, side in enumerate(sides))
+    tasks = size // ROWS_PER_TASK
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, *columns)
+    else:
+        rows = rows.repartition(*columns)
+    copies = [F.count_if(F.col("_side") == n).alias(f"_copies_{n}") for n in range(len(sides))]
+    return rows.groupBy(*columns).agg(*copies)
 
 
 def difference_summary(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: the size of each side, and how many of its rows have no partner on the other."""
-    lost = F.col("rows_before") - F.col("rows_after")
+    return occurrences([before, after]).agg(*_totals(0, 1))
+
+
+def difference_summaries(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The `name` and `difference_summary` of each pair, whose first side should come from storage.
+
+    Pairs with the same columns are compared together, so a DataFrame that several of them hold is
+    read and shuffled once, and a row that they have in common is kept once.
+    """
+    alike = defaultdict(dict)
+    for name, pair in pairs.items():
+        alike[tuple(tuple(side.dtypes) for side in pair)][name] = pair
+
+    def compare(group: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+        sides = list(dict.fromkeys(side for pair in group.values() for side in pair))
+        summaries = [
+            F.struct(F.lit(name).alias("name"), *_totals(*map(sides.index, pair)))
+            for name, pair in group.items()
+        ]
+        counted = occurrences(sides, sides[0].count())
+        return counted.agg(F.array(*summaries).alias("pairs")).select(F.inline("pairs"))
+
+    return union_all(map(compare, alike.values()))
+
+
+def _totals(first: int, second: int) -> list[Column]:
+    before, after = F.col(f"_copies_{first}"), F.col(f"_copies_{second}")
     counts = {
-        "rows_before": F.col("rows_before"),
-        "rows_after": F.col("rows_after"),
-        "only_before": F.greatest(lost, F.lit(0)),
-        "only_after": F.greatest(-lost, F.lit(0)),
+        "rows_before": before,
+        "rows_after": after,
+        "only_before": F.greatest(before - after, F.lit(0)),
+        "only_after": F.greatest(after - before, F.lit(0)),
     }
-    totals = [F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()]
-    return occurrences(before, after).agg(*totals)
+    return [F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()]
