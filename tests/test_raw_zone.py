@@ -4,7 +4,9 @@ import datetime as dt
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     DAY_1,
@@ -21,6 +23,7 @@ from tests.builders import (
     rows_of,
     run_of,
 )
+from waybill.functions.json_text import field_text
 from waybill.plans import gate, jobs
 from waybill.plans.extract import extract
 from waybill.plans.outcome import StepFailedError
@@ -28,6 +31,7 @@ from waybill.schemas import DRIVERS
 from waybill.sources.inputs import INPUT_SCHEMAS
 from waybill.sources.named_files import with_bodies
 from waybill.sources.raw_zone import read_landings
+from waybill.sources.table import Table
 
 both_readers = pytest.mark.parametrize("by_listing", [True, False], ids=["listed", "known"])
 
@@ -238,3 +242,22 @@ def test_the_transform_keeps_list_attributes_named_in_another_case(spark, wareho
     folder = data_folder(tmp_path, raw_files=landed(envelopes("north", DAY_2, run)))
     assert jobs.transform_raw_zone(spark, folder, warehouse.root).count() == 1
     assert rows_of(warehouse.processed(DRIVERS).read(), "hire_date") == bag((DAY_1,))
+
+
+def test_pages_reach_python_a_few_at_a_time(spark, warehouse, monkeypatch):
+    def refuse_large_batches(texts: pa.Array) -> pa.Array:
+        if texts.nbytes > 3 * 2**20:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return texts
+
+    guarded = F.arrow_udf(refuse_large_batches, "string")
+    monkeypatch.setattr(
+        "waybill.plans.extract.field_text", lambda text, field: field_text(guarded(text), field)
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    served = fetched(pages("north", DAY_1, {"drivers": ["x" * 100_000] * 400}, size=1))
+    responses = session.createDataFrame(served, INPUT_SCHEMAS["source_pages"]).coalesce(1)
+    report = Table(session, f"{warehouse.root}/report")
+    outcome = extract(responses, warehouse.raw_zone, report, entities=["drivers"])
+    assert outcome.counts == {"envelopes": 1, "records": 400}

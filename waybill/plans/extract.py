@@ -14,6 +14,7 @@ from waybill.operators.frames import Dates, on_dates
 from waybill.operators.joins import lookup
 from waybill.plans.outcome import Outcome, store_report
 from waybill.schemas import DEPOT_RUN, ENTITY_NAMES, RUN_DATE, select_entities
+from waybill.session import use_small_arrow_batches
 from waybill.sources.folders import materialize, scratch_folder
 from waybill.sources.named_files import write_pieces
 from waybill.sources.raw_zone import ADDRESS, envelope_path
@@ -39,6 +40,7 @@ def extract(
         responses: the log of requests to the depots' paged sources.
         report: receives a row per extraction, with status SUCCESS, MISSING_PAGE or BAD_PAGE.
     """
+    use_small_arrow_batches(responses.sparkSession)
     names = [entity.name for entity in select_entities(entities)]
     responses, succeeded = on_dates(responses, dates), F.col("status") == "SUCCESS"
     with scratch_folder(responses.sparkSession) as scratch:

@@ -21,7 +21,16 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 2 * 2**20
+
 
 def session_builder(app_name: str = "waybill") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and sizing are the caller's."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand Python 2 MB of rows at a time instead of 64."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
