@@ -12,11 +12,13 @@ from waybill.operators import compare, joins
 from waybill.operators.frames import on_dates
 from waybill.operators.joins import lookup
 from waybill.plans import checks
+from waybill.plans.load import import_tables
 from waybill.plans.star_schema import MODELS, input_models
 from waybill.plans.transform import Batch
 from waybill.schemas import DELIVERIES
 from waybill.sources.inputs import Inputs
 from waybill.sources.raw_zone import current_files, only_files, read_landings, unpack_all
+from waybill.sources.table import Table
 
 
 @pytest.fixture
@@ -146,3 +148,15 @@ def test_keys_are_sorted_by_their_hash_unless_their_types_differ(cluster, plan_o
         candidates, _ = joins.sift(rows, wanted)
         assert rows_of(joins.matching(candidates, wanted)) == bag((None,), (1,), (2,))
         assert joins.not_matching(rows, wanted).count() == 7
+
+
+def test_an_import_compares_whole_rows_only_where_keys_repeat(
+    warehouse, frame, plan_of, monkeypatch
+):
+    sent = [("a", 1.0), ("a", 1.0), ("a", 2.0), ("b", 1.0), (None, 1.0), (None, 1.0), (None, None)]
+    history, written = frame("delivery_id string, distance_km double", *sent), []
+    monkeypatch.setattr(Table, "overwrite", lambda table, rows: written.append(rows))
+    import_tables(warehouse, lambda entity: history, [DELIVERIES])
+    (rows,) = written
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(rows, "simple"))
+    assert rows_of(rows, "delivery_id", "distance_km") == bag(*set(sent))

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import sift
+
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this filter reaches the scan."""
@@ -25,6 +27,13 @@ def without_copies(rows: DataFrame, key: str, *columns: Column | str) -> DataFra
     return rows.select(key, *columns).distinct()
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """`distinct` for stored rows whose `key` seldom repeats: of most, only the key is shuffled."""
+    copies = rows.groupBy(key).agg(F.count("*").alias("_copies"))
+    doubtful, single = sift(rows, copies.where(F.col("_copies") > 1).select(key))
+    return single.unionByName(doubtful.distinct())
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest in `order`; null is the least value.
 

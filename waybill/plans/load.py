@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from waybill.functions.times import day_of
-from waybill.operators.dedup import all_present, latest_per_key
+from waybill.operators.dedup import all_present, distinct_rows, latest_per_key
 from waybill.operators.frames import Dates, conform, literal_rows, union_all
 from waybill.operators.joins import matching, not_matching, sift
 from waybill.operators.upsert import upsert
 from waybill.plans.concurrency import side_by_side, together
 from waybill.plans.outcome import Outcome, log
-from waybill.schemas import DEPOT_RUN, ENTITIES, RUN_DATE, TEXT, Entity, select_entities
+from waybill.schemas import DEPOT_RUN, ENTITIES, FACTS, RUN_DATE, TEXT, Entity, select_entities
 from waybill.sources.folders import materialize, scratch_folder
 from waybill.sources.processed_zone import Dataset
 from waybill.sources.table import DAY
@@ -54,8 +54,9 @@ def import_tables(
     """Start the tables that do not exist yet from rows loaded elsewhere, storing copies once."""
 
     def store(entity: Entity) -> None:
-        rows = conform(source(entity).distinct(), entity.staging_schema)
-        warehouse.staging(entity).overwrite(rows)
+        rows = source(entity)
+        rows = distinct_rows(rows, entity.key) if entity in FACTS else rows.distinct()
+        warehouse.staging(entity).overwrite(conform(rows, entity.staging_schema))
 
     absent = [entity for entity in entities if not warehouse.staging(entity).exists()]
     together(warehouse.spark, *(partial(store, entity) for entity in absent))
