@@ -12,7 +12,7 @@ from waybill.operators import compare, joins
 from waybill.operators.frames import on_dates
 from waybill.operators.joins import lookup
 from waybill.plans import checks
-from waybill.plans.load import import_tables
+from waybill.plans.load import import_tables, load
 from waybill.plans.star_schema import MODELS, input_models
 from waybill.plans.transform import Batch, transform_tables
 from waybill.schemas import DELIVERIES
@@ -176,3 +176,17 @@ def test_records_are_typed_before_they_are_gathered_by_date(
     transform_tables(Batch.of_tables(Inputs(spark, folder)), warehouse, [DELIVERIES])
     (gathered,) = re.findall(r"Exchange\nInput (.*)\nArguments: .*REBALANCE", plans[0])
     assert "distance_km" in gathered and "record_seq" not in gathered
+
+
+def test_batches_are_joined_with_the_runs_only_if_they_hold_others(
+    warehouse, frame, plan_of, monkeypatch
+):
+    run, merged = "depot_id string, extraction_date date", []
+    rows = frame(f"{run}, delivery_id string", ["north", DAY_1, "a"], [None, DAY_1, "b"])
+    rows.write.parquet(warehouse.processed(DELIVERIES).path, partitionBy="extraction_date")
+    monkeypatch.setattr("waybill.plans.load.upsert", lambda *given, **_: merged.append(given[1]))
+    for depots in (["north", None], [None]):
+        runs = frame(run, *([depot, DAY_1] for depot in depots))
+        load(warehouse, datasets=[DELIVERIES.dataset], runs=runs)
+    assert [rows_of(batch, "delivery_id") for batch in merged] == [bag(*zip("ab")), bag(("b",))]
+    assert "Join" not in plan_of(merged[0], "simple")

@@ -157,7 +157,7 @@ def _merge(
     while days := due and due.pop():
         try:
             batches = _read_batches(dataset, set(days))
-            batches = batches if runs is None else matching(batches, runs)
+            batches = batches if runs is None else _of_runs(batches, runs)
             merge.sizes |= {size[RUN_DATE]: size for size in _batch_sizes(batches, entity)}
             merge.batches = merge.batches.unionByName(batches)
         except (PySparkException, Py4JJavaError) as error:
@@ -182,6 +182,12 @@ def _merge(
     return merge
 
 
+def _of_runs(batches: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of the runs. Batches seldom hold others, and then no use of them needs a join."""
+    others = not_matching(batches.select(*runs.columns), runs)
+    return batches if others.isEmpty() else matching(batches, runs)
+
+
 def _accepted(merge: _Merge) -> DataFrame:
     return merge.batches.where(F.col(RUN_DATE).cast("string").isin(list(map(str, merge.sizes))))
 

@@ -26,6 +26,7 @@ from waybill.sources.folders import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 16 * 2**20
+_BATCH_FILES = 1000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -68,9 +69,12 @@ def _in_tasks(rows: DataFrame, root: str, work: Callable[..., Batches], schema:
 
 def _write_files(files: FileSystem, root: str, batches: Batches) -> Batches:
     pieces = (piece for batch in batches for piece in batch.to_pylist())
-    for name, own_pieces in itertools.groupby(pieces, key=lambda piece: piece["path"]):
-        checksum = _write_file(files, posixpath.join(root, name), own_pieces)
-        yield pa.record_batch({"path": [name], "checksum": [checksum]})
+    written = (
+        {"path": name, "checksum": _write_file(files, posixpath.join(root, name), own_pieces)}
+        for name, own_pieces in itertools.groupby(pieces, key=lambda piece: piece["path"])
+    )
+    for rows in itertools.batched(written, _BATCH_FILES):
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _write_file(files: FileSystem, path: str, pieces: Iterator[dict]) -> int:
