@@ -8,7 +8,11 @@ from tests import builders
 from tests.builders import bag, rows_of
 from waybill import session
 from waybill.plans import checks, jobs
+from waybill.plans.transform import Batch, transform_pages
+from waybill.schemas import DELIVERIES
 from waybill.sources.folders import materialize
+from waybill.sources.inputs import Inputs
+from waybill.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -115,3 +119,24 @@ def test_jobs_size_their_tasks_before_they_load(spark, tmp_path, monkeypatch, jo
     with pytest.raises(InterruptedError) as stopped:
         job(spark, builders.data_folder(tmp_path))
     assert stopped.value.args[0] > 8
+
+
+def test_the_records_of_pages_are_sorted_once(static, tmp_path, monkeypatch):
+    def stop(records, folder):
+        raise InterruptedError(records)
+
+    day, run = builders.DAY_1, {DELIVERIES.name: [builders.delivery("a"), builders.delivery(None)]}
+    # Responses 0 and 1 answer the same request, and the log holds response 1 twice.
+    north, south = (builders.pages(depot, day, run) for depot in ("north", "south"))
+    log = builders.fetched(north + north + south)
+    folder = builders.data_folder(tmp_path, source_pages=[*log, log[1]])
+    pages = Inputs(static, folder).table("source_pages")
+    verdicts = pages.selectExpr("depot_id", "extraction_date", "depot_id = 'north' as run_passed")
+    monkeypatch.setattr(Batch, "of_unpacked", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        transform_pages(pages, pages.where("response_id > 0"), verdicts, Warehouse.at(static, None))
+
+    as_written = stopped.value.args[0].sortWithinPartitions("entity")
+    kept = [(row.response_id, row.delivery_id) for row in as_written.collect()]
+    assert bag(*kept) == bag((1, "a"), (1, "a"), (1, None), (1, None))
+    assert not rows_held(as_written, r"Sort \[entity[^,]*\]")

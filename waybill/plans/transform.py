daily_run_report: sort the records of pages once

Symptom: The task that stores unpacked pages holds every record twice, which invites spills on large runs.
Evidence: Once the list of used pages is too large to broadcast, one stage sorts the records by response for the join and again by entity for the write.
Fix: Join on entity and response, so the join's order serves the write and Spark drops the second sort.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2698 -> 2543 s, shuffle 4.57 -> 4.77 GB, spill 0.11 -> 0.00 GB, read 6.15 -> 6.24 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 880 -> 457 MB; at 6 GB of input CPU 10939 -> 9840 s, shuffle 32.51 -> 34.36 GB, spill 3.89 -> 0.00 GB, read 36.54 -> 37.07 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 1040 -> 588 MB; with hot keys, at 1 GB of input CPU 2167 -> 1981 s, shuffle 3.66 -> 3.78 GB, spill 0.12 -> 0.00 GB, read 5.61 -> 5.67 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 876 -> 205 MB.

@@ -206,10 +206,12 @@ def transform_pages(
     An envelope would be parsed by one task, but its pages are spread over many.
     """
     runs = gate_report.where("run_passed").select(*DEPOT_RUN)
-    chosen = lookup(used, runs, DEPOT_RUN, "left_semi").select("response_id")
+    # A join that leads with the entity leaves the records in the order in which they are written.
+    response = ["entity", "response_id"]
+    chosen = lookup(used, runs, DEPOT_RUN, "left_semi").select(*response)
     records = unpack_all(pages.select("response_id", *DEPOT_RUN, "entity", "page", "body"), "items")
     position = F.shiftleft(F.col("page").cast("bigint"), 32) + F.col("record_no")
-    records = records.join(chosen, "response_id", "left_semi").withColumn("record_seq", position)
+    records = records.join(chosen, response, "left_semi").withColumn("record_seq", position)
     return _transform_unpacked(records, runs, warehouse, ENTITIES)
 
 
